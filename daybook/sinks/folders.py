@@ -1,0 +1,25 @@
+"""The few file operations that tables need, on whichever file system Spark is set up to reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Folders:
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def children(self, path: str) -> list[str]:
+        entries = self._files.listStatus(self._path(path)) if self.exists(path) else ()
+        return sorted(f"{path}/{entry.getPath().getName()}" for entry in entries)
+
+    def touch(self, path: str) -> None:
+        self._files.create(self._path(path)).close()
+
+    def remove(self, path: str) -> None:
+        self._files.delete(self._path(path), True)
+
+    def uri(self, path: str) -> str:
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
