@@ -32,7 +32,7 @@ def accrue_interest(balances: DataFrame, rates: DataFrame, period: Period = ALL_
     Balances and rates hold until they are replaced. Of a currency's benchmarks the first in the
     alphabet applies; without any, the row stays and its interest is null.
     """
-    last_day = min(latest_date(balances, "balance_date") or date.min, period.last or date.max)
+    last_day = latest_date(balances, F.least("balance_date", F.lit(period.last).cast("date")))
     chosen = (
         rates.where("currency IS NOT NULL AND interest_rate IS NOT NULL")
         .groupBy("currency", "valid_to")
