@@ -16,6 +16,7 @@ from daybook.session import build_session
 from daybook.sinks.warehouse import Warehouse
 from daybook.sources.landing import read_drop_folders
 from daybook.sources.tables import TableFolder
+from daybook.sources.unlocking import unlock_workbooks
 
 # An environment variable, so that the password does not show in process lists and logs.
 PASSWORD_VARIABLE = "DAYBOOK_PASSWORD"
@@ -34,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument("--drop-folders", help="read delivered files from here instead of landed_files")
     dated = argparse.ArgumentParser(add_help=False, parents=[writing])
     dated.add_argument("--dates", help="2024-03-01, 2024-03-01..2024-03-08 or all; by default, by the clock")
+    dated.add_argument("--unlock", action="store_true", help="first decrypt password-protected workbooks")
     dated.add_argument("--now", type=_instant, default=datetime.now(UTC), help="the clock, in ISO form")
 
     parser = argparse.ArgumentParser(prog="daybook", description=__doc__)
@@ -79,8 +81,12 @@ def _list(_: argparse.Namespace) -> None:
 def _run_of(options: argparse.Namespace) -> Run:
     spark = build_session()
     inputs = ChainMap(_drop_folders(spark, options, streaming=False), TableFolder(spark, options.data))
-    warehouse = Warehouse(spark, options.warehouse)
-    return Run(inputs, warehouse, options.dates, options.now, os.environ.get(PASSWORD_VARIABLE))
+    password = os.environ.get(PASSWORD_VARIABLE)
+    if options.unlock:
+        if password is None:
+            raise SystemExit(f"--unlock needs the password in {PASSWORD_VARIABLE}.")
+        inputs["landed_files"] = unlock_workbooks(inputs["landed_files"], password).drop("protection")
+    return Run(inputs, Warehouse(spark, options.warehouse), options.dates, options.now, password)
 
 
 def _drop_folders(spark: SparkSession, options: argparse.Namespace, streaming: bool) -> dict[str, DataFrame]:

@@ -13,6 +13,14 @@ def balances_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.balances_in_usd(tables["cash_balances"], tables["market_quotes"])
 
 
+def client_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's cash and unrealised profit in dollars per day, to show who is in deficit."""
+    tables = TableFolder(spark, data_dir)
+    return balances.client_equity(
+        tables["cash_balances"], tables["broker_positions"], tables["security_master"], tables["market_quotes"]
+    )
+
+
 def daily_interest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's interest per client and currency, as stored and published."""
     run = Run.trial(spark, data_dir)

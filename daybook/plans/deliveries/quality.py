@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.numbers import is_number, is_whole_number, null_if_na, strip_thousands
 from daybook.operators.reshape import union_all
 from daybook.plans.deliveries.manifest import HEADED_FEEDS
 from daybook.plans.runs import Run
 from daybook.sinks.warehouse import TableSpec
 from daybook.sources.containers import check_containers
-from daybook.sources.csv_files import has_no_bytes, inspect_csv, read_fields
+from daybook.sources.csv_files import has_no_bytes, inspect_csv
 from daybook.sources.deliveries import all_deliveries, by_feed, current_deliveries, is_feed, route_files
 from daybook.sources.feeds import FEEDS, MULTIFILE_FEEDS, Format
+from daybook.sources.inference import column_types
 from daybook.sources.layouts import accepted, first_fault
 
 QUARANTINE = TableSpec(
@@ -21,9 +21,6 @@ QUARANTINE = TableSpec(
     partition=None,
 )
 
-# Each type admits all values of the types before it.
-COLUMN_TYPES = ["empty", "integer", "decimal", "grouped", "text"]
-
 
 def unreadable_files(landed: DataFrame, password: str | None) -> DataFrame:
     """The landed files that no loader could read, bytes unchanged, with their `feed` and `reason`."""
@@ -77,27 +74,6 @@ def header_drift(landed: DataFrame) -> DataFrame:
     )
 
 
-def column_types(files: DataFrame) -> DataFrame:
-    """For each column of each inspected file, the narrowest of `COLUMN_TYPES` that holds all its values."""
-    rank = (
-        F.when(F.isnull("value"), 0)
-        .when(is_whole_number("value"), 1)
-        .when(is_number("value"), 2)
-        .when(is_number(strip_thousands("value")), 3)
-        .otherwise(4)
-    )
-    # The header is kept as a record without values, so that a file with no other record has columns too.
-    value = F.when(F.col("record_no") > 0, null_if_na("field"))
-    return (
-        read_fields(files, keep_header=True)
-        .selectExpr("file_id", "feed", "header", "record_no", "posexplode(fields) AS (place, field)")
-        .withColumns({"column_name": F.expr("header[place]"), "value": value})
-        .where("array_position(header, column_name) = place + 1")
-        .groupBy("file_id", "feed", "column_name")
-        .agg(F.get(F.lit(COLUMN_TYPES), F.max(rank)).alias("inferred_type"), F.count("value").alias("value_count"))
-    )
-
-
 def column_type_report(landed: DataFrame) -> DataFrame:
     """How many files of the feeds that come without a schema give each column which type."""
     files = inspect_csv(current_deliveries(landed, MULTIFILE_FEEDS), MULTIFILE_FEEDS)

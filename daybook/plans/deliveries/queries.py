@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.plans.deliveries import manifest, quality, timeliness, unpacking
 from daybook.plans.runs import SAMPLE_PASSWORD, Run
+from daybook.sources.csv_files import inspect_csv
+from daybook.sources.deliveries import current_deliveries
+from daybook.sources.feeds import MULTIFILE_FEEDS
+from daybook.sources.inference import read_inferred
 from daybook.sources.tables import TableFolder
 
 # The morning after the last business date of the sample tables.
@@ -42,6 +46,12 @@ def infer_feed_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_type_report(TableFolder(spark, data_dir)["landed_files"])
 
 
+def read_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the multi-file feeds under every header name that they use, with inferred types."""
+    current = current_deliveries(TableFolder(spark, data_dir)["landed_files"], MULTIFILE_FEEDS)
+    return read_inferred(inspect_csv(current, MULTIFILE_FEEDS), "feed", "business_date", "file_id", "record_no")
+
+
 def quarantine_unreadable_files(spark: SparkSession, data_dir: str, password: str = SAMPLE_PASSWORD) -> DataFrame:
     """The files that were put in quarantine, and why."""
     run = Run.trial(spark, data_dir, password)

@@ -32,6 +32,36 @@ def reportable_positions(positions: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def reportable_group_positions(positions: DataFrame, groups: DataFrame, master: DataFrame) -> DataFrame:
+    """The positions that reach the threshold once accounts under common control are added together.
+
+    `only_as_group` marks those that a report by account misses, since no member reaches it alone.
+    """
+    return (
+        gross_positions(positions)
+        .join(groups.where("group_size > 1"), "account_number", "left")
+        .groupBy("business_date", F.coalesce("group_account", "account_number").alias("group_account"), "security_code")
+        .agg(
+            F.count("*").alias("account_count"),
+            F.sum("long_lots").alias("long_lots"),
+            F.sum("short_lots").alias("short_lots"),
+            F.max(F.greatest("long_lots", "short_lots")).alias("largest_member_lots"),
+        )
+        .join(master.select("security_code", "report_lots"), "security_code")
+        .where("greatest(long_lots, short_lots) >= report_lots")
+        .selectExpr(
+            "business_date",
+            "group_account",
+            "security_code",
+            "account_count",
+            "long_lots",
+            "short_lots",
+            "report_lots",
+            "largest_member_lots < report_lots AS only_as_group",
+        )
+    )
+
+
 def exchange_position_report(run: Run) -> DataFrame:
     """Publish one text file for each of the run's dates, a nil report if need be. Returns what was reported."""
     positions = run.inputs["broker_positions"].where(run.period.covers("business_date"))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans.positions import book, exchange, holdings
+from daybook.plans.market.securities import contract_products
+from daybook.plans.positions import book, exchange, filing, holdings, margin
 from daybook.plans.runs import Run
 from daybook.sources.tables import TableFolder
 
@@ -23,6 +24,12 @@ def average_cost_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.average_cost_positions(TableFolder(spark, data_dir)["fills"])
 
 
+def daily_variation_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account's futures gained or lost on each weekday, per currency."""
+    tables = TableFolder(spark, data_dir)
+    return margin.variation_margin(tables["fills"], tables["security_prices"], tables["security_master"])
+
+
 def mark_positions_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrealised profit on the brokers' open positions per date, account and currency."""
     tables = TableFolder(spark, data_dir)
@@ -42,3 +49,18 @@ def link_accounts_by_block_orders(spark: SparkSession, data_dir: str) -> DataFra
 def exchange_position_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that were published as large enough to report."""
     return exchange.exchange_position_report(Run.trial(spark, data_dir))
+
+
+def reportable_group_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions that are large enough to report when linked accounts are added together."""
+    tables = TableFolder(spark, data_dir)
+    groups = holdings.account_groups(tables["fills"])
+    return exchange.reportable_group_positions(tables["broker_positions"], groups, tables["security_master"])
+
+
+def exchange_filing_layout(spark: SparkSession, data_dir: str, firm_code: str = "000") -> DataFrame:
+    """Each reportable position as an 80-column large-trader record, or the field that prevents it."""
+    tables = TableFolder(spark, data_dir)
+    reported = exchange.reportable_positions(tables["broker_positions"], tables["security_master"])
+    products = contract_products(tables["security_master"], tables["product_map"])
+    return filing.filing_records(reported, products, firm_code)

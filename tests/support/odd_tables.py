@@ -20,7 +20,7 @@ PARTS_PER_TABLE = 3
 
 DAYS = [date(2024, 2, 27) + timedelta(n) for n in (0, 1, 2, 3, 4, 6, 9)]
 TIMES = [time(0), time(0, 0, 0, 1), time(12), time(12), time(19), time(19, 0, 0, 1), time(23, 59, 59, 999999)]
-ACCOUNTS = ["001"] * 5 + ["1", "001 ", "", "005", "é", "\U0001f600", "￮", None]
+ACCOUNTS = ["001"] * 5 + ["1", "001 ", "", "005", "é", "\U0001f600", "\uffee", None]
 ROUTES = ["East", "East", "east", "East ", "West", "Night", "", None]
 OMNIBUSES = ["Omni", "Omni", "Omni, Seg. 2", "Other", None]
 CODES = [1, 1, 1, 1, 2, 3, 4, 5, 99, None]
@@ -83,7 +83,7 @@ class _Maker(Random):
 
     def fills(self) -> list[dict]:
         times = {"executed_at": self.instants(), "received_at": self.instants()}
-        orders = [None] * 50_000 + list(range(20_000))
+        orders = [None] * 5000 + list(range(30_000))
         return self.lines(900, "fill_id", order_id=orders, price=PRICES, trade_date=DAYS, **times, **self.routes())
 
     def broker_trades(self) -> list[dict]:
@@ -138,13 +138,14 @@ class _Maker(Random):
     def landed_files(self) -> list[dict]:
         files = []
         for feed, template in NAMES.items():
-            for _ in range(90 if feed == "mailbox_messages" else 30):
+            for _ in range(200 if feed == "mailbox_messages" else 30):
                 day, folder = self.choice(DAYS[2:]), self.choice(["F1", "F.(2"])
                 name, payload = self.name(feed, template, day, folder), self.payload(feed, day)
                 arrived_at = datetime.combine(day + timedelta(self.choice([0, 1, 1, 1, 2, 3])), time(9), UTC)
                 arrival = {"folder": folder, "arrived_at": arrived_at - timedelta(seconds=self.choice([0, 1]))}
                 name = self.choice([name] * 15 + [name + "\n", name.swapcase(), name.replace("03", "13")])
-                payload = self.choice([payload] * 15 + [None, b"", payload[:-9], payload + b'\x81"'])
+                damaged = [None, b"", payload[:-9], payload + b'\x81"', b"\n", b"\n"]
+                payload = self.choice([payload] * 20 + damaged)
                 files.append(file(feed.rsplit("_", 1)[0], name, payload, **arrival))
         self.shuffle(files)
         return [{"file_id": n, **row} for n, row in enumerate(files)]
@@ -190,7 +191,7 @@ class _Maker(Random):
         style = {"lineterminator": self.choice(["\n", "\r\n"]), "quoting": self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])}
         csv.writer(text, **style).writerows(records)
         ending = self.choice([""] * 8 + ['5" x 6",b', '"a"b"c",d', " ", '"open'])
-        return (self.choice([""] * 5 + ["﻿"]) + text.getvalue() + ending).encode(encoding, "ignore")
+        return (self.choice([""] * 5 + ["\ufeff"]) + text.getvalue() + ending).encode(encoding, "ignore")
 
     def router_file(self) -> bytes:
         routes = self.draw(self.randrange(12), None, account_number=[*ACCOUNTS, "NA"], **self.routes())

@@ -1,14 +1,30 @@
-"""Comparing results as bags of rows."""
+"""Expected results, and comparing results as bags of rows."""
 
+import inspect
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from daybook.catalog import QUERIES
+from tests.support import plain_jobs
+
+SQL_FILES = {name: Path(inspect.getfile(query)).with_name(f"{name}.sql") for name, query in QUERIES.items()}
+EXACT_QUERIES = [name for name in QUERIES if SQL_FILES[name].exists() or hasattr(plain_jobs, name)]
+
+
+def expected_rows(query: str, data_dir: Path) -> pa.Table | list[tuple]:
+    """What a query must give: by the SQL beside its code, or else by brute force."""
+    if SQL_FILES[query].exists():
+        return run_sql(SQL_FILES[query].read_text(), data_dir)
+    return list(getattr(plain_jobs, query)(data_dir))
+
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with nulls first and timestamps in UTC."""
@@ -47,6 +63,12 @@ def run_sql(sql: str, data_dir: Path) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _same_row(one: tuple, other: tuple) -> bool:
     return all(
         math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-11) if isinstance(a, float) and b is not None else a == b

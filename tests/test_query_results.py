@@ -1,31 +1,14 @@
 """Every query with a fixed result, against its SQL statement or a brute-force version."""
 
-import inspect
-from collections.abc import Iterable
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from daybook.catalog import QUERIES
 from daybook.sources.tables import SCHEMAS
-from tests.support import plain_jobs
 from tests.support.builders import arrow_table
-from tests.support.results import assert_same_rows, run_sql
-
-
-def sql_file(name: str) -> Path:
-    return Path(inspect.getfile(QUERIES[name])).with_name(f"{name}.sql")
-
-
-def expected_rows(name: str, data_dir: Path) -> pa.Table | Iterable[tuple]:
-    if sql_file(name).exists():
-        return run_sql(sql_file(name).read_text(), data_dir)
-    return list(getattr(plain_jobs, name)(data_dir))
-
-
-EXACT_QUERIES = [name for name in QUERIES if sql_file(name).exists() or hasattr(plain_jobs, name)]
+from tests.support.results import EXACT_QUERIES, assert_same_rows, expected_rows
 
 
 @pytest.fixture(scope="module")
