@@ -10,13 +10,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.catalog import JOBS, QUERIES, STREAMS
+from daybook.plans.deliveries.unlocking import unlock_workbooks
 from daybook.plans.loads.backfill import FEED_JOBS, backfill
 from daybook.plans.runs import Run
 from daybook.session import build_session
 from daybook.sinks.warehouse import Warehouse
 from daybook.sources.landing import read_drop_folders
 from daybook.sources.tables import TableFolder
-from daybook.sources.unlocking import unlock_workbooks
 
 # An environment variable, so that the password does not show in process lists and logs.
 PASSWORD_VARIABLE = "DAYBOOK_PASSWORD"

@@ -30,9 +30,9 @@ def read_sheets(payload: bytes) -> list[tuple[str, list[SheetRow]]] | None:
     try:
         links = ElementTree.fromstring(parts["xl/_rels/workbook.xml.rels"])
         targets = {link.get("Id"): posixpath.join("/xl", link.get("Target", "")) for link in links}
-        shared = [_string(item) for item in _elements(parts.get("xl/sharedStrings.xml", b"<sst/>"), "si")]
+        shared = [_string(*item) for item in _elements(parts.get("xl/sharedStrings.xml", b"<sst/>"), "si")]
         sheets = []
-        for sheet in _elements(parts["xl/workbook.xml"], "sheet"):
+        for sheet, _ in _elements(parts["xl/workbook.xml"], "sheet"):
             [link] = (value for key, value in sheet.items() if key.endswith("}id"))
             sheets.append((sheet.get("name"), _rows(parts[posixpath.normpath(targets[link])[1:]], shared)))
         return sheets
@@ -75,35 +75,36 @@ def write_sheet(target: BinaryIO, row_xml: Iterable[bytes], sheet_name: str, hea
 def _rows(xml: bytes, shared: list[str]) -> list[SheetRow]:
     rows = []
     row_no = 0
-    for row in _elements(xml, "row"):
+    for row, namespace in _elements(xml, "row"):
         row_no = int(row.get("r", row_no + 1))
         texts, numeric_columns = {}, []
         column_no = 0
         for cell in row:
             column_no = _column_number(cell.get("r", "")) or column_no + 1
-            if not (0 < row_no <= MAX_ROWS and 0 < column_no <= MAX_COLUMNS):
-                raise ValueError("cell outside the sheet")
-            if text := _cell_text(cell, shared):
+            kind = cell.get("t", "n")
+            text = _string(cell, namespace) if kind == "inlineStr" else cell.findtext(namespace + "v")
+            if text and kind == "s":
+                text = shared[int(text)]
+            if text:
                 texts[column_no] = text
-                if cell.get("t", "n") == "n":
+                if kind == "n":
                     numeric_columns.append(column_no)
         if texts:
-            rows.append((row_no, [texts.get(n + 1) for n in range(max(texts))], numeric_columns))
+            if not (0 < row_no <= MAX_ROWS and 0 < min(texts) and max(texts) <= MAX_COLUMNS):
+                raise ValueError("cell outside the sheet")
+            rows.append((row_no, list(map(texts.get, range(1, max(texts) + 1))), numeric_columns))
     return rows
 
 
-def _elements(xml: bytes, name: str) -> Iterator[ElementTree.Element]:
-    """The elements with this local name, each emptied after use so that a long sheet stays small."""
+def _elements(xml: bytes, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
+    """The elements of this name, with their namespace. Each is emptied after use, to keep a long sheet small."""
+    suffix = "}" + name
     for _, element in ElementTree.iterparse(io.BytesIO(xml)):
-        if _local_name(element) == name:
-            yield element
+        if element.tag.endswith(suffix) or element.tag == name:
+            yield element, element.tag.removesuffix(name)
             element.clear()
 
 
-def _local_name(element: ElementTree.Element) -> str:
-    return element.tag.rpartition("}")[2]
-
-
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
@@ -111,18 +112,9 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
-    for child in cell:
-        name = _local_name(child)
-        if name == "is":
-            return _string(child)
-        if name == "v" and child.text:
-            return shared[int(child.text)] if cell.get("t") == "s" else child.text
-    return None
-
-
-def _string(item: ElementTree.Element) -> str:
+def _string(item: ElementTree.Element, namespace: str) -> str:
     """A string's text with its formatted runs joined, and without pronunciation guides."""
-    pieces = (piece for child in item if _local_name(child) != "rPh" for piece in child.iter())
-    text = "".join(piece.text or "" for piece in pieces if _local_name(piece) == "t")
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    for guide in item.iter(namespace + "rPh"):
+        guide.clear()
+    text = "".join([piece.text or "" for piece in item.iter(namespace + "t")])
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text

@@ -1,4 +1,7 @@
-"""Joins against lookups and key lists whose size is not known in advance."""
+"""Joins against lookups and key lists.
+
+A stored table gets no hint: Spark broadcasts it if its files are small and shuffles otherwise.
+"""
 
 from collections.abc import Sequence
 
@@ -14,8 +17,8 @@ _ANCHOR_LENGTH = 3
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Measure one side of a join, and mark it for broadcast if it fits; else the join shuffles.
 
-    Adaptive execution reaches the same choice only after it has shuffled the large side, which is
-    the cost to avoid when that side holds whole files.
+    This is for a few rows drawn from a large table, whose size Spark cannot foresee. Adaptive execution
+    reaches the same choice only after it has shuffled the other side, which may hold whole files.
     """
     limit = int(side.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
@@ -65,7 +68,7 @@ def lookup_with_fallback(rows: DataFrame, lookup: DataFrame, first: str, second:
     """
     # Values are wrapped because a collected set leaves out bare nulls.
     values = F.collect_set(F.struct("value")).getField("value")
-    by_name = broadcast_if_small(lookup.toDF("name", "value").groupBy("name").agg(values))
+    by_name = lookup.toDF("name", "value").groupBy("name").agg(values)
     nothing = F.array(F.lit(None))
     own, fallback = F.coalesce("_own", nothing), F.coalesce("_fallback", nothing)
     combined = F.when(F.exists(own, F.isnull), F.array_union(F.array_compact(own), fallback)).otherwise(own)
@@ -86,12 +89,8 @@ def substring_join(rows: DataFrame, lookup: DataFrame, text: str, needle: str) -
     anchored = lookup.dropna(subset=needle).withColumn("_anchor", F.substring(needle, 1, _ANCHOR_LENGTH))
     lengths = anchored.agg(F.collect_set(F.length("_anchor"))).first()[0] or [_ANCHOR_LENGTH]
     anchors = F.array_distinct(F.concat(*(_substrings(text, length) for length in lengths)))
-    return (
-        rows.withColumn("_anchor", F.explode(anchors))
-        .join(broadcast_if_small(anchored), "_anchor")
-        .where(F.contains(text, needle))
-        .drop("_anchor")
-    )
+    candidates = rows.withColumn("_anchor", F.explode(anchors)).join(anchored, "_anchor")
+    return candidates.where(F.contains(text, needle)).drop("_anchor")
 
 
 def _substrings(text: str, length: int) -> Column:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import broadcast_if_small
 from daybook.operators.reuse import materialize
 from daybook.periods import Period
 from daybook.plans.lines import POSITION_KEY
@@ -71,7 +70,7 @@ def busiest_positions(fills: DataFrame, share: float = 0.0015) -> DataFrame:
     threshold = share * traded.agg(F.hll_sketch_estimate(F.hll_sketch_agg("fill_id", _SKETCH_BITS))).first()[0]
     candidates = traded.groupBy(*POSITION_KEY).count().where(F.col("count") >= threshold).drop("count")
     return (
-        traded.join(broadcast_if_small(materialize(candidates)), list(POSITION_KEY), "left_semi")
+        traded.join(materialize(candidates), list(POSITION_KEY), "left_semi")
         .groupBy(*POSITION_KEY)
         .agg(F.count_distinct("fill_id").alias("estimated_fills"))
         .where(F.col("estimated_fills") >= threshold)

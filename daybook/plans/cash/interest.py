@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import in_month_to_date, is_weekday, last_business_day
 from daybook.operators.calendars import hold_daily, latest_date
-from daybook.operators.joins import broadcast_if_small
 from daybook.operators.reuse import materialize
 from daybook.periods import ALL_DATES, Period, next_weekday
 from daybook.plans.cash.balances import CASH_KEY, restated_balances
@@ -38,12 +37,13 @@ def accrue_interest(balances: DataFrame, rates: DataFrame, period: Period = ALL_
         .groupBy("currency", "valid_to")
         .agg(F.min_by("interest_rate", "ticker").alias("interest_rate"))
     )
+    # Stored first, so that Spark sees how few rates there are and need not shuffle the accruals by currency.
     daily_rates = materialize(hold_daily(chosen, ["currency"], "valid_to", "accrual_date", last_day))
     # All history before the period collapses into an opening balance before any day is spelt out.
     changes = restated_balances(balances, F.greatest("balance_date", F.lit(period.first).cast("date")))
     return (
         hold_daily(changes, CASH_KEY, "balance_date", "accrual_date", last_day)
-        .join(broadcast_if_small(daily_rates), ["currency", "accrual_date"], "left")
+        .join(daily_rates, ["currency", "accrual_date"], "left")
         .selectExpr(
             "accrual_date",
             *CASH_KEY,

@@ -3,27 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.numbers import MONEY
 from daybook.operators.ordered import OrderedGroups
 from daybook.operators.reshape import union_all
-from daybook.operators.reuse import materialize
+from daybook.operators.reuse import evaluate_once, materialize
 from daybook.plans.market.quotes import last_prices
 
 SPIKE_WINDOW = 5
+SPIKE_DIVISOR = 5
 
 
-def quote_spikes(quotes: DataFrame, percent: int = 20) -> DataFrame:
-    """Last prices more than `percent` away from the median of their ticker's five previous ones."""
+def quote_spikes(quotes: DataFrame) -> DataFrame:
+    """Last prices more than a fifth away from the median of their ticker's five previous ones."""
+    # Whole millionths, since arrays of plain numbers are built and sorted much faster than arrays of decimals.
     with_history = (
         OrderedGroups.of(last_prices(quotes), keys=["ticker"], order=["quoted_at", "quote_id"])
         .distinct()
-        .preceding("recent", F.col("price"), SPIKE_WINDOW)
+        .apply(lambda rows: rows.withColumn("millionths", F.expr("bigint(price * 1000000)")))
+        .preceding("recent", F.col("millionths"), SPIKE_WINDOW)
         .rows
     )
+    median = F.when(F.size("recent") == SPIKE_WINDOW, F.get(F.sort_array("recent"), SPIKE_WINDOW // 2))
     return (
-        with_history.where(F.size("recent") == SPIKE_WINDOW)
-        .withColumn("recent_median", F.get(F.sort_array("recent"), SPIKE_WINDOW // 2))
-        .where(f"abs(price - recent_median) * 100 > abs(recent_median) * {percent}")
-        .select("quote_id", "ticker", "quoted_at", "price", "recent_median")
+        evaluate_once(with_history, median=median)
+        .where(f"abs(millionths - median) > abs(median) DIV {SPIKE_DIVISOR}")
+        .selectExpr("quote_id", "ticker", "quoted_at", "price", f"CAST(median * 0.000001 AS {MONEY}) AS recent_median")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import shift_business_days
-from daybook.operators.ordered import OrderedGroups
+from daybook.operators.pairing import pair_off
 from daybook.operators.reshape import union_all
 from daybook.operators.reuse import materialize
 from daybook.plans.lines import POSITION_KEY, usable
@@ -37,27 +37,17 @@ GROUP_RULES = (
 def match_one_to_one(fills: DataFrame, trades: DataFrame) -> DataFrame:
     """Every usable fill and line once: as a `matched` pair with equal terms, `book_only` or `broker_only`.
 
-    Among rows with equal terms the n-th fill meets the n-th line, so a thousand identical one-lot
-    trades make a thousand pairs and not a million. A null price matches nothing.
+    Among rows with equal terms the n-th fill meets the n-th line, by id. A null price matches nothing.
     """
     both = union_all(
         usable(fills, "trade_date AS business_date", "price", "true AS is_fill", "fill_id AS id"),
         usable(trades, "business_date", "price", "false AS is_fill", "trade_id AS id"),
-    )
-    return (
-        OrderedGroups.of(both, keys=[*TERMS, "is_fill"], order=["id"])
-        .distinct()
-        .numbered("turn")
-        .rows.groupBy(*TERMS, "turn", F.expr("is_fill AND price IS NULL"))
-        .agg(F.expr("max(IF(is_fill, id, NULL)) AS fill_id"), F.expr("max(IF(is_fill, NULL, id)) AS trade_id"))
-        .selectExpr(
-            "fill_id",
-            "trade_id",
-            *TERMS,
-            """CASE WHEN trade_id IS NULL THEN 'book_only'
-                    WHEN fill_id IS NULL THEN 'broker_only'
-                    ELSE 'matched' END AS status""",
-        )
+    ).withColumn("is_unpriced_fill", F.expr("is_fill AND price IS NULL"))
+    return pair_off(both, [*TERMS, "is_unpriced_fill"], "is_fill", "id").selectExpr(
+        "left AS fill_id",
+        "right AS trade_id",
+        *TERMS,
+        "CASE WHEN right IS NULL THEN 'book_only' WHEN left IS NULL THEN 'broker_only' ELSE 'matched' END AS status",
     )
 
 

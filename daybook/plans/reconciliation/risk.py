@@ -28,6 +28,8 @@ _FEATURES = {
 }
 # The penalty on each weight, in units of one fill's evidence.
 _PRIOR_STRENGTH = 3.0
+# More than this no longer improves the ranking or the log loss on held-out fills.
+_ITERATIONS = 15
 
 
 def fill_features(fills: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def fit_risk_model(labelled: DataFrame) -> PipelineModel:
     penalty = _PRIOR_STRENGTH / cases.agg(F.sum("count")).first()[0]
     stages = [
         FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 14),
-        LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4),
+        LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=_ITERATIONS),
     ]
     return Pipeline(stages=stages).fit(cases)
 

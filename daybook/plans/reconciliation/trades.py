@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import month_start
-from daybook.operators.ordered import OrderedGroups
+from daybook.operators.pairing import pair_off
 from daybook.operators.reshape import union_all
 from daybook.operators.reuse import materialize
 from daybook.plans.lines import POSITION_KEY, signed_lots, usable
@@ -90,18 +90,10 @@ def offsetting_breaks(fills: DataFrame, trades: DataFrame) -> DataFrame:
     The accounts on either side of a size are paired off in order, so none appears twice.
     """
     breaks = reconcile_lots(fills, trades).where("difference != 0")
-    sized = breaks.selectExpr("business_date", *POSITION_KEY, "abs(difference) AS lots", "difference > 0 AS is_surplus")
-    size = ("business_date", "security_code", "lots")
-    return (
-        OrderedGroups.of(materialize(sized), keys=[*size, "is_surplus"], order=["account_number"])
-        .numbered("turn")
-        .rows.groupBy(*size, "turn")
-        .agg(
-            F.expr("max(IF(is_surplus, account_number, NULL)) AS surplus_account"),
-            F.expr("max(IF(is_surplus, NULL, account_number)) AS deficit_account"),
-        )
-        .dropna()
-        .select("business_date", "security_code", "surplus_account", "deficit_account", "lots")
+    sized = breaks.selectExpr("business_date", *POSITION_KEY, "abs(difference) AS lots", "difference > 0 AS is_over")
+    pairs = pair_off(materialize(sized), ["business_date", "security_code", "lots"], "is_over", "account_number")
+    return pairs.dropna().selectExpr(
+        "business_date", "security_code", "left AS surplus_account", "right AS deficit_account", "lots"
     )
 
 

@@ -46,7 +46,7 @@ class TableFolder(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = configure(spark)
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")

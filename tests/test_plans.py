@@ -29,7 +29,7 @@ def test_csv_files_are_parsed_once_in_the_jvm_and_never_shuffled(spark, data_dir
     plan = plan_of(rows.where("realised_pl > 0"))
     assert "EqualTo(source_name,larch)" in plan
     assert plan.count("payload:binary") == 1
-    assert plan.count("regexp_extract_all(record_text") == 1
+    assert plan.count("split(record_text") == 1
     assert "file_name" in shuffled_columns(plan)
     assert not shuffled_columns(plan) & {"payload", "text", "record_text", "realised_pl"}
     assert not re.search("Python|InArrow", plan)
