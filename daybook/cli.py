@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.catalog import JOBS, QUERIES, STREAMS
+from daybook.folders import scratch_removed_afterwards
 from daybook.plans.deliveries.unlocking import unlock_workbooks
 from daybook.plans.loads.backfill import FEED_JOBS, backfill
 from daybook.plans.runs import Run
@@ -24,7 +25,12 @@ PASSWORD_VARIABLE = "DAYBOOK_PASSWORD"
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.command(options)
+    if options.command is _list:
+        _list()
+        return
+    spark = build_session()
+    with scratch_removed_afterwards(spark):
+        options.command(spark, options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -44,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[dated], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.set_defaults(command=lambda options: JOBS[options.job](_run_of(options)))
+    run.set_defaults(command=_run)
 
     fill = commands.add_parser("backfill", parents=[dated], help="load many feeds and dates, resumably")
     fill.add_argument("name", help="start again under the same name to resume")
@@ -70,7 +76,7 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list() -> None:
     streams = {name: stream.start for name, stream in STREAMS.items()}
     for title, functions in (("Jobs", JOBS), ("Streams", streams), ("Queries", QUERIES)):
         print(f"{title}:")
@@ -78,8 +84,7 @@ def _list(_: argparse.Namespace) -> None:
             print(f"  {name:32} {inspect.getdoc(function).splitlines()[0]}")
 
 
-def _run_of(options: argparse.Namespace) -> Run:
-    spark = build_session()
+def _run_of(spark: SparkSession, options: argparse.Namespace) -> Run:
     inputs = ChainMap(_drop_folders(spark, options, streaming=False), TableFolder(spark, options.data))
     password = os.environ.get(PASSWORD_VARIABLE)
     if options.unlock:
@@ -95,13 +100,16 @@ def _drop_folders(spark: SparkSession, options: argparse.Namespace, streaming: b
     return {"landed_files": read_drop_folders(spark, options.drop_folders, streaming)}
 
 
-def _backfill(options: argparse.Namespace) -> None:
-    left = backfill(_run_of(options), options.name, options.jobs, options.days_per_load, options.max_loads)
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    JOBS[options.job](_run_of(spark, options))
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    left = backfill(_run_of(spark, options), options.name, options.jobs, options.days_per_load, options.max_loads)
     print(f"{left} loads are still to do.")
 
 
-def _stream(options: argparse.Namespace) -> None:
-    spark = build_session()
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job, tables = STREAMS[options.stream], TableFolder(spark, options.data)
     replaced = _drop_folders(spark, options, streaming=True)
     streams = [replaced[name] if name in replaced else tables.stream(name) for name in job.follows]
@@ -109,11 +117,11 @@ def _stream(options: argparse.Namespace) -> None:
     job.start(*streams, *lookups, Warehouse(spark, options.warehouse), options.every).awaitTermination()
 
 
-def _query(options: argparse.Namespace) -> None:
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = QUERIES[options.query]
     takes_password = PASSWORD_VARIABLE in os.environ and "password" in inspect.signature(query).parameters
     extras = {"password": os.environ[PASSWORD_VARIABLE]} if takes_password else {}
-    result = query(build_session(), options.data, **extras)
+    result = query(spark, options.data, **extras)
     if options.output:
         result.write.parquet(options.output)
     else:

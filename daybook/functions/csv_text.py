@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from daybook.functions import ColumnOrName, as_column
 
-_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
-_QUOTED = rf'"{_INSIDE_QUOTES}"?+'
+_QUOTED = r'"(?:[^"]+|"")*+"?+'
 _RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD_IN_TEXT = rf"(?:{_QUOTED})?+(?>[^,\n]*)"
 _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*)"
-_QUOTED_AND_REST = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
+# A quoted field read as adjoining quoted pieces: each but the first stands for a quote and its text.
+_QUOTED_PIECE = r'\G(?:\A"|("))([^"]*)"?'
 
 
 def records(text: ColumnOrName) -> Column:
@@ -35,8 +35,7 @@ def raw_fields(record: ColumnOrName) -> Column:
 
 
 def unquote(field: ColumnOrName) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_AND_REST, 1), F.lit('""'), F.lit('"'))
-    opened = F.concat(inside, F.regexp_extract(field, _QUOTED_AND_REST, 2))
+    opened = F.regexp_replace(field, _QUOTED_PIECE, "$1$2")
     return F.coalesce(F.when(F.startswith(field, F.lit('"')), opened), field)
 
 

@@ -1,6 +1,7 @@
 """Following links of any length, in a number of passes that grows with the logarithm of the length."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +10,16 @@ from pyspark.sql import functions as F
 
 from daybook.operators.reuse import materialize, materialize_counting
 
+# A million edges at Spark's default batch size, which bounds a task's memory.
+_BATCHES_PER_SHARE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the nodes of undirected (source, target) edges; a component is one of its nodes.
 
-    Each pass merges every node into the best-ranked node that any one partition links it to, and
-    rewrites the edges to match. Ranks are hashed anew per pass, so that long chains shrink by a
-    constant factor. The edges of a hub may lie in any partitions, so a hub is no hot key.
+    Each pass merges every node into the best-ranked node that any one share of the edges links it to,
+    and rewrites the edges to match. Ranks are hashed anew per pass, so that long chains shrink by a
+    constant factor. The edges of a hub may lie in any shares, so a hub is no hot key.
     """
     edges, edge_count = materialize_counting(edges.toDF("source", "target").where("source != target"))
     schema = edges.toDF("node", "component").schema
@@ -23,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while edge_count:
         seed = F.lit(len(merges))
         ranked = edges.select("*", F.xxhash64(seed, "source"), F.xxhash64(seed, "target"))
-        proposals = ranked.mapInArrow(_merge_within_partition, schema)
+        proposals = ranked.mapInArrow(_merge_within_shares, schema)
         best = F.min_by("component", F.struct(F.xxhash64(seed, "component"), "component"))
         merged = materialize(proposals.groupBy("node").agg(best.alias("component")))
         merges.append(merged)
@@ -41,12 +45,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label each node of one file split with the lowest-ranked node that the split's edges reach."""
-    batches = list(batches)
-    if not batches:
-        return
-    sources, targets, source_ranks, target_ranks = pa.Table.from_batches(batches).columns
+def _merge_within_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while share := list(islice(batches, _BATCHES_PER_SHARE)):
+        yield _best_ranked_in_reach(pa.Table.from_batches(share))
+
+
+def _best_ranked_in_reach(edges: pa.Table) -> pa.RecordBatch:
+    """Each node of these edges, and the lowest-ranked node that they connect it to."""
+    sources, targets, source_ranks, target_ranks = edges.columns
     ends = pa.concat_arrays(sources.chunks + targets.chunks).dictionary_encode()
     ranks = np.empty(len(ends.dictionary), dtype=np.int64)
     ranks[ends.indices] = np.concatenate([source_ranks, target_ranks])
@@ -60,7 +66,7 @@ def _merge_within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         while (root != root[root]).any():
             root = root[root]
         one, other = root[one], root[other]
-    yield pa.record_batch([nodes, nodes.take(root)], names=["node", "component"])
+    return pa.record_batch([nodes, nodes.take(root)], names=["node", "component"])
 
 
 def follow_to_end(links: DataFrame) -> DataFrame:

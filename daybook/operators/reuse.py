@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from daybook.session import scratch_folder
+from daybook.folders import scratch_folder
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

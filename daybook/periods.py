@@ -51,6 +51,11 @@ class Period:
     def single_day(self) -> date | None:
         return self.first if self.first == self.last else None
 
+    def days(self) -> list[date]:
+        """Every date of the period; none if it is open."""
+        count = (self.last - self.first).days + 1 if self.first and self.last else 0
+        return [self.first + timedelta(days=n) for n in range(count)]
+
     def covers(self, day: ColumnOrName) -> Column:
         """A filter on a date column, in a form that prunes partitions."""
         condition = F.lit(True)
@@ -62,10 +67,9 @@ class Period:
 
     def split(self, days: int) -> list[Period]:
         """Consecutive periods of at most `days` days. An open period stays whole."""
-        if not (self.first and self.last):
-            return [self]
-        starts = (self.first + timedelta(days=n) for n in range(0, (self.last - self.first).days + 1, days))
-        return [Period(start, min(start + timedelta(days=days - 1), self.last)) for start in starts]
+        dates = self.days()
+        parts = (dates[start : start + days] for start in range(0, len(dates), days))
+        return [Period(part[0], part[-1]) for part in parts] or [self]
 
 
 ALL_DATES = Period()

@@ -5,7 +5,8 @@ WITH RECURSIVE book AS (
 ),
 steps AS MATERIALIZED (
     SELECT account_number, security_code, trade_date, lots, signed_lots, price::DOUBLE AS price,
-           row_number() OVER (PARTITION BY account_number, security_code ORDER BY trade_date, executed_at, fill_id) AS step
+           row_number() OVER (PARTITION BY account_number, security_code
+                              ORDER BY trade_date, executed_at, fill_id) AS step
     FROM book
     WHERE price IS NOT NULL
 ),
@@ -15,7 +16,8 @@ states AS (
     SELECT s.account_number, s.security_code, s.trade_date, s.step, held + signed_lots,
            CASE WHEN held + signed_lots = 0 THEN NULL
                 WHEN sign(held + signed_lots) <> sign(held) THEN price
-                WHEN abs(held + signed_lots) > abs(held) THEN (abs(held) * cost + lots * price) / abs(held + signed_lots)
+                WHEN abs(held + signed_lots) > abs(held)
+                    THEN (abs(held) * cost + lots * price) / abs(held + signed_lots)
                 ELSE cost END
     FROM states p
     JOIN steps s ON s.account_number = p.account_number AND s.security_code = p.security_code AND s.step = p.step + 1

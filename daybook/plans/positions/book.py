@@ -86,14 +86,13 @@ def average_cost_positions(fills: DataFrame) -> DataFrame:
         daily_steps.groupBy(*POSITION_KEY)
         .agg(F.expr("sort_array(collect_list(struct(trade_date, position_lots, kept, added))) AS days"))
         .selectExpr(*POSITION_KEY, f"inline(arrays_zip(days, slice({costs}, 2, size(days)))) AS (day, cost)")
-        .selectExpr(
-            *POSITION_KEY, "day.trade_date", "day.position_lots", "IF(day.position_lots = 0, NULL, cost) AS average_cost"
-        )
+        .withColumn("average_cost", F.expr("IF(day.position_lots = 0, NULL, cost)"))
+        .select(*POSITION_KEY, "day.trade_date", "day.position_lots", "average_cost")
     )
 
 
 def _combine_steps(steps: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
-    """One step per key with the effect of all its steps. Spark sums faster than it multiplies, hence the logs."""
+    """One step per key with the effect of all its steps. Products are taken as sums of logarithms."""
     later = Window.partitionBy(*keys).orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
     return (
         steps.withColumn("log_kept", F.expr("IF(kept = 0, double('-inf'), ln(kept))"))

@@ -4,7 +4,8 @@ WITH book AS (
     WHERE account_number IS NOT NULL AND security_code IS NOT NULL AND side IN ('B', 'S') AND lots > 0
 ),
 single_lots AS (
-    SELECT *, row_number() OVER (PARTITION BY account_number, security_code, side ORDER BY executed_at, fill_id) AS lot_no
+    SELECT *, row_number() OVER (PARTITION BY account_number, security_code, side
+                                 ORDER BY executed_at, fill_id) AS lot_no
     FROM (SELECT * EXCLUDE (memo), unnest(range(lots)) FROM book WHERE price IS NOT NULL)
 ),
 pairs AS (

@@ -16,7 +16,9 @@ ours AS (
     SELECT day AS business_date, account_number, security_code, sum(signed_lots)::BIGINT AS lots
     FROM snapshots JOIN book ON trade_date <= day GROUP BY ALL
 ),
-theirs AS (SELECT business_date, account_number, security_code, sum(signed_lots)::BIGINT AS lots FROM held GROUP BY ALL),
+theirs AS (
+    SELECT business_date, account_number, security_code, sum(signed_lots)::BIGINT AS lots FROM held GROUP BY ALL
+),
 compared AS (
     SELECT business_date, account_number, security_code, coalesce(ours.lots, 0) AS book_lots,
            coalesce(theirs.lots, 0) AS broker_lots, book_lots - broker_lots AS difference

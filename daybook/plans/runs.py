@@ -9,8 +9,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.folders import scratch_folder
 from daybook.periods import ALL_DATES, Period, previous_weekday
-from daybook.session import scratch_folder
 from daybook.sinks.exports import export_workbooks
 from daybook.sinks.warehouse import Warehouse
 from daybook.sources.tables import TableFolder

@@ -1,7 +1,5 @@
-"""Session settings, shared scratch space and concurrent Spark actions."""
+"""Session settings and concurrent Spark actions."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -15,6 +13,8 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     # Split a hot join key even when that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, which halves the speed of a wide projection.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A few months of daily partitions are listed faster than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -52,18 +52,6 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under the shared checkpoint folder, where data outlives any executor."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not runs_on_one_machine(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/daybook/{context.applicationId}/{label}-{uuid.uuid4().hex}"
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side. All of them end before a failure is raised."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

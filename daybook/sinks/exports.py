@@ -3,11 +3,12 @@
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,7 +107,7 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder: str, write: FileWrit
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """(file name, joined lines) for each file in each batch. The rows arrive sorted by file."""
     for batch in batches:
-        start = 0
-        for entry in batch["file_name"].value_counts().to_pylist():
-            yield entry["values"], b"".join(batch["line"].slice(start, entry["counts"]).to_pylist())
-            start += entry["counts"]
+        runs = pc.run_end_encode(batch["file_name"])
+        bounds = pairwise([0, *runs.run_ends.to_pylist()])
+        for name, (start, end) in zip(runs.values.to_pylist(), bounds, strict=True):
+            yield name, b"".join(batch["line"][start:end].to_pylist())

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybook.folders import Folders
 from daybook.operators.joins import broadcast_if_small, join_null_safe
-from daybook.sinks.folders import Folders
 
 
 @dataclass(frozen=True)

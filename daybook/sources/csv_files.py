@@ -10,7 +10,7 @@ from daybook.operators.reshape import array_to_columns
 from daybook.operators.reuse import evaluate_once
 from daybook.sources.deliveries import by_feed, is_feed
 from daybook.sources.feeds import Feed
-from daybook.sources.layouts import Layout, accepted, first_fault
+from daybook.sources.layouts import VERBATIM, Field, Layout, accepted, first_fault
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
@@ -53,12 +53,15 @@ def record_count() -> Column:
 
 def read_by_name(files: DataFrame, layout: Layout) -> DataFrame:
     """The records of the accepted files, each file bound to `layout` by its own header."""
-    placed = accepted(files).withColumn("_positions", layout.positions("header"))
-    picks = {
-        column: F.expr(f"nvl2(_positions[{n}], coalesce(get(_raw_fields, _positions[{n}]), ''), NULL)")
-        for n, column in enumerate(layout.columns)
-    }
-    return _finish(_split(placed).where("record_no > 0").withColumns(picks).drop("_positions"), layout)
+
+    def pick(field: Field) -> Column:
+        value = F.get("_raw_fields", field.position)
+        # A field missing at a record's end is empty, which only verbatim text tells apart from null.
+        return F.coalesce(value, F.when(F.isnotnull(field.position), "")) if field.type is VERBATIM else value
+
+    records = _split(layout.locate(accepted(files), "header")).where("record_no > 0")
+    picked = records.withColumns({field.column: pick(field) for field in layout.fields})
+    return _finish(picked.drop(*(field.position for field in layout.fields)), layout)
 
 
 def read_by_position(files: DataFrame, layout: Layout, has_header: bool = True) -> DataFrame:

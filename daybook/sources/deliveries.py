@@ -1,6 +1,8 @@
 """Finding the deliveries of a feed among the landed files, by name alone."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from daybook.sources.feeds import FEEDS, Feed
 # Deliveries that agree in FILE_KEY are versions of one file. The last by ARRIVAL_ORDER is current.
 FILE_KEY = ("source_name", "folder", "file_name")
 ARRIVAL_ORDER = ("arrived_at", "file_id")
+_MAX_DATES_TO_SEARCH = 31
 
 
 def route_files(landed: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -34,8 +37,8 @@ def all_deliveries(landed: DataFrame, feeds: Sequence[Feed], period: Period = AL
     """The routed deliveries of `feeds` in `period`, superseded ones included."""
     sources = sorted({feed.source for feed in feeds})
     rivals = [feed for feed in FEEDS if feed.source in sources]
-    routed = route_files(landed.where(F.col("source_name").isin(sources)), rivals)
-    return routed.where(is_feed(*feeds) & period.covers("business_date"))
+    candidates = landed.where(F.col("source_name").isin(sources) & _mentions_a_date_of(period, feeds))
+    return route_files(candidates, rivals).where(is_feed(*feeds) & period.covers("business_date"))
 
 
 def current_deliveries(landed: DataFrame, feeds: Sequence[Feed], period: Period = ALL_DATES) -> DataFrame:
@@ -50,3 +53,12 @@ def is_feed(*feeds: Feed) -> Column:
 def by_feed(values: Mapping[Feed, Column]) -> Column:
     """The value given for the row's feed; null for other feeds."""
     return F.coalesce(*(F.when(is_feed(feed), value) for feed, value in values.items()), F.lit(None))
+
+
+def _mentions_a_date_of(period: Period, feeds: Sequence[Feed]) -> Column:
+    """A rough test of the name that the scan can apply, so that a short run skips other days' payloads."""
+    days = period.days()
+    if not 0 < len(days) <= _MAX_DATES_TO_SEARCH:
+        return F.lit(True)
+    forms = sorted({form for feed in feeds for form in feed.date_formats})
+    return reduce(or_, (F.contains("file_name", F.date_format(F.lit(day), form)) for day in days for form in forms))

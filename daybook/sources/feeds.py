@@ -34,8 +34,8 @@ class Feed:
     """One kind of delivered file.
 
     `template` must match the whole file name. In it `*` is any text, `<F>` the drop folder and `<D>`
-    the business date in `date_format`. Where the date has no fixed place, `find_date` looks for it.
-    `header` is the header line as the source prints it.
+    the business date, which is printed in one of `date_formats`. Where it has no fixed place, `find_date`
+    looks for it. `header` is the header line as the source prints it.
     """
 
     name: str
@@ -43,7 +43,7 @@ class Feed:
     format: Format = Format.CSV
     header: str = ""
     dialect: Dialect = Dialect()
-    date_format: str = "yyyyMMdd"
+    date_formats: tuple[str, ...] = ("yyyyMMdd",)
     find_date: Callable[[str], Column] | None = None
     excluded: tuple[str, ...] = ()
 
@@ -64,13 +64,13 @@ class Feed:
         """The date in the name of a file that fits; null if that is no valid date."""
         if self.find_date:
             return self.find_date("file_name")
-        return parse_date(self._part("<D>"), self.date_format) if self.is_dated else F.lit(None).cast("date")
+        return parse_date(self._part("<D>"), self.date_formats[0]) if self.is_dated else F.lit(None).cast("date")
 
     def _part(self, placeholder: str) -> Column:
         return F.regexp_extract("file_name", self._pattern(captured=placeholder), 1)
 
     def _pattern(self, captured: str | None = None) -> str:
-        meanings = {"*": ".*", "<F>": ".*", "<D>": re.sub("[yMd]", "[0-9]", re.escape(self.date_format))}
+        meanings = {"*": ".*", "<F>": ".*", "<D>": re.sub("[yMd]", "[0-9]", re.escape(self.date_formats[0]))}
         if captured:
             meanings[captured] = f"({meanings[captured]})"
         parts = (meanings.get(part, re.escape(part)) for part in re.split(r"(\*|<F>|<D>)", self.template))
@@ -82,7 +82,8 @@ _TRADES = "Account,Contract,BS,Lots,Price,Ccy,Memo"
 _POSITIONS = "Account,Contract,BS,Lots,Price,Ccy,PLAmt"
 _BALANCES = "Account,Ccy,Balance,PLAmt,Memo"
 # Phrases that mark hazel's files about the firm's own house accounts, which are not loaded.
-_HAZEL = {"find_date": day_first_date, "excluded": ("A_C -MAIN", "(GW) - MAIN")}
+_HOUSE_ACCOUNTS = ("A_C -MAIN", "(GW) - MAIN")
+_HAZEL = {"date_formats": ("ddMMyyyy", "ddMMyy"), "find_date": day_first_date, "excluded": _HOUSE_ACCOUNTS}
 
 ROUTER_FILLS = Feed("router_fills", "fill_<D>_2130_EOD.txt", dialect=Dialect(headerless_width=9))
 
@@ -124,8 +125,8 @@ LARCH_POSITIONS = Feed(
 )
 LARCH_BALANCES = Feed("larch_balances", "<F>_CashBalance_<D>.xlsx", Format.XLSX)
 
-GATE_A_LOG = Feed("gate_a_log", "FixData_<D>.log", Format.LOG, date_format="dd.MM.yyyy")
-GATE_B_LOG = Feed("gate_b_log", "FixData_<D>.log", Format.LOG, date_format="dd.MM.yyyy")
+GATE_A_LOG = Feed("gate_a_log", "FixData_<D>.log", Format.LOG, date_formats=("dd.MM.yyyy",))
+GATE_B_LOG = Feed("gate_b_log", "FixData_<D>.log", Format.LOG, date_formats=("dd.MM.yyyy",))
 
 MAILBOX_MESSAGES = Feed("mailbox_messages", "*.eml", Format.MAIL)
 

@@ -14,7 +14,9 @@ def read_drop_folders(spark: SparkSession, root: str, streaming: bool = False) -
     """
     reader = spark.readStream if streaming else spark.read
     files = reader.format("binaryFile").schema(_BINARY_FILES).load(f"{root.rstrip('/')}/*/*/*/*")
-    source, folder, delivery, name = (F.split_part("path", F.lit("/"), F.lit(n)) for n in range(-4, 0))
+    # Taken from the metadata, so that a filter on any part is applied to the listing, before a file is opened.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    source, folder, delivery, name = (F.split_part(path, F.lit("/"), F.lit(n)) for n in range(-4, 0))
     return files.select(
         F.xxhash64(source, folder, delivery, name).alias("file_id"),
         source.alias("source_name"),

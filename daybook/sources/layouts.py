@@ -34,6 +34,11 @@ class Field(NamedTuple):
     header: str | None = None
     required: bool = False
 
+    @property
+    def position(self) -> str:
+        """The name of the column in which `Layout.locate` notes where a file has this field."""
+        return f"_{self.column}_at"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -75,12 +80,10 @@ class Layout:
             faults["missing_column"] = F.size(F.array_except(F.lit(required), names)) > 0
         return first_fault(**faults)
 
-    def positions(self, header: ColumnOrName) -> Column:
-        """For each field, its index in a file with this header; null where the file lacks it."""
-        names = clean_headers(header, self.noise)
-        return F.transform(
-            self._header_names(), lambda name: (F.nullifzero(F.array_position(names, name)) - 1).cast("int")
-        )
+    def locate(self, files: DataFrame, header: ColumnOrName) -> DataFrame:
+        """Add each field's `position` in the header, from 0; null where the header lacks it."""
+        places = {f.position: F.nullifzero(F.array_position("_names", f.header)).cast("int") - 1 for f in self.fields}
+        return files.withColumn("_names", clean_headers(header, self.noise)).withColumns(places).drop("_names")
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """Convert the layout's columns from text to their types."""

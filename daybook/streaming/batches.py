@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.operators.joins import broadcast_if_small
 from daybook.operators.reshape import union_all
 from daybook.operators.reuse import cached
 from daybook.session import run_together
@@ -59,12 +60,14 @@ def apply_to_first_sightings(
 ) -> None:
     """Run `apply` on one copy of each row that no earlier batch had, and note the ids in `ledger`.
 
-    Copies share their date, so only the ledger's partitions for the batch's dates are read.
+    Copies share their date, so only the ledger's partitions for the batch's dates are read, and
+    unless the batch is very large they are not shuffled.
     """
     unseen = rows.distinct()
     if ledger.exists():
         earlier = ledger.read(ledger.partitions_of(rows)).where(F.col("batch_id") < batch_id)
-        unseen = unseen.join(earlier, row_id, "left_anti")
+        repeats = earlier.join(broadcast_if_small(rows.select(row_id).distinct()), row_id, "left_semi")
+        unseen = unseen.join(repeats, row_id, "left_anti")
     with cached(unseen):
         noted = ledger.clustered(unseen.withColumn("batch_id", F.lit(batch_id)))
         run_together(ledger.spark, lambda: apply(unseen), lambda: ledger.append(noted))

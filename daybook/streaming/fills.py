@@ -120,8 +120,10 @@ def track_confirmations(
     statuses, ledger = warehouse[CONFIRMATIONS], warehouse[CITING_LINES]
     fill_columns = ("fill_id", "lots", "executed_at", "event_date")
     executions = usable(fills, "fill_id", "executed_at", "to_date(executed_at) AS event_date")
-    citations = usable(trades, "trade_id", "fill_id", "lots AS line_lots", "loaded_at", "to_date(loaded_at) AS event_date")
-    events = union_all(executions.select(*fill_columns), citations.where("fill_id IS NOT NULL").select(*ledger.columns))
+    citations = usable(trades.where("fill_id IS NOT NULL"), "trade_id", "fill_id", "loaded_at").selectExpr(
+        "trade_id", "fill_id", "lots AS line_lots", "loaded_at", "to_date(loaded_at) AS event_date"
+    )
+    events = union_all(executions.select(*fill_columns), citations)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):

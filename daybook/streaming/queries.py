@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.folders import scratch_folder
 from daybook.functions.numbers import MONEY_TOTAL
 from daybook.plans.loads.client_files import CLOSEOUTS
-from daybook.session import scratch_folder
 from daybook.sinks.warehouse import TableSpec, Warehouse
 from daybook.sources.tables import TableFolder
 from daybook.streaming import balances, deliveries, fills, quotes

@@ -11,6 +11,14 @@ from daybook.session import build_session
 from daybook.sinks.warehouse import Warehouse
 from tests.support.odd_tables import write_odd_tables
 
+# Settings under which small data takes the paths of large data: groups are cut, and joins shuffle.
+AS_IF_LARGE = {
+    BLOCK_ROWS: "7",
+    MAX_BROADCAST_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -61,8 +69,5 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(set_conf: Callable[[str, object], None]) -> None:
-    """Make small data take the paths of large data: groups are cut, and joins shuffle."""
-    set_conf(BLOCK_ROWS, 7)
-    set_conf(MAX_BROADCAST_BYTES, 0)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for key, value in AS_IF_LARGE.items():
+        set_conf(key, value)

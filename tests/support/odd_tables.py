@@ -41,7 +41,8 @@ DESCRIPTIONS = [
     "MAY 24",
     "OIL",
 ]
-ASSETS = ["GOLD", "GOLD", "MINI GOLD", "SOYBEAN", "SOYBEAN OIL", "OIL", "oil", "TIN", "50+", "Q", "\U0001f600é", "", None]
+ASSETS = ["GOLD", "GOLD", "MINI GOLD", "SOYBEAN", "SOYBEAN OIL", "OIL", "oil", "TIN"]
+ASSETS += ["50+", "Q", "\U0001f600é", "", None]
 CELLS = [
     *["B", " s ", "001", "7", "7", "-3", "0", "0.00", "12.5", "1,234.50", "1.1234567", "1234567890123", " 5", "USD"],
     *["", "NA", "#N/A N/A", "None", 'say "hi"', '"', "two\nlines", "two\r\nlines", "a\\", "#1", "€é", "a,b", " "],
@@ -121,7 +122,8 @@ class _Maker(Random):
         columns = {"old_value": PRICES, "cp_code": ["EOD", "", "it's \"é\" ", None], "spot_rate": PRICES}
         days = [DAYS[0] + timedelta(n) for n in range(-15, 12)]
         rates = ["100"] * 12 + ["101", "0", "-1", None]
-        return self.resent(self.draw(250, None, security_code=[*range(1, 9), 99], price_date=days, rate=rates, **columns))
+        codes = [*range(1, 9), 99]
+        return self.resent(self.draw(250, None, security_code=codes, price_date=days, rate=rates, **columns))
 
     def known_routes(self) -> list[dict]:
         return self.resent(self.draw(300, None, account_number=ACCOUNTS, broker_code=["A", "B", None], **self.routes()))
@@ -130,7 +132,8 @@ class _Maker(Random):
         return self.resent(self.draw(12, None, broker_name=ROUTES + OMNIBUSES, broker_code=[*"ABCD", None]))
 
     def product_map(self) -> list[dict]:
-        return self.resent([{"underlying_asset": asset, "native_code": self.choice([*"ABC", None])} for asset in ASSETS])
+        codes = [*"ABC", None]
+        return self.resent([{"underlying_asset": asset, "native_code": self.choice(codes)} for asset in ASSETS])
 
     def rate_benchmarks(self) -> list[dict]:
         return self.draw(12, "benchmark_id", ticker=["B1", "B2", "B3", "B4", "B9", None], currency=CURRENCIES)
@@ -188,8 +191,8 @@ class _Maker(Random):
 
     def render(self, records: list[list[str]], encoding: str = "utf-8") -> bytes:
         text = io.StringIO()
-        style = {"lineterminator": self.choice(["\n", "\r\n"]), "quoting": self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])}
-        csv.writer(text, **style).writerows(records)
+        line_end, quoting = self.choice(["\n", "\r\n"]), self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(records)
         ending = self.choice([""] * 8 + ['5" x 6",b', '"a"b"c",d', " ", '"open'])
         return (self.choice([""] * 5 + ["\ufeff"]) + text.getvalue() + ending).encode(encoding, "ignore")
 
@@ -238,9 +241,11 @@ class _Maker(Random):
         return mail(self.choice(senders * 2 + others), attachment(), forwarded, attachment()).as_bytes()
 
     def log(self) -> bytes:
-        tags = ["35=8", "35=8", "35=0", "17=E1", "17=E2", "17=a=b", "17=", "1=001", "1=", "55=Q", "54=1", "54=2", "135=8"]
-        tags += ["32=2", "32=2.5", "31=1.5", "31=x", "58=a\rb", *(f"34={n}" for n in (-1, 0, 2, 3, "03", 7, 20, 1.5))]
-        stamps = ["20240301-12:00:00.123"] * 9 + ["20240301-11:00:00.000", "20240230-12:00:00.000", "20240301-24:00:00.000"]
+        tags = ["35=8", "35=8", "35=0", "17=E1", "17=E2", "17=a=b", "17=", "1=001", "1=", "55=Q", "54=1", "54=2"]
+        tags += ["135=8", "32=2", "32=2.5", "31=1.5", "31=x", "58=a\rb"]
+        tags += [f"34={n}" for n in (-1, 0, 2, 3, "03", 7, 20, 1.5)]
+        stamps = ["20240301-12:00:00.123"] * 9
+        stamps += ["20240301-11:00:00.000", "20240230-12:00:00.000", "20240301-24:00:00.000"]
         lines = [
             f"{self.choice(stamps)} 8=FIX\x01" + "\x01".join(self.sample(tags, 9)) + self.choice(["\x01"] * 9 + [""])
             for _ in range(self.randrange(12))

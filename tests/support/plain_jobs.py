@@ -159,7 +159,8 @@ def bundle_client_records(data: Path) -> Iterator[tuple]:
         names = _clean(header, r"[\s.&/-]")
         if kind and client and _suits(names, _clean(CLIENT_HEADERS[kind].split(","), r"[\s.&/-]")):
             for record in records:
-                yield kind, day, client[1], *_convert(_by_name(names, record, wanted), *[text] * 3, whole, *[number] * 4)
+                values = _by_name(names, record, wanted)
+                yield kind, day, client[1], *_convert(values, *[text] * 3, whole, *[number] * 4)
 
 
 def _statement_rows(data: Path, sheet: str) -> Iterator[tuple]:

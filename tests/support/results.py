@@ -41,10 +41,10 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_same_rows(result: DataFrame, expected: Iterable[tuple] | pa.Table) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: Iterable[tuple] | pa.Table) -> None:
     """The same rows equally often. Floating-point values may differ in their last digits."""
     if isinstance(expected, pa.Table):
-        assert result.columns == expected.column_names
+        assert result.schema.names == expected.schema.names
         expected = rows_of(expected)
     actual, expected = rows_of(result), in_order(expected)
     if len(actual) != len(expected) or not all(map(_same_row, actual, expected)):

@@ -145,5 +145,6 @@ def test_forecast_arrivals_beat_each_feeds_median(run, data, has_patterns):
     held_out = {case: pytest.approx(value) for case, value in hours.items() if case[2] >= cutoff}
     assert {row[:3]: row[3] for row in forecasts} == held_out
     error = mean(abs(predicted - actual) for *_, actual, predicted in forecasts)
-    assert measures(run, "delivery_times") == {"cases": len(held_out), "mean_absolute_error_hours": pytest.approx(error)}
+    recorded = measures(run, "delivery_times")
+    assert recorded == {"cases": len(held_out), "mean_absolute_error_hours": pytest.approx(error)}
     assert error < mean(abs(median(training[row[0]]) - row[3]) for row in forecasts) or not has_patterns

@@ -121,7 +121,7 @@ def test_header_cleaning(evaluate):
 
 
 def all_fields(text):
-    return F.transform(csv_text.records(text), lambda record: F.transform(csv_text.raw_fields(record), csv_text.unquote))
+    return F.transform(csv_text.records(text), lambda line: F.transform(csv_text.raw_fields(line), csv_text.unquote))
 
 
 def test_every_short_csv_text_splits_as_in_the_standard_library(evaluate):

@@ -30,7 +30,8 @@ def test_ordered_groups_do_not_depend_on_the_cuts(spark, set_conf, block_rows):
     expected = []
     for key in {row[0] for row in rows}:
         values = [n for _, n in sorted(row[1:] for row in rows if row[0] == key)]
-        for place, (n, total, following) in enumerate(zip(values, accumulate(values), [*values[1:], None], strict=True)):
+        steps = zip(values, accumulate(values), [*values[1:], None], strict=True)
+        for place, (n, total, following) in enumerate(steps):
             rare = next((value for value in reversed(values[: place + 1]) if value < 20), None)
             expected.append((n, total, rare, following, " ".join(map(str, values[:place][::-1][:3]))))
     assert_same_rows(result, expected)

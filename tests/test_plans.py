@@ -5,10 +5,12 @@ import re
 import pytest
 
 from daybook.catalog import QUERIES
+from daybook.periods import Period
 from daybook.plans.loads import client_files
-from daybook.sources.deliveries import current_deliveries
+from daybook.sources.deliveries import all_deliveries, current_deliveries
 from daybook.sources.feeds import LARCH_CLOSEOUTS
 from daybook.sources.tables import TableFolder
+from tests.support.builders import FRIDAY
 from tests.support.results import plan_of
 
 
@@ -42,6 +44,11 @@ def test_work_within_a_file_shuffles_only_file_names(spark, data_dir, name):
     assert not re.search("NestedLoop|Cartesian", plan)
 
 
+def test_the_date_of_a_daily_run_reaches_the_scan(spark, data_dir):
+    deliveries = all_deliveries(TableFolder(spark, data_dir)["landed_files"], [LARCH_CLOSEOUTS], Period(FRIDAY, FRIDAY))
+    assert "StringContains(file_name,20240301)" in plan_of(deliveries)
+
+
 def test_the_deadline_check_does_not_read_payloads(spark, data_dir):
     assert "payload" not in plan_of(QUERIES["missing_deliveries"](spark, data_dir))
 

@@ -1,5 +1,7 @@
 """Every query with a fixed result, against its SQL statement or a brute-force version."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,10 +9,36 @@ import pytest
 
 from daybook.catalog import QUERIES
 from daybook.sources.tables import SCHEMAS
+from tests.conftest import AS_IF_LARGE
 from tests.support.builders import arrow_table
 from tests.support.results import EXACT_QUERIES, assert_same_rows, expected_rows
 
 
+@pytest.fixture(scope="module")
+def result_of(request) -> Iterator[Callable]:
+    """Gives a query's result. A small query leaves most cores idle, so those of one test run side by side."""
+    started: dict[str, Future] = {}
+    pool = ThreadPoolExecutor(4)
+
+    def get(test: pytest.Function, spark, data_dir: Path):
+        for item in request.session.items:
+            if item.function is test.function and item.nodeid not in started:
+                query = QUERIES[item.callspec.params["name"]]
+                started[item.nodeid] = pool.submit(lambda query=query: query(spark, str(data_dir)).toArrow())
+        return started[test.nodeid].result()
+
+    yield get
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def large_session(spark):
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session
+
+
 @pytest.fixture(scope="module")
 def empty_data(spark, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("empty")
@@ -20,20 +48,19 @@ def empty_data(spark, tmp_path_factory) -> Path:
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_sample_tables(spark, sample_data, name):
+def test_sample_tables(request, result_of, spark, sample_data, name):
     expected = expected_rows(name, sample_data / "sf0.01")
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, str(sample_data / "sf0.01")), expected)
+    assert_same_rows(result_of(request.node, spark, sample_data / "sf0.01"), expected)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_odd_tables_on_the_paths_of_large_data(spark, odd_data, name):
+def test_odd_tables_on_the_paths_of_large_data(request, result_of, large_session, odd_data, name):
     expected = expected_rows(name, odd_data)
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, str(odd_data)), expected)
+    assert_same_rows(result_of(request.node, large_session, odd_data), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_data, name):
-    assert QUERIES[name](spark, str(empty_data)).collect() == []
+def test_empty_tables_give_no_rows(request, result_of, spark, empty_data, name):
+    assert len(result_of(request.node, spark, empty_data)) == 0

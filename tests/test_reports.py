@@ -56,7 +56,8 @@ def test_csv_files_keep_text_and_order_across_batches(spark, warehouse, set_conf
 
 def test_the_reconciliation_of_one_date_is_stored_and_published(spark, warehouse):
     fills = table(spark, "fills", {"lots": 5}, {"side": "S", "lots": 2}, {"trade_date": MONDAY})
-    run = Run({"fills": fills, "broker_trades": table(spark, "broker_trades", {})}, warehouse, now=at("2024-03-04 08:00"))
+    inputs = {"fills": fills, "broker_trades": table(spark, "broker_trades", {})}
+    run = Run(inputs, warehouse, now=at("2024-03-04 08:00"))
     trades.reconciliation_report(run)
     [(name, path)] = published(warehouse, "reconciliation/*/*").items()
     header = warehouse[trades.RECONCILIATION].columns
@@ -113,7 +114,8 @@ def test_filing_records_have_eighty_columns_or_name_the_field_that_does_not_fit(
     reported = spark.createDataFrame(positions, "account_number string, description string, long_lots bigint")
     reported = reported.selectExpr("*", f"DATE '{FRIDAY}' AS business_date", "1 AS security_code", "0 AS short_lots")
     products = spark.createDataFrame([(1, "QGD")], "security_code int, native_code string")
-    records = rows_of(filing.filing_records(reported, products, "123", {"QME": "07"}), "account_number", "record", "fault")
+    filed = filing.filing_records(reported, products, "123", {"QME": "07"})
+    records = rows_of(filed, "account_number", "record", "fault")
     assert records[0][1] == "RP123  1           2024030107CQGD  202405  0001250A00000070000000QGD  202405   A"
     assert len(records[0][1]) == 80
     faults = ["long_lots", "expiration", "exchange_code", "strike_price", "account_number"]
@@ -129,8 +131,8 @@ def test_gateway_logs_are_divided_by_source_and_date_and_replaced_on_a_rerun(spa
     friday, monday = "FixData_01.03.2024.log", "FixData_04.03.2024.log"
     consolidate("all", file("gate_a", friday, "old"), file("gate_b", friday, "old"), file("gate_b", monday, "kept"))
     consolidate(FRIDAY, file("gate_a", friday, "new"))
-    stored = spark.read.parquet(f"{warehouse.root}/tables/gateway_logs")
-    assert rows_of(stored, "source_name", "business_date", "line") == [("gate_a", FRIDAY, "new"), ("gate_b", MONDAY, "kept")]
+    stored = spark.read.parquet(f"{warehouse.root}/tables/gateway_logs").select("source_name", "business_date", "line")
+    assert rows_of(stored) == [("gate_a", FRIDAY, "new"), ("gate_b", MONDAY, "kept")]
     assert {name: path.read_text() for name, path in published(warehouse, "symbol_maps/*").items()} == {
         f"symbol_map_0{day}.03.2024.csv": "underlying_asset,native_code\nGOLD,QGD\n" for day in (1, 4)
     }

@@ -7,6 +7,7 @@ import pytest
 from daybook.formats.mime import read_message
 from daybook.formats.xlsx import read_sheets
 from daybook.formats.zip import read_members
+from daybook.periods import Period
 from daybook.plans.market.securities import read_market_priced
 from daybook.sinks.database import append_to_database
 from daybook.sources.csv_files import inspect_csv, read_fields
@@ -15,7 +16,7 @@ from daybook.sources.deliveries import all_deliveries
 from daybook.sources.feeds import CEDAR, CEDAR_BALANCES, LARCH_CLOSEOUTS
 from daybook.sources.inference import read_inferred
 from daybook.sources.landing import read_drop_folders
-from tests.support.builders import archive, at, file, mail, table, workbook
+from tests.support.builders import FRIDAY, archive, at, file, mail, table, workbook
 from tests.support.results import plan_of, rows_of
 
 
@@ -116,3 +117,14 @@ def test_database_appends_bind_by_name_and_are_read_back_in_parallel(spark):
     stored = read_table(spark, database, "numbers", split_by="id")
     assert stored.rdd.getNumPartitions() == database.max_connections
     assert rows_of(stored) == rows_of(rows.union(rows))
+
+
+def test_a_daily_run_opens_no_file_of_another_day_or_source(spark, tmp_path, set_conf):
+    set_conf("spark.sql.sources.binaryFile.maxLength", 5)
+    files = {"larch/A_20240301_PS.CSV": "short", "larch/A_20240304_PS.CSV": "too long", "other/20240301": "too long"}
+    for name, content in files.items():
+        path = tmp_path / name.replace("/", "/folder/delivery/")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(content)
+    deliveries = all_deliveries(read_drop_folders(spark, str(tmp_path)), [LARCH_CLOSEOUTS], Period(FRIDAY, FRIDAY))
+    assert rows_of(deliveries, "payload") == [(b"short",)]

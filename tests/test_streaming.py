@@ -53,7 +53,8 @@ def test_input_in_parts_with_restarts_and_a_repeated_batch(spark, odd_data, tmp_
 def test_balance_upserts_leave_other_dates_untouched_and_quarantine_incomplete_rows(spark, warehouse, tmp_path):
     def stream(*rows):
         table(spark, "cash_balances", *rows).write.mode("append").parquet(str(tmp_path / "cash_balances.parquet"))
-        balances.maintain_balances(TableFolder(spark, str(tmp_path)).stream("cash_balances"), warehouse).awaitTermination()
+        loads = TableFolder(spark, str(tmp_path)).stream("cash_balances")
+        balances.maintain_balances(loads, warehouse).awaitTermination()
         return sorted(Path(warehouse[balances.BALANCES].path).glob(f"*={FRIDAY}/*"))
 
     files_before = stream({"amount": 1}, {"amount": 2, "balance_date": MONDAY})

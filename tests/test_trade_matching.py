@@ -39,8 +39,8 @@ def test_every_leftover_appears_once_and_every_cleared_group_balances(spark, odd
     data = odd_data if size == "odd" else sample_data / size
     tables = TableFolder(spark, str(data))
     rows = rows_of(matching.match_in_groups(tables["fills"], tables["broker_trades"]))
-    leftovers = [row[:-1] for row in rows_of(expected_rows("match_fills_to_broker_trades", data)) if row[-1] != "matched"]
-    assert in_order(row[:-2] for row in rows) == leftovers
+    one_to_one = rows_of(expected_rows("match_fills_to_broker_trades", data))
+    assert in_order(row[:-2] for row in rows) == [row[:-1] for row in one_to_one if row[-1] != "matched"]
 
     groups = defaultdict(list)
     for fill_id, _, _, account, security, side, lots, price, rule, group_id in rows:

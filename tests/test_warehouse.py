@@ -4,7 +4,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from daybook.session import scratch_folder
+from daybook.folders import scratch_folder, scratch_removed_afterwards
+from daybook.operators.reuse import materialize
 from daybook.sinks.warehouse import Table, TableSpec
 from tests.support.builders import FRIDAY, MONDAY, TUESDAY
 from tests.support.results import rows_of
@@ -90,8 +91,15 @@ def test_a_stop_between_deleting_and_writing_loses_no_row(table, lines, monkeypa
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder_and_is_never_local_on_a_cluster():
-    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://store/shared/"})
-    assert scratch_folder(cluster, "step").startswith("hdfs://store/shared/daybook/app/step-")
+    assert scratch_folder(cluster, "step").startswith("hdfs://store/shared/daybook/step-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
+
+
+def test_only_the_scratch_folders_of_a_block_are_removed_after_it(spark, warehouse):
+    earlier = materialize(spark.range(1)).inputFiles()[0]
+    with scratch_removed_afterwards(spark):
+        inside = materialize(spark.range(1)).inputFiles()[0]
+    assert warehouse.folders.exists(earlier) and not warehouse.folders.exists(inside)
