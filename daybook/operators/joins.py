@@ -1,7 +1,4 @@
-"""Joins against lookups and key lists.
-
-A stored table gets no hint: Spark broadcasts it if its files are small and shuffles otherwise.
-"""
+"""Joins against lookups and key lists. Nothing is broadcast unless it is measured, here or by Spark."""
 
 from collections.abc import Sequence
 
@@ -17,8 +14,8 @@ _ANCHOR_LENGTH = 3
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Measure one side of a join, and mark it for broadcast if it fits; else the join shuffles.
 
-    This is for a few rows drawn from a large table, whose size Spark cannot foresee. Adaptive execution
-    reaches the same choice only after it has shuffled the other side, which may hold whole files.
+    Spark cannot foresee the size of a few rows drawn from a large table. Adaptive execution reaches
+    the same choice only after it has shuffled the other side, which may hold whole files.
     """
     limit = int(side.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
@@ -89,7 +86,7 @@ def substring_join(rows: DataFrame, lookup: DataFrame, text: str, needle: str) -
     anchored = lookup.dropna(subset=needle).withColumn("_anchor", F.substring(needle, 1, _ANCHOR_LENGTH))
     lengths = anchored.agg(F.collect_set(F.length("_anchor"))).first()[0] or [_ANCHOR_LENGTH]
     anchors = F.array_distinct(F.concat(*(_substrings(text, length) for length in lengths)))
-    candidates = rows.withColumn("_anchor", F.explode(anchors)).join(anchored, "_anchor")
+    candidates = rows.withColumn("_anchor", F.explode(anchors)).join(broadcast_if_small(anchored), "_anchor")
     return candidates.where(F.contains(text, needle)).drop("_anchor")
 
 
