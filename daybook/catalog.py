@@ -48,7 +48,7 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-JOBS: dict[str, Callable[[Run], object]] = {
+JOBS: dict[str, Callable[[Run], DataFrame | None]] = {
     job.__name__: job
     for job in (
         *(feed_job.load for feed_job in backfill.FEED_JOBS.values()),
@@ -57,12 +57,14 @@ JOBS: dict[str, Callable[[Run], object]] = {
         unpacking.expand_trade_archives,
         unpacking.read_workbook_cells,
         unpacking.extract_mail_attachments,
+        timeliness.check_deliveries,
         timeliness.forecast_delivery_times,
         discovery.discover_account_routes,
         suggestions.suggest_broker_codes,
         logs.consolidate_gateway_logs,
         prices.refresh_security_prices,
         prices.refresh_bond_parameters,
+        prices.publish_prices,
         rates.refresh_fx_rates,
         rates.refresh_interest_rates,
         trades.reconciliation_report,

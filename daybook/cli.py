@@ -16,11 +16,13 @@ from daybook.plans.loads.backfill import FEED_JOBS, backfill
 from daybook.plans.runs import Run
 from daybook.session import build_session
 from daybook.sinks.warehouse import Warehouse
+from daybook.sources.database import Database
 from daybook.sources.landing import read_drop_folders
 from daybook.sources.tables import TableFolder
 
-# An environment variable, so that the password does not show in process lists and logs.
+# Environment variables, so that credentials do not show in process lists and logs.
 PASSWORD_VARIABLE = "DAYBOOK_PASSWORD"
+DATABASE_VARIABLE = "DAYBOOK_JDBC_URL"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -91,7 +93,8 @@ def _run_of(spark: SparkSession, options: argparse.Namespace) -> Run:
         if password is None:
             raise SystemExit(f"--unlock needs the password in {PASSWORD_VARIABLE}.")
         inputs["landed_files"] = unlock_workbooks(inputs["landed_files"], password).drop("protection")
-    return Run(inputs, Warehouse(spark, options.warehouse), options.dates, options.now, password)
+    database = Database(os.environ[DATABASE_VARIABLE]) if DATABASE_VARIABLE in os.environ else None
+    return Run(inputs, Warehouse(spark, options.warehouse), options.dates, options.now, password, database)
 
 
 def _drop_folders(spark: SparkSession, options: argparse.Namespace, streaming: bool) -> dict[str, DataFrame]:
@@ -101,7 +104,9 @@ def _drop_folders(spark: SparkSession, options: argparse.Namespace, streaming: b
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    JOBS[options.job](_run_of(spark, options))
+    notice = JOBS[options.job](_run_of(spark, options))
+    if notice is not None:
+        notice.show(truncate=40)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:

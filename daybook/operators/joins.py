@@ -17,6 +17,8 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     Spark cannot foresee the size of a few rows drawn from a large table. Adaptive execution reaches
     the same choice only after it has shuffled the other side, which may hold whole files.
     """
+    if _spark_would_broadcast(side):
+        return side
     limit = int(side.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     size = side.agg(F.sum(row_bytes)).first()[0]
@@ -92,3 +94,9 @@ def substring_join(rows: DataFrame, lookup: DataFrame, text: str, needle: str) -
 
 def _substrings(text: str, length: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"))
+
+
+def _spark_would_broadcast(side: DataFrame) -> bool:
+    """Whether the files behind a frame are so small that Spark's own check passes and no job is needed."""
+    estimate = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= side.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -83,8 +83,8 @@ def daily_interest_report(run: Run) -> None:
     accruals = _accruals(run, run.period)
     table = run.warehouse[ACCRUALS]
     table.replace_partitions(table.clustered(accruals), run.dates_loaded(accruals, "accrual_date"))
-    published = table.read().where(run.period.covers("accrual_date") & is_weekday("accrual_date"))
-    run.publish_workbooks("daily_interest", published, F.col("accrual_date"), SHEET, order=CASH_KEY)
+    published = table.read_period(run.period).where(is_weekday("accrual_date"))
+    run.publish_workbooks("daily_interest", published, "accrual_date", SHEET, order=CASH_KEY)
 
 
 def monthly_interest_report(run: Run) -> DataFrame:
@@ -92,7 +92,7 @@ def monthly_interest_report(run: Run) -> DataFrame:
     whole_months = replace(run.period, first=run.period.first and run.period.first.replace(day=1))
     last_day = latest_date(run.inputs["cash_balances"], "balance_date")
     lines = materialize(monthly_lines(_accruals(run, whole_months), last_day).where(run.period.covers("report_date")))
-    run.publish_workbooks("monthly_interest", lines, F.col("report_date"), SHEET, order=(*CASH_KEY, "accrual_date"))
+    run.publish_workbooks("monthly_interest", lines, "report_date", SHEET, order=(*CASH_KEY, "accrual_date"))
     return monthly_totals(lines)
 
 

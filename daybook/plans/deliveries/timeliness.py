@@ -1,6 +1,6 @@
 """When the files that are due every weekday come: against their deadline, and against their habit."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,13 @@ from daybook.sources.feeds import DAILY_CSV_FEEDS, LARCH_BALANCES
 
 DAILY_FEEDS = (*DAILY_CSV_FEEDS, LARCH_BALANCES)
 GRACE_HOURS = 6
+DAYS_UNTIL_CLOSED = 14
 
+OVERDUE = TableSpec(
+    "overdue_deliveries",
+    """feed string, folder string, business_date date, deadline timestamp, first_arrival timestamp,
+    status string, loaded_at timestamp""",
+)
 FORECASTS = TableSpec(
     "delivery_forecasts",
     "feed string, folder string, business_date date, actual_hours double, predicted_hours double",
@@ -41,8 +47,13 @@ def delivery_deadline() -> Column:
     return F.timestamp_add("hour", F.lit(GRACE_HOURS), waiting_starts)
 
 
-def missing_deliveries(landed: DataFrame, now: datetime) -> DataFrame:
-    """Each weekday between a folder's first and last file, as `on_time`, `late`, `pending` or `missing`."""
+def missing_deliveries(landed: DataFrame, now: datetime, expected_until: date | None = None) -> DataFrame:
+    """Each weekday between a folder's first and last file, as `on_time`, `late`, `pending` or `missing`.
+
+    With `expected_until`, a folder that has only lately fallen silent is expected up to that date too.
+    """
+    horizon = F.lit(expected_until).cast("date")
+    awaited_until = F.when(F.datediff(horizon, "delivered_date").between(0, DAYS_UNTIL_CLOSED), horizon)
     next_date = F.lead("delivered_date").over(Window.partitionBy("feed", "folder").orderBy("delivered_date"))
     is_seen = F.expr("business_date = delivered_date") & (F.col("first_arrival") <= now)
     status = (
@@ -54,7 +65,7 @@ def missing_deliveries(landed: DataFrame, now: datetime) -> DataFrame:
     return (
         first_arrivals(landed)
         .withColumnRenamed("business_date", "delivered_date")
-        .withColumn("gap_end", F.coalesce(F.date_sub(next_date, 1), "delivered_date"))
+        .withColumn("gap_end", F.coalesce(F.date_sub(next_date, 1), awaited_until, "delivered_date"))
         .withColumn("business_date", F.explode(F.sequence("delivered_date", "gap_end")))
         .where(is_weekday("business_date"))
         .withColumns({"deadline": delivery_deadline(), "first_arrival": F.when(is_seen, F.col("first_arrival"))})
@@ -62,6 +73,15 @@ def missing_deliveries(landed: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def check_deliveries(run: Run) -> DataFrame:
+    """Log and report the daily files of the run's dates that are not on time, as things stand at its clock.
+
+    A folder that sent a file in the two weeks before the run's last date is expected to go on.
+    """
+    expected = missing_deliveries(run.inputs["landed_files"], run.now, expected_until=run.period.last)
+    return run.log(OVERDUE, expected.where(run.period.covers("business_date") & (F.col("status") != "on_time")))
+
+
 def predict_arrival_hours(history: DataFrame, cases: DataFrame) -> DataFrame:
     """Add `predicted_hours` to (feed, folder, business_date) cases, from a history with `actual_hours`.
 
@@ -87,12 +107,12 @@ def predict_arrival_hours(history: DataFrame, cases: DataFrame) -> DataFrame:
     return cases.join(lags, "folder", "left").select(*cases.columns, predicted.alias("predicted_hours"))
 
 
-def forecast_delivery_times(run: Run) -> None:
-    """Store forecasts for the latest quarter of the dates, learnt from the rest, and record their error."""
+def forecast_delivery_times(run: Run) -> DataFrame:
+    """Store forecasts for the latest quarter of the dates, learnt from the rest, and report their error."""
     hours = "(unix_micros(first_arrival) - unix_micros(timestamp(business_date))) / 3.6e9 AS actual_hours"
     arrivals = materialize(first_arrivals(run.inputs["landed_files"]).selectExpr("*", hours))
     is_held_out = F.col("business_date") >= first_held_out_date(arrivals, "business_date")
     forecasts = run.warehouse[FORECASTS]
     forecasts.overwrite(predict_arrival_hours(arrivals.where(~is_held_out), arrivals.where(is_held_out)))
     errors = ("count(*) AS cases", "avg(abs(predicted_hours - actual_hours)) AS mean_absolute_error_hours")
-    record_quality(run, "delivery_times", forecasts.read().selectExpr(*errors))
+    return record_quality(run, "delivery_times", forecasts.read().selectExpr(*errors))

@@ -20,7 +20,7 @@ def model_quality(model: str) -> TableSpec:
     return TableSpec(f"model_quality/{model}", "loaded_at timestamp, measure string, value double", partition=None)
 
 
-def record_quality(run: Run, model: str, measures: DataFrame) -> None:
-    """Add a one-row frame of held-out measures to the model's history."""
+def record_quality(run: Run, model: str, measures: DataFrame) -> DataFrame:
+    """Add a one-row frame of held-out measures to the model's history, and return this run's entries."""
     numbers = measures.select(*(F.col(name).cast("double") for name in measures.columns))
-    run.warehouse[model_quality(model)].append(run.stamp(numbers.unpivot([], None, "measure", "value")))
+    return run.log(model_quality(model), numbers.unpivot([], None, "measure", "value"))

@@ -1,10 +1,11 @@
 """The market-data jobs, over all quoted dates of a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.plans.market import prices, rates, securities, surveillance
 from daybook.plans.runs import Run
-from daybook.sinks.database import append_to_database
 from daybook.sources.database import Database, embedded_database, read_table
 from daybook.sources.tables import TableFolder
 
@@ -76,6 +77,6 @@ def resolve_security_successors(spark: SparkSession, data_dir: str) -> DataFrame
 
 def publish_prices_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The database's price table after the stored prices were appended to it."""
-    database = database or embedded_database(spark)
-    append_to_database(TableFolder(spark, data_dir)["security_prices"], database, "security_prices")
-    return read_table(spark, database, "security_prices", split_by="security_code")
+    run = replace(Run.trial(spark, data_dir), database=database or embedded_database(spark))
+    prices.publish_prices(run)
+    return read_table(spark, run.database, prices.PRICES.name, split_by="security_code")

@@ -70,8 +70,8 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def train_unconfirmed_fills(run: Run) -> None:
-    """Fit and store the model on all but the latest quarter of the dates, and record how it ranks those."""
+def train_unconfirmed_fills(run: Run) -> DataFrame:
+    """Fit and store the model on all but the latest quarter of the dates, and report how it ranks those."""
     cited = run.inputs["broker_trades"].selectExpr("fill_id", "false AS is_unconfirmed").distinct()
     labelled = materialize(
         fill_features(run.inputs["fills"]).join(cited, "fill_id", "left").fillna({"is_unconfirmed": True})
@@ -80,7 +80,7 @@ def train_unconfirmed_fills(run: Run) -> None:
     fit_risk_model(labelled.where(~is_held_out)).save(run.warehouse.model(f"{MODEL}/{run.label}"))
     risks = run.warehouse[HELD_OUT_RISKS]
     risks.overwrite(with_risk(labelled.where(is_held_out), latest_model(run.warehouse)))
-    record_quality(run, MODEL, ranking_quality(risks.read()))
+    return record_quality(run, MODEL, ranking_quality(risks.read()))
 
 
 def score_unconfirmed_fills(run: Run) -> None:

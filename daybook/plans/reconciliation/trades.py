@@ -49,8 +49,8 @@ def reconciliation_report(run: Run) -> None:
     table = run.warehouse[RECONCILIATION]
     dates = run.dates_loaded(trades.select("business_date").union(fills.select("trade_date")))
     table.replace_partitions(table.clustered(reconcile_lots(fills, trades)), dates)
-    stored = table.read().where(run.period.covers("business_date"))
-    run.publish_workbooks("reconciliation", stored, F.col("business_date"), sheet="Reco", order=POSITION_KEY)
+    stored = table.read_period(run.period)
+    run.publish_workbooks("reconciliation", stored, "business_date", sheet="Reco", order=POSITION_KEY, nil_report=True)
 
 
 def reconcile_prices(fills: DataFrame, trades: DataFrame) -> DataFrame:

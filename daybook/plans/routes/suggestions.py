@@ -42,14 +42,14 @@ def suggest_codes(coded: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def suggest_broker_codes(run: Run) -> None:
-    """Store suggestions for the uncoded routes, and record the accuracy on accounts that end in 0 or 5."""
+def suggest_broker_codes(run: Run) -> DataFrame:
+    """Store suggestions for the uncoded routes, and report the accuracy on accounts that end in 0 or 5."""
     routes = run.inputs["known_routes"].distinct()
     needs_suggestion = F.expr("broker_code IS NULL OR (right(account_number, 1) IN ('0', '5')) IS TRUE")
     suggestions = run.warehouse[SUGGESTIONS]
     suggestions.overwrite(suggest_codes(routes.where(~needs_suggestion), routes.where(needs_suggestion)))
     scores = ("count(broker_code) AS cases", "avg(int(suggested_code = broker_code)) AS accuracy")
-    record_quality(run, "broker_codes", suggestions.read().selectExpr(*scores))
+    return record_quality(run, "broker_codes", suggestions.read().selectExpr(*scores))
 
 
 def _groups() -> Column:

@@ -6,13 +6,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.folders import scratch_folder
 from daybook.periods import ALL_DATES, Period, previous_weekday
 from daybook.sinks.exports import export_workbooks
-from daybook.sinks.warehouse import Warehouse
+from daybook.sinks.warehouse import TableSpec, Warehouse
+from daybook.sources.database import Database
 from daybook.sources.tables import TableFolder
 
 # The password of the archives in the sample tables, which trial runs use unless they are given another.
@@ -21,13 +22,14 @@ SAMPLE_PASSWORD = "sample-only"
 
 @dataclass(frozen=True)
 class Run:
-    """The input tables by name, where results go, the dates asked for, the clock, and the files' password."""
+    """The input tables by name, where results go, the dates asked for, the clock, and any credentials."""
 
     inputs: Mapping[str, DataFrame]
     warehouse: Warehouse
     dates: Period | date | str | None = None
     now: datetime = field(default_factory=lambda: datetime.now(UTC))
     password: str | None = field(default=None, repr=False)
+    database: Database | None = None
 
     def __post_init__(self) -> None:
         if self.now.tzinfo is None:
@@ -65,17 +67,24 @@ class Run:
     def stamp(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("loaded_at", F.lit(self.now))
 
+    def log(self, table: TableSpec, entries: DataFrame) -> DataFrame:
+        """Append stamped entries to a log table, and return them as stored."""
+        self.warehouse[table].append(self.stamp(entries))
+        return self.warehouse[table].read().where(F.col("loaded_at") == self.now)
+
     def dates_loaded(self, rows: DataFrame, column: str = "business_date") -> DataFrame:
         """The dates that this run replaces: the one date asked for, or else those that `rows` has."""
         if day := self.period.single_day:
             return self.spark.range(1).select(F.lit(day).alias(column))
         return rows.select(column)
 
-    def publish_workbooks(self, report: str, rows: DataFrame, day: Column, sheet: str, order: Sequence[str]) -> None:
-        """Publish `<report>_<date>.xlsx` for each `day`, and for the one date asked for even without rows.
+    def publish_workbooks(
+        self, report: str, rows: DataFrame, day: str, sheet: str, order: Sequence[str], nil_report: bool = False
+    ) -> None:
+        """Publish `<report>_<date>.xlsx` per `day`; with `nil_report`, for a single date even without rows.
 
         Each run has a folder of its own, so a shorter rerun is not mixed with earlier continuations.
         """
-        named = rows.withColumn("file_stem", F.concat(F.lit(f"{report}_"), day.cast("string")))
-        expected = [f"{report}_{self.period.single_day}"] if self.period.single_day else []
+        named = rows.withColumn("file_stem", F.concat_ws("_", F.lit(report), day))
+        expected = [f"{report}_{self.period.single_day}"] if nil_report and self.period.single_day else []
         export_workbooks(named, self.warehouse.outbox(f"{report}/{self.label}"), sheet, order, expected)

@@ -6,6 +6,7 @@ rows name that part, by the partition column and any further columns.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from daybook.folders import Folders
 from daybook.operators.joins import broadcast_if_small, join_null_safe
+from daybook.periods import Period
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,8 @@ class Warehouse:
 
 
 class Table:
+    """One table of a warehouse. Rows are bound to its columns by name and cast to their types."""
+
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
         self.spark = warehouse.spark
         self.partition = spec.partition
@@ -65,13 +69,18 @@ class Table:
         return self._folders.exists(self.path)
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """The whole table or some partitions. A table that was never written is empty."""
-        if not self.exists():
+        """The whole table, or some partitions without listing the others. What was never written is empty."""
+        wanted = [self.path] if partitions is None else map(self._partition_path, partitions)
+        paths = [path for path in wanted if self._folders.exists(path)]
+        if not paths:
             return self._conform(self.spark.range(0).withColumns(dict.fromkeys(self.columns, F.lit(None))))
-        rows = self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.columns)
-        return rows if partitions is None else rows.where(F.col(self.partition).isin(*partitions))
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(*self.columns)
+
+    def read_period(self, period: Period) -> DataFrame:
+        return self.read(period.days() or None).where(period.covers(self.partition))
 
     def partitions_of(self, scope: DataFrame) -> list:
+        """The distinct partition values in a frame: dates or bucket numbers, so never many."""
         return scope.agg(F.collect_set(self.partition)).first()[0]
 
     def clustered(self, rows: DataFrame) -> DataFrame:
@@ -82,11 +91,15 @@ class Table:
         """Add rows by column name, creating the table if it is missing."""
         self.finish_interrupted_rewrite()
         # Under the shared default attempt, this job would also commit the tasks of one that was killed.
-        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int >> 97}
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         self._writer(rows).options(**attempt).mode("append").save(self.path)
 
     def append_new(self, rows: DataFrame, scope: DataFrame) -> None:
-        """Append, leaving out the rows whose values in the scope's columns are stored already."""
+        """Append, leaving out the rows whose values in the scope's columns are stored already.
+
+        Rows that share those values must come from one task, as a file's rows do. They then lie in one
+        Parquet file, and an interrupted append has stored all of them or none.
+        """
         if self.exists():
             stored = self.read(self.partitions_of(scope) if self.partition else None)
             rows = _outside(rows, stored.select(*scope.columns))
@@ -98,10 +111,12 @@ class Table:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
 
     def seed(self, rows: DataFrame) -> None:
-        """Fill the table with its opening rows, unless an earlier run completed that."""
-        if not self._folders.exists(f"{self.path}/_SEEDED"):
+        """Fill the table with its opening rows if it is missing, or if an earlier run stopped while doing so."""
+        unfinished = f"{self._staging}/_SEEDING"
+        if not self.exists() or self._folders.exists(unfinished):
+            self._folders.touch(unfinished)
             self.overwrite(self.clustered(rows))
-            self._folders.touch(f"{self.path}/_SEEDED")
+            self._folders.remove(unfinished)
 
     def replace_partitions(self, rows: DataFrame, scope: DataFrame) -> None:
         """Replace the scope's partitions by `rows`. One that gets no rows is left empty."""
@@ -140,13 +155,12 @@ class Table:
 
     def _publish(self, rows: DataFrame, replaced: Sequence) -> None:
         """Overwrite the partitions that `rows` has, and empty those in `replaced` that it has not."""
-        written = Observation()
-        if replaced:
-            rows = rows.observe(written, F.collect_set(self.partition).alias("partitions"))
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        for value in set(replaced) - set(written.get["partitions"]) if replaced else ():
-            nothing = self._conform(rows).drop(self.partition).limit(0)
-            nothing.write.mode("overwrite").parquet(self._partition_path(value))
+        observation = Observation()
+        observed = rows.observe(observation, F.collect_set(self.partition).alias("written")) if replaced else rows
+        self._writer(observed).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        written = observation.get["written"] if replaced else []
+        for value in set(replaced) - set(written):
+            self.read([]).drop(self.partition).write.mode("overwrite").parquet(self._partition_path(value))
 
     def _stored_partitions(self, scope: DataFrame) -> list:
         wanted = self.partitions_of(scope) if self.exists() else []

@@ -32,9 +32,9 @@ def open_archives(files: DataFrame, password: str | None) -> DataFrame:
 def check_containers(files: DataFrame, password: str | None) -> DataFrame:
     """Add `reason`, which is null if the archive or workbook unpacks whole. `payload` stays."""
 
-    @F.udf("boolean", useArrow=True)
-    def unpacks(payload: bytes | None) -> bool:
-        return read_members(payload or b"", password) is not None
+    @F.arrow_udf("boolean")
+    def unpacks(payloads: pa.Array) -> pa.Array:
+        return pa.array(read_members(payload.as_py() or b"", password) is not None for payload in payloads)
 
     # Marked so that Spark does not run the function a second time for a filter on its result.
     tried = files.withColumn("_unpacks", unpacks.asNondeterministic()("payload"))

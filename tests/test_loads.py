@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from daybook.periods import ALL_DATES, Period
-from daybook.plans.deliveries import quality, unpacking
+from daybook.plans.deliveries import quality, timeliness, unpacking
 from daybook.plans.loads import backfill, bundle, client_files, daily_files, mailed
 from daybook.plans.routes import discovery
 from daybook.plans.runs import Run
@@ -132,6 +132,14 @@ def test_contents_are_stored_unchanged_and_names_are_only_data(run_over, warehou
     assert not list(tmp_path.rglob("escape.csv"))
 
 
+def test_a_folder_that_falls_silent_is_pending_and_then_missing(run_over):
+    sent = {"punctual": "20240301", "silent": "20240229", "closed": "20240131"}
+    run = run_over(*(file("birch", f"ST4_{day}.CSV", "", folder=folder) for folder, day in sent.items()))
+    for now, status in (("2024-03-02 08:59", "pending"), ("2024-03-02 09:00", "missing")):
+        overdue = timeliness.check_deliveries(replace(run, now=at(now)))
+        assert rows_of(overdue, "folder", "business_date", "status") == [("silent", FRIDAY, status)]
+
+
 def test_discovering_routes_night_by_night_equals_one_run_over_all_dates(spark, odd_data, warehouse):
     run = Run(TableFolder(spark, str(odd_data)), warehouse)
     added = [row for day in DAYS[2:] for row in rows_of(discovery.discover_account_routes(replace(run, dates=day)))]

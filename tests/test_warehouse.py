@@ -2,7 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from daybook.folders import scratch_folder, scratch_removed_afterwards
 from daybook.operators.reuse import materialize
@@ -50,15 +50,27 @@ def test_append_new_skips_stored_keys(table, lines):
     assert rows_of(table.read()) == [*STORED, (MONDAY, "b", 9), (MONDAY, "b", 9)]
 
 
-def test_overwrite_drops_all_partitions_and_seed_only_fills_once(table, lines, set_conf):
+def test_overwrite_drops_all_partitions(table, lines, set_conf):
     set_conf("spark.sql.sources.partitionOverwriteMode", "dynamic")
     table.overwrite(lines())
     assert rows_of(table.read()) == []
-    table.seed(lines(*STORED))
+
+
+def test_seeding_never_replaces_a_table_that_is_in_use(table, lines):
     table.seed(lines())
     assert rows_of(table.read()) == STORED
 
 
+def test_seeding_is_done_again_only_if_it_was_interrupted(warehouse, lines):
+    table = warehouse[SPEC]
+    with pytest.raises(PySparkException, match="stopped"):
+        table.seed(lines(*STORED).where("raise_error('stopped') IS NULL"))
+    table.append(lines(STORED[0]))
+    for opening_rows in (STORED, []):
+        table.seed(lines(*opening_rows))
+        assert rows_of(table.read()) == STORED
+
+
 @pytest.mark.parametrize("new_rows", [[], [(FRIDAY, "c", 9)]])
 def test_replacing_a_date_leaves_the_others(table, lines, new_rows):
     for _ in range(2):
