@@ -5,12 +5,13 @@ import inspect
 import os
 from collections import ChainMap
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.catalog import JOBS, QUERIES, STREAMS
 from daybook.folders import scratch_removed_afterwards
+from daybook.periods import Period
 from daybook.plans.deliveries.unlocking import unlock_workbooks
 from daybook.plans.loads.backfill import FEED_JOBS, backfill
 from daybook.plans.runs import Run
@@ -42,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument("--warehouse", required=True, help="folder for tables, reports and checkpoints")
     writing.add_argument("--drop-folders", help="read delivered files from here instead of landed_files")
     dated = argparse.ArgumentParser(add_help=False, parents=[writing])
-    dated.add_argument("--dates", help="2024-03-01, 2024-03-01..2024-03-08 or all; by default, by the clock")
+    dated.add_argument("--dates", type=_dates, help="2024-03-01, 2024-03-01..2024-03-08 or all; by default, by the clock")
     dated.add_argument("--unlock", action="store_true", help="first decrypt password-protected workbooks")
     dated.add_argument("--now", type=_instant, default=datetime.now(UTC), help="the clock, in ISO form")
 
@@ -73,6 +74,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _dates(text: str) -> str:
+    """Refuse malformed dates before Spark starts. Each job has its own default, so the text is kept."""
+    try:
+        Period.resolve(text, default=date.min)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return text
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -21,7 +21,8 @@ _QUOTED_PIECE = r'\G(?:\A"|("))([^"]*)"?'
 
 def records(text: ColumnOrName) -> Column:
     """The records of a whole file, header included, empty lines left out."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    return F.when(F.contains(text, F.lit('"')), F.regexp_extract_all(text, F.lit(_RECORD), 0)).otherwise(lines)
 
 
 def first_record(text: ColumnOrName) -> Column:

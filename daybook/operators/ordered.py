@@ -20,7 +20,7 @@ from daybook.operators.joins import join_null_safe
 from daybook.operators.reuse import evaluate_once, materialize
 
 BLOCK_ROWS = "spark.daybook.blockRows"
-_DEFAULT_BLOCK_ROWS = 200_000
+_DEFAULT_BLOCK_ROWS = 20_000
 # Blocks grow with the table so that there are never more cuts than this. It bounds what is broadcast.
 MAX_CUTS = 50_000
 _SAMPLES_PER_BLOCK = 16

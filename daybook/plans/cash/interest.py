@@ -1,7 +1,7 @@
 """Interest on client cash: accrued for every calendar day, published daily and at the end of the month."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import in_month_to_date, is_weekday, last_business_day
 from daybook.operators.calendars import hold_daily, latest_date
 from daybook.operators.reuse import materialize
-from daybook.periods import ALL_DATES, Period, next_weekday
+from daybook.periods import ALL_DATES, Period, next_weekday, previous_weekday
 from daybook.plans.cash.balances import CASH_KEY, restated_balances
 from daybook.plans.market.quotes import quote_days
 from daybook.plans.market.rates import interest_rates
@@ -79,8 +79,12 @@ def interest_report(run: Run) -> None:
 
 
 def daily_interest_report(run: Run) -> None:
-    """Store the accruals of the run's dates, and publish a workbook for each weekday among them."""
-    accruals = _accruals(run, run.period)
+    """Store the accruals of the run's dates, and publish a workbook for each weekday among them.
+
+    A Monday brings the weekend before it along, which no nightly run covers.
+    """
+    first_day = run.period.first and previous_weekday(run.period.first) + timedelta(days=1)
+    accruals = _accruals(run, replace(run.period, first=first_day))
     table = run.warehouse[ACCRUALS]
     table.replace_partitions(table.clustered(accruals), run.dates_loaded(accruals, "accrual_date"))
     published = table.read_period(run.period).where(is_weekday("accrual_date"))

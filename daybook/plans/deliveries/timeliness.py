@@ -31,6 +31,7 @@ FORECASTS = TableSpec(
 _MIN_CASES = 3
 # A folder's own habit counts half when it rests on this many arrivals.
 _HALF_WEIGHT_CASES = 4
+_HOURS_WITHOUT_HISTORY = 27.0
 
 
 def first_arrivals(landed: DataFrame) -> DataFrame:
@@ -91,14 +92,15 @@ def predict_arrival_hours(history: DataFrame, cases: DataFrame) -> DataFrame:
     kind_of_day = F.concat_ws(" ", "feed", F.expr("IF(weekday(business_date) = 4, 'friday', 'midweek')"))
     # At most three rows per feed in the catalogue, and one overall.
     medians = dict(
-        history.select(F.explode(F.array(kind_of_day, "feed", F.lit("all"))).alias("level"), "feed", "actual_hours")
+        history.select(F.explode(F.array(kind_of_day, "feed", F.lit("all"))).alias("level"), "actual_hours")
         .groupBy("level")
         .agg(F.percentile_approx("actual_hours", 0.5).alias("hours"), F.count("*").alias("cases"))
         .where(f"cases >= {_MIN_CASES} OR NOT contains(level, ' ')")
         .select("level", "hours")
         .collect()
     )
-    by_level = F.create_map(*(F.lit(part) for entry in {"all": 24.0, **medians}.items() for part in entry))
+    medians.setdefault("all", _HOURS_WITHOUT_HISTORY)
+    by_level = F.map_from_arrays(F.lit(list(medians)), F.lit(list(medians.values())))
     usual = F.coalesce(*(F.try_element_at(by_level, level) for level in (kind_of_day, "feed", F.lit("all"))))
     weight = F.count("*") / (F.count("*") + _HALF_WEIGHT_CASES)
     median_lag = F.percentile_approx(F.col("actual_hours") - usual, 0.5)

@@ -2,12 +2,12 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.ordered import OrderedGroups
 from daybook.operators.reshape import union_all
 from daybook.operators.reuse import materialize
 from daybook.plans.evaluation import first_held_out_date, record_quality
@@ -58,16 +58,9 @@ def with_risk(features: DataFrame, model: PipelineModel) -> DataFrame:
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """The number of `cases` and the exact area under the ROC curve of `risk`, as one row."""
-    levels = scored.groupBy("risk").agg(F.count_if("is_unconfirmed").alias("hits"), F.count("*").alias("cases"))
-    return (
-        OrderedGroups.of(materialize(levels).withColumn("model", F.lit(MODEL)), keys=["model"], order=["risk"])
-        .running_sum(misses_so_far=F.expr("cases - hits"))
-        .rows.selectExpr(
-            "sum(cases) AS cases",
-            """try_divide(sum(hits * (misses_so_far - (cases - hits) / 2)),
-                          double(sum(hits)) * sum(cases - hits)) AS area_under_roc""",
-        )
-    )
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
+    area = evaluator.evaluate(scored.selectExpr("risk", "double(is_unconfirmed) AS label"))
+    return scored.agg(F.count("*").alias("cases"), F.lit(area).alias("area_under_roc"))
 
 
 def train_unconfirmed_fills(run: Run) -> DataFrame:

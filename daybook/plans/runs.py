@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,10 @@ class Run:
     def today(self) -> date:
         return self.now.astimezone(UTC).date()
 
+    @property
+    def yesterday(self) -> date:
+        return self.today - timedelta(days=1)
+
     @property
     def is_scheduled(self) -> bool:
         """Whether the dates follow from the clock, as opposed to a rerun that names them."""
@@ -57,13 +61,17 @@ class Run:
     @property
     def period(self) -> Period:
         """The business dates to process: the previous weekday unless others were asked for."""
-        return Period.resolve(self.dates, default=previous_weekday(self.today))
+        return self.period_or(previous_weekday(self.today))
 
     @property
     def label(self) -> str:
         """The clock as a folder name, for what each run publishes anew."""
         return f"{self.now.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
 
+    def period_or(self, default: date) -> Period:
+        """The dates asked for, for a job that by default covers another day than the previous weekday."""
+        return Period.resolve(self.dates, default)
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("loaded_at", F.lit(self.now))
 

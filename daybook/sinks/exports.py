@@ -51,19 +51,25 @@ def export_workbooks(
     `order` must not tie within a stem. An `expected` stem without rows gets just the header.
     """
     fields = rows.drop("file_stem").schema
-    numbered = OrderedGroups.of(rows, ["file_stem"], order).numbered("_row_no").rows
-    part = f"((_row_no - 1) DIV {rows_per_sheet} + 1)"
-    file_name = F.expr(f"file_stem || IF({part} > 1, '_part' || {part}, '') || '.xlsx'")
+    file_name = F.expr("file_stem || IF(_part > 1, '_part' || _part, '') || '.xlsx'")
     write = partial(write_sheet, sheet_name=sheet, header=fields.names)
     _publish(
-        numbered.withColumn("file_name", file_name),
+        _in_parts(rows, order, rows_per_sheet).withColumn("file_name", file_name),
         F.concat(F.lit("<row>"), *map(_sheet_cell, fields), F.lit("</row>")),
-        ["_row_no"],
+        order,
         [f"{stem}.xlsx" for stem in expected],
         partial(_write_files, folder=folder, write=write),
     )
 
 
+def _in_parts(rows: DataFrame, order: Sequence[str], rows_per_part: int) -> DataFrame:
+    """Add `_part`, from 1 within each stem. Rows are numbered only if some stem has more than one part."""
+    if rows.groupBy("file_stem").count().where(F.col("count") > rows_per_part).isEmpty():
+        return rows.withColumn("_part", F.lit(1))
+    numbered = OrderedGroups.of(rows, ["file_stem"], order).numbered("_row_no").rows
+    return numbered.withColumn("_part", F.expr(f"(_row_no - 1) DIV {rows_per_part} + 1"))
+
+
 def _sheet_cell(field: StructField) -> Column:
     opening, closing = ("<c><v>", "</v></c>") if isinstance(field.dataType, NumericType) else TEXT_CELL
     text = F.col(field.name).cast("string")

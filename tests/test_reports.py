@@ -87,6 +87,10 @@ def test_only_a_scheduled_run_at_month_end_makes_the_monthly_interest_report(spa
     _, rows = sheet_of(published(warehouse, "monthly_interest/*/*")["monthly_interest_2024-03-29.xlsx"])
     assert [row[0] for row in rows] == ["accrual_date", *(f"2024-03-{day:02}" for day in range(2, 30))]
 
+    interest.interest_report(Run(inputs, warehouse, now=at("2024-04-02 00:00")))
+    assert [day.day for day, *_ in rows_of(warehouse[interest.ACCRUALS].read())] == [28, 29, 30, 31, 1]
+    assert len(published(warehouse, "daily*/*/*")) == 3
+
 
 def test_the_exchange_gets_a_file_named_for_the_date_reported_even_if_it_is_empty(spark, warehouse):
     inputs = {
