@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument("--warehouse", required=True, help="folder for tables, reports and checkpoints")
     writing.add_argument("--drop-folders", help="read delivered files from here instead of landed_files")
     dated = argparse.ArgumentParser(add_help=False, parents=[writing])
-    dated.add_argument("--dates", type=_dates, help="2024-03-01, 2024-03-01..2024-03-08 or all; by default, by the clock")
+    dated.add_argument("--dates", type=_dates, help="2024-03-01, 2024-03-01..2024-03-08 or all; else by the clock")
     dated.add_argument("--unlock", action="store_true", help="first decrypt password-protected workbooks")
     dated.add_argument("--now", type=_instant, default=datetime.now(UTC), help="the clock, in ISO form")
 

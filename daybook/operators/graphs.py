@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
         onward = merged.join(components.toDF("component", "final"), "component", "left")
-        components = onward.selectExpr("node", "coalesce(final, component) AS component")
+        components = materialize(onward.selectExpr("node", "coalesce(final, component) AS component"))
     return components
 
 

@@ -24,7 +24,16 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     size = side.agg(F.sum(row_bytes)).first()[0]
     if size is None:
         return side.where(F.lit(False))
-    return F.broadcast(side) if size <= limit else side
+    return F.broadcast(side) if size <= limit else reshuffled(side)
+
+
+def reshuffled(summary: DataFrame) -> DataFrame:
+    """Prepare a frame that was grouped by some key for a join, on that key, to rows among which it may be hot.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
+    A grouped frame needs none, so it is made to give up its partitioning.
+    """
+    return summary.hint("rebalance")
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -67,7 +76,7 @@ def lookup_with_fallback(rows: DataFrame, lookup: DataFrame, first: str, second:
     """
     # Values are wrapped because a collected set leaves out bare nulls.
     values = F.collect_set(F.struct("value")).getField("value")
-    by_name = lookup.toDF("name", "value").groupBy("name").agg(values)
+    by_name = broadcast_if_small(lookup.toDF("name", "value").groupBy("name").agg(values))
     nothing = F.array(F.lit(None))
     own, fallback = F.coalesce("_own", nothing), F.coalesce("_fallback", nothing)
     combined = F.when(F.exists(own, F.isnull), F.array_union(F.array_compact(own), fallback)).otherwise(own)

@@ -22,9 +22,13 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the actions inside the block. Lineage stays, so a lost executor costs only time."""
+    """Keep `rows` for the actions inside the block. Lineage stays, so a lost executor costs only time.
+
+    The cache is filled first, so that actions that run side by side all plan with its final size.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

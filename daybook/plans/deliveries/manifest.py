@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import broadcast_if_small
+from daybook.operators.joins import broadcast_if_small, reshuffled
 from daybook.operators.ordered import OrderedGroups
 from daybook.operators.reuse import materialize
 from daybook.sources.csv_files import inspect_csv, read_fields, record_count
@@ -59,7 +59,7 @@ def stale_deliveries(landed: DataFrame) -> DataFrame:
         .where("last_date > original.business_date")
     )
     return (
-        digests.join(originals, same_bytes)
+        digests.join(reshuffled(originals), same_bytes)
         .where("business_date > original.business_date")
         .selectExpr(
             "file_id",

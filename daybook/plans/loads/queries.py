@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from daybook.functions.numbers import MONEY_TOTAL
 from daybook.operators.reshape import union_all, union_tagged
-from daybook.plans.loads import backfill, bundle, client_files, daily_files, mailed, statements, unified
-from daybook.plans.loads import workbook_balances
+from daybook.plans.loads import (
+    backfill,
+    bundle,
+    client_files,
+    daily_files,
+    mailed,
+    statements,
+    unified,
+    workbook_balances,
+)
 from daybook.plans.runs import SAMPLE_PASSWORD, Run
 from daybook.sources.containers import open_workbooks
 from daybook.sources.deliveries import current_deliveries
@@ -145,12 +153,12 @@ def consolidated_realised_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_all_feeds(
-    spark: SparkSession, data_dir: str, password: str = SAMPLE_PASSWORD, loads_per_start: int = 5
+    spark: SparkSession, data_dir: str, password: str = SAMPLE_PASSWORD, stop_after_loads: int = 5
 ) -> DataFrame:
-    """Rows per job and date after a backfill of all feeds, which stops and resumes on the way."""
+    """Rows per job and date after a backfill of all feeds, which is stopped on the way and started again."""
     run = Run.trial(spark, data_dir, password)
-    while backfill.backfill(run, "all_feeds", max_loads=loads_per_start):
-        continue
+    backfill.backfill(run, "all_feeds", max_loads=stop_after_loads)
+    backfill.backfill(run, "all_feeds")
     return backfill.stored_row_counts(run.warehouse)
 
 

@@ -46,7 +46,7 @@ def fills_against_market(
         .join(master.select("security_code", "ticker"), "security_code", "left")
         .selectExpr("ticker", "instant", "true AS is_fill", "fill_id AS id", "price")
     )
-    market = last_prices(quotes).where("price > 0")
+    market = last_prices(quotes).where("price > 0").distinct()
     timeline = union_all(
         executions, market.selectExpr("ticker", "quoted_at AS instant", "false AS is_fill", "quote_id AS id", "price")
     )

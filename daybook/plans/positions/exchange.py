@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.calendars import Calendar
+from daybook.operators.joins import reshuffled
 from daybook.operators.reuse import materialize
 from daybook.plans.lines import POSITION_KEY, usable
 from daybook.plans.runs import Run
@@ -39,7 +40,7 @@ def reportable_group_positions(positions: DataFrame, groups: DataFrame, master:
     """
     return (
         gross_positions(positions)
-        .join(groups.where("group_size > 1"), "account_number", "left")
+        .join(reshuffled(groups.where("group_size > 1")), "account_number", "left")
         .groupBy("business_date", F.coalesce("group_account", "account_number").alias("group_account"), "security_code")
         .agg(
             F.count("*").alias("account_count"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.numbers import MONEY_TOTAL
 from daybook.operators.graphs import connected_components
+from daybook.operators.joins import reshuffled
 from daybook.plans.lines import POSITION_KEY, SIGNED_LOTS, signed_lots, usable
 
 
@@ -56,10 +57,10 @@ def account_groups(fills: DataFrame) -> DataFrame:
         .where("lead_account != last_account")
     )
     # Linking each account to its order's lead connects the same accounts as linking all pairs would.
-    links = shares.join(blocks, "order_id").select("account_number", "lead_account").distinct()
+    links = shares.join(reshuffled(blocks), "order_id").select("account_number", "lead_account").distinct()
     members = connected_components(links).toDF("account_number", "component")
     groups = members.groupBy("component").agg(F.min("account_number").alias("least"), F.count("*").alias("size"))
     accounts = fills.select("account_number").where("account_number IS NOT NULL").distinct()
-    return accounts.join(members.join(groups, "component"), "account_number", "left").selectExpr(
+    return accounts.join(members.join(reshuffled(groups), "component"), "account_number", "left").selectExpr(
         "account_number", "coalesce(least, account_number) AS group_account", "coalesce(size, 1) AS group_size"
     )

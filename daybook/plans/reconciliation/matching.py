@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import shift_business_days
+from daybook.operators.joins import reshuffled
 from daybook.operators.pairing import pair_off
 from daybook.operators.reshape import union_all
 from daybook.operators.reuse import materialize
@@ -85,7 +86,7 @@ def _clear_groups(items: DataFrame, rule: GroupRule, tolerance: Decimal) -> Data
     )
     newly_cleared = "group_id IS NULL AND price IS NOT NULL AND balances"
     return (
-        dated.join(balanced, key, "left")
+        dated.join(reshuffled(balanced), key, "left")
         .withColumns(
             {
                 "rule": F.expr(f"IF({newly_cleared}, '{rule.name}', rule)"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.joins import reshuffled
 from daybook.plans.evaluation import record_quality
 from daybook.plans.runs import Run
 from daybook.sinks.warehouse import TableSpec
@@ -36,7 +37,7 @@ def suggest_codes(coded: DataFrame, routes: DataFrame) -> DataFrame:
     )
     return (
         routes.withColumn("likeness", F.explode(_groups()))
-        .join(leaders, "likeness", "left")
+        .join(reshuffled(leaders), "likeness", "left")
         .groupBy(*routes.columns)
         .agg(F.expr("max_by(leader, struct(confidence, leader)) AS suggested_code"))
     )

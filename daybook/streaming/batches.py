@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.operators.joins import broadcast_if_small
 from daybook.operators.reshape import union_all
 from daybook.operators.reuse import cached
-from daybook.session import run_together
 from daybook.sinks.warehouse import Table, Warehouse
 
 # Tables without a date are divided by a hash of their key, so that a small batch rewrites only a part.
@@ -69,5 +68,5 @@ def apply_to_first_sightings(
         repeats = earlier.join(broadcast_if_small(rows.select(row_id).distinct()), row_id, "left_semi")
         unseen = unseen.join(repeats, row_id, "left_anti")
     with cached(unseen):
-        noted = ledger.clustered(unseen.withColumn("batch_id", F.lit(batch_id)))
-        run_together(ledger.spark, lambda: apply(unseen), lambda: ledger.append(noted))
+        apply(unseen)
+        ledger.append(ledger.clustered(unseen.withColumn("batch_id", F.lit(batch_id))))

@@ -5,19 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from daybook.operators.joins import MAX_BROADCAST_BYTES
-from daybook.operators.ordered import BLOCK_ROWS
 from daybook.session import build_session
 from daybook.sinks.warehouse import Warehouse
 from tests.support.odd_tables import write_odd_tables
-
-# Settings under which small data takes the paths of large data: groups are cut, and joins shuffle.
-AS_IF_LARGE = {
-    BLOCK_ROWS: "7",
-    MAX_BROADCAST_BYTES: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support.settings import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from daybook.operators.calendars import Calendar
 from daybook.operators.graphs import connected_components, follow_to_end
-from daybook.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, lookup_with_fallback, substring_join
+from daybook.operators.joins import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    keep_one_per_key,
+    lookup_with_fallback,
+    substring_join,
+)
 from daybook.operators.ordered import BLOCK, BLOCK_ROWS, OrderedGroups
 from tests.support.builders import FRIDAY, TUESDAY
 from tests.support.results import assert_same_rows, plan_of, rows_of
@@ -62,6 +68,16 @@ def test_broadcast_depends_on_measured_bytes(spark, set_conf):
         assert ("BroadcastHashJoin" in plan_of(spark.range(99).join(broadcast_if_small(side), "id"))) == is_broadcast
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, set_conf):
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id DIV 4) AS key", "id")
+    kept = keep_one_per_key(rows, ["key"], ["id"])
+    assert len(kept.collect()) == 22_500
+    assert "skew=true" in plan_of(kept)
+
+
 def test_lookup_falls_back_for_unknown_names_and_null_values(spark):
     entries = [("a", "A"), ("a", "A"), ("b", "B1"), ("b", "B2"), ("half", "H"), ("half", None), (None, "N")]
     lookup = spark.createDataFrame(entries, "name string, value string")

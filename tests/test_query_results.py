@@ -9,9 +9,9 @@ import pytest
 
 from daybook.catalog import QUERIES
 from daybook.sources.tables import SCHEMAS
-from tests.conftest import AS_IF_LARGE
 from tests.support.builders import arrow_table
 from tests.support.results import EXACT_QUERIES, assert_same_rows, expected_rows
+from tests.support.settings import AS_IF_LARGE
 
 
 @pytest.fixture(scope="module")
