@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.catalog import JOBS, QUERIES, STREAMS
 from daybook.folders import scratch_removed_afterwards
 from daybook.periods import Period
-from daybook.plans.deliveries.unlocking import unlock_workbooks
 from daybook.plans.loads.backfill import FEED_JOBS, backfill
 from daybook.plans.runs import Run
 from daybook.session import build_session
@@ -22,7 +21,8 @@ from daybook.sources.landing import read_drop_folders
 from daybook.sources.tables import TableFolder
 
 # Environment variables, so that credentials do not show in process lists and logs.
-PASSWORD_VARIABLE = "DAYBOOK_PASSWORD"
+ARCHIVE_PASSWORD_VARIABLE = "DAYBOOK_ARCHIVE_PASSWORD"
+WORKBOOK_PASSWORD_VARIABLE = "DAYBOOK_WORKBOOK_PASSWORD"
 DATABASE_VARIABLE = "DAYBOOK_JDBC_URL"
 
 
@@ -44,7 +44,6 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument("--drop-folders", help="read delivered files from here instead of landed_files")
     dated = argparse.ArgumentParser(add_help=False, parents=[writing])
     dated.add_argument("--dates", type=_dates, help="2024-03-01, 2024-03-01..2024-03-08 or all; else by the clock")
-    dated.add_argument("--unlock", action="store_true", help="first decrypt password-protected workbooks")
     dated.add_argument("--now", type=_instant, default=datetime.now(UTC), help="the clock, in ISO form")
 
     parser = argparse.ArgumentParser(prog="daybook", description=__doc__)
@@ -97,14 +96,15 @@ def _list() -> None:
 
 
 def _run_of(spark: SparkSession, options: argparse.Namespace) -> Run:
-    inputs = ChainMap(_drop_folders(spark, options, streaming=False), TableFolder(spark, options.data))
-    password = os.environ.get(PASSWORD_VARIABLE)
-    if options.unlock:
-        if password is None:
-            raise SystemExit(f"--unlock needs the password in {PASSWORD_VARIABLE}.")
-        inputs["landed_files"] = unlock_workbooks(inputs["landed_files"], password).drop("protection")
-    database = Database(os.environ[DATABASE_VARIABLE]) if DATABASE_VARIABLE in os.environ else None
-    return Run(inputs, Warehouse(spark, options.warehouse), options.dates, options.now, password, database)
+    return Run(
+        inputs=ChainMap(_drop_folders(spark, options, streaming=False), TableFolder(spark, options.data)),
+        warehouse=Warehouse(spark, options.warehouse),
+        dates=options.dates,
+        now=options.now,
+        archive_password=os.environ.get(ARCHIVE_PASSWORD_VARIABLE),
+        workbook_password=os.environ.get(WORKBOOK_PASSWORD_VARIABLE),
+        database=Database(os.environ[DATABASE_VARIABLE]) if DATABASE_VARIABLE in os.environ else None,
+    )
 
 
 def _drop_folders(spark: SparkSession, options: argparse.Namespace, streaming: bool) -> dict[str, DataFrame]:
@@ -134,8 +134,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = QUERIES[options.query]
-    takes_password = PASSWORD_VARIABLE in os.environ and "password" in inspect.signature(query).parameters
-    extras = {"password": os.environ[PASSWORD_VARIABLE]} if takes_password else {}
+    takes_password = ARCHIVE_PASSWORD_VARIABLE in os.environ and "password" in inspect.signature(query).parameters
+    extras = {"password": os.environ[ARCHIVE_PASSWORD_VARIABLE]} if takes_password else {}
     result = query(spark, options.data, **extras)
     if options.output:
         result.write.parquet(options.output)

@@ -44,7 +44,7 @@ def unreadable_files(landed: DataFrame, password: str | None) -> DataFrame:
 def quarantine_unreadable_files(run: Run) -> None:
     """Copy the unreadable files that arrived on the run's dates, by default yesterday, to the quarantine, each once."""
     arrived = run.inputs["landed_files"].where(run.period_or(run.yesterday).covers(F.to_date("arrived_at")))
-    failing = unreadable_files(arrived, run.password)
+    failing = unreadable_files(run.unlocked(arrived), run.archive_password)
     quarantine = run.warehouse[QUARANTINE]
     quarantine.append_new(quarantine.clustered(failing), failing.select("file_id"))
 

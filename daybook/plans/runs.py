@@ -15,6 +15,7 @@ from daybook.sinks.exports import export_workbooks
 from daybook.sinks.warehouse import TableSpec, Warehouse
 from daybook.sources.database import Database
 from daybook.sources.tables import TableFolder
+from daybook.sources.unlocking import unlock_workbooks
 
 # The password of the archives in the sample tables, which trial runs use unless they are given another.
 SAMPLE_PASSWORD = "sample-only"
@@ -28,7 +29,8 @@ class Run:
     warehouse: Warehouse
     dates: Period | date | str | None = None
     now: datetime = field(default_factory=lambda: datetime.now(UTC))
-    password: str | None = field(default=None, repr=False)
+    archive_password: str | None = field(default=None, repr=False)
+    workbook_password: str | None = field(default=None, repr=False)
     database: Database | None = None
 
     def __post_init__(self) -> None:
@@ -36,10 +38,10 @@ class Run:
             raise ValueError("The clock needs a time zone.")
 
     @classmethod
-    def trial(cls, spark: SparkSession, data_dir: str, password: str | None = None) -> Run:
+    def trial(cls, spark: SparkSession, data_dir: str, archive_password: str | None = None) -> Run:
         """A run over all dates into a new, empty warehouse."""
         warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-        return cls(TableFolder(spark, data_dir), warehouse, ALL_DATES, password=password)
+        return cls(TableFolder(spark, data_dir), warehouse, ALL_DATES, archive_password=archive_password)
 
     @property
     def spark(self) -> SparkSession:
@@ -72,6 +74,10 @@ class Run:
         """The dates asked for, for a job that by default covers another day than the previous weekday."""
         return Period.resolve(self.dates, default)
 
+    def unlocked(self, files: DataFrame) -> DataFrame:
+        """The files with protected workbooks decrypted, if the run has a password for them."""
+        return unlock_workbooks(files, self.workbook_password) if self.workbook_password else files
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("loaded_at", F.lit(self.now))
 

@@ -1,7 +1,7 @@
 import pytest
 
 from daybook.catalog import JOBS, QUERIES, STREAMS
-from daybook.cli import PASSWORD_VARIABLE, main
+from daybook.cli import ARCHIVE_PASSWORD_VARIABLE, main
 from daybook.plans.deliveries.unpacking import MEMBERS
 from daybook.streaming.fills import NET_POSITIONS
 from tests.support.builders import FRIDAY, archive
@@ -21,12 +21,12 @@ def test_everything_is_listed_with_its_purpose(capsys):
 
 def test_a_job_takes_drop_folders_the_clock_and_the_password(places, warehouse, tmp_path, monkeypatch):
     # The password is made up for the test.
-    monkeypatch.setenv(PASSWORD_VARIABLE, "word")
+    monkeypatch.setenv(ARCHIVE_PASSWORD_VARIABLE, "word")
     folder = tmp_path / "drop" / "hazel" / "H1" / "night"
     folder.mkdir(parents=True)
     for day in ("010324", "040324"):
         (folder / f"TradeFile_{day}.zip").write_bytes(archive([("a.csv", b"a")], "word"))
-    options = ["--drop-folders", str(tmp_path / "drop"), "--now", "2024-03-04T03:00", "--unlock"]
+    options = ["--drop-folders", str(tmp_path / "drop"), "--now", "2024-03-04T03:00"]
     main(["run", "expand_trade_archives", *places, *options])
     assert rows_of(warehouse[MEMBERS].read(), "business_date", "content") == [(FRIDAY, b"a")]
 

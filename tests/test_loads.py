@@ -111,7 +111,7 @@ def test_a_bad_part_of_the_bundle_costs_only_its_own_rows(run_over, warehouse):
         file("hazel", "Daily Statement 010324.xlsx", workbook({"Financial Summary": [["Title"], [None, "01"]]})),
     ]
     for _ in range(2):
-        bundle.load_statement_bundle(run_over(*files, password="ours"))
+        bundle.load_statement_bundle(run_over(*files, archive_password="ours"))
     assert rows_of(warehouse[bundle.TRADES.table].read(), "client", "lots", "loaded_at") == [("A", 2, MONDAY_MORNING)]
     assert rows_of(warehouse[bundle.SUMMARY].read(), "account") == [("01",)]
     assert rejects(warehouse, bundle.CLOSEOUTS.name) == [("Daily Statement 010324.xlsx", "missing_sheet")]
@@ -151,7 +151,8 @@ def test_discovering_routes_night_by_night_equals_one_run_over_all_dates(spark,
 
 
 def test_a_backfill_resumes_after_a_failure_between_a_load_and_its_record(spark, odd_data, warehouse, monkeypatch):
-    run = Run(TableFolder(spark, str(odd_data)), warehouse, Period(DAYS[0], DAYS[-1] + timedelta(1)), password=PASSWORD)
+    period = Period(DAYS[0], DAYS[-1] + timedelta(1))
+    run = Run(TableFolder(spark, str(odd_data)), warehouse, period, archive_password=PASSWORD)
     started = []
 
     def watched(name, job):
