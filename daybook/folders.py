@@ -13,6 +13,8 @@ _scratch_folders: list[str] = []
 
 
 class Folders:
+    """The file system that holds `root`."""
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -20,6 +22,9 @@ class Folders:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._files.isFile(self._path(path))
+
     def children(self, path: str) -> list[str]:
         entries = self._files.listStatus(self._path(path)) if self.exists(path) else ()
         return sorted(f"{path}/{entry.getPath().getName()}" for entry in entries)

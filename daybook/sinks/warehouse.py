@@ -139,7 +139,7 @@ class Table:
             self._publish(fresh, [])
             return
         staged = f"{self._staging}/{uuid.uuid4().hex}"
-        self._writer(self.clustered(change(self.read(partitions)))).save(staged)
+        self.clustered(self._conform(change(self.read(partitions)))).write.parquet(staged)
         self._folders.touch(f"{staged}/_READY")
         self._publish(self.spark.read.schema(self.schema).parquet(staged), partitions)
         # The marker goes first, so that a half-removed copy is never taken for a whole one.

@@ -10,7 +10,8 @@ def read_drop_folders(spark: SparkSession, root: str, streaming: bool = False) -
     """One row per file under `<root>/<source>/<folder>/<delivery>/`. Unselected payloads are not read.
 
     Each transfer gets a `<delivery>` folder of its own, so that a correction does not overwrite the
-    file that it corrects. A file's id is the hash of those four parts of its path.
+    file that it corrects. A file's id is the hash of those four parts of its path. Spark does not list
+    files without bytes, or those whose name starts with a dot or an underscore.
     """
     reader = spark.readStream if streaming else spark.read
     files = reader.format("binaryFile").schema(_BINARY_FILES).load(f"{root.rstrip('/')}/*/*/*/*")

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.folders import Folders
 from daybook.session import configure
 
 SCHEMAS = {
@@ -60,5 +61,7 @@ class TableFolder(Mapping[str, DataFrame]):
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """The table as a stream of the files that it has and gains."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-        # The file source takes a plain path only if it is a folder; a pattern may also match one file.
-        return reader.parquet(f"{self.path}/{{{name}}}.parquet")
+        if Folders(self.spark, self.path).is_file(f"{self.path}/{name}.parquet"):
+            # The file source takes a plain path only if it is a folder, but a pattern may match one file.
+            return reader.parquet(f"{self.path}/{{{name}}}.parquet")
+        return reader.parquet(f"{self.path}/{name}.parquet")

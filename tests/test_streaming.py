@@ -78,3 +78,10 @@ def test_a_rejected_correction_in_a_drop_folder_clears_its_date(spark, warehouse
     assert deliver("2", "A_20240301_PS.CSV", content) == [(FRIDAY,), (MONDAY,)]
     assert deliver("3", "A_20240301_PS.CSV", "CLIENT CODE\nA\n") == [(MONDAY,)]
     assert rows_of(warehouse[rejected_files("restate_late_deliveries")].read(), "reason") == [("missing_column",)]
+
+
+def test_an_input_table_may_be_partitioned(spark, odd_data, tmp_path):
+    landed = TableFolder(spark, str(odd_data))["landed_files"]
+    landed.write.partitionBy("source_name").parquet(str(tmp_path / "landed_files.parquet"))
+    for name in ("stream_first_attachments", "quarantine_unreadable_files"):
+        assert_same_rows(QUERIES[name](spark, str(tmp_path)), expected_rows(name, odd_data))
