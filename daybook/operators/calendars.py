@@ -25,7 +25,7 @@ class Calendar:
     @classmethod
     def of(cls, rows: DataFrame, day: ColumnOrName) -> Calendar:
         """The distinct non-null values of a date column."""
-        return cls(rows.agg(F.collect_set(day)).first()[0])
+        return cls(value for (value,) in rows.select(day).distinct().collect() if value is not None)
 
     def __len__(self) -> int:
         return len(self.days)

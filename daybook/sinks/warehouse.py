@@ -81,7 +81,7 @@ class Table:
 
     def partitions_of(self, scope: DataFrame) -> list:
         """The distinct partition values in a frame: dates or bucket numbers, so never many."""
-        return scope.agg(F.collect_set(self.partition)).first()[0]
+        return [value for (value,) in scope.select(self.partition).distinct().collect()]
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring scattered rows together by partition for files of good size. A large partition is split."""

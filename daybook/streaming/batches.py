@@ -46,12 +46,13 @@ def merge(table: Table, rows: DataFrame, keys: Sequence[str], batch_id: int, **a
         named = (value.alias(name) for name, value in aggregates.items())
         return parts.groupBy(*group).agg(*named, F.max("batch_id").alias("batch_id"))
 
+    summary = combine(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
     def fold_into(stored: DataFrame) -> DataFrame:
         counted = stored.where(F.col("batch_id") == batch_id)
-        return combine(union_all(stored, stamped.join(counted, group, "left_anti")))
+        return combine(union_all(stored, summary.join(counted, group, "left_anti")))
 
-    stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    table.rewrite(rows, table.clustered(combine(stamped)), fold_into)
+    table.rewrite(rows, table.clustered(summary), fold_into)
 
 
 def apply_to_first_sightings(

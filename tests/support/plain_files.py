@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 
 csv.field_size_limit(1 << 30)
 
+# The made-up password of the sample archives.
 PASSWORD = "sample-only"
 NA = {"", "#N/A N/A", *"NA N/A n/a NULL null NaN nan -NaN -nan <NA> #NA #N/A 1.#IND -1.#IND 1.#QNAN -1.#QNAN".split()}
 NAMES = {

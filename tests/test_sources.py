@@ -83,6 +83,7 @@ def test_attachment_names_in_every_encoding(parameter):
 
 
 def test_damaged_containers_never_raise():
+    # The files, address and password are made up for the test.
     originals = {
         lambda payload: read_members(payload, "word"): archive([("a.csv", b"a,b\n" * 9)], "word"),
         read_sheets: archive(read_members(workbook({"S": [["a", 1]]}, shared=True))),
