@@ -1,17 +1,19 @@
 """Following links of any length, in a number of passes that grows with the logarithm of the length."""
 
 from collections.abc import Iterator
-from itertools import islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.joins import reshuffled
 from daybook.operators.reuse import materialize, materialize_counting
 
-# A million edges at Spark's default batch size, which bounds a task's memory.
-_BATCHES_PER_SHARE = 100
+# The edges that a task works on at a time, which bounds its memory.
+SHARE_EDGES = "spark.daybook.shareEdges"
+_DEFAULT_SHARE_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,15 +21,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the best-ranked node that any one share of the edges links it to,
     and rewrites the edges to match. Ranks are hashed anew per pass, so that long chains shrink by a
-    constant factor. The edges of a hub may lie in any shares, so a hub is no hot key.
+    constant factor. The edges of a hub may lie in any shares, so a hub is no hot key. The pass whose
+    edges fit one share is the last.
     """
+    share_edges = int(edges.sparkSession.conf.get(SHARE_EDGES, str(_DEFAULT_SHARE_EDGES)))
+    merge = partial(_merge_within_shares, share_edges)
     edges, edge_count = materialize_counting(edges.toDF("source", "target").where("source != target"))
     schema = edges.toDF("node", "component").schema
     merges = []
     while edge_count:
         seed = F.lit(len(merges))
         ranked = edges.select("*", F.xxhash64(seed, "source"), F.xxhash64(seed, "target"))
-        proposals = ranked.mapInArrow(_merge_within_shares, schema)
+        if edge_count <= share_edges:
+            merges.append(materialize(ranked.coalesce(1).mapInArrow(merge, schema)))
+            break
+        proposals = ranked.mapInArrow(merge, schema)
         best = F.min_by("component", F.struct(F.xxhash64(seed, "component"), "component"))
         merged = materialize(proposals.groupBy("node").agg(best.alias("component")))
         merges.append(merged)
@@ -45,8 +53,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_within_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while share := list(islice(batches, _BATCHES_PER_SHARE)):
+def least_connected_nodes(edges: DataFrame) -> DataFrame:
+    """Like `connected_components`, with each component named after its least node."""
+    members = connected_components(edges)
+    least = members.groupBy("component").agg(F.min("node").alias("least"))
+    return members.join(reshuffled(least), "component").selectExpr("node", "least AS component")
+
+
+def _merge_within_shares(share_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    share, held = [], 0
+    for batch in batches:
+        share.append(batch)
+        held += len(batch)
+        if held >= share_edges:
+            yield _best_ranked_in_reach(pa.Table.from_batches(share))
+            share, held = [], 0
+    if held:
         yield _best_ranked_in_reach(pa.Table.from_batches(share))
 
 

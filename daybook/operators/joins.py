@@ -11,15 +11,16 @@ _ROW_OVERHEAD_BYTES = 32
 _ANCHOR_LENGTH = 3
 
 
-def broadcast_if_small(side: DataFrame) -> DataFrame:
+def broadcast_if_small(side: DataFrame, max_bytes: int = _DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure one side of a join, and mark it for broadcast if it fits; else the join shuffles.
 
     Spark cannot foresee the size of a few rows drawn from a large table. Adaptive execution reaches
-    the same choice only after it has shuffled the other side, which may hold whole files.
+    the same choice only after it has shuffled the other side, which may hold whole files. The session's
+    setting, if any, takes the place of `max_bytes`.
     """
     if _spark_would_broadcast(side):
         return side
-    limit = int(side.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+    limit = int(side.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(max_bytes)))
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     size = side.agg(F.sum(row_bytes)).first()[0]
     if size is None:

@@ -10,14 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import join_null_safe
-from daybook.operators.reuse import evaluate_once, materialize
+from daybook.operators.reuse import evaluate_once, materialize, materialize_counting
 
 BLOCK_ROWS = "spark.daybook.blockRows"
 _DEFAULT_BLOCK_ROWS = 20_000
@@ -39,11 +37,16 @@ class OrderedGroups:
     has_cuts: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Cut the oversized groups. `rows` is counted and sampled, so it should be cheap to read."""
-        cuts = _choose_cuts(rows, keys, order)
-        blocked = _assign_blocks(rows, keys, order, cuts) if cuts else rows.withColumn(BLOCK, F.lit(None))
-        return cls(blocked, tuple(keys), tuple(order), bool(cuts))
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int = _DEFAULT_BLOCK_ROWS
+    ) -> OrderedGroups:
+        """Cut the oversized groups. `rows` is counted and sampled, so it should be cheap to read.
+
+        Wide rows call for fewer `block_rows`. The session's setting, if any, takes precedence.
+        """
+        cuts = _choose_cuts(rows, keys, order, int(rows.sparkSession.conf.get(BLOCK_ROWS, str(block_rows))))
+        blocked = rows.withColumn(BLOCK, F.lit(None)) if cuts is None else _assign_blocks(rows, keys, order, cuts)
+        return cls(blocked, tuple(keys), tuple(order), cuts is not None)
 
     @property
     def rows(self) -> DataFrame:
@@ -144,15 +147,14 @@ class OrderedGroups:
         return self._across_blocks().rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
-    """For each oversized group, its keys and the sorted places at which a new block starts."""
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], least_block_rows: int) -> DataFrame | None:
+    """For each oversized group, its keys, the sorted places at which a new block starts, and its first block."""
     total = rows.count()
-    least_block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS, str(_DEFAULT_BLOCK_ROWS)))
     block_rows = max(least_block_rows, 2 * total // MAX_CUTS)
     if total <= block_rows:
         return None
     stride = min(_SAMPLES_PER_BLOCK, block_rows)
-    return (
+    cuts, cut_groups = materialize_counting(
         rows.select(*keys, F.struct(*order).alias("_cut"))
         .sample(stride / block_rows, seed=1)
         .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
@@ -160,17 +162,16 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .limit(MAX_CUTS)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
-        .toArrow()
+        .withColumn("_first", F.monotonically_increasing_id() * (MAX_CUTS + 1))
     )
+    return cuts if cut_groups else None
 
 
-def _assign_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table) -> DataFrame:
-    """Find each row's block by binary search. The cuts are fixed data, so a retried task agrees."""
-    cut_counts = [len(group_cuts) for group_cuts in cuts["_cuts"]]
-    first_blocks = accumulate((count + 1 for count in cut_counts[:-1]), initial=0)
-    cut_groups = rows.sparkSession.createDataFrame(cuts.append_column("_first", pa.array(first_blocks)))
-    searched = join_null_safe(rows, F.broadcast(cut_groups), keys, "left").withColumn("_passed", F.lit(0))
-    for bit in reversed(range(max(cut_counts).bit_length())):
+def _assign_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame) -> DataFrame:
+    """Find each row's block by binary search. The cuts are stored data, so a retried task agrees."""
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+    searched = join_null_safe(rows, F.broadcast(cuts), keys, "left").withColumn("_passed", F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_passed") + (1 << bit)
         is_passed = F.get("_cuts", further - 1) <= F.struct(*order)
         searched = searched.withColumn("_passed", F.when(is_passed, further).otherwise(F.col("_passed")))

@@ -1,3 +1,4 @@
+from daybook.operators.graphs import SHARE_EDGES
 from daybook.operators.joins import MAX_BROADCAST_BYTES
 from daybook.operators.ordered import BLOCK_ROWS
 
@@ -5,6 +6,7 @@ from daybook.operators.ordered import BLOCK_ROWS
 AS_IF_LARGE = {
     BLOCK_ROWS: "7",
     MAX_BROADCAST_BYTES: "0",
+    SHARE_EDGES: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
