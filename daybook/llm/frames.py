@@ -48,7 +48,8 @@ def annotate(rows: DataFrame, function: BatchFunction, schema: str, **inputs: Co
 
     # The generator keeps Spark from copying the call into later filters.
     computed = rows.withColumn(_ADDED, F.explode(F.array(compute(*inputs.values()))))
-    return computed.withColumns({name: F.col(_ADDED)[name] for name in result_type.names}).drop(_ADDED)
+    replaced = (name for name in result_type.names if name != "text")
+    return computed.drop(*replaced).withColumns({name: F.col(_ADDED)[name] for name in result_type.names}).drop(_ADDED)
 
 
 def _in_slices(function: BatchFunction, schema: str) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:

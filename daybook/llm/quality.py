@@ -163,9 +163,9 @@ def cut_at_quantile(
     rejected, good_rejected, bad_rejected = np.pad(histogram[:, 1:].cumsum(axis=0), ((1, 0), (0, 0))).T
     quantiles = rejected / rejected[-1]
     if quantile is None:
-        errors = good_rejected - bad_rejected
-        best = np.flatnonzero(errors == errors.min())
-        quantile = quantiles[best[np.abs(cuts[best] - (cuts[best[0]] + cuts[best[-1]]) / 2).argmin()]]
+        # Of equally good cuts, the one in the widest gap between documents is the safest.
+        errors, gaps = good_rejected - bad_rejected, np.pad(np.diff(bins), 1)
+        quantile = quantiles[np.lexsort((-gaps, errors))[0]]
     chosen = np.searchsorted(quantiles, quantile, side="right") - 1
     return QualityModel(ranker, float(quantiles[chosen]), float(cuts[chosen]))
 
