@@ -4,7 +4,7 @@ import inspect
 import io
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame
 from daybook.catalog import QUERIES
 from tests.support import plain_jobs
 
-SQL_FILES = {name: Path(inspect.getfile(query)).with_name(f"{name}.sql") for name, query in QUERIES.items()}
+
+def sql_beside(query: Callable) -> Path:
+    return Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+
+
+SQL_FILES = {name: sql_beside(query) for name, query in QUERIES.items()}
 EXACT_QUERIES = [name for name in QUERIES if SQL_FILES[name].exists() or hasattr(plain_jobs, name)]
 
 
