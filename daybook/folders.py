@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from daybook.session import runs_on_one_machine
@@ -29,6 +30,13 @@ class Folders:
         entries = self._files.listStatus(self._path(path)) if self.exists(path) else ()
         return sorted(f"{path}/{entry.getPath().getName()}" for entry in entries)
 
+    def usage(self, path: str) -> tuple[int, int]:
+        """The bytes and the number of files under a path."""
+        if not self.exists(path):
+            return 0, 0
+        summary = self._files.getContentSummary(self._path(path))
+        return summary.getLength(), summary.getFileCount()
+
     def touch(self, path: str) -> None:
         self._files.create(self._path(path)).close()
 
@@ -39,6 +47,11 @@ class Folders:
         return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
 
 
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a folder and its path there, for Python tasks, which cannot use Spark's own."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared checkpoint folder, where data outlives any executor."""
     context = spark.sparkContext

@@ -1,5 +1,8 @@
 """Column expressions. All are built from Spark's own functions and run in the JVM."""
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +16,9 @@ def as_column(value: ColumnOrName) -> Column:
 def extract(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     """The group of the pattern's first match; null if there is no match or the group is empty."""
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
+def looked_up(key: ColumnOrName, values: Mapping[str, object], sql_type: str) -> Column:
+    """The value that a small, configured mapping gives a key; null if it has none."""
+    as_text = json.dumps(dict(values), default=str)
+    return F.try_element_at(F.from_json(F.lit(as_text), f"map<string, {sql_type}>"), as_column(key))

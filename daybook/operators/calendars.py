@@ -7,11 +7,14 @@ from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import ColumnOrName, as_column
 
+# Up to this span, slots are looked up in a table with an entry for every day. Beyond it they are searched for.
+_MAX_DAYS_IN_LOOKUP = 10_000
+
 
 class Calendar:
     """A sorted set of dates, such as those with a snapshot. A date's *slot* is its index from 0.
@@ -33,6 +36,9 @@ class Calendar:
     def as_array(self) -> Column:
         return _array_literal([day.isoformat() for day in self.days], "date")
 
+    def as_rows(self, spark: SparkSession, column: str) -> DataFrame:
+        return spark.range(1, numPartitions=1).select(F.explode(self.as_array()).alias(column))
+
     def day(self, slot: ColumnOrName) -> Column:
         return F.get(self.as_array(), slot)
 
@@ -41,9 +47,18 @@ class Calendar:
         if not self.days:
             return F.lit(None).cast("int")
         offsets = [(each - self.days[0]).days for each in self.days]
+        if offsets[-1] > _MAX_DAYS_IN_LOOKUP:
+            return self._searched_slot(as_column(day))
         slots = _array_literal([bisect_left(offsets, offset) for offset in range(offsets[-1] + 1)], "int")
         return F.get(slots, F.greatest(F.datediff(day, F.lit(self.days[0])), F.lit(0)))
 
+    def _searched_slot(self, day: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(self.day(passed + step - 1) < day, passed + step).otherwise(passed)
+
+        steps = F.lit([1 << bit for bit in reversed(range(len(self).bit_length()))])
+        return F.aggregate(steps, F.lit(0), advance, lambda passed: F.when(passed < len(self), passed))
+
     def contains(self, day: ColumnOrName) -> Column:
         return self.day(self.slot(day)) == as_column(day)
 

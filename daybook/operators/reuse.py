@@ -6,7 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from daybook.folders import scratch_folder
+from daybook.folders import Folders, scratch_folder
+
+# By default Parquet looks at the size of a row group only every hundred rows or more, too seldom if each is a file.
+WHOLE_FILE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -34,6 +37,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def written_out(files: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, for rows that hold whole files and would fill the memory. The copy ends with the block."""
+    spark = files.sparkSession
+    path = scratch_folder(spark, "files")
+    try:
+        files.write.options(**WHOLE_FILE_ROWS).parquet(path)
+        yield spark.read.schema(files.schema).parquet(path)
+    finally:
+        Folders(spark, path).remove(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut lineage by writing `rows` to the shared checkpoint folder and reading them back.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -36,6 +37,9 @@ class Period:
     def __str__(self) -> str:
         return f"{self.first or ''}..{self.last or ''}"
 
+    def __contains__(self, day: date) -> bool:
+        return (self.first or day) <= day <= (self.last or day)
+
     @classmethod
     def resolve(cls, dates: Period | date | str | None, default: date) -> Period:
         """Read a run parameter: `2024-03-01`, `2024-03-01..2024-03-08`, `all`, or nothing for `default`."""
@@ -56,6 +60,9 @@ class Period:
         count = (self.last - self.first).days + 1 if self.first and self.last else 0
         return [self.first + timedelta(days=n) for n in range(count)]
 
+    def weekdays(self) -> list[date]:
+        return [day for day in self.days() if day.weekday() < 5]
+
     def covers(self, day: ColumnOrName) -> Column:
         """A filter on a date column, in a form that prunes partitions."""
         condition = F.lit(True)
@@ -71,5 +78,13 @@ class Period:
         parts = (dates[start : start + days] for start in range(0, len(dates), days))
         return [Period(part[0], part[-1]) for part in parts] or [self]
 
+    def split_around(self, dates: Iterable[date], days: int) -> list[Period]:
+        """As few periods of at most `days` days as hold all these dates of the period, however far apart they lie."""
+        parts: list[Period] = []
+        for day in sorted(dates):
+            if not parts or day > parts[-1].last:
+                parts.append(Period(day, day + min(timedelta(days=days - 1), (self.last or date.max) - day)))
+        return parts
+
 
 ALL_DATES = Period()

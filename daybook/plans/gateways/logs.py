@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from daybook.functions import ColumnOrName, extract
 from daybook.functions.numbers import to_decimal, to_whole_number
-from daybook.operators.calendars import Calendar
 from daybook.operators.reshape import union_tagged
 from daybook.operators.reuse import evaluate_once
 from daybook.plans.runs import Run
@@ -91,14 +90,15 @@ def consolidate_gateway_logs(run: Run) -> None:
     """Replace each date of the log table, and publish a copy of the symbol map for that date."""
     landed, symbols = run.inputs["landed_files"], run.inputs["product_map"]
     logs = current_deliveries(landed, GATEWAY_LOGS, run.period)
-    dates = run.dates_loaded(all_deliveries(landed, GATEWAY_LOGS, run.period))
+    delivered = all_deliveries(landed, GATEWAY_LOGS, run.period)
+    dates = run.dates_loaded(delivered)
 
     def store(source: str) -> None:
         lines = log_lines(logs.where(F.col("source_name") == source))
         run.warehouse[log_table(source)].replace_partitions(lines, dates)
 
     def publish_symbol_maps() -> None:
-        names = [f"symbol_map_{day:%d.%m.%Y}.csv" for day in Calendar.of(dates, "business_date").days]
+        names = [f"symbol_map_{day:%d.%m.%Y}.csv" for day in run.dates_reported(delivered)]
         copies = symbols.withColumn("file_name", F.explode(F.lit(names).cast("array<string>")))
         export_csv(copies, run.warehouse.outbox("symbol_maps"), symbols.columns, expected=names)
 

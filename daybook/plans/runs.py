@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.folders import scratch_folder
+from daybook.operators.calendars import Calendar
 from daybook.periods import ALL_DATES, Period, previous_weekday
+from daybook.settings import Settings
 from daybook.sinks.exports import export_workbooks
 from daybook.sinks.warehouse import TableSpec, Warehouse
 from daybook.sources.database import Database
@@ -23,7 +25,10 @@ SAMPLE_PASSWORD = "sample-only"
 
 @dataclass(frozen=True)
 class Run:
-    """The input tables by name, where results go, the dates asked for, the clock, and any credentials."""
+    """The input tables by name, where results go, the dates asked for, the clock, credentials and settings.
+
+    A run for named dates empties those that have no input, unless it `keeps_undelivered_dates` as an open one does.
+    """
 
     inputs: Mapping[str, DataFrame]
     warehouse: Warehouse
@@ -32,6 +37,8 @@ class Run:
     archive_password: str | None = field(default=None, repr=False)
     workbook_password: str | None = field(default=None, repr=False)
     database: Database | None = None
+    settings: Settings = field(default_factory=Settings)
+    keeps_undelivered_dates: bool = False
 
     def __post_init__(self) -> None:
         if self.now.tzinfo is None:
@@ -87,18 +94,26 @@ class Run:
         return self.warehouse[table].read().where(F.col("loaded_at") == self.now)
 
     def dates_loaded(self, rows: DataFrame, column: str = "business_date") -> DataFrame:
-        """The dates that this run replaces: the one date asked for, or else those that `rows` has."""
-        if day := self.period.single_day:
-            return self.spark.range(1).select(F.lit(day).alias(column))
+        """The dates that this run replaces: every date of a closed period, however long; else those of `rows`."""
+        if self.period.days() and not self.keeps_undelivered_dates:
+            return Calendar(self.period.days()).as_rows(self.spark, column)
         return rows.select(column)
 
+    def dates_reported(self, rows: DataFrame, column: str = "business_date") -> list[date]:
+        """The dates that get a report, if only an empty one: the weekdays of a closed period, and those of `rows`."""
+        return sorted({*self.period.weekdays(), *Calendar.of(rows, column).days})
+
+    def by_date(self, files: DataFrame) -> DataFrame:
+        """Bring the files of each date together, so that a task writes to few partitions. A file stays whole."""
+        return files if self.period.single_day else files.hint("rebalance", "business_date")
+
     def publish_workbooks(
         self, report: str, rows: DataFrame, day: str, sheet: str, order: Sequence[str], nil_report: bool = False
     ) -> None:
-        """Publish `<report>_<date>.xlsx` per `day`; with `nil_report`, for a single date even without rows.
+        """Publish `<report>_<date>.xlsx` per `day`; with `nil_report`, also for the period's weekdays without rows.
 
         Each run has a folder of its own, so a shorter rerun is not mixed with earlier continuations.
         """
         named = rows.withColumn("file_stem", F.concat_ws("_", F.lit(report), day))
-        expected = [f"{report}_{self.period.single_day}"] if nil_report and self.period.single_day else []
+        expected = [f"{report}_{weekday}" for weekday in self.period.weekdays()] if nil_report else []
         export_workbooks(named, self.warehouse.outbox(f"{report}/{self.label}"), sheet, order, expected)

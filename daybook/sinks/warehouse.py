@@ -10,23 +10,33 @@ import secrets
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from daybook.folders import Folders
 from daybook.operators.joins import broadcast_if_small, join_null_safe
+from daybook.operators.reuse import WHOLE_FILE_ROWS
 from daybook.periods import Period
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns in DDL form, and the date or number column that divides it, never null."""
+    """A table's name, its columns in DDL form, and the date or number column that divides it, never null.
+
+    A table with a `key` is a `KeyedTable`.
+    """
 
     name: str
     schema: str
     partition: str | None = "business_date"
+    key: tuple[str, ...] = ()
+
+    @classmethod
+    def keyed(cls, name: str, schema: str, key: Sequence[str]) -> TableSpec:
+        return cls(name, f"{schema}, batch_id bigint, layer int", "layer", tuple(key))
 
 
 class Warehouse:
@@ -38,7 +48,7 @@ class Warehouse:
         self.folders = Folders(spark, self.root)
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self, spec)
+        return KeyedTable(self, spec) if spec.key else Table(self, spec)
 
     def outbox(self, name: str) -> str:
         return self.folders.uri(f"{self.root}/outbox/{name}")
@@ -73,16 +83,26 @@ class Table:
         wanted = [self.path] if partitions is None else map(self._partition_path, partitions)
         paths = [path for path in wanted if self._folders.exists(path)]
         if not paths:
-            return self._conform(self.spark.range(0).withColumns(dict.fromkeys(self.columns, F.lit(None))))
+            return self.conform(self.spark.range(0).withColumns(dict.fromkeys(self.columns, F.lit(None))))
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(*self.columns)
 
+    def stored_dates(self) -> list[date]:
+        """The dates that a table divided by date has partitions for, from its folder names alone."""
+        prefix = self._partition_path("")
+        folders = (path for path in self._folders.children(self.path) if path.startswith(prefix))
+        return [date.fromisoformat(path.removeprefix(prefix)) for path in folders]
+
     def read_period(self, period: Period) -> DataFrame:
         return self.read(period.days() or None).where(period.covers(self.partition))
 
     def partitions_of(self, scope: DataFrame) -> list:
-        """The distinct partition values in a frame: dates or bucket numbers, so never many."""
+        """The distinct partition values in a frame: dates or small numbers, so never many."""
         return [value for (value,) in scope.select(self.partition).distinct().collect()]
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, in its order and with its types."""
+        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring scattered rows together by partition for files of good size. A large partition is split."""
         return rows.hint("rebalance", self.partition) if self.partition else rows.hint("rebalance")
@@ -123,9 +143,14 @@ class Table:
         self.finish_interrupted_rewrite()
         self._publish(rows, self._stored_partitions(scope))
 
+    def replace_period(self, rows: DataFrame, period: Period) -> None:
+        """Replace all that the table holds for a period, which may be open, by `rows`."""
+        self.finish_interrupted_rewrite()
+        self._publish(self.clustered(rows), [day for day in self.stored_dates() if day in period])
+
     def replace_rows(self, rows: DataFrame, scope: DataFrame) -> None:
         """Replace the stored rows that match the scope by `rows`. All other rows stay."""
-        self.rewrite(scope, rows, lambda stored: _outside(stored, scope).union(self._conform(rows)))
+        self.rewrite(scope, rows, lambda stored: _outside(stored, scope).union(self.conform(rows)))
 
     def rewrite(self, scope: DataFrame, fresh: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the scope's partitions by `change(their rows)`, or by `fresh` if none is stored yet.
@@ -139,7 +164,7 @@ class Table:
             self._publish(fresh, [])
             return
         staged = f"{self._staging}/{uuid.uuid4().hex}"
-        self.clustered(self._conform(change(self.read(partitions)))).write.parquet(staged)
+        self.clustered(self.conform(change(self.read(partitions)))).write.parquet(staged)
         self._folders.touch(f"{staged}/_READY")
         self._publish(self.spark.read.schema(self.schema).parquet(staged), partitions)
         # The marker goes first, so that a half-removed copy is never taken for a whole one.
@@ -169,13 +194,57 @@ class Table:
     def _partition_path(self, value: object) -> str:
         return f"{self.path}/{self.partition}={value}"
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self._conform(rows).write.format("parquet")
+        writer = self.conform(rows).write.format("parquet")
+        if any(isinstance(field.dataType, BinaryType) for field in self.schema):
+            writer = writer.options(**WHOLE_FILE_ROWS)
         return writer.partitionBy(self.partition) if self.partition else writer
 
 
+class KeyedTable(Table):
+    """A table with one current row per key, to which a batch writes only the rows that it changes.
+
+    Changes are appended to a layer of their own, in which the row of the latest batch counts. They are folded into
+    the settled layer once they outgrow it or lie in many files, so the rewriting is spread over many batches.
+    """
+
+    _SETTLED, _CHANGED = 0, 1
+    _LEAST_BYTES_TO_FOLD = 32 << 20
+    _MOST_CHANGE_FILES = 500
+
+    def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
+        super().__init__(warehouse, spec)
+        self.key = list(spec.key)
+
+    def read(self, partitions: Sequence | None = None) -> DataFrame:
+        """The current rows. They always take both layers."""
+        settled = super().read([self._SETTLED])
+        if not self._folders.exists(self._partition_path(self._CHANGED)):
+            return settled
+        changes = super().read([self._CHANGED])
+        latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*self.columns), "batch_id").alias("row"))
+        return join_null_safe(settled, changes.select(*self.key), self.key, "left_anti").union(latest.select("row.*"))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. Unless those are very many, the table is not shuffled."""
+        self.finish_interrupted_rewrite()
+        if not self.exists():
+            return self.read()
+        return join_null_safe(self.read(), broadcast_if_small(keys.select(*self.key)), self.key, "left_semi")
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Put `rows`, one per key, in the place of those of earlier batches. Doing so twice does no harm."""
+        layer = self._CHANGED if self.exists() else self._SETTLED
+        self.append(rows.hint("rebalance").withColumns({"batch_id": F.lit(batch_id), "layer": F.lit(layer)}))
+        settled_bytes, _ = self._folders.usage(self._partition_path(self._SETTLED))
+        changed_bytes, changed_files = self._folders.usage(self._partition_path(self._CHANGED))
+        if changed_bytes > max(settled_bytes, self._LEAST_BYTES_TO_FOLD) or changed_files > self._MOST_CHANGE_FILES:
+            self.compact()
+
+    def compact(self) -> None:
+        layers = self.spark.range(2).toDF("layer")
+        self.rewrite(layers, self.read(), lambda current: current.withColumn("layer", F.lit(self._SETTLED)))
+
+
 def _outside(rows: DataFrame, scope: DataFrame) -> DataFrame:
     return join_null_safe(rows, broadcast_if_small(scope.distinct()), scope.columns, "left_anti")

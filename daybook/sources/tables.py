@@ -43,13 +43,19 @@ SCHEMAS = {
 
 
 class TableFolder(Mapping[str, DataFrame]):
-    """The input tables by name, in a folder that holds each as `<name>.parquet`, a file or a folder."""
+    """The input tables by name, in a folder that holds each as `<name>.parquet`, a file or a folder.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Tables that come from elsewhere can be put in their place by `replaced`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, replaced: Mapping[str, DataFrame] | None = None) -> None:
         self.spark = configure(spark)
         self.path = str(path).rstrip("/")
+        self.replaced = dict(replaced or {})
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.replaced:
+            return self.replaced[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
     def __iter__(self) -> Iterator[str]:
@@ -58,6 +64,12 @@ class TableFolder(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
+    def files(self, name: str) -> DataFrame:
+        """(path, modified_at, byte_count) of the table's files, from the listing alone."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = reader.load(f"{self.path}/{name}.parquet")
+        return listed.selectExpr("path", "modificationTime AS modified_at", "length AS byte_count")
+
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """The table as a stream of the files that it has and gains."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
