@@ -9,15 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.operators.joins import broadcast_if_small
 from daybook.operators.reshape import union_all
 from daybook.operators.reuse import cached
-from daybook.sinks.warehouse import Table, Warehouse
-
-# Tables without a date are divided by a hash of their key, so that a small batch rewrites only a part.
-# Changing the number means rebuilding those tables.
-KEY_BUCKETS = 16
-
-
-def key_bucket(*keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
+from daybook.sinks.warehouse import KeyedTable, Table, Warehouse
 
 
 def start(
@@ -40,7 +32,8 @@ def merge(table: Table, rows: DataFrame, keys: Sequence[str], batch_id: int, **a
 
     Each stored row remembers the last batch that went into it, so a repeated batch counts once.
     """
-    group = list(dict.fromkeys([table.partition, *keys]))
+    is_keyed = isinstance(table, KeyedTable)
+    group = list(keys if is_keyed else dict.fromkeys([table.partition, *keys]))
 
     def combine(parts: DataFrame) -> DataFrame:
         named = (value.alias(name) for name, value in aggregates.items())
@@ -52,7 +45,10 @@ def merge(table: Table, rows: DataFrame, keys: Sequence[str], batch_id: int, **a
         counted = stored.where(F.col("batch_id") == batch_id)
         return combine(union_all(stored, summary.join(counted, group, "left_anti")))
 
-    table.rewrite(rows, table.clustered(summary), fold_into)
+    if is_keyed:
+        table.upsert(fold_into(table.lookup(summary)) if table.exists() else summary, batch_id)
+    else:
+        table.rewrite(rows, table.clustered(summary), fold_into)
 
 
 def apply_to_first_sightings(

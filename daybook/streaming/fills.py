@@ -6,27 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.operators.joins import new_keys_only
+from daybook.operators.joins import broadcast_if_small, new_keys_only
 from daybook.operators.reshape import union_all
 from daybook.operators.reuse import cached
 from daybook.plans.lines import POSITION_KEY, SIGNED_LOTS, usable
 from daybook.plans.routes.discovery import ROUTE_KEY
 from daybook.sinks.warehouse import TableSpec, Warehouse
-from daybook.streaming.batches import apply_to_first_sightings, key_bucket, merge, start, upsert
+from daybook.streaming.batches import apply_to_first_sightings, merge, start, upsert
 
 CONFIRMATION_DAYS = 3
 
-NEW_ROUTES = TableSpec(
+NEW_ROUTES = TableSpec.keyed(
     "new_routes",
     """account_number string, exchange_number string, omnibus_name string, route_name string,
-    first_fill_id bigint, first_received_at timestamp, bucket int""",
-    partition="bucket",
+    first_fill_id bigint, first_received_at timestamp""",
+    ROUTE_KEY,
 )
-NET_POSITIONS = TableSpec(
+NET_POSITIONS = TableSpec.keyed(
     "net_positions",
     """account_number string, security_code bigint, net_lots bigint, fill_count bigint,
-    last_executed_at timestamp, is_reportable boolean, report_lots bigint, batch_id bigint, bucket int""",
-    partition="bucket",
+    last_executed_at timestamp, is_reportable boolean, report_lots bigint""",
+    POSITION_KEY,
 )
 SEEN_FILLS = TableSpec("seen_fills", "fill_id bigint, batch_id bigint, trade_date date", partition="trade_date")
 # These two are divided by the date of the execution and of the load.
@@ -52,9 +52,8 @@ def announce_new_routes(
         F.min("received_at").alias("first_received_at"),
     )
 
-    def apply(used: DataFrame, _batch_id: int) -> None:
-        unknown = new_keys_only(used, known_routes, ROUTE_KEY, null_safe=True)
-        upsert(warehouse[NEW_ROUTES], unknown.withColumn("bucket", key_bucket(*ROUTE_KEY)), ROUTE_KEY)
+    def apply(used: DataFrame, batch_id: int) -> None:
+        warehouse[NEW_ROUTES].upsert(new_keys_only(used, known_routes, ROUTE_KEY, null_safe=True), batch_id)
 
     return start(first_fills, warehouse, "new_routes", apply, every)
 
@@ -71,7 +70,6 @@ def maintain_net_positions(
                 F.expr(f"sum({SIGNED_LOTS}) AS net_lots"),
                 F.count("*").alias("fill_count"),
                 F.max("executed_at").alias("last_executed_at"),
-                key_bucket(*POSITION_KEY).alias("bucket"),
             )
             merge(
                 warehouse[NET_POSITIONS],
@@ -135,8 +133,10 @@ def track_confirmations(
             new_lines = batch.where("trade_id IS NOT NULL")
             ledger.append(ledger.clustered(new_lines))
             statuses.finish_interrupted_rewrite()
-            cited = statuses.read(fill_dates).join(new_lines.select("fill_id").distinct(), "fill_id", "left_semi")
+            batch_fills = broadcast_if_small(batch.select("fill_id").distinct())
+            cited = statuses.read(fill_dates).join(batch_fills, "fill_id", "left_semi")
             touched = union_all(batch.where("trade_id IS NULL"), cited).select(*fill_columns).distinct()
-            upsert(statuses, confirmation_status(touched, ledger.read(line_dates).distinct()), ["fill_id"])
+            lines = ledger.read(line_dates).join(batch_fills, "fill_id", "left_semi").distinct()
+            upsert(statuses, confirmation_status(touched, lines), ["fill_id"])
 
     return start(events, warehouse, "fill_confirmations", apply, every)

@@ -79,4 +79,4 @@ def _drain(job: Callable[..., StreamingQuery], result: TableSpec, *inputs: DataF
     spark = inputs[0].sparkSession
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     job(*inputs, warehouse).awaitTermination()
-    return warehouse[result].read().drop("bucket", "batch_id")
+    return warehouse[result].read().drop("layer", "batch_id")

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.plans.market.quotes import last_prices, quote_snapshot
 from daybook.sinks.warehouse import TableSpec, Warehouse
-from daybook.streaming.batches import apply_to_first_sightings, key_bucket, merge, start, upsert
+from daybook.streaming.batches import apply_to_first_sightings, merge, start
 
-SNAPSHOT = TableSpec(
+SNAPSHOT = TableSpec.keyed(
     "quote_snapshot",
-    "ticker string, field_name string, quote_id bigint, quoted_at timestamp, field_value string, bucket int",
-    partition="bucket",
+    "ticker string, field_name string, quote_id bigint, quoted_at timestamp, field_value string",
+    ["ticker", "field_name"],
 )
 BARS = TableSpec(
     "hourly_price_bars",
@@ -26,11 +26,7 @@ SEEN_QUOTES = TableSpec("seen_quotes", "quote_id bigint, batch_id bigint, quote_
 
 def maintain_quote_snapshot(quotes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the latest value of every field of every ticker. A late, older quote changes nothing."""
-
-    def apply(changed: DataFrame, _batch_id: int) -> None:
-        upsert(warehouse[SNAPSHOT], changed.withColumn("bucket", key_bucket("ticker")), ["ticker", "field_name"])
-
-    return start(quote_snapshot(quotes), warehouse, "quote_snapshot", apply, every)
+    return start(quote_snapshot(quotes), warehouse, "quote_snapshot", warehouse[SNAPSHOT].upsert, every)
 
 
 def maintain_hourly_bars(quotes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

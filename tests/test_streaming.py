@@ -3,8 +3,10 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from daybook.catalog import QUERIES
 from daybook.plans.loads.client_files import CLOSEOUTS
@@ -64,6 +66,25 @@ def test_balance_upserts_leave_other_dates_untouched_and_quarantine_incomplete_r
     assert rows_of(warehouse[balances.QUARANTINED_BALANCES].read(), "balance_id") == [(4,)]
 
 
+def test_a_batch_writes_only_the_positions_that_it_changes_until_they_are_folded_in(spark, warehouse, tmp_path):
+    positions, one_fill = warehouse[fills.NET_POSITIONS], table(spark, "fills", {})
+
+    def stream(first_id, count):
+        batch = one_fill.withColumn("security_code", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(count))))
+        batch = batch.withColumn("fill_id", batch.security_code + first_id)
+        batch.write.parquet(str(tmp_path / "fills.parquet"), "append")
+        followed = TableFolder(spark, str(tmp_path)).stream("fills")
+        fills.maintain_net_positions(followed, table(spark, "security_master"), warehouse).awaitTermination()
+        return set(Path(positions.path).rglob("*.parquet"))
+
+    before, after = stream(0, 20_000), stream(20_000, 100)
+    assert before < after and sum(pq.read_metadata(path).num_rows for path in after - before) == 100
+    for stored_rows in (20_100, 20_000):
+        assert rows_of(positions.read().groupBy("net_lots").count()) == [(1, 19_900), (2, 100)]
+        assert spark.read.parquet(positions.path).count() == stored_rows
+        positions.compact()
+
+
 def test_a_rejected_correction_in_a_drop_folder_clears_its_date(spark, warehouse, tmp_path):
     def deliver(delivery, name, content):
         folder = tmp_path / "drop" / "larch" / "L1" / delivery
