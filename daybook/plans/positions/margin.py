@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import is_weekday, shift_business_days
 from daybook.functions.numbers import MONEY_TOTAL
 from daybook.operators.calendars import hold_daily, latest_date
+from daybook.operators.joins import broadcast_if_small
 from daybook.plans.lines import POSITION_KEY, SIGNED_LOTS, usable
 from daybook.plans.market.prices import carried_prices
 
@@ -14,16 +15,18 @@ def variation_margin(fills: DataFrame, prices: DataFrame, master: DataFrame) ->
     """Per weekday, account and currency, the gain on the futures held overnight or traded that day.
 
     Lots held overnight move from the previous settlement price to the day's, and lots traded from their
-    trade price to the day's. A position that lacks a price that it needs is counted as unpriced.
+    trade price to the day's. A position that lacks a price that it needs, be it a fill's or a
+    settlement price, is counted as unpriced on that day. Its lots count all the same.
     """
     futures = master.where("product_code = 'FUT'").select("security_code", "currency", "point_value")
     settles_on = shift_business_days(F.date_sub("trade_date", 1), 1)
+    traded = usable(fills, "fill_id", "trade_date", "price").join(broadcast_if_small(futures), "security_code")
+    cost = f"IF(count(price) = count(*), sum({SIGNED_LOTS} * price), NULL)"
+    last_day = max(filter(None, (latest_date(prices, "price_date"), latest_date(traded, settles_on))), default=None)
     trading_days = (
-        usable(fills.where("price IS NOT NULL"), "fill_id", "trade_date", "price")
-        .distinct()
-        .groupBy(*POSITION_KEY, settles_on.alias("traded_on"))
-        .agg(F.expr(f"sum({SIGNED_LOTS}) AS traded_lots"), F.expr(f"sum({SIGNED_LOTS} * price) AS traded_cost"))
-        .join(futures, "security_code")
+        traded.distinct()
+        .groupBy(*POSITION_KEY, "currency", "point_value", settles_on.alias("traded_on"))
+        .agg(F.expr(f"sum({SIGNED_LOTS}) AS traded_lots"), F.expr(f"{cost} AS traded_cost"))
         .withColumn("held_lots", F.sum("traded_lots").over(Window.partitionBy(*POSITION_KEY).orderBy("traded_on")))
     )
     previous_rate = F.lag("rate").over(Window.partitionBy("security_code").orderBy("price_date"))
@@ -32,7 +35,7 @@ def variation_margin(fills: DataFrame, prices: DataFrame, master: DataFrame) ->
     )
     points = "held_lots * rate - IF(overnight_lots = 0, 0, overnight_lots * previous_rate) - IF(traded, traded_cost, 0)"
     return (
-        hold_daily(trading_days, POSITION_KEY, "traded_on", "business_date", latest_date(prices, "price_date"))
+        hold_daily(trading_days, POSITION_KEY, "traded_on", "business_date", last_day)
         .withColumn("traded", F.expr("business_date = traded_on"))
         .withColumn("overnight_lots", F.expr("held_lots - IF(traded, traded_lots, 0)"))
         .where(is_weekday("business_date") & F.expr("traded OR overnight_lots != 0"))

@@ -1,12 +1,14 @@
 """Matching single fills with single broker lines, and then what is left over in groups."""
 
+from collections.abc import Sequence
 from decimal import Decimal
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import shift_business_days
+from daybook.functions.numbers import MONEY
 from daybook.operators.joins import reshuffled
 from daybook.operators.pairing import pair_off
 from daybook.operators.reshape import union_all
@@ -14,25 +16,7 @@ from daybook.operators.reuse import materialize
 from daybook.plans.lines import POSITION_KEY, usable
 
 TERMS = ("business_date", *POSITION_KEY, "side", "lots", "price")
-
-
-class GroupRule(NamedTuple):
-    """Fills and lines of one account, security, side and trade date that also agree in `same`."""
-
-    name: str
-    same: tuple[str, ...]
-    days_late: int
-
-
-# From the most certain explanation to the least.
-GROUP_RULES = (
-    GroupRule("split", ("price", "cited_fill_id"), days_late=0),
-    GroupRule("late", ("price", "cited_fill_id"), days_late=1),
-    GroupRule("split", ("price",), days_late=0),
-    GroupRule("late", ("price",), days_late=1),
-    GroupRule("averaged", (), days_late=0),
-    GroupRule("averaged_late", (), days_late=1),
-)
+_POSITION_SIDE = (*POSITION_KEY, "side")
 
 
 def match_one_to_one(fills: DataFrame, trades: DataFrame) -> DataFrame:
@@ -55,43 +39,84 @@ def match_one_to_one(fills: DataFrame, trades: DataFrame) -> DataFrame:
 def match_in_groups(fills: DataFrame, trades: DataFrame, tolerance: Decimal = Decimal("0.000001")) -> DataFrame:
     """The fills and lines that match nothing one to one, each with the `rule` that clears it or `unmatched`.
 
-    A group is cleared when both sides have the same total lots and their mean prices lie within
-    `tolerance`. Its rows share `group_id`, the least of its fill ids. Only whole groups under one of
-    `GROUP_RULES` are tried, since among arbitrary subsets some would balance by chance.
+    A group is cleared when both sides have the same total lots, their mean prices lie within `tolerance`, and
+    the lines are booked on the trade date or the next weekday. Its rows share `group_id`, the least of its fill ids.
+    The rule is `split` if all prices are equal and else `averaged`, with `_late` added if a line came a day late,
+    or just `late` if all did and no price differs.
+
+    Among arbitrary subsets some would balance by chance, so only whole groups are tried, from the most certain
+    to the least: a fill or an order with the lines that cite it; an order with one line of its total terms; and
+    what is then left of a day at one price or at all prices.
     """
     leftovers = materialize(match_one_to_one(fills, trades).where("status != 'matched'").drop("status"))
     citations = trades.selectExpr("trade_id", "fill_id AS cited_fill_id").distinct()
+    orders = fills.selectExpr("fill_id AS cited_fill_id", "order_id").distinct()
     items = union_all(
         leftovers.where("fill_id IS NOT NULL").withColumn("cited_fill_id", F.col("fill_id")),
         leftovers.join(citations, "trade_id"),
-    ).selectExpr("*", "'unmatched' AS rule", "CAST(NULL AS bigint) AS group_id")
-    for rule in GROUP_RULES:
-        items = _clear_groups(materialize(items), rule, tolerance)
-    return items.select("fill_id", "trade_id", *TERMS, "rule", "group_id")
-
-
-def _clear_groups(items: DataFrame, rule: GroupRule, tolerance: Decimal) -> DataFrame:
-    traded_on = F.nvl2("fill_id", "business_date", shift_business_days("business_date", -rule.days_late))
-    dated = items.withColumn("traded_on", traded_on)
-    key = [*POSITION_KEY, "side", "traded_on", *rule.same]
+    ).join(reshuffled(orders), "cited_fill_id", "left")
+    clear_groups = partial(_clear_groups, tolerance=tolerance)
+    attempts = (
+        partial(clear_groups, same=["cited_fill_id"], days_late=None),
+        partial(clear_groups, same=["order_id"], days_late=None),
+        *(partial(_clear_orders, days_late=days) for days in (0, 1)),
+        *(partial(clear_groups, same=same, days_late=days) for same in (["price"], []) for days in (0, 1)),
+    )
+    cleared, items = [], materialize(items)
+    for attempt in attempts:
+        judged = materialize(attempt(items).select(*items.columns, "rule", "group_id"))
+        cleared.append(judged.where("group_id IS NOT NULL"))
+        items = judged.where("group_id IS NULL").select(*items.columns)
+    unmatched = items.withColumn("rule", F.lit("unmatched"))
+    return union_all(*cleared, unmatched).select("fill_id", "trade_id", *TERMS, "rule", "group_id")
+
+
+def _traded_on(days_late: int) -> Column:
+    return F.nvl2("fill_id", "business_date", shift_business_days("business_date", -days_late))
+
+
+def _clear_groups(items: DataFrame, same: Sequence[str], days_late: int | None, tolerance: Decimal) -> DataFrame:
+    """Add `rule` and `group_id` where the items that agree in `same` balance. Without `days_late`, both days count."""
+    key = [*_POSITION_SIDE, *same, "is_priced", *([] if days_late is None else ["traded_on"])]
+    keyed = items.withColumns({"traded_on": _traded_on(days_late or 0), "is_priced": F.isnotnull("price")})
+    fill_date, line_date = (F.expr(f"nvl2({row_id}, business_date, NULL)") for row_id in ("fill_id", "trade_id"))
+    traded_on = F.min(fill_date)
+    in_time = (F.min(line_date) >= F.max(fill_date)) & (F.max(line_date) <= shift_business_days(traded_on, 1))
+    balances = F.expr(f"sum(excess) = 0 AND 2 * abs(sum(excess * price)) <= sum(lots) * {tolerance:f}")
+    kind = F.expr("IF(min(price) = max(price), 'split', 'averaged')")
+    rule = (
+        F.when((kind == "split") & (F.min(line_date) > traded_on), "late")
+        .when(F.max(line_date) > traded_on, F.concat(kind, F.lit("_late")))
+        .otherwise(kind)
+    )
     balanced = (
-        dated.where("group_id IS NULL AND price IS NOT NULL")
-        .withColumn("excess", F.expr("nvl2(fill_id, lots, -lots)"))
+        keyed.withColumn("excess", F.expr("nvl2(fill_id, lots, -lots)"))
         .groupBy(*key)
-        .agg(
-            F.min("fill_id").alias("cleared_as"),
-            F.expr(f"sum(excess) = 0 AND 2 * abs(sum(excess * price)) <= sum(lots) * {tolerance:f} AS balances"),
-        )
-        .where("balances")
+        .agg(F.when(balances & in_time, rule).alias("rule"), F.min("fill_id").alias("group_id"))
+        .where("rule IS NOT NULL")
+    )
+    return keyed.join(reshuffled(balanced), key, "left")
+
+
+def _clear_orders(items: DataFrame, days_late: int) -> DataFrame:
+    """Add `rule` and `group_id` where one line has the total lots and the rounded mean price of an order's day.
+
+    Orders and lines with equal terms are paired off in turn, so other leftovers of a busy account block nothing.
+    """
+    order = [*_POSITION_SIDE, "traded_on", "order_id"]
+    dated = items.withColumn("traded_on", _traded_on(days_late))
+    fills, lines = dated.where("fill_id IS NOT NULL"), dated.where("fill_id IS NULL")
+    mean_price = f"IF(count(price) = count(*), CAST(sum(lots * price) / sum(lots) AS {MONEY}), NULL)"
+    totals = materialize(
+        fills.groupBy(*order)
+        .agg(F.min("fill_id").alias("id"), F.sum("lots").alias("lots"), F.expr(mean_price).alias("price"))
+        .dropna()
     )
-    newly_cleared = "group_id IS NULL AND price IS NOT NULL AND balances"
-    return (
-        dated.join(reshuffled(balanced), key, "left")
-        .withColumns(
-            {
-                "rule": F.expr(f"IF({newly_cleared}, '{rule.name}', rule)"),
-                "group_id": F.expr(f"IF({newly_cleared}, cleared_as, group_id)"),
-            }
-        )
-        .select(*items.columns)
+    sides = union_all(
+        totals.withColumn("is_order", F.lit(True)), lines.selectExpr("*", "trade_id AS id", "false AS is_order")
     )
+    pairs = pair_off(sides, [*_POSITION_SIDE, "traded_on", "lots", "price"], "is_order", "id").dropna()
+    rule = "averaged_late" if days_late else "averaged"
+    pairs = materialize(pairs.selectExpr("left AS group_id", "right AS trade_id", f"'{rule}' AS rule"))
+    paired_orders = totals.selectExpr(*order, "id AS group_id").join(pairs.drop("trade_id"), "group_id")
+    return union_all(fills.join(paired_orders, order, "left"), lines.join(pairs, "trade_id", "left"))

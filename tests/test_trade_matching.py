@@ -34,6 +34,31 @@ def test_leftovers_are_cleared_by_the_rule_that_explains_them(spark):
     assert set(rows_of(result, "account_number", "rule")) == expected | {("crowded", "split"), ("crowded", "unmatched")}
 
 
+def test_a_fill_reported_over_two_days_and_orders_among_other_leftovers(spark):
+    ours = [
+        *lines("two days", {"fill_id": 10, "lots": 5}),
+        *lines("busy", {"fill_id": 20, "order_id": 1, "price": 9}, {"fill_id": 21, "order_id": 1, "price": 11}),
+        *lines("busy", {"fill_id": 30, "order_id": 2, "price": 8}, {"fill_id": 31, "order_id": 2, "price": 12}),
+        *lines("busy", {"fill_id": 40, "order_id": 3, "price": 20}),
+        *lines("busy", {"fill_id": 41, "order_id": 3, "lots": 2, "price": 23}),
+        *lines("busy", {"fill_id": 50, "lots": 7}),
+    ]
+    theirs = [
+        *lines("two days", {"fill_id": 10, "lots": 2}, {"fill_id": 10, "lots": 3, "business_date": MONDAY}),
+        *lines("busy", {"lots": 2}, {"fill_id": 41, "price": 22}, {"fill_id": 41, "lots": 2, "price": 22}),
+    ]
+    result = matching.match_in_groups(table(spark, "fills", *ours), table(spark, "broker_trades", *theirs))
+    groups = defaultdict(list)
+    for group_id, rule, fill_id, trade_id in rows_of(result, "group_id", "rule", "fill_id", "trade_id"):
+        groups[group_id, rule].append(fill_id or trade_id)
+    assert groups == {
+        (10, "split_late"): [1, 2, 10],
+        (20, "averaged"): [3, 20, 21],
+        (40, "averaged"): [4, 5, 40, 41],
+        (None, "unmatched"): [30, 31, 50],
+    }
+
+
 @pytest.mark.parametrize("size", ["odd", "sf0.01"])
 def test_every_leftover_appears_once_and_every_cleared_group_balances(spark, odd_data, sample_data, size):
     data = odd_data if size == "odd" else sample_data / size
