@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.calendars import Calendar
 from daybook.operators.joins import reshuffled
 from daybook.operators.reuse import materialize
 from daybook.plans.lines import POSITION_KEY, usable
@@ -67,12 +66,11 @@ def exchange_position_report(run: Run) -> DataFrame:
     """Publish one text file for each of the run's dates, a nil report if need be. Returns what was reported."""
     positions = run.inputs["broker_positions"].where(run.period.covers("business_date"))
     reported = materialize(reportable_positions(positions, run.inputs["security_master"]))
-    dates = Calendar.of(run.dates_loaded(positions), "business_date")
     file_name = F.concat(F.lit(_FILE_PREFIX), F.date_format("business_date", "yyyyMMdd"), F.lit(".txt"))
     export_csv(
         reported.withColumn("file_name", file_name),
         run.warehouse.outbox("exchange"),
         order=POSITION_KEY,
-        expected=[f"{_FILE_PREFIX}{day:%Y%m%d}.txt" for day in dates.days],
+        expected=[f"{_FILE_PREFIX}{day:%Y%m%d}.txt" for day in run.dates_reported(positions)],
     )
     return reported

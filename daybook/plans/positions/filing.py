@@ -3,12 +3,19 @@
 Exchanges assign the firm and exchange codes and the scale of strikes, so check a test filing with each.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions import looked_up
 from daybook.functions.contracts import contract_delivery_month, contract_kind, contract_market, contract_strike
+from daybook.operators.calendars import Calendar
+from daybook.operators.reuse import materialize
+from daybook.plans.lines import POSITION_KEY
+from daybook.plans.market.securities import contract_products
+from daybook.plans.positions.exchange import reportable_positions
+from daybook.plans.runs import Run
+from daybook.settings import FilingRules
+from daybook.sinks.exports import export_lines
 from daybook.sources.layouts import first_fault
 
 _TEXT, _NUMBER = "[ -~]", "[0-9]"
@@ -34,44 +41,63 @@ RECORD_LAYOUT = (
 )
 
 
-def filing_records(
-    reported: DataFrame,
-    products: DataFrame,
-    firm_code: str,
-    exchange_codes: Mapping[str, str] | None = None,
-    strike_decimals: int = 2,
-) -> DataFrame:
-    """One row per reportable position: its `record`, or else the `fault`, the first field that does not fit.
+def filing_records(reported: DataFrame, products: DataFrame, rules: FilingRules) -> DataFrame:
+    """One row per reportable position: its `record`, or else the `fault`, the first field that is unknown or unfit.
 
-    Nothing is cut to fit. Without `exchange_codes`, as in a trial, a market goes by its last two letters.
+    Nothing is cut to fit and nothing is guessed. `draft` is the record with question marks in all such fields.
     """
     market, kind = contract_market("description"), contract_kind("description")
-    assigned = [F.when(market == name, code) for name, code in (exchange_codes or {}).items()]
-    strike = contract_strike("description", decimal_strikes=True).try_cast("decimal(24,12)") * 10**strike_decimals
+    scale = F.lit(None if rules.strike_decimals is None else 10**rules.strike_decimals).cast("int")
+    strike = contract_strike("description", decimal_strikes=True).try_cast("decimal(24,12)") * scale
+    expiration = contract_delivery_month("description")
+    months = looked_up("native_code", rules.months_to_underlying, "int")
+    option_terms = {
+        "put_or_call": kind,
+        "strike_price": F.when(strike == F.floor(strike), F.floor(strike)).cast("string"),
+        "exercise_style": looked_up("native_code", rules.exercise_styles, "string"),
+        "underlying_code": F.col("native_code"),
+        "underlying_expiration": F.date_format(F.add_months(F.try_to_date(expiration, "yyyyMM"), months), "yyyyMM"),
+    }
     values = {
         "report_type": F.lit("RP"),
-        "reporting_firm": F.lit(firm_code),
+        "reporting_firm": F.lit(rules.firm_code),
         "reserved": F.lit(""),
         "report_date": F.date_format("business_date", "yyyyMMdd"),
-        "exchange_code": F.coalesce(*assigned) if assigned else F.right(market, F.lit(2)),
-        "put_or_call": F.replace(kind, F.lit("F")),
+        "exchange_code": looked_up(market, rules.exchange_codes, "string"),
         "commodity_code": F.col("native_code"),
-        "expiration": contract_delivery_month("description"),
-        "strike_price": F.when(strike == F.floor(strike), F.floor(strike)),
-        "exercise_style": F.when(kind == "F", "").otherwise("A"),
-        "underlying_code": F.when(kind == "F", "").otherwise(F.col("native_code")),
-        "underlying_expiration": F.when(kind == "F", "").otherwise(contract_delivery_month("description")),
+        "expiration": expiration,
+        **{name: F.when(kind == "F", "").otherwise(term) for name, term in option_terms.items()},
         "record_type": F.lit("A"),
     }
-    misfits, padded = {}, []
+    misfits, fields = {}, []
     for name, width, characters in RECORD_LAYOUT:
         text = F.col(name).cast("string")
         misfits[name] = text.isNull() | ~text.rlike(rf"\A{characters}{{0,{width}}}\z")
-        padded.append(F.lpad(text, width, "0") if characters == _NUMBER else F.rpad(text, width, " "))
+        padded = F.lpad(text, width, "0") if characters == _NUMBER else F.rpad(text, width, " ")
+        fields.append(F.when(misfits[name], "?" * width).otherwise(padded))
     return (
         reported.join(products.select("security_code", "native_code"), "security_code", "left")
         .withColumns(values)
-        .withColumn("fault", first_fault(**misfits))
-        .withColumn("record", F.when(F.isnull("fault"), F.concat(*padded)))
-        .select("business_date", "account_number", "security_code", "record", "fault")
+        .withColumns({"fault": first_fault(**misfits), "draft": F.concat(*fields)})
+        .selectExpr("business_date", *POSITION_KEY, "IF(fault IS NULL, draft, NULL) AS record", "fault", "draft")
     )
+
+
+def exchange_filing(run: Run) -> DataFrame:
+    """Publish the large-trader records of each of the run's dates as a file, and return them.
+
+    An incomplete filing must not pass for a whole one, so a date with any fault gets a `.draft` file instead.
+    """
+    master = run.inputs["security_master"]
+    positions = run.inputs["broker_positions"].where(run.period.covers("business_date"))
+    products = contract_products(master, run.inputs["product_map"])
+    records = materialize(filing_records(reportable_positions(positions, master), products, run.settings.filing))
+    faulty = Calendar.of(records.where("fault IS NOT NULL"), "business_date").days
+    names = {
+        str(day): f"large_trader_{day:%Y%m%d}.{'draft' if day in faulty else 'txt'}"
+        for day in run.dates_reported(positions)
+    }
+    named = records.withColumn("file_name", looked_up(F.col("business_date").cast("string"), names, "string"))
+    folder = run.warehouse.outbox(f"filings/{run.label}")
+    export_lines(named, F.col("draft"), folder, POSITION_KEY, expected=list(names.values()))
+    return records

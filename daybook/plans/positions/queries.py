@@ -1,10 +1,12 @@
 """The position jobs, over all dates of a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans.market.securities import contract_products
 from daybook.plans.positions import book, exchange, filing, holdings, margin
 from daybook.plans.runs import Run
+from daybook.settings import Settings
 from daybook.sources.tables import TableFolder
 
 
@@ -58,9 +60,6 @@ def reportable_group_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchange.reportable_group_positions(tables["broker_positions"], groups, tables["security_master"])
 
 
-def exchange_filing_layout(spark: SparkSession, data_dir: str, firm_code: str = "000") -> DataFrame:
-    """Each reportable position as an 80-column large-trader record, or the field that prevents it."""
-    tables = TableFolder(spark, data_dir)
-    reported = exchange.reportable_positions(tables["broker_positions"], tables["security_master"])
-    products = contract_products(tables["security_master"], tables["product_map"])
-    return filing.filing_records(reported, products, firm_code)
+def exchange_filing_layout(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Each reportable position as an 80-column large-trader record, or as a draft while codes are missing."""
+    return filing.exchange_filing(replace(Run.trial(spark, data_dir), settings=settings or Settings()))

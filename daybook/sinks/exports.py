@@ -1,4 +1,4 @@
-"""Report files with fixed names. Spark renders the lines, and each file is streamed out by one task."""
+"""Report files with fixed names. Spark sorts and renders the lines, and one task joins up each file."""
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -9,17 +9,19 @@ from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
+from daybook.folders import open_in_task
 from daybook.formats.xlsx import MAX_ROWS, TEXT_CELL, write_sheet
 from daybook.functions import csv_text
 from daybook.operators.ordered import OrderedGroups
 from daybook.operators.reshape import union_all
 
 FileWriter = Callable[[BinaryIO, Iterable[bytes]], None]
+_CONTROL = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 
 
 def export_csv(rows: DataFrame, folder: str, order: Sequence[str], expected: Sequence[str] = ()) -> None:
@@ -28,13 +30,33 @@ def export_csv(rows: DataFrame, folder: str, order: Sequence[str], expected: Seq
     An `expected` file without rows is published with just its header, as a nil report.
     """
     columns = rows.drop("file_name").columns
-    header = f"{','.join(columns)}\n".encode()
+    line = F.concat_ws(",", *map(csv_text.quote, columns))
+    export_lines(rows, line, folder, order, expected, header=f"{','.join(columns)}\n")
+
+
+def export_lines(
+    rows: DataFrame, line: Column, folder: str, order: Sequence[str], expected: Sequence[str] = (), header: str = ""
+) -> None:
+    """Publish one text file per `file_name`, with a `line` for each row. An `expected` file may have none."""
 
     def write(target: BinaryIO, lines: Iterable[bytes]) -> None:
-        target.writelines(chain([header], lines))
+        target.writelines(chain([header.encode()], lines))
+
+    blocks = rendered_blocks(rows, F.concat(line, F.lit("\n")), order)
+    _publish(blocks, F.col("lines"), ["part", "place"], expected, partial(_write_files, folder=folder, write=write))
+
 
-    line = F.concat(F.concat_ws(",", *map(csv_text.quote, columns)), F.lit("\n"))
-    _publish(rows, line, order, expected, partial(_write_files, folder=folder, write=write))
+def rendered_blocks(rows: DataFrame, line: Column, order: Sequence[str]) -> DataFrame:
+    """(file_name, part, place, lines): ranges of each file, sorted and rendered by as many tasks as its size needs."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        for place, (name, lines) in enumerate(_chunks(batches)):
+            yield pa.record_batch({"file_name": [name], "part": [part], "place": [place], "lines": [lines]})
+
+    ordered = rows.repartitionByRange("file_name", *order).sortWithinPartitions("file_name", *order)
+    rendered = ordered.select("file_name", line.cast("binary").alias("line"))
+    return rendered.mapInArrow(pack, "file_name string, part long, place long, lines binary")
 
 
 def export_workbooks(
@@ -78,9 +100,14 @@ def _sheet_cell(field: StructField) -> Column:
 
 
 def _escape_xml(text: Column) -> Column:
-    """Text for a cell. Control characters, which XML cannot hold, become U+FFFD."""
-    escaped = F.regexp_replace(text, r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]", "\ufffd")
-    escaped = F.regexp_replace(escaped, "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_")
+    """Text for a cell. Control characters, which XML cannot hold, are written as `_xHHHH_`."""
+
+    def spell_out(so_far: Column, character: Column) -> Column:
+        return F.replace(so_far, character, F.format_string("_x%04X_", F.ascii(character)))
+
+    controls = F.array_distinct(F.regexp_extract_all(text, F.lit(_CONTROL), 0))
+    literal = F.regexp_replace(text, f"_(?=x[0-9A-Fa-f]{{4}}(_|{_CONTROL}))", "_x005F_")
+    escaped = F.aggregate(controls, literal, spell_out)
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
     return F.when(text.rlike(r"[\x00-\x1F\uFFFE\uFFFF&<>]|_x"), escaped).otherwise(text)
@@ -100,7 +127,7 @@ def _publish(rows: DataFrame, line: Column, order: Sequence[str], expected: Sequ
 
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str, write: FileWriter) -> Iterator[pa.RecordBatch]:
     """A file gets its name only when it is whole, so a lost or repeated task leaves no broken report."""
-    files, root = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    files, root = open_in_task(folder)
     for name, chunks in groupby(_chunks(batches), key=itemgetter(0)):
         files.create_dir(root)
         draft = f"{root}/.{uuid.uuid4().hex}.draft"

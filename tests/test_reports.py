@@ -12,11 +12,13 @@ from daybook.plans.gateways import logs
 from daybook.plans.positions import exchange, filing
 from daybook.plans.reconciliation import trades
 from daybook.plans.runs import Run
-from daybook.sinks.exports import export_csv, export_workbooks
+from daybook.settings import FilingRules, Settings
+from daybook.sinks.exports import export_csv, export_workbooks, rendered_blocks
 from tests.support.builders import FRIDAY, MONDAY, TUESDAY, at, file, table
 from tests.support.results import rows_of
 
 AWKWARD_TEXTS = [" 007 ", 'a,"b"', "<&>]]>", "two\r\nlines", "é\U0001f600", "_x0041_", None]
+CONTROL_TEXTS = ["a\1b\0\1\uffff", "_x0041\2"]
 
 
 def published(warehouse, pattern):
@@ -43,6 +45,20 @@ def test_full_workbooks_continue_in_further_ones(spark, warehouse):
     assert read_sheets(files["day.xlsx"].read_bytes())[0][1][1] == (2, [" 007 ", "0"], [2])
 
 
+def test_control_characters_survive_in_a_workbook(spark, warehouse):
+    frame = spark.createDataFrame(enumerate(CONTROL_TEXTS), "n int, text string").selectExpr("*", "'day' AS file_stem")
+    export_workbooks(frame, warehouse.outbox("x"), "Sheet", ["n"])
+    assert [text for _, text in sheet_of(published(warehouse, "x/*")["day.xlsx"])[1][1:]] == CONTROL_TEXTS
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_file_is_sorted_and_rendered_by_several_tasks(spark, warehouse):
+    rows = spark.range(5000).selectExpr("'a.txt' AS file_name", "id * 7919 % 5000 AS n")
+    assert len(set(rows_of(rendered_blocks(rows, rows.n.cast("string"), ["n"]), "part"))) > 1
+    export_csv(rows, warehouse.outbox("x"), ["n"])
+    assert published(warehouse, "x/*")["a.txt"].read_text().split() == ["n", *map(str, range(5000))]
+
+
 def test_csv_files_keep_text_and_order_across_batches(spark, warehouse, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     rows = [(name, -n, text) for name in ("a.txt", "b.txt") for n, text in enumerate(AWKWARD_TEXTS)]
@@ -118,13 +134,42 @@ def test_filing_records_have_eighty_columns_or_name_the_field_that_does_not_fit(
     reported = spark.createDataFrame(positions, "account_number string, description string, long_lots bigint")
     reported = reported.selectExpr("*", f"DATE '{FRIDAY}' AS business_date", "1 AS security_code", "0 AS short_lots")
     products = spark.createDataFrame([(1, "QGD")], "security_code int, native_code string")
-    filed = filing.filing_records(reported, products, "123", {"QME": "07"})
+    rules = FilingRules("123", {"QME": "07"}, {"QGD": "A"}, {"QGD": 0}, strike_decimals=2)
+    filed = filing.filing_records(reported, products, rules)
     records = rows_of(filed, "account_number", "record", "fault")
     assert records[0][1] == "RP123  1           2024030107CQGD  202405  0001250A00000070000000QGD  202405   A"
     assert len(records[0][1]) == 80
     faults = ["long_lots", "expiration", "exchange_code", "strike_price", "account_number"]
     assert [row[1:] for row in records[1:]] == [(None, fault) for fault in faults]
 
+    def option(**changes):
+        first = reported.where("account_number = '1'")
+        return filing.filing_records(first, products, replace(rules, **changes)).first()
+
+    assert option(exercise_styles={"QGD": "E"}, months_to_underlying={"QGD": 8}).record[50:] == (
+        "E00000070000000QGD  202501   A"
+    )
+    assert option(firm_code=None)[3:] == (None, "reporting_firm", "RP???" + records[0][1][5:])
+    assert option(exercise_styles={}).fault == "exercise_style"
+    assert option(months_to_underlying={}).fault == "underlying_expiration"
+
+
+def test_a_filing_is_published_per_date_and_only_as_a_draft_if_it_has_a_fault(spark, warehouse):
+    contracts = ({"product_code": "FUT", "description": f"MAY 24 {m} GOLD", "report_lots": 1} for m in ("QME", "QXA"))
+    inputs = {
+        "broker_positions": table(spark, "broker_positions", {}, {"security_code": 2, "business_date": MONDAY}),
+        "security_master": table(spark, "security_master", *contracts),
+        "product_map": table(spark, "product_map", {"underlying_asset": "GOLD", "native_code": "QGD"}),
+    }
+    settings = Settings.from_toml('[filing]\nfirm_code = "123"\nexchange_codes = { QME = "07" }')
+    filing.exchange_filing(Run(inputs, warehouse, f"{FRIDAY}..{TUESDAY}", settings=settings))
+    record = "RP123  001         {} QGD  202405  0000000 00000010000000              A\n"
+    assert {name: path.read_text() for name, path in published(warehouse, "filings/*/*").items()} == {
+        "large_trader_20240301.txt": record.format("2024030107"),
+        "large_trader_20240304.draft": record.format("20240304??"),
+        "large_trader_20240305.txt": "",
+    }
+
 
 def test_gateway_logs_are_divided_by_source_and_date_and_replaced_on_a_rerun(spark, warehouse):
     def consolidate(dates, *files):
