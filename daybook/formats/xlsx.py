@@ -9,7 +9,7 @@ from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
-from daybook.formats.zip import read_members
+from daybook.formats.zip import UNREADABLE, is_readable
 
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
@@ -21,22 +21,26 @@ SheetRow = tuple[int, list[str | None], list[int]]
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
+_SHARED_STRINGS = "xl/sharedStrings.xml"
 _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
 def read_sheets(payload: bytes) -> list[tuple[str, list[SheetRow]]] | None:
     """(name, non-blank rows) of each sheet in the workbook's own order, or None if it cannot be read."""
-    parts = dict(read_members(payload) or ())
+    if not is_readable(payload):
+        return None
     try:
-        links = ElementTree.fromstring(parts["xl/_rels/workbook.xml.rels"])
+        parts = zipfile.ZipFile(io.BytesIO(payload))
+        links = ElementTree.parse(parts.open("xl/_rels/workbook.xml.rels")).getroot()
         targets = {link.get("Id"): posixpath.join("/xl", link.get("Target", "")) for link in links}
-        shared = [_string(*item) for item in _elements(parts.get("xl/sharedStrings.xml", b"<sst/>"), "si")]
+        strings = _elements(parts.open(_SHARED_STRINGS), "si") if _SHARED_STRINGS in parts.namelist() else ()
+        shared = [_string(*item) for item in strings]
         sheets = []
-        for sheet, _ in _elements(parts["xl/workbook.xml"], "sheet"):
+        for sheet, _ in _elements(parts.open("xl/workbook.xml"), "sheet"):
             [link] = (value for key, value in sheet.items() if key.endswith("}id"))
-            sheets.append((sheet.get("name"), _rows(parts[posixpath.normpath(targets[link])[1:]], shared)))
+            sheets.append((sheet.get("name"), _rows(parts.open(posixpath.normpath(targets[link])[1:]), shared)))
         return sheets
-    except (ElementTree.ParseError, LookupError, ValueError):
+    except (ElementTree.ParseError, LookupError, *UNREADABLE):
         return None
 
 
@@ -72,7 +76,7 @@ def write_sheet(target: BinaryIO, row_xml: Iterable[bytes], sheet_name: str, hea
             sheet.write(b"</sheetData></worksheet>")
 
 
-def _rows(xml: bytes, shared: list[str]) -> list[SheetRow]:
+def _rows(xml: BinaryIO, shared: list[str]) -> list[SheetRow]:
     rows = []
     row_no = 0
     for row, namespace in _elements(xml, "row"):
@@ -96,10 +100,10 @@ def _rows(xml: bytes, shared: list[str]) -> list[SheetRow]:
     return rows
 
 
-def _elements(xml: bytes, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
+def _elements(xml: BinaryIO, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
     """The elements of this name, with their namespace. Each is emptied after use, to keep a long sheet small."""
     suffix = "}" + name
-    for _, element in ElementTree.iterparse(io.BytesIO(xml)):
+    for _, element in ElementTree.iterparse(xml):
         if element.tag.endswith(suffix) or element.tag == name:
             yield element, element.tag.removesuffix(name)
             element.clear()

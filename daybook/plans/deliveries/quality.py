@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.reshape import union_all
 from daybook.plans.deliveries.manifest import HEADED_FEEDS
+from daybook.plans.deliveries.unpacking import not_yet_unpacked
 from daybook.plans.runs import Run
 from daybook.sinks.warehouse import TableSpec
 from daybook.sources.containers import check_containers
@@ -44,7 +45,7 @@ def unreadable_files(landed: DataFrame, password: str | None) -> DataFrame:
 def quarantine_unreadable_files(run: Run) -> None:
     """Copy the unreadable files that arrived on the run's dates, by default yesterday, to the quarantine, each once."""
     arrived = run.inputs["landed_files"].where(run.period_or(run.yesterday).covers(F.to_date("arrived_at")))
-    failing = unreadable_files(run.unlocked(arrived), run.archive_password)
+    failing = unreadable_files(run.unlocked(not_yet_unpacked(run, arrived)), run.archive_password)
     quarantine = run.warehouse[QUARANTINE]
     quarantine.append_new(quarantine.clustered(failing), failing.select("file_id"))
 

@@ -1,9 +1,12 @@
 """The delivery checks, over all landed files of a data folder."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daybook.operators.reshape import union_all
 from daybook.plans.deliveries import manifest, quality, timeliness, unpacking
 from daybook.plans.runs import SAMPLE_PASSWORD, Run
 from daybook.sources.csv_files import inspect_csv
@@ -47,9 +50,14 @@ def infer_feed_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the multi-file feeds under every header name that they use, with inferred types."""
-    current = current_deliveries(TableFolder(spark, data_dir)["landed_files"], MULTIFILE_FEEDS)
-    return read_inferred(inspect_csv(current, MULTIFILE_FEEDS), "feed", "business_date", "file_id", "record_no")
+    """The records of the multi-file feeds with inferred types. Each feed has its own columns, named after it."""
+    landed = TableFolder(spark, data_dir)["landed_files"]
+    origin, tables = ("feed", "business_date", "file_id", "record_no"), []
+    for feed in MULTIFILE_FEEDS:
+        records = read_inferred(inspect_csv(current_deliveries(landed, [feed])), feed.header.split(","), *origin)
+        own = (F.col(name).alias(f"{feed.name}_{name}") for name in records.drop(*origin, "other_fields").columns)
+        tables.append(records.select(*origin, F.to_json("other_fields").alias("other_fields"), *own))
+    return union_all(*tables)
 
 
 def quarantine_unreadable_files(spark: SparkSession, data_dir: str, password: str = SAMPLE_PASSWORD) -> DataFrame:
@@ -78,6 +86,15 @@ def expand_trade_archives(spark: SparkSession, data_dir: str, password: str = SA
     return run.warehouse[unpacking.MEMBERS].read().drop("content", "business_date")
 
 
+def unlock_protected_workbooks(
+    spark: SparkSession, data_dir: str, workbook_password: str = SAMPLE_PASSWORD
+) -> DataFrame:
+    """Every delivered workbook after unlocking: whether it was protected, and the size and digest of what is stored."""
+    run = replace(Run.trial(spark, data_dir), workbook_password=workbook_password)
+    unpacking.unlock_protected_workbooks(run)
+    return run.warehouse[unpacking.WORKBOOKS].read().drop("content")
+
+
 def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty cell of every delivered workbook."""
     run = Run.trial(spark, data_dir)

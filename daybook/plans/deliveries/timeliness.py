@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions import looked_up
 from daybook.functions.dates import is_weekday, shift_business_days
 from daybook.operators.reuse import materialize
 from daybook.plans.evaluation import first_held_out_date, record_quality
@@ -15,7 +16,6 @@ from daybook.sources.feeds import DAILY_CSV_FEEDS, LARCH_BALANCES
 
 DAILY_FEEDS = (*DAILY_CSV_FEEDS, LARCH_BALANCES)
 GRACE_HOURS = 6
-DAYS_UNTIL_CLOSED = 14
 
 OVERDUE = TableSpec(
     "overdue_deliveries",
@@ -51,10 +51,9 @@ def delivery_deadline() -> Column:
 def missing_deliveries(landed: DataFrame, now: datetime, expected_until: date | None = None) -> DataFrame:
     """Each weekday between a folder's first and last file, as `on_time`, `late`, `pending` or `missing`.
 
-    With `expected_until`, a folder that has only lately fallen silent is expected up to that date too.
+    With `expected_until`, a folder that has fallen silent, however long ago, is expected up to that date too.
     """
-    horizon = F.lit(expected_until).cast("date")
-    awaited_until = F.when(F.datediff(horizon, "delivered_date").between(0, DAYS_UNTIL_CLOSED), horizon)
+    awaited_until = F.greatest("delivered_date", F.lit(expected_until).cast("date"))
     next_date = F.lead("delivered_date").over(Window.partitionBy("feed", "folder").orderBy("delivered_date"))
     is_seen = F.expr("business_date = delivered_date") & (F.col("first_arrival") <= now)
     status = (
@@ -66,7 +65,7 @@ def missing_deliveries(landed: DataFrame, now: datetime, expected_until: date |
     return (
         first_arrivals(landed)
         .withColumnRenamed("business_date", "delivered_date")
-        .withColumn("gap_end", F.coalesce(F.date_sub(next_date, 1), awaited_until, "delivered_date"))
+        .withColumn("gap_end", F.coalesce(F.date_sub(next_date, 1), awaited_until))
         .withColumn("business_date", F.explode(F.sequence("delivered_date", "gap_end")))
         .where(is_weekday("business_date"))
         .withColumns({"deadline": delivery_deadline(), "first_arrival": F.when(is_seen, F.col("first_arrival"))})
@@ -77,10 +76,12 @@ def missing_deliveries(landed: DataFrame, now: datetime, expected_until: date |
 def check_deliveries(run: Run) -> DataFrame:
     """Log and report the daily files of the run's dates that are not on time, as things stand at its clock.
 
-    A folder that sent a file in the two weeks before the run's last date is expected to go on.
+    A folder that has ever sent a file is expected to go on, until the run's settings say that it is closed.
     """
     expected = missing_deliveries(run.inputs["landed_files"], run.now, expected_until=run.period.last)
-    return run.log(OVERDUE, expected.where(run.period.covers("business_date") & (F.col("status") != "on_time")))
+    last_date = F.coalesce(looked_up("folder", run.settings.closed_folders, "date"), "business_date")
+    is_due = run.period.covers("business_date") & (F.col("business_date") <= last_date)
+    return run.log(OVERDUE, expected.where(is_due & (F.col("status") != "on_time")))
 
 
 def predict_arrival_hours(history: DataFrame, cases: DataFrame) -> DataFrame:

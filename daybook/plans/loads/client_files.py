@@ -93,7 +93,7 @@ def _replace_dates(
         dates = run.dates_loaded(files)
         run_together(
             run.spark,
-            lambda: run.warehouse[table].replace_partitions(to_rows(files), dates),
+            lambda: run.warehouse[table].replace_partitions(to_rows(run.by_date(files)), dates),
             lambda: run.warehouse[loaded_files(job)].replace_partitions(accepted(files), dates),
             lambda: record_rejects(run.warehouse, job, files),
         )

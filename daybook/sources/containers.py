@@ -6,27 +6,35 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from daybook.formats.mime import read_message
 from daybook.formats.xlsx import read_sheets
-from daybook.formats.zip import read_members
+from daybook.formats.zip import is_readable, read_members
 from daybook.sources.csv_files import has_no_bytes
 from daybook.sources.layouts import accepted, first_fault, reject
 
-_MEMBERS = "array<struct<member_name: string, content: binary>>"
+_MEMBER = "member_no int, member_name string, content binary, reason string"
 _SHEETS = """array<struct<sheet_name: string,
     rows: array<struct<row_no: int, cells: array<string>, numeric_columns: array<int>>>>>"""
 _MESSAGE = "struct<sender: string, attachments: array<struct<attachment_name: string, content: binary>>>"
 
-# Unpacked files are many times their size, so results go back after this much input.
+# Decoded files are many times their size, so results go back after this much input.
 _BYTES_PER_BATCH = 1024 * 1024
+# Members go back once they hold this much.
+_MEMBER_BYTES_PER_BATCH = 8 * _BYTES_PER_BATCH
 
 
 def open_archives(files: DataFrame, password: str | None) -> DataFrame:
-    """Replace `payload` by `members` and `reason`, which is null if the whole archive unpacks."""
-    return decode_payloads(files, partial(read_members, password=password), "members", _MEMBERS)
+    """Replace `payload` by one row per member: `member_no` from 1, `member_name` and `content`.
+
+    An archive that does not unpack whole gives a single row with a `reason` instead. A task holds only a few
+    members at a time, however many an archive has.
+    """
+    member = StructType.fromDDL(_MEMBER)
+    unpack = partial(_unpack_batches, password=password, member=to_arrow_schema(member))
+    return files.mapInArrow(unpack, StructType([*files.drop("payload").schema.fields, *member.fields]))
 
 
 def check_containers(files: DataFrame, password: str | None) -> DataFrame:
@@ -34,7 +42,7 @@ def check_containers(files: DataFrame, password: str | None) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def unpacks(payloads: pa.Array) -> pa.Array:
-        return pa.array(read_members(payload.as_py() or b"", password) is not None for payload in payloads)
+        return pa.array(is_readable(payload.as_py() or b"", password) for payload in payloads)
 
     # Marked so that Spark does not run the function a second time for a filter on its result.
     tried = files.withColumn("_unpacks", unpacks.asNondeterministic()("payload"))
@@ -42,11 +50,6 @@ def check_containers(files: DataFrame, password: str | None) -> DataFrame:
     return tried.withColumn("reason", reason).drop("_unpacks")
 
 
-def archive_members(archives: DataFrame) -> DataFrame:
-    """One row per member of the opened archives: `member_no` from 1, `member_name` and `content`."""
-    return _numbered(accepted(archives), "members", "member_no").drop("members", "reason")
-
-
 def open_workbooks(files: DataFrame) -> DataFrame:
     """Replace `payload` by `sheets` and `reason`, which is null if the whole workbook can be read."""
     return decode_payloads(files, read_sheets, "sheets", _SHEETS)
@@ -105,6 +108,37 @@ def _decode_batches(
                 values, bytes_read = [], 0
 
 
+def _unpack_batches(
+    batches: Iterator[pa.RecordBatch], password: str | None, member: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    def as_batch(files: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+        rows, *columns = zip(*found, strict=True)
+        unpacked = files.drop_columns("payload").take(list(rows))
+        for field, values in zip(member, columns, strict=True):
+            unpacked = unpacked.append_column(field, pa.array(values, field.type))
+        return unpacked
+
+    for batch in batches:
+        found, held = [], 0
+        for row, cell in enumerate(batch["payload"]):
+            for number, name, content, reason in _member_rows(cell.as_py(), password):
+                held += len(content or b"")
+                if found and held > _MEMBER_BYTES_PER_BATCH:
+                    yield as_batch(batch, found)
+                    found, held = [], len(content or b"")
+                found.append((row, number, name, content, reason))
+        if found:
+            yield as_batch(batch, found)
+
+
+def _member_rows(payload: bytes | None, password: str | None) -> Iterator[tuple]:
+    members = read_members(payload, password) if payload else None
+    if members is None:
+        yield None, None, None, "bad_container" if payload else "no_bytes"
+    for number, (name, content) in enumerate(members or (), start=1):
+        yield number, name, content, "member_over_2_gb" if content is None else None
+
+
 def _numbered(rows: DataFrame, items: str, number: str) -> DataFrame:
     """One row per struct in the array `items`, with its fields as columns and its place from 1."""
     exploded = rows.selectExpr("*", f"posexplode({items}) AS (_place, _item)")

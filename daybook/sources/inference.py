@@ -1,23 +1,30 @@
 """Reading CSV files for which no layout is declared, by working out their columns and types."""
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import is_number, is_whole_number, null_if_na, strip_thousands
-from daybook.sources.csv_files import read_by_name, read_fields
-from daybook.sources.layouts import GROUPED_NUMBER, NUMBER, TEXT, WHOLE_NUMBER, Field, Layout
+from daybook.operators.reuse import evaluate_once
+from daybook.sources.csv_files import read_fields
+from daybook.sources.layouts import GROUPED_NUMBER, NUMBER, TEXT, WHOLE_NUMBER
 
 # Each type admits all values of the types before it.
 COLUMN_TYPES = {"empty": TEXT, "integer": WHOLE_NUMBER, "decimal": NUMBER, "grouped": GROUPED_NUMBER, "text": TEXT}
-MAX_COLUMNS = 1000
+# Digits that a number would not give back as they were written: leading zeros, or commas that are not for thousands.
+_CODE = r"\A-?0[0-9,]|\A-?,|[0-9]{4},|\..*,|,(?![0-9]{3}(?![0-9]))"
 
 
-def column_types(files: DataFrame) -> DataFrame:
-    """For each column of each inspected file, its `place`, `value_count` and narrowest `inferred_type`."""
+def column_types(files: DataFrame, keep_codes: bool = False) -> DataFrame:
+    """For each column of each inspected file, its `place`, `value_count` and narrowest `inferred_type`.
+
+    With `keep_codes`, a value such as `007` counts as text.
+    """
     rank = (
         F.when(F.isnull("value"), 0)
+        .when(F.lit(keep_codes) & F.col("value").rlike(_CODE), 4)
         .when(is_whole_number("value"), 1)
         .when(is_number("value"), 2)
         .when(is_number(strip_thousands("value")), 3)
@@ -36,23 +43,28 @@ def column_types(files: DataFrame) -> DataFrame:
     )
 
 
-def read_inferred(files: DataFrame, *file_columns: str) -> DataFrame:
-    """The records of inspected files under all their header names, each with a type that loses no value."""
-    columns = (
-        column_types(files)
-        .groupBy("column_name")
-        .agg(F.max_by("inferred_type", "type_rank").alias("widest_type"), F.avg("place").alias("usual_place"))
-        .orderBy("usual_place", "column_name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"These files have over {MAX_COLUMNS} header names between them, so they are not one table.")
-    fields = (Field(f"_field_{n}", COLUMN_TYPES[kind], name) for n, (name, kind, _) in enumerate(columns))
-    layout = Layout(tuple(fields), strict=False)
-    names = list(file_columns)
-    for field in layout.fields:
-        name = "_".join(re.findall(r"\w+", field.header.lower())) or "unnamed"
+def read_inferred(files: DataFrame, headers: Sequence[str], *file_columns: str) -> DataFrame:
+    """The records of one feed's inspected files, with a column for each of its usual `headers`.
+
+    Each column has the narrowest type that loses no value. All other fields, however many names they have between
+    them, are kept as text in the map `other_fields`; the repeat of a name goes by `<name>#<place from 1>`.
+    """
+    types = column_types(files, keep_codes=True).where(F.col("column_name").isin(*headers))
+    widest = dict(types.groupBy("column_name").agg(F.max_by("inferred_type", "type_rank")).collect())
+    names, columns = [*file_columns, "other_fields"], []
+    for header in headers:
+        name = "_".join(re.findall(r"\w+", header.lower())) or "unnamed"
         while name in names:
             name += "_"
         names.append(name)
-    return read_by_name(files, layout).select(*file_columns, *layout.columns).toDF(*names)
+        value = F.get("fields", F.array_position("header", header).cast("int") - 1)
+        columns.append(COLUMN_TYPES[widest.get(header, "empty")].parse(value).alias(name))
+
+    def unique_key(name: Column, place: Column) -> Column:
+        is_free = (F.array_position("header", name) > place) & ~name.rlike(r"#[0-9]+\z")
+        return F.when(is_free, name).otherwise(F.concat_ws("#", name, place + 1))
+
+    keyed = evaluate_once(files, keys=F.transform("header", unique_key))
+    others = F.map_filter(F.map_from_arrays("keys", "fields"), lambda key, _: ~key.isin(*headers))
+    records = read_fields(keyed)
+    return evaluate_once(records, fields=F.col("fields")).select(*file_columns, *columns, others.alias("other_fields"))

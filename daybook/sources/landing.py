@@ -1,8 +1,15 @@
 """Drop folders on shared storage, read as the `landed_files` table."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.folders import Folders, open_in_task
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -10,14 +17,20 @@ def read_drop_folders(spark: SparkSession, root: str, streaming: bool = False) -
     """One row per file under `<root>/<source>/<folder>/<delivery>/`. Unselected payloads are not read.
 
     Each transfer gets a `<delivery>` folder of its own, so that a correction does not overwrite the
-    file that it corrects. A file's id is the hash of those four parts of its path. Spark does not list
-    files without bytes, or those whose name starts with a dot or an underscore.
+    file that it corrects. A file's id is the hash of those four parts of its path.
+
+    Spark's file source overlooks files without bytes and names that start with a dot or an underscore, so tasks
+    list those apart. A stream has no such second source and leaves them to the nightly jobs.
     """
+    root = root.rstrip("/")
     reader = spark.readStream if streaming else spark.read
-    files = reader.format("binaryFile").schema(_BINARY_FILES).load(f"{root.rstrip('/')}/*/*/*/*")
+    files = reader.format("binaryFile").schema(_BINARY_FILES).load(f"{root}/*/*/*/*")
     # Taken from the metadata, so that a filter on any part is applied to the listing, before a file is opened.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    source, folder, delivery, name = (F.split_part(path, F.lit("/"), F.lit(n)) for n in range(-4, 0))
+    files = files.select(path.alias("path"), "modificationTime", "content")
+    if not streaming:
+        files = files.union(_overlooked_files(spark, root))
+    source, folder, delivery, name = (F.split_part("path", F.lit("/"), F.lit(n)) for n in range(-4, 0))
     return files.select(
         F.xxhash64(source, folder, delivery, name).alias("file_id"),
         source.alias("source_name"),
@@ -26,3 +39,28 @@ def read_drop_folders(spark: SparkSession, root: str, streaming: bool = False) -
         F.col("modificationTime").alias("arrived_at"),
         F.col("content").alias("payload"),
     )
+
+
+def _overlooked_files(spark: SparkSession, root: str) -> DataFrame:
+    folders = Folders(spark, root)
+    sources = (source for source in folders.children(root) if not folders.is_file(source))
+    drops = [folder.removeprefix(root) for source in sources for folder in folders.children(source)]
+    tasks = spark.createDataFrame(pa.table({"folder": pa.array(drops, pa.string())}))
+    found = tasks.mapInArrow(partial(_list_overlooked, root=folders.uri(root)), "path string, ms long, bytes binary")
+    return found.select("path", F.timestamp_millis("ms"), "bytes")
+
+
+def _list_overlooked(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    files, base = open_in_task(root)
+    for folder in (base + name for batch in batches for name in batch["folder"].to_pylist()):
+        is_folder = files.get_file_info(folder).type == FileType.Directory
+        for entry in files.get_file_info(FileSelector(folder, recursive=True)) if is_folder else ():
+            name = entry.base_name
+            is_delivered = entry.is_file and entry.path.removeprefix(folder).count("/") == 2
+            is_checksum = name.startswith(".") and name.endswith(".crc")
+            # Spark takes a name such as `_a=b` for a partition's, and does list it.
+            is_hidden = name.startswith(".") or name.startswith("_") and "=" not in name
+            if is_delivered and not is_checksum and (is_hidden or entry.size == 0):
+                with files.open_input_stream(entry.path, compression=None) as content:
+                    row = {"path": entry.path, "ms": entry.mtime_ns // 10**6, "bytes": content.read()}
+                yield pa.RecordBatch.from_pylist([row])

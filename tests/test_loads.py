@@ -1,7 +1,6 @@
 """What the loads do beyond their rows: dates, reruns, corrections, rejects and restarts."""
 
 from dataclasses import replace
-from datetime import timedelta
 
 import pytest
 
@@ -10,6 +9,7 @@ from daybook.plans.deliveries import quality, timeliness, unpacking
 from daybook.plans.loads import backfill, bundle, client_files, daily_files, mailed
 from daybook.plans.routes import discovery
 from daybook.plans.runs import Run
+from daybook.settings import Settings
 from daybook.sinks.rejects import rejected_files
 from daybook.sources.tables import TableFolder
 from tests.support import plain_jobs
@@ -132,12 +132,26 @@ def test_contents_are_stored_unchanged_and_names_are_only_data(run_over, warehou
     assert not list(tmp_path.rglob("escape.csv"))
 
 
+def test_an_archive_is_decrypted_by_the_first_job_only(run_over, warehouse):
+    # The password is made up for the test.
+    locked = file("hazel", "TradeFile_010324.zip", archive([("Newtrades_ - A.csv", b"Lots\n2\n")], "ours"))
+    unpacking.expand_trade_archives(run_over(locked, archive_password="ours"))
+    bundle.load_client_records(run_over(locked))
+    quality.quarantine_unreadable_files(run_over(locked, dates="all"))
+    assert rows_of(warehouse[bundle.TRADES.table].read(), "client", "lots") == [("A", 2)]
+    assert warehouse[quality.QUARANTINE].read().isEmpty()
+
+
 def test_a_folder_that_falls_silent_is_pending_and_then_missing(run_over):
-    sent = {"punctual": "20240301", "silent": "20240229", "closed": "20240131"}
-    run = run_over(*(file("birch", f"ST4_{day}.CSV", "", folder=folder) for folder, day in sent.items()))
+    sent = {"punctual": "20240301", "silent": "20240229", "forgotten": "20240131", "closed": "20240131"}
+    files = (file("birch", f"ST4_{day}.CSV", "", folder=folder) for folder, day in sent.items())
+    run = run_over(*files, settings=Settings.from_toml("closed_folders.closed = 2024-01-31"))
     for now, status in (("2024-03-02 08:59", "pending"), ("2024-03-02 09:00", "missing")):
         overdue = timeliness.check_deliveries(replace(run, now=at(now)))
-        assert rows_of(overdue, "folder", "business_date", "status") == [("silent", FRIDAY, status)]
+        assert rows_of(overdue, "folder", "business_date", "status") == [
+            ("forgotten", FRIDAY, status),
+            ("silent", FRIDAY, status),
+        ]
 
 
 def test_discovering_routes_night_by_night_equals_one_run_over_all_dates(spark, odd_data, warehouse):
@@ -151,7 +165,7 @@ def test_discovering_routes_night_by_night_equals_one_run_over_all_dates(spark,
 
 
 def test_a_backfill_resumes_after_a_failure_between_a_load_and_its_record(spark, odd_data, warehouse, monkeypatch):
-    period = Period(DAYS[0], DAYS[-1] + timedelta(1))
+    period = Period(DAYS[0], DAYS[-1])
     run = Run(TableFolder(spark, str(odd_data)), warehouse, period, archive_password=PASSWORD)
     started = []
 

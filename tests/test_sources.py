@@ -1,4 +1,6 @@
+import io
 import os
+import zipfile
 from decimal import Decimal
 from random import Random
 
@@ -8,8 +10,10 @@ from daybook.formats.mime import read_message
 from daybook.formats.xlsx import read_sheets
 from daybook.formats.zip import read_members
 from daybook.periods import Period
+from daybook.plans.deliveries.quality import unreadable_files
 from daybook.plans.market.securities import read_market_priced
 from daybook.sinks.database import append_to_database
+from daybook.sources.containers import open_archives
 from daybook.sources.csv_files import inspect_csv, read_fields
 from daybook.sources.database import embedded_database, read_table
 from daybook.sources.deliveries import all_deliveries
@@ -50,16 +54,71 @@ def test_inferred_types_are_wide_enough_for_every_file(spark):
     first = file("larch", "A_20240301_PS.CSV", "LOT,P&L.,Code,lot\n1,2,07,\n")
     second = file("larch", "B_20240301_PS.CSV", 'P&L.,LOT,Code,Code\n"1,000.5",NA,x,y\n')
     files = inspect_csv(all_deliveries(table(spark, "landed_files", first, second), [LARCH_CLOSEOUTS]))
-    records = read_inferred(files)
-    assert records.dtypes == [("lot", "bigint"), ("p_l", "decimal(18,6)"), ("code", "string"), ("lot_", "string")]
-    assert rows_of(records) == [(None, Decimal("1000.5"), "x", None), (1, 2, "07", None)]
+    records = read_inferred(files, ["LOT", "P&L.", "Code", "lot"])
+    assert records.dtypes[:4] == [("lot", "bigint"), ("p_l", "decimal(18,6)"), ("code", "string"), ("lot_", "string")]
+    assert rows_of(records) == [(None, Decimal("1000.5"), "x", None, [("Code#4", "y")]), (1, 2, "07", None, [])]
+
+
+def test_inference_keeps_codes_and_any_number_of_stray_names(spark):
+    strays = [f"c{n}" for n in range(1001)]
+    good = file("larch", "A_20240301_PS.CSV", 'Code,List,Price\n007,"1,2",0.5\n07,3,0\n7,4,"-12,345"\n')
+    wide = file("larch", "B_20240301_PS.CSV", "\n".join([",".join(strays)] * 2))
+    files = inspect_csv(all_deliveries(table(spark, "landed_files", good, wide), [LARCH_CLOSEOUTS]))
+    assert rows_of(read_inferred(files, ["Code", "List", "Price"])) == [
+        (None, None, None, list(zip(strays, strays, strict=True))),
+        ("007", "1,2", 0.5, []),
+        ("07", "3", 0, []),
+        ("7", "4", -12345, []),
+    ]
+
+
+def test_an_archive_of_over_two_gigabytes_gives_every_member_unless_one_is_damaged(spark):
+    size, packed = 20_000_000, io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as target:
+        for n in range(110):
+            target.writestr(f"{n}.csv", bytes(size))
+        target.writestr("last.csv", "the end", zipfile.ZIP_STORED)
+    # The second file is deliberately corrupted for the test.
+    payloads = packed.getvalue(), packed.getvalue().replace(b"the end", b"the eNd")
+    landed = table(spark, "landed_files", *(file("hazel", "TradeFile_010324.zip", payload) for payload in payloads))
+    members = open_archives(landed, None).selectExpr("file_id", "member_no", "length(content) AS size", "reason")
+    sound = [*((1, n + 1, size, None) for n in range(110)), (1, 111, 7, None)]
+    assert rows_of(members) == [*sound, (2, None, None, "bad_container")]
+    assert rows_of(unreadable_files(landed, None).select("file_id")) == [(2,)]
+
+
+@pytest.mark.parametrize(
+    ("header", "sender"),
+    [
+        ("desk@maple.example <Desk@maple.example>", "desk@maple.example"),
+        ("Maple, Inc <desk@maple.example>", "desk@maple.example"),
+        ('"<desk@maple.example>" (<desk@maple.example>) <other@else.example>', "other@else.example"),
+        ("desk@maple.example (Maple, Inc)", "desk@maple.example"),
+        ("Maple", None),
+    ],
+)
+def test_irregular_from_headers(header, sender):
+    # The addresses are made up for the test.
+    assert read_message(f"From: {header}\r\n\r\n".encode(), ".csv") == (sender, [])
+
+
+def test_empty_files_and_hidden_names_are_listed_once(spark, tmp_path):
+    files = {"1/A.CSV": "a", "2/A.CSV": "", "2/_B.CSV": "b", "2/.C.gz": "c", "2/_d=1": "d", "2/e._COPYING_": "e"}
+    for name, content in files.items():
+        path = tmp_path / "larch" / "L 1" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(content)
+    landed = read_drop_folders(spark, str(tmp_path))
+    expected = [("larch", "L 1", name[2:], content.encode()) for name, content in list(files.items())[:-1]]
+    assert rows_of(landed, "source_name", "folder", "file_name", "payload") == sorted(expected)
 
 
 def test_archives_need_the_right_password():
     members = [("é.csv", b"1"), ("é.csv", b"")]
     # The passwords are made up for the test.
     locked = archive([("folder/", b""), *members], "right")
-    assert read_members(locked, "right") == read_members(archive(members), "unused") == members
+    assert list(read_members(locked, "right")) == list(read_members(archive(members), "unused")) == members
+    assert list(read_members(locked, "right", kept_bytes=0)) == members
     assert read_members(locked, "wrong") is read_members(locked) is None
 
 
@@ -85,9 +144,9 @@ def test_attachment_names_in_every_encoding(parameter):
 def test_damaged_containers_never_raise():
     # The files, address and password are made up for the test.
     originals = {
-        lambda payload: read_members(payload, "word"): archive([("a.csv", b"a,b\n" * 9)], "word"),
-        read_sheets: archive(read_members(workbook({"S": [["a", 1]]}, shared=True))),
-        read_members: workbook({"S": [["a", 1]]}),
+        lambda payload: list(read_members(payload, "word") or ()): archive([("a.csv", b"a,b\n" * 9)], "word"),
+        read_sheets: archive(list(read_members(workbook({"S": [["a", 1]]}, shared=True)))),
+        lambda payload: list(read_members(payload, kept_bytes=0) or ()): workbook({"S": [["a", 1]]}),
         lambda payload: read_message(payload, ".csv"): mail("a@b.example", ("é.csv", b"a"), mail(None)).as_bytes(),
     }
     draw = Random(1)
