@@ -10,20 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.plans.activity import estimates
 from daybook.plans.activity import queries as activity_queries
+from daybook.plans.cash import brokers as broker_cash
 from daybook.plans.cash import interest
 from daybook.plans.cash import queries as cash_queries
 from daybook.plans.deliveries import quality, timeliness, unpacking
 from daybook.plans.deliveries import queries as delivery_queries
 from daybook.plans.gateways import logs
 from daybook.plans.gateways import queries as gateway_queries
-from daybook.plans.loads import backfill, unified
+from daybook.plans.loads import bundle, client_files, daily_files, mailed, unified, workbook_balances
 from daybook.plans.loads import queries as load_queries
-from daybook.plans.market import prices, rates
+from daybook.plans.market import prices, publishing, rates
 from daybook.plans.market import queries as market_queries
-from daybook.plans.positions import exchange
+from daybook.plans.positions import exchange, filing
 from daybook.plans.positions import queries as position_queries
+from daybook.plans.reconciliation import brokers, daily, risk, trades
 from daybook.plans.reconciliation import queries as reconciliation_queries
-from daybook.plans.reconciliation import risk, trades
 from daybook.plans.routes import discovery, suggestions
 from daybook.plans.routes import queries as route_queries
 from daybook.plans.runs import Run
@@ -51,10 +52,19 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
 JOBS: dict[str, Callable[[Run], DataFrame | None]] = {
     job.__name__: job
     for job in (
-        *(feed_job.load for feed_job in backfill.FEED_JOBS.values()),
+        bundle.load_statement_bundle,
+        daily_files.load_append_feeds,
+        daily_files.load_cleaned_feeds,
+        daily_files.load_replace_feeds,
+        client_files.load_multifile_closeouts,
+        client_files.load_multifile_positions,
+        workbook_balances.load_workbook_balances,
+        mailed.load_mailed_balances,
+        mailed.load_mailed_positions,
         unified.unify_broker_trade_files,
         quality.quarantine_unreadable_files,
         unpacking.expand_trade_archives,
+        unpacking.unlock_protected_workbooks,
         unpacking.read_workbook_cells,
         unpacking.extract_mail_attachments,
         timeliness.check_deliveries,
@@ -64,13 +74,21 @@ JOBS: dict[str, Callable[[Run], DataFrame | None]] = {
         logs.consolidate_gateway_logs,
         prices.refresh_security_prices,
         prices.refresh_bond_parameters,
-        prices.publish_prices,
         rates.refresh_fx_rates,
         rates.refresh_interest_rates,
+        publishing.publish_prices,
+        publishing.refresh_market_data_in_database,
         trades.reconciliation_report,
+        daily.store_daily_reconciliations,
+        daily.store_trade_price_reconciliation,
+        daily.store_settlement_reconciliation,
+        daily.store_position_reconciliation,
+        brokers.breaks_by_broker,
         risk.train_unconfirmed_fills,
         risk.score_unconfirmed_fills,
         exchange.exchange_position_report,
+        filing.exchange_filing,
+        broker_cash.consolidate_broker_balances,
         interest.interest_report,
         interest.daily_interest_report,
         interest.monthly_interest_report,

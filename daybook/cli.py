@@ -3,9 +3,9 @@
 import argparse
 import inspect
 import os
-from collections import ChainMap
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,7 @@ from daybook.periods import Period
 from daybook.plans.loads.backfill import FEED_JOBS, backfill
 from daybook.plans.runs import Run
 from daybook.session import build_session
+from daybook.settings import Settings
 from daybook.sinks.warehouse import Warehouse
 from daybook.sources.database import Database
 from daybook.sources.landing import read_drop_folders
@@ -39,6 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--data", required=True, help="folder with the input tables")
+    reading.add_argument("--settings", type=_settings, default=Settings(), help="TOML: filing codes, closed folders")
     writing = argparse.ArgumentParser(add_help=False, parents=[reading])
     writing.add_argument("--warehouse", required=True, help="folder for tables, reports and checkpoints")
     writing.add_argument("--drop-folders", help="read delivered files from here instead of landed_files")
@@ -87,6 +89,10 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _settings(path: str) -> Settings:
+    return Settings.from_toml(Path(path).read_text(encoding="utf-8"))
+
+
 def _list() -> None:
     streams = {name: stream.start for name, stream in STREAMS.items()}
     for title, functions in (("Jobs", JOBS), ("Streams", streams), ("Queries", QUERIES)):
@@ -97,13 +103,14 @@ def _list() -> None:
 
 def _run_of(spark: SparkSession, options: argparse.Namespace) -> Run:
     return Run(
-        inputs=ChainMap(_drop_folders(spark, options, streaming=False), TableFolder(spark, options.data)),
+        inputs=TableFolder(spark, options.data, _drop_folders(spark, options, streaming=False)),
         warehouse=Warehouse(spark, options.warehouse),
         dates=options.dates,
         now=options.now,
         archive_password=os.environ.get(ARCHIVE_PASSWORD_VARIABLE),
         workbook_password=os.environ.get(WORKBOOK_PASSWORD_VARIABLE),
         database=Database(os.environ[DATABASE_VARIABLE]) if DATABASE_VARIABLE in os.environ else None,
+        settings=options.settings,
     )
 
 
@@ -134,8 +141,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = QUERIES[options.query]
-    takes_password = ARCHIVE_PASSWORD_VARIABLE in os.environ and "password" in inspect.signature(query).parameters
-    extras = {"password": os.environ[ARCHIVE_PASSWORD_VARIABLE]} if takes_password else {}
+    offered = {
+        "password": os.environ.get(ARCHIVE_PASSWORD_VARIABLE),
+        "workbook_password": os.environ.get(WORKBOOK_PASSWORD_VARIABLE),
+        "settings": options.settings,
+    }
+    extras = {name: value for name, value in offered.items() if value and name in inspect.signature(query).parameters}
     result = query(spark, options.data, **extras)
     if options.output:
         result.write.parquet(options.output)

@@ -11,7 +11,7 @@ from daybook.operators.calendars import hold_daily, latest_date
 from daybook.operators.reuse import materialize
 from daybook.periods import ALL_DATES, Period, next_weekday, previous_weekday
 from daybook.plans.cash.balances import CASH_KEY, restated_balances
-from daybook.plans.market.quotes import quote_days
+from daybook.plans.market.history import market_until
 from daybook.plans.market.rates import interest_rates
 from daybook.plans.runs import Run
 from daybook.sinks.warehouse import TableSpec
@@ -84,9 +84,10 @@ def daily_interest_report(run: Run) -> None:
     A Monday brings the weekend before it along, which no nightly run covers.
     """
     first_day = run.period.first and previous_weekday(run.period.first) + timedelta(days=1)
-    accruals = _accruals(run, replace(run.period, first=first_day))
+    with_weekend = replace(run, dates=replace(run.period, first=first_day))
+    accruals = _accruals(run, with_weekend.period)
     table = run.warehouse[ACCRUALS]
-    table.replace_partitions(table.clustered(accruals), run.dates_loaded(accruals, "accrual_date"))
+    table.replace_partitions(table.clustered(accruals), with_weekend.dates_loaded(accruals, "accrual_date"))
     published = table.read_period(run.period).where(is_weekday("accrual_date"))
     run.publish_workbooks("daily_interest", published, "accrual_date", SHEET, order=CASH_KEY)
 
@@ -101,6 +102,6 @@ def monthly_interest_report(run: Run) -> DataFrame:
 
 
 def _accruals(run: Run, period: Period) -> DataFrame:
-    quotes = run.inputs["market_quotes"]
-    rates = interest_rates(run.inputs["rate_benchmarks"], quotes, quote_days(quotes))
+    days, quotes = market_until(run, period.last)
+    rates = interest_rates(run.inputs["rate_benchmarks"], quotes, days)
     return accrue_interest(run.inputs["cash_balances"], rates, period)

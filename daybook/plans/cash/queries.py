@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans.cash import balances, interest
+from daybook.plans.cash import balances, brokers, interest
 from daybook.plans.runs import Run
 from daybook.sources.tables import TableFolder
 
@@ -21,6 +21,13 @@ def client_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consolidated_broker_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cash that each broker reports per day and currency, and its value in dollars."""
+    run = Run.trial(spark, data_dir)
+    brokers.consolidate_broker_balances(run)
+    return run.warehouse[brokers.BROKER_BALANCES].read()
+
+
 def daily_interest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's interest per client and currency, as stored and published."""
     run = Run.trial(spark, data_dir)

@@ -4,7 +4,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans.market import prices, rates, securities, surveillance
+from daybook.operators.reshape import union_tagged
+from daybook.plans.market import prices, publishing, quotes, rates, securities, surveillance
 from daybook.plans.runs import Run
 from daybook.sources.database import Database, embedded_database, read_table
 from daybook.sources.tables import TableFolder
@@ -76,7 +77,26 @@ def resolve_security_successors(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def publish_prices_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """The database's price table after the stored prices were appended to it."""
+    """The database's price table after the stored prices were published to it."""
     run = replace(Run.trial(spark, data_dir), database=database or embedded_database(spark))
-    prices.publish_prices(run)
+    publishing.publish_prices(run)
     return read_table(spark, run.database, prices.PRICES.name, split_by="security_code")
+
+
+def refresh_market_data_in_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """The database's price and rate tables, stacked, after a refresh of all dates and a rerun of the last."""
+    run = replace(Run.trial(spark, data_dir), database=database or embedded_database(spark))
+    for dates in (run.dates, *quotes.quote_days(run.inputs["market_quotes"]).days[-1:]):
+        publishing.refresh_market_data_in_database(replace(run, dates=dates))
+    stored = {
+        "price": read_table(spark, run.database, prices.PRICES.name, split_by="security_code").selectExpr(
+            "price_date AS value_date", "security_code", "rate AS price", "old_value", "cp_code", "spot_rate"
+        ),
+        "interest": read_table(spark, run.database, rates.INTEREST_RATES.name).selectExpr(
+            "valid_to AS value_date", "ticker", "currency", "interest_rate AS rate"
+        ),
+        "fx": read_table(spark, run.database, rates.FX_RATES.name).selectExpr(
+            "rate_date AS value_date", "cross_currency_code AS currency", "rate", "rate_text"
+        ),
+    }
+    return union_tagged(stored, "target")

@@ -1,8 +1,11 @@
 """The reconciliations, over all dates of a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans.reconciliation import matching, positions, risk, trades
+from daybook.operators.calendars import latest_date
+from daybook.plans.reconciliation import brokers, daily, matching, positions, risk, trades
 from daybook.plans.runs import Run
 from daybook.sources.tables import TableFolder
 
@@ -70,6 +73,22 @@ def reconcile_settlement_prices(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def store_daily_reconciliations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per check, date and status of the stored reconciliations, after all dates and a rerun of the last."""
+    run = Run.trial(spark, data_dir)
+    daily.store_daily_reconciliations(run)
+    if last_day := latest_date(run.inputs["broker_positions"], "business_date"):
+        daily.store_daily_reconciliations(replace(run, dates=last_day))
+    return daily.stored_statuses(run.warehouse)
+
+
+def breaks_by_broker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every break in lots, trade prices, positions and settlement prices, with the brokers to call about it."""
+    run = Run.trial(spark, data_dir)
+    brokers.breaks_by_broker(run)
+    return run.warehouse[brokers.BREAKS].read()
+
+
 def predict_unconfirmed_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the fills of the latest dates, the learnt risk of going unreported, beside the outcome."""
     run = Run.trial(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Puts a password on workbooks, because those in the tables land without one."""
+"""Puts a password on workbooks for the tests."""
 
 import hashlib
 import struct

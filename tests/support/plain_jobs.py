@@ -62,13 +62,13 @@ def _total(amounts: list) -> object:
     return sum(known) if known else None
 
 
-def _daily_files(data: Path, source: str) -> Iterator[tuple]:
+def daily_files(data: Path, source: str, last_only: bool = False) -> Iterator[tuple]:
     loads = {}
     for file in deliveries(data, *(f"{source}_{kind}" for kind in _KINDS)):
         if table := file.table():
             names = _clean(table[0]) if file.feed in ("birch_trades", "birch_balances") else table[0]
             if _suits(names, _DAILY[file.feed].split(",")):
-                loads[file.file_id if source == "alder" else file.key] = (file, names, table[1])
+                loads[file.file_id if source == "alder" and not last_only else file.key] = (file, names, table[1])
     for file, names, records in loads.values():
         for record in records:
             values = _by_name(names, record, "Account Contract BS Lots Price Ccy Balance PLAmt Memo".split())
@@ -76,15 +76,15 @@ def _daily_files(data: Path, source: str) -> Iterator[tuple]:
 
 
 def load_append_feeds(data: Path) -> Iterator[tuple]:
-    return _daily_files(data, "alder")
+    return daily_files(data, "alder")
 
 
 def load_cleaned_feeds(data: Path) -> Iterator[tuple]:
-    return _daily_files(data, "birch")
+    return daily_files(data, "birch")
 
 
 def load_replace_feeds(data: Path) -> Iterator[tuple]:
-    return _daily_files(data, "cedar")
+    return daily_files(data, "cedar")
 
 
 def load_multifile_closeouts(data: Path) -> Iterator[tuple]:
@@ -106,8 +106,9 @@ def load_multifile_positions(data: Path) -> Iterator[tuple]:
             yield file.day, *_convert(_by_name(names, record, layout), *[text] * 6, whole, *[grouped] * 3)
 
 
-def load_workbook_balances(data: Path) -> Iterator[tuple]:
+def load_workbook_balances(data: Path, last_only: bool = False) -> Iterator[tuple]:
     layout = ["Account No", "Ccy", "CashBalance", "NetLiq Value", "InitialMargin", "SwapPoints"]
+    loads = {}
     for file in deliveries(data, "larch_balances"):
         grids = [grid for _, grid in files.sheets(file.payload)[:2]]
         headers = [
@@ -115,10 +116,12 @@ def load_workbook_balances(data: Path) -> Iterator[tuple]:
             for grid in grids
         ]
         if len(grids) == 2 and all(_suits(list(header.values()), layout) for header in headers):
-            for kind, grid, header in zip(("FUT", "FX"), grids, headers, strict=True):
-                for cells in (cells for row, cells in grid.items() if row > 1):
-                    values = {header.get(n): value for n, (value, _) in cells.items()}
-                    yield file.folder, file.day, kind, *(text(values.get(name)) for name in layout)
+            loads[file.key if last_only else file.file_id] = (file, grids, headers)
+    for file, grids, headers in loads.values():
+        for kind, grid, header in zip(("FUT", "FX"), grids, headers, strict=True):
+            for cells in (cells for row, cells in grid.items() if row > 1):
+                values = {header.get(n): value for n, (value, _) in cells.items()}
+                yield file.folder, file.day, kind, *(text(values.get(name)) for name in layout)
 
 
 def _mailed(data: Path, wanted_sender: str, pattern: str, width: int) -> Iterator[tuple]:

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from daybook.catalog import QUERIES
-from tests.support import plain_jobs
+from tests.support import plain_compositions, plain_jobs
 
 
 def sql_beside(query: Callable) -> Path:
@@ -21,16 +22,25 @@ def sql_beside(query: Callable) -> Path:
 
 
 SQL_FILES = {name: sql_beside(query) for name, query in QUERIES.items()}
-EXACT_QUERIES = [name for name in QUERIES if SQL_FILES[name].exists() or hasattr(plain_jobs, name)]
+EXACT_QUERIES = [
+    name for name in QUERIES if SQL_FILES[name].exists() or name in vars(plain_jobs) | vars(plain_compositions)
+]
 
 
 def expected_rows(query: str, data_dir: Path) -> pa.Table | list[tuple]:
     """What a query must give: by the SQL beside its code, or else by brute force."""
     if SQL_FILES[query].exists():
         return run_sql(SQL_FILES[query].read_text(), data_dir)
+    if hasattr(plain_compositions, query):
+        return list(getattr(plain_compositions, query)(data_dir, partial(expected_tuples, data_dir=data_dir)))
     return list(getattr(plain_jobs, query)(data_dir))
 
 
+def expected_tuples(query: str, data_dir: Path) -> list[tuple]:
+    expected = expected_rows(query, data_dir)
+    return rows_of(expected) if isinstance(expected, pa.Table) else expected
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with nulls first and timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

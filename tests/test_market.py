@@ -1,11 +1,20 @@
 """The dates that the market refreshes take from the clock, and what a rerun does."""
 
+import os
+from dataclasses import replace
 from datetime import date
 
-from daybook.plans.market import prices, rates
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
+from daybook.operators.calendars import Calendar
+from daybook.plans.market import prices, publishing, rates
 from daybook.plans.runs import Run
-from tests.support.builders import FRIDAY, MONDAY, at, table
-from tests.support.results import rows_of
+from daybook.sources.database import embedded_database, read_table
+from daybook.sources.tables import TableFolder
+from tests.support.builders import FRIDAY, MONDAY, TUESDAY, arrow_table, at, table
+from tests.support.results import assert_same_rows, expected_tuples, plan_of, rows_of
 
 
 def quote(ticker, value, instant, field="PX_LAST"):
@@ -61,3 +70,92 @@ def test_exchange_rates_are_dated_yesterday_and_interest_rates_today(spark, ware
     assert rows_of(warehouse[rates.FX_RATES].read()) == [(FRIDAY, "USD", "XAU", 1893.4, "1,893.40")]
     expected = [(date(2024, 3, 2), "SECOND", currency, 0.025) for currency in ("CNH", "CNY")]
     assert rows_of(warehouse[rates.INTEREST_RATES].read()) == expected
+
+
+@pytest.fixture
+def folder_run(spark, warehouse, tmp_path):
+    """A run for Friday over a data folder, and a function that adds a file to one of its tables."""
+
+    def land(name, file_name, *rows):
+        path = tmp_path / "data" / f"{name}.parquet" / file_name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, rows), path)
+        return path
+
+    land("security_master", "a", {"ticker": "A", "product_code": "BON"}, {"product_code": "FUT"})
+    land("security_prices", "a", {"security_code": 1, "rate": 1})
+    land("rate_benchmarks", "a", {"ticker": "B"})
+    return Run(TableFolder(spark, str(tmp_path / "data")), warehouse, FRIDAY, database=embedded_database(spark)), land
+
+
+def quotes_at(value, instant):
+    return [quote(ticker, value, instant) for ticker in ("A", "USDJPY Curncy", "B")]
+
+
+def test_late_old_and_withdrawn_quotes_count_although_each_file_is_read_once(folder_run, warehouse):
+    run, land = folder_run
+
+    def refreshed():
+        for job in (prices.refresh_security_prices, rates.refresh_fx_rates, rates.refresh_interest_rates):
+            job(run)
+        values = {prices.PRICES: "rate", prices.BOND_PARAMETERS: "px_last", rates.FX_RATES: "rate"}
+        values[rates.INTEREST_RATES] = "interest_rate"
+        return [value for spec, column in values.items() for (value,) in rows_of(warehouse[spec].read(), column)]
+
+    old = land("market_quotes", "old", *quotes_at("100", "2019-01-01"))
+    assert refreshed() == [100, 100, 100, 1]
+
+    # Deliberately corrupted for the test, in a way that the listing does not show.
+    content, status = old.read_bytes(), old.stat()
+    old.write_bytes(bytes(len(content)))
+    os.utime(old, ns=(status.st_atime_ns, status.st_mtime_ns))
+    land("market_quotes", "late", *quotes_at("105", "2024-02-20"), *quotes_at("999", "2024-03-02"))
+    assert refreshed() == [105, 105, 105, 1.05]
+
+    old.write_bytes(content)
+    land("market_quotes", "late", *quotes_at("N.A.", "2020-01-01"))
+    assert refreshed() == [None, None]
+
+
+def test_publishing_twice_leaves_one_row_with_the_refreshed_price(spark, folder_run):
+    run, land = folder_run
+    land("market_quotes", "a", quote("A", "105", "2024-03-01 12:00"))
+    prices.refresh_security_prices(run)
+    publishing.publish_prices(run)
+    land("security_prices", "later", {"security_code": 2, "rate": 7})
+    publishing.publish_prices(run)
+    assert rows_of(read_table(spark, run.database, prices.PRICES.name), "security_code", "rate") == [(1, 105), (2, 7)]
+
+
+def test_a_rerun_in_the_database_deletes_what_a_late_quote_voids_and_nothing_else(spark, folder_run):
+    run, land = folder_run
+    land("security_prices", "future", {"security_code": 2, "rate": 7}, {"security_code": 2, "rate": 7})
+    land("market_quotes", "a", *quotes_at("105", "2024-02-01"))
+    publishing.refresh_market_data_in_database(replace(run, dates=f"{FRIDAY}..{MONDAY}"))
+    land("market_quotes", "b", *quotes_at("N.A.", "2024-02-02"))
+    counts = publishing.refresh_market_data_in_database(replace(run, now=at("2024-03-05")))
+    assert rows_of(counts, "price_date", "price_count") == [(FRIDAY, 0)]
+    stored = read_table(spark, run.database, prices.PRICES.name)
+    assert rows_of(stored, "price_date", "rate") == [(FRIDAY, 7), (FRIDAY, 7), (MONDAY, 105)]
+    assert rows_of(read_table(spark, run.database, rates.FX_RATES.name), "rate_date") == [(MONDAY,)]
+
+
+def test_a_run_from_the_condensed_history_equals_its_dates_of_a_run_over_all(spark, odd_data, warehouse):
+    run = Run(TableFolder(spark, str(odd_data)), warehouse, f"{FRIDAY}..{MONDAY}")
+    stored = {prices.refresh_bond_parameters: prices.BOND_PARAMETERS, rates.refresh_fx_rates: rates.FX_RATES}
+    for job, spec in {**stored, rates.refresh_interest_rates: rates.INTEREST_RATES}.items():
+        job(run)
+        expected = [row for row in expected_tuples(job.__name__, odd_data) if row[0] in run.period]
+        assert_same_rows(warehouse[spec].read(), expected)
+
+
+def test_the_cutoff_reaches_the_scan_of_quotes(spark, odd_data):
+    closes = rates.fx_rates(TableFolder(spark, str(odd_data))["market_quotes"], Calendar([FRIDAY]))
+    assert "LessThanOrEqual(quoted_at,2024-03-01 23:59:59.999999)" in plan_of(closes)
+
+
+def test_a_stray_date_does_not_blow_up_a_calendar(spark):
+    days = spark.createDataFrame(zip([date(1900, 1, 1), FRIDAY, MONDAY, TUESDAY, date.max]), "day date")
+    slotted = days.withColumn("slot", Calendar([FRIDAY, MONDAY, date(9999, 1, 1)]).slot(F.col("day")))
+    assert [slot for _, slot in rows_of(slotted)] == [0, 0, 1, 2, None]
+    assert len(plan_of(slotted)) < 5000
