@@ -60,8 +60,10 @@ EXCEPTIONS = (
 
 # Added to every text's length, so that one word in a very short text is not an enormous density.
 _PRIOR_WORDS = 20
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 9)
+# A learnt term makes toxicity at least twelve times as likely.
 _LEAST_WEIGHT = 2.5
+_VOTES_PER_TEXT = 2
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ class Lexicon:
             start = last + 1 - len(pattern)
             if pattern in self.exceptions:
                 excused.update(range(start, last))
-            elif start not in found or self.weights[pattern] > self.weights[found[start]]:
+            elif start not in found or self.weights[pattern] >= self.weights[found[start]]:
                 found[start] = pattern
         return [found[start] for start in sorted(found.keys() - excused)]
 
@@ -163,7 +165,10 @@ def _pattern(term: str) -> str:
 
 
 def _telling_patterns(sample: DataFrame, toxic: int, clean: int, max_terms: int) -> dict[str, float]:
-    """The words and stems that are far likelier in toxic documents, with their log odds ratios, the surest first."""
+    """The words and stems that are far likelier in toxic documents, with their log odds ratios, the surest first.
+
+    Of equally sure ones the longer goes first, so that a stem is no more general than the labels warrant.
+    """
 
     def count_documents(batch: pa.RecordBatch) -> list[list]:
         counts = Counter(), Counter()
@@ -191,18 +196,18 @@ def _telling_patterns(sample: DataFrame, toxic: int, clean: int, max_terms: int)
         .groupBy("pattern")
         .agg(weight.alias("weight"), evidence.alias("evidence"))
         .where((F.col("weight") >= _LEAST_WEIGHT) & (F.col("evidence") >= math.log(toxic + clean)))
-        .orderBy(F.desc("evidence"), F.length("pattern"), "pattern")
+        .orderBy(F.desc("evidence"), F.desc(F.length("pattern")), "pattern")
         .limit(max_terms)
     )
     return dict(telling.select("pattern", "weight").collect())
 
 
 def _needed_patterns(toxic_texts: DataFrame, candidates: Lexicon) -> list[str]:
-    """The candidates that are the surest match of at least two toxic texts. The rest only keep such terms company."""
+    """The candidates among the surest matches of at least two toxic texts. The rest only keep such terms company."""
 
     def surest(ranks: dict[str, int], batch: pa.RecordBatch) -> list[list]:
         matches = (candidates.matches(folded_words(text)) for text in batch["text"].to_pylist())
-        return [[min(found, key=ranks.get) for found in matches if found]]
+        return [[pattern for found in matches for pattern in sorted(set(found), key=ranks.get)[:_VOTES_PER_TEXT]]]
 
     ranks = {pattern: rank for rank, pattern in enumerate(candidates.weights)}
     votes = flat_map(toxic_texts, partial(surest, ranks), "pattern string").groupBy("pattern").count()

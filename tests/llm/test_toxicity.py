@@ -58,6 +58,6 @@ def test_unknown_words_and_their_unseen_endings_are_learnt_from_labels(spark):
     docs = documents(spark, map(text, range(300)))
     labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(200)] + [(201, None)], "doc_id long, label int")
     model = fit_toxicity_model(docs, labels)
-    assert model.lexicon.weights.keys() - Lexicon.of().weights.keys() == {" grum"}
+    assert model.lexicon.weights.keys() - Lexicon.of().weights.keys() == {" grumv"}
     assert rows_of(model.score(docs), "doc_id", "predicted") == [(n, n % 5 == 0) for n in range(300)]
     assert fit_toxicity_model(docs, labels.where("label = 0")) == ToxicityModel(Lexicon.of())
