@@ -13,7 +13,8 @@ runs AS (
     FROM worded JOIN widths ON NOT is_item OR width = least(len(words), 13)
 ),
 hits AS (
-    SELECT document.id, item.id::VARCHAR AS item_id, unnest(range(document.start, document.start + item.width)) AS word_no
+    SELECT document.id, item.id::VARCHAR AS item_id,
+           unnest(range(document.start, document.start + item.width)) AS word_no
     FROM runs document JOIN runs item USING (run)
     WHERE item.is_item AND NOT document.is_item
 ),

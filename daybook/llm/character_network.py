@@ -79,7 +79,7 @@ class CharacterNetwork(NamedTuple):
             at_symbols[:, offset : offset + positions] += at_patches[:, :, offset]
         columns = at_symbols.reshape(-1, _EMBEDDING).T
         return CharacterNetwork(
-            embedding=np.stack([np.bincount(windows.ravel(), column, len(self.embedding)) for column in columns], axis=1),
+            embedding=np.stack([np.bincount(windows.ravel(), own, len(self.embedding)) for own in columns], axis=1),
             filters=seen.patches.T @ at_responses,
             filter_bias=at_responses.sum(axis=0),
             dense=seen.pooled.T @ at_hidden,

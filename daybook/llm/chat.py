@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.frames import small_side, store
-from daybook.llm.words import SPANS
+from daybook.llm.spans import SPANS
 from daybook.operators.joins import reshuffled
 from daybook.operators.ordered import OrderedGroups
 from daybook.operators.reuse import evaluate_once
@@ -106,7 +106,8 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     The hash is two running sums of hashes of position and content. Being sums, they can be carried from block
     to block of a conversation that is too long for one task.
     """
-    placed = OrderedGroups.of(store(turns.select("conv_id", *_ORDER).distinct()), ["conv_id"], _ORDER).numbered("position")
+    digests = store(turns.select("conv_id", *_ORDER).distinct())
+    placed = OrderedGroups.of(digests, ["conv_id"], _ORDER).numbered("position")
     terms = {lane: F.xxhash64(F.lit(lane), "position", "digest").cast("decimal(28, 0)") for lane in ("low", "high")}
     summed = placed.running_sum(**terms).rows
     return summed.select("conv_id", *_ORDER, "position", F.struct("position", *terms).alias("prefix"))
@@ -125,7 +126,8 @@ def _trained_spans(messages: Column) -> Column:
         start = so_far["at"] + F.length(turn["header"])
         end = start + F.length(turn["body"])
         longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-        return F.struct((end + 1).alias("at"), F.when(turn["is_trained"], longer).otherwise(so_far["spans"]).alias("spans"))
+        spans = F.when(turn["is_trained"], longer).otherwise(so_far["spans"])
+        return F.struct((end + 1).alias("at"), spans.alias("spans"))
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
     return F.aggregate(messages, nothing, advance, lambda last: last["spans"])

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from daybook.llm.automaton import ROOT, SuffixAutomaton
 from daybook.llm.frames import annotate, store
-from daybook.llm.words import BARE_WORD, SPANS, Span, Words, cut_out, merge_spans
+from daybook.llm.spans import SPANS, Span, cut_out, merge_spans, spans_of
+from daybook.llm.words import BARE_WORD, Words
 
 _MATCHES = f"n_words long, longest_match long, item_ids array<string>, removed_spans {SPANS}"
+_NO_MATCHES = {"longest_match": "0L", "item_ids": "array()::array<string>", "removed_spans": f"array()::{SPANS}"}
 
 
 class BenchmarkIndex:
@@ -98,33 +100,27 @@ def decontaminate(
 
     def add_matches(rows: DataFrame, shard: int) -> DataFrame:
         index = BenchmarkIndex(items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow(), window)
-        so_far = F.struct("n_words", "longest_match", "item_ids", "removed_spans")
-        earlier = so_far if shard else F.lit(None).cast(f"struct<{_MATCHES}>")
-        inputs = {"text": F.col("text").cast("string"), "earlier": earlier}
+        inputs = {name: F.col(name) for name in _NO_MATCHES} | {"text": F.col("text").cast("string")}
         if shard < shards - 1:
             return store(annotate(rows, partial(_match, index), _MATCHES, **inputs))
         return annotate(rows, partial(_match_and_cut, index), f"text string, n_hit long, {_MATCHES}", **inputs)
 
+    unmatched = docs.withColumns({name: F.expr(value) for name, value in _NO_MATCHES.items()})
     part, whole = Fraction(max_coverage).limit_denominator(1_000_000).as_integer_ratio()
     is_covered = (F.col("n_hit") > 0) & (F.col("n_hit") * whole >= F.col("n_words") * part)
-    return reduce(add_matches, range(shards), docs).withColumn("contaminated", is_covered)
+    return reduce(add_matches, range(shards), unmatched).withColumn("contaminated", is_covered)
 
 
 def _match(index: BenchmarkIndex, batch: pa.RecordBatch, words: Words | None = None) -> list:
     """The columns of `_MATCHES`, those of earlier shards included. Spans are still counted in words."""
     words = words or Words.of(batch["text"], BARE_WORD)
-    longest, item_ids, spans = [0] * len(batch), defaultdict(set), defaultdict(list)
-    earlier = (
-        (row, found["longest_match"], found["item_ids"], [(span["start"], span["end"]) for span in found["removed_spans"]])
-        for row, found in enumerate(batch["earlier"].to_pylist())
-        if found
-    )
-    for row, matched, items, more_spans in (*earlier, *index.find(words)):
+    longest, item_ids = batch["longest_match"].to_pylist(), list(map(set, batch["item_ids"].to_pylist()))
+    spans = spans_of(batch["removed_spans"])
+    for row, matched, items, more_spans in index.find(words):
         longest[row] = max(longest[row], matched)
         item_ids[row].update(items)
         spans[row] += more_spans
-    rows = range(len(batch))
-    return [words.hashes.lengths, longest, [sorted(item_ids[row]) for row in rows], [merge_spans(spans[row]) for row in rows]]
+    return [words.hashes.lengths, longest, list(map(sorted, item_ids)), list(map(merge_spans, spans))]
 
 
 def _match_and_cut(index: BenchmarkIndex, batch: pa.RecordBatch) -> list:

@@ -48,7 +48,8 @@ class BottomK:
         hashes = sketched.select(F.struct(*keys).alias("group"), F.explode_outer("sketch").alias("hash")).distinct()
         rank = F.row_number().over(Window.partitionBy("group").orderBy(F.asc_nulls_last("hash")))
         least = hashes.withColumn("rank", rank).where(F.col("rank") <= self.k)
-        return least.groupBy("group").agg(F.sort_array(F.collect_list("hash")).alias("sketch")).select("group.*", "sketch")
+        merged = least.groupBy("group").agg(F.sort_array(F.collect_list("hash")).alias("sketch"))
+        return merged.select("group.*", "sketch")
 
     def resemblance(self, one: Column, other: Column) -> Column:
         """The estimated Jaccard similarity: the share of the merged sketch that both have. Two empty texts give 1."""

@@ -11,7 +11,8 @@ messages AS (
     FROM turns
 ),
 placed AS (
-    SELECT *, sum(length(header) + length(body) + 1) OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, digest) - 1 AS stop
+    SELECT *, sum(length(header) + length(body) + 1)
+                  OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, digest) - 1 AS stop
     FROM messages
 ),
 wholes AS (

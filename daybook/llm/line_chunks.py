@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from daybook.llm.arrays import Lists, hash_spans, rolling_hashes, sliding_minima
 from daybook.llm.frames import annotate, attach, flat_map, identified_texts, store, stored_steps
-from daybook.llm.words import SPACED_WORD, SPANS, bytes_matching, utf8_lines
+from daybook.llm.spans import SPANS, spans_of
+from daybook.llm.words import SPACED_WORD, bytes_matching, utf8_lines
 from daybook.operators.joins import reshuffled
 from daybook.operators.reuse import evaluate_once
 
@@ -50,7 +51,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
         losers = candidates.select("doc_id", "version", F.inline("chunks")).join(keepers, _PLACE, "left_anti")
         removals = store(_by_document(losers, "removed_lines"))
     schema = f"text string, n_removed_lines long, removed_lines {SPANS}"
-    return annotate(attach(docs, removals), _cut, schema, text=F.col("text").cast("string"), spans=F.col("removed_lines"))
+    inputs = {"text": F.col("text").cast("string"), "spans": F.col("removed_lines")}
+    return annotate(attach(docs, removals), _cut, schema, **inputs)
 
 
 def _chunks(window: int, radius: int, batch: pa.RecordBatch) -> list:
@@ -89,9 +91,9 @@ def _with_bodies(texts: DataFrame) -> DataFrame:
 
 def _cut(batch: pa.RecordBatch) -> list[list]:
     texts, counts = batch["text"].to_pylist(), [0] * len(batch)
-    removed = [spans or [] for spans in batch["spans"].to_pylist()]
+    removed = spans_of(batch["spans"])
     for row, spans in enumerate(removed):
-        if gone := {number for span in spans for number in range(span["start"], span["end"])}:
+        if gone := {number for start, end in spans for number in range(start, end)}:
             texts[row] = "\n".join(line for number, line in enumerate(texts[row].split("\n")) if number not in gone)
             counts[row] = len(gone)
     return [texts, counts, removed]

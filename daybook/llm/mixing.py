@@ -47,7 +47,7 @@ class Mix:
         )
 
     def texts(self, docs: DataFrame) -> DataFrame:
-        """The pieces with their `text`, cut from the `docs` that were measured. A document's pieces join up to its text."""
+        """The pieces with their `text`, cut from the `docs` that were measured. They join up to the whole texts."""
         place = [name for name in self.pieces.columns if name not in _DOCUMENT]
         wanted = self.pieces.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*place)).alias("pieces"))
         wanted = join_null_safe(wanted, self.sizes, _DOCUMENT, "inner").withColumn("document", F.struct(*_DOCUMENT))
@@ -57,8 +57,8 @@ class Mix:
         words = F.when(is_cut, F.regexp_extract_all("text", F.lit(rf"\s*+{SPACED_WORD}\s*+"), 0))
 
         def with_text(piece: Column) -> Column:
-            part = F.array_join(F.slice("words", (piece["first_word"] + 1).cast("int"), piece["n_words"].cast("int")), "")
-            return piece.withField("text", F.coalesce(part, "text"))
+            own = F.slice("words", (piece["first_word"] + 1).cast("int"), piece["n_words"].cast("int"))
+            return piece.withField("text", F.coalesce(F.array_join(own, ""), "text"))
 
         split = evaluate_once(texts.join(wanted, "document"), words=words)
         return split.select("doc_id", "source", F.inline(F.transform("pieces", with_text)))
@@ -79,7 +79,12 @@ def repeating_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
 
 
 def plan_mix(
-    sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, block_words: int = 2048, seed: int = 0
+    sizes: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_epochs: int = 3,
+    block_words: int = 2048,
+    seed: int = 0,
 ) -> Mix:
     """Plan a mix of `share` times all words of `sizes`, divided among the sources by their (source, weight) rows.
 
@@ -105,14 +110,16 @@ def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
 def _capped_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """(source, source_size, target). The words per unit of weight are raised until no further source hits its cap."""
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    weighted = join_null_safe(totals, weights.groupBy("source").agg(F.max("weight").alias("weight")), ["source"], "left")
+    greatest = weights.groupBy("source").agg(F.max("weight").alias("weight"))
+    weighted = join_null_safe(totals, greatest, ["source"], "left")
     sources = store(weighted.withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0))))
     weight, cap = F.col("weight"), F.col("source_size") * max_epochs
     level, capped_before = 0.0, -1
     while True:
         is_capped = (weight > 0) & (weight * level >= cap)
         spare = F.sum("source_size") * share - F.sum(F.when(is_capped, cap).otherwise(0))
-        capped, raised = sources.agg(F.count_if(is_capped), F.try_divide(spare, F.sum(F.when(~is_capped, weight)))).first()
+        free_weight = F.sum(F.when(~is_capped, weight))
+        capped, raised = sources.agg(F.count_if(is_capped), F.try_divide(spare, free_weight)).first()
         if capped == capped_before or raised is None:
             return sources.select("source", "source_size", F.least(weight * level, cap.cast("double")).alias("target"))
         level, capped_before = max(level, raised), capped
@@ -147,8 +154,9 @@ def _block_pieces(sizes: DataFrame, quotas: DataFrame, block_words: int, seed: i
     epochs = F.sequence(F.lit(0), F.expr("(quota - 1) DIV source_size").cast("int"))
     copies = _with_source(sizes.where("size > 0"), quotas).withColumn("epoch", F.explode(epochs)).drop("source_size")
     copies = store(copies.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id", "version")))
-    laid = OrderedGroups.of(copies, ["source"], ["epoch", "draw", "doc_id", "version"]).running_sum(end=F.col("size")).rows
-    taken = laid.withColumns({"start": F.col("end") - F.col("size"), "end": F.least("end", "quota")}).where("start < end")
+    shuffled = OrderedGroups.of(copies, ["source"], ["epoch", "draw", "doc_id", "version"])
+    laid = shuffled.running_sum(end=F.col("size")).rows
+    taken = laid.withColumns({"start": F.expr("end - size"), "end": F.least("end", "quota")}).where("start < end")
     blocks = F.sequence(F.expr(f"start DIV {block_words}"), F.expr(f"(end - 1) DIV {block_words}"))
     block_start = F.col("block") * block_words
     first, beyond = F.greatest("start", block_start), F.least("end", block_start + block_words)

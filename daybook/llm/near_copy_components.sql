@@ -6,7 +6,8 @@ WITH RECURSIVE worded AS (
 ),
 shingled AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[n:n + 4], ' ') FOR n IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+           unnest([array_to_string(words[n:n + 4], ' ')
+                   FOR n IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
     FROM worded
     WHERE len(words) > 0
 ),

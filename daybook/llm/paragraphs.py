@@ -22,7 +22,8 @@ from daybook.llm.collisions import POSTINGS, postings, shared_postings
 from daybook.llm.frames import annotate, attach, flat_map, identified_texts, store, stored_steps
 from daybook.llm.linking import Similarity, link_cells
 from daybook.llm.passages import Anchoring, repeated_passages
-from daybook.llm.words import NEAR_COPY_SIMILARITY, SHINGLE_WORDS, SPANS, Words, cut_out, merge_spans, shingles
+from daybook.llm.spans import SPANS, cut_out, merge_spans
+from daybook.llm.words import NEAR_COPY_SIMILARITY, SHINGLE_WORDS, Words, shingles
 from daybook.operators.graphs import connected_components
 from daybook.operators.joins import reshuffled
 

@@ -91,7 +91,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_pairs: int = 20_00
 
 
 def preferences_from_labels(labels: DataFrame, max_pairs: int = 20_000, opponents: int = 4) -> DataFrame:
-    """At most `max_pairs` (winner, loser) pairs, in which each sampled document meets `opponents` of the other label."""
+    """At most `max_pairs` (winner, loser) pairs: each sampled document meets `opponents` of the other label."""
     # The sample is bounded, and with it these windows.
     by_label = Window.partitionBy("label")
     placed = labelled_sample(labels, max(1, max_pairs // (2 * opponents))).select(
@@ -125,14 +125,15 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 20_000,
         pairs = preferences.select("winner", "loser").dropna()
         pairs = step(pairs.orderBy(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs))
         judged = step(pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id")).distinct())
-        described = annotate(attach(docs.select("doc_id", "text"), judged, "left_semi"), describe, "features array<double>")
+        texts = attach(docs.select("doc_id", "text"), judged, "left_semi")
+        described = annotate(texts, describe, "features array<double>")
         table = described.groupBy("doc_id").agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
         pairs = sorted(pairs.collect())
 
     features = Lists.from_arrow(table["features"]).values.reshape(-1, len(FEATURES))
     doc_ids, features = table["doc_id"].to_numpy()[_has_words(features)], features[_has_words(features)]
     row_of = {doc_id: row for row, doc_id in enumerate(doc_ids.tolist())}
-    rows = np.array([(row_of[winner], row_of[loser]) for winner, loser in pairs if winner in row_of and loser in row_of])
+    rows = np.array([(row_of[winner], row_of[loser]) for winner, loser in pairs if {winner, loser} <= row_of.keys()])
     if not len(rows):
         return Ranker((np.zeros(1),) * len(FEATURES), np.zeros(0))
     knots = tuple(np.unique(np.quantile(column, _KNOT_LEVELS)) for column in features.T)
@@ -150,7 +151,8 @@ def cut_at_quantile(
     if (quantile is None) == (labels is None):
         raise ValueError("Give either a quantile or labels.")
     width = max(np.abs(ranker.weights).sum(), 1) / _BINS
-    binned = ranker.strengths(docs.select("doc_id", "text")).select("doc_id", F.floor(F.col("strength") / width).alias("bin"))
+    strengths = ranker.strengths(docs.select("doc_id", "text"))
+    binned = strengths.select("doc_id", F.floor(F.col("strength") / width).alias("bin"))
     binned = binned.withColumn("label", F.lit(-1)) if labels is None else binned.join(_known(labels), "doc_id", "left")
     tallies = F.count("*"), F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
     histogram = np.array(sorted(binned.where("bin IS NOT NULL").groupBy("bin").agg(*tallies).collect()))

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from daybook.llm.character_network import CharacterNetwork
 from daybook.llm.frames import annotate, flat_map
+from daybook.llm.spans import Span, merge_spans
 from daybook.llm.training import platt_scaling, sigmoid
-from daybook.llm.words import Span, merge_spans
 
 
 class Rule(NamedTuple):
@@ -74,7 +74,8 @@ def candidate_findings(docs: DataFrame) -> DataFrame:
 
     def find(batch: pa.RecordBatch) -> list:
         texts = batch["text"].to_pylist()
-        found = [(row, kind, *span, *_sighting(texts[row], span)) for row, kind, span in _candidates(batch["text"], texts)]
+        candidates = _candidates(batch["text"], texts)
+        found = [(row, kind, *span, *_sighting(texts[row], span)) for row, kind, span in candidates]
         rows, *columns = zip(*found, strict=True) if found else [()] * 7
         return [batch["doc_id"].take(pa.array(rows, pa.int64())), *columns]
 
@@ -177,7 +178,7 @@ def _windows(sightings: Sequence[Sighting]) -> tuple[np.ndarray, np.ndarray]:
         before, value = before[-_BEFORE:].rjust(_BEFORE, b"\n"), value.translate(_WITHIN)
         after = after[:_AFTER].ljust(_AFTER, b"\n")
         starts = [*range(0, len(value) - _INSIDE, _INSIDE), max(0, len(value) - _INSIDE)]
-        windows += [before + (value[start : start + _INSIDE] + after).ljust(_INSIDE + _AFTER, b"\0") for start in starts]
+        windows += [before + (value[at : at + _INSIDE] + after).ljust(_INSIDE + _AFTER, b"\0") for at in starts]
         counts.append(len(starts))
     symbols = np.frombuffer(b"".join(windows), dtype=np.uint8).reshape(-1, _BEFORE + _INSIDE + _AFTER)
     return symbols, np.array(counts, dtype=np.int64)
@@ -191,5 +192,6 @@ def _logits(network: CharacterNetwork, sightings: Sequence[Sighting]) -> np.ndar
 def _redacted(text: str | None, secrets: list[tuple], marker: str) -> str | None:
     if not secrets:
         return text
-    edges = [0, *(edge for span in merge_spans((start, end) for _, start, end, _ in secrets) for edge in span), len(text)]
+    spans = merge_spans((start, end) for _, start, end, _ in secrets)
+    edges = [0, *(edge for span in spans for edge in span), len(text)]
     return marker.join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))

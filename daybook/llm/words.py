@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from daybook.llm.arrays import Lists, hash_spans, rolling_hashes
+from daybook.llm.spans import Span
 
 # What a word is. Both patterns treat all characters beyond ASCII alike, so they apply to bytes too.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -19,9 +20,6 @@ BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SHINGLE_WORDS = 5
 NEAR_COPY_SIMILARITY = 0.75
 
-Span = tuple[int, int]
-SPANS = "array<struct<start: int, end: int>>"
-
 
 def utf8_lines(texts: pa.Array) -> Lists:
     """The bytes of each text followed by a line feed, so that no word or line runs into the next text."""
@@ -67,7 +65,7 @@ class Words:
 
 
 def shingles(words: Lists, width: int = SHINGLE_WORDS) -> Lists:
-    """The hashes of all `width` consecutive words of each list. A shorter list is one shingle; an empty one has none."""
+    """The hashes of all `width` consecutive words of each list. A shorter list is one shingle, unless it is empty."""
     # Zeros between the lists fill up the shingle of a short one.
     shifts = (width - 1) * np.arange(len(words))
     lengths = words.lengths
@@ -80,33 +78,3 @@ def shingles(words: Lists, width: int = SHINGLE_WORDS) -> Lists:
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Lists:
     """The distinct shingle hashes of each text, in ascending order."""
     return shingles(Words.of(texts).hashes, width).as_sets()
-
-
-def merge_spans(spans: Iterable[Span]) -> list[Span]:
-    """The spans in order, with those that overlap or touch made into one."""
-    merged: list[Span] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
-
-
-def cut_out(text: str, spans: Sequence[Span]) -> str:
-    """The text without the ordered, separate spans.
-
-    Of the white space on the two sides of a cut, the side with more line breaks stays, and none at an end of the text.
-    """
-    blank = " \t\n\v\f\r"
-    starts, ends = [0, *(end for _, end in spans)], [*(start for start, _ in spans), len(text)]
-    kept, gaps = [], []
-    for start, end in zip(starts, ends, strict=True):
-        piece = text[start:end]
-        opened = piece.lstrip(blank) if start else piece
-        core = opened.rstrip(blank) if end < len(text) else opened
-        gaps.append(piece[: len(piece) - len(opened)])
-        if core:
-            kept += [max(gaps, key=lambda gap: (gap.count("\n"), len(gap))) if kept else "", core]
-            gaps = [opened[len(core) :]]
-    return "".join(kept)

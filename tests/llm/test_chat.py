@@ -27,7 +27,8 @@ def test_the_maximal_conversations_equal_those_of_comparing_all_pairs(spark):
         if logs.index(log) == conv_id and not any(other[: len(log)] == log != other for other in logs)
     ]
     assert rows_of(maximal_conversations(turns(spark, rows + rows[:50]))) == expected
-    assert rows_of(format_conversations(turns(spark, rows + rows[:50])), "conv_id", "n_turns") == [r[:2] for r in expected]
+    formatted = format_conversations(turns(spark, rows + rows[:50]))
+    assert rows_of(formatted, "conv_id", "n_turns") == [row[:2] for row in expected]
 
 
 def test_only_the_last_snapshot_is_rendered_and_the_answers_are_marked(spark):

@@ -17,8 +17,9 @@ from tests.support.results import assert_same_rows, rows_of, run_sql, sql_beside
 
 TABLES = ("documents", "labels", "benchmark", "conversations")
 # Names that the operators use for results or for their own work.
-CLASHING = """score predicted label strength density terms version key row size sketch secrets n_words n_hit contaminated
-    removed_spans removed_lines chunks lines shared_keys is_wanted component_id digest part position a.b""".split()
+CLASHING = """score predicted label strength density terms version key row size sketch secrets n_words n_hit
+    contaminated removed_spans removed_lines chunks lines shared_keys is_wanted component_id digest part position
+    a.b""".split()
 
 
 def fingerprints(spark, data_dir):
@@ -53,7 +54,8 @@ def folders(sample_data, tmp_path_factory):
         rows = table.to_pylist()
         rows += [rows[n] | {column: None} for n, column in enumerate(table.column_names)] + rows[10:20]
         if name == "documents":
-            rows += [rows[0] | {"doc_id": -n, "text": text} for n, text in enumerate([*ODD_TEXTS, sentence(1, 60_000)], 1)]
+            texts = [*ODD_TEXTS, sentence(1, 60_000)]
+            rows += [rows[0] | {"doc_id": -n, "text": text} for n, text in enumerate(texts, start=1)]
         odd = wider = pa.Table.from_pylist(rows, table.schema)
         for column in CLASHING:
             wider = wider.append_column(column, pa.array([column] * len(rows)))
@@ -71,7 +73,8 @@ def test_results_equal_their_sql(spark, sample_data, query):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least_accuracy"), [(queries.quality_scores, "quality", 0.99), (queries.toxicity_scores, "toxic", 0.97)]
+    ("query", "label", "least_accuracy"),
+    [(queries.quality_scores, "quality", 0.99), (queries.toxicity_scores, "toxic", 0.985)],
 )
 def test_accuracy_on_held_out_labels(spark, sample_data, query, label, least_accuracy):
     data = str(sample_data / "sf0.1")
@@ -96,7 +99,8 @@ def test_odd_rows_further_columns_and_empty_tables(spark, folders, query):
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, folders):
     data = folders["wider"]
     docs = read_table(spark, data, "documents")
-    good = [text for (text,) in docs.join(read_table(spark, data, "labels"), "doc_id").where("quality = 1").select("text").collect()]
+    labelled = docs.join(read_table(spark, data, "labels"), "doc_id")
+    good = [text for (text,) in labelled.where("quality = 1").select("text").collect()]
     words = " ".join(sorted(filter(None, set(good)))).split()[::-1]
     one, two, three, four, five = (" ".join(words[at : at + 700]) for at in range(0, 3500, 700))
     item = read_table(spark, data, "benchmark").first().text
@@ -109,7 +113,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
         1005: f"{four[:600]} {item}",
         1006: f"{five} {' '.join(item.split()[:14]).rstrip('.,')}",
     }
-    added = spark.createDataFrame([(n, text, "new", len(text)) for n, text in planted.items()], "doc_id long, text string, source string, n_chars long")
+    rows = [(doc_id, text, "new", len(text)) for doc_id, text in planted.items()]
+    added = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
     docs = docs.unionByName(added, allowMissingColumns=True)
 
     left = set(planted)
@@ -119,7 +124,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
         docs, left = result, left - {removed}
         assert set(rows_of(docs.where("doc_id >= 1000"), "doc_id")) == set(zip(left))
     kept = [(1000, one), (1002, planted[1002]), (1006, five)]
-    assert rows_of(docs.where("doc_id >= 1000"), "doc_id", "text", "n_chars") == [(n, text, len(text)) for n, text in kept]
+    assert rows_of(docs.where("doc_id >= 1000"), "doc_id", "text", "n_chars") == [(*row, len(row[1])) for row in kept]
     assert set(rows_of(docs.where("doc_id < 1000"), *CLASHING)) == {tuple(CLASHING)}
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, data)
     assert set() < set(rows_of(mixed.where("source = 'new'"), "doc_id")) <= set(zip(left))

@@ -32,7 +32,7 @@ def test_estimates_are_exact_for_short_texts(spark):
 
 def test_estimates_of_long_texts_lie_within_four_standard_errors(spark):
     words, k = prose(1, 30_000), 1024
-    pairs = [(" ".join(words[:10_000] * 2), " ".join(words[start : start + 20_000])) for start in range(0, 12_000, 2500)]
+    pairs = [(" ".join(words[:10_000] * 2), " ".join(words[at : at + 20_000])) for at in range(0, 12_000, 2500)]
     for (resemblance, containment, size), pair in zip(estimates(spark, BottomK(k), pairs), pairs, strict=True):
         true_resemblance, true_containment, true_size = truth(*pair)
         assert resemblance == pytest.approx(true_resemblance, abs=2 / k**0.5)

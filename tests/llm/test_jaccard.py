@@ -7,7 +7,16 @@ from daybook.llm.count_tree import CountTree, count_vectors
 from daybook.llm.jaccard import drop_near_copies, jaccard_join
 from daybook.llm.linking import Similarity
 from daybook.llm.words import shingle_sets
-from tests.llm.texts import ODD_TEXTS, documents, identified, least_similar_key, prose, sentence, shingles_of, with_edits
+from tests.llm.texts import (
+    ODD_TEXTS,
+    documents,
+    identified,
+    least_similar_key,
+    prose,
+    sentence,
+    shingles_of,
+    with_edits,
+)
 from tests.support.results import assert_same_rows, rows_of
 
 

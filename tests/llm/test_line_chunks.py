@@ -36,7 +36,9 @@ def test_chunks_cover_the_text_and_do_not_move_when_lines_come_before(spark, win
 @pytest.mark.usefixtures("any_size")
 def test_only_the_first_of_equal_chunks_stays(spark):
     draw, blocks = Random(1), [lines(n, 3 * n) for n in range(8)]
-    documents_lines = [[line for _ in range(3) for line in lines(draw.random(), 2) + draw.choice(blocks)] for _ in range(40)]
+    documents_lines = [
+        [line for _ in range(3) for line in lines(draw.random(), 2) + draw.choice(blocks)] for _ in range(40)
+    ]
     docs = documents(spark, map("\n".join, documents_lines))
     seen, expected = set(), []
     for doc_id, spans in chunks_by_document(docs).items():

@@ -8,7 +8,16 @@ from daybook.llm.arrays import rolling_hashes
 from daybook.llm.paragraphs import Banding, remove_repeated_paragraphs
 from daybook.llm.passages import Anchoring
 from daybook.llm.words import Words, shingle_sets
-from tests.llm.texts import ODD_TEXTS, documents, identified, least_similar_key, prose, sentence, shingles_of, with_edits
+from tests.llm.texts import (
+    ODD_TEXTS,
+    documents,
+    identified,
+    least_similar_key,
+    prose,
+    sentence,
+    shingles_of,
+    with_edits,
+)
 from tests.support.results import rows_of
 
 
@@ -27,7 +36,7 @@ def test_tuned_bands_reach_their_recall_at_the_threshold():
 def test_removals_equal_those_of_comparing_all_paragraphs(spark):
     draw = Random(1)
     lines = [
-        [" ".join(with_edits(prose(draw.randrange(4), 90), draw, draw.randint(0, 4))) for _ in range(3)] + ["short line"]
+        [" ".join(with_edits(prose(draw.randrange(4), 90), draw, draw.randint(0, 4))) for _ in range(3)] + ["short"]
         for _ in range(40)
     ]
     sets = {(doc_id, n): shingles_of(line) for doc_id, own in enumerate(lines) for n, line in enumerate(own[:3])}
@@ -70,5 +79,6 @@ def test_the_anchors_are_the_least_runs_of_all_windows():
     texts = [sentence(n, n) for n in range(40)]
     words, anchoring = Words.of(pa.array(texts)), Anchoring(4, 9)
     keys, bounds = rolling_hashes(words.hashes.values, 4), words.hashes.bounds
-    expected = {at + np.argmin(keys[at : at + 6]) for row in range(40) for at in range(bounds[row], bounds[row + 1] - 8)}
+    windows = (at for row in range(40) for at in range(bounds[row], bounds[row + 1] - 8))
+    expected = {at + np.argmin(keys[at : at + 6]) for at in windows}
     assert set(anchoring.anchors(words).positions) == expected

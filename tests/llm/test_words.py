@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from daybook.llm.arrays import rolling_hashes, sliding_minima
-from daybook.llm.words import BARE_WORD, SPACED_WORD, Words, cut_out, merge_spans, shingle_sets
+from daybook.llm.spans import cut_out, merge_spans
+from daybook.llm.words import BARE_WORD, SPACED_WORD, Words, shingle_sets
 from tests.llm.texts import shingles_of, words_of
 
 PIECES = st.sampled_from(["a", "A", "b", "é", "É", "\U0001f600", "\0", "abcdefgh", ",", " ", " ", "\n", "\x85", "\x1c"])
