@@ -68,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _on_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], is_cut: str = "false") -> DataFrame:
-    """Apply an operator to ids and texts while the whole row waits in a struct, where no result column can replace it."""
+    """Apply an operator to ids and texts while the row waits in a struct, where no result can replace a column."""
     result = operator(docs.select("doc_id", "text", F.struct("*").alias("row")))
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
