@@ -22,7 +22,7 @@ from daybook.llm.arrays import Lists
 from daybook.llm.collisions import POSTINGS, postings, shared_postings
 from daybook.llm.count_tree import CountTree, count_vectors
 from daybook.llm.frames import attach, flat_map, identified_texts, store, stored_steps
-from daybook.llm.linking import Similarity, link_cells
+from daybook.llm.linking import Similarity, link_cells, with_set_ids
 from daybook.llm.words import NEAR_COPY_SIMILARITY, SHINGLE_WORDS, shingle_sets
 from daybook.operators.graphs import least_connected_nodes
 from daybook.operators.joins import reshuffled
@@ -63,18 +63,11 @@ def jaccard_join(docs: DataFrame, threshold: float = NEAR_COPY_SIMILARITY, width
         members = step(_route_to_cells(texts, similarity, width, step))
         wanted = attach(texts, step(members.select("doc_id", F.lit(True).alias("is_wanted")).distinct()))
         schema = "doc_id long, version long, n_shingles long, digest binary, shingles array<long>"
-        sets = step(flat_map(wanted, partial(_measure_sets, width), schema))
+        sets = step(with_set_ids(flat_map(wanted, partial(_measure_sets, width), schema)))
         documents = store(_with_representatives(sets))
-
-        nodes = documents.where("doc_id = representative")
-        node_sets = sets.where("digest IS NOT NULL").join(nodes, ["doc_id", "version"], "left_semi")
-        links = link_cells(
-            members.join(nodes, "doc_id").selectExpr("cell", "doc_id AS node", "n_shingles"),
-            node_sets.dropDuplicates(["doc_id", "version"]).selectExpr("doc_id AS node", "shingles"),
-            partial(_search_tree, similarity),
-            similarity,
-        )
-    return JaccardJoin(documents.drop("version"), links)
+        members = members.join(documents.where("doc_id = representative"), "doc_id").withColumnRenamed("doc_id", "node")
+        links = link_cells(members, sets.select("set_id", "shingles"), partial(_search_tree, similarity), similarity)
+    return JaccardJoin(documents.select("doc_id", "n_shingles", "representative"), links)
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = NEAR_COPY_SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -128,7 +121,7 @@ def _measure_sets(width: int, batch: pa.RecordBatch) -> list:
 
 
 def _with_representatives(sets: DataFrame) -> DataFrame:
-    chosen = F.min(F.struct("version", "n_shingles", "digest")).alias("chosen")
+    chosen = F.min(F.struct("version", "set_id", "n_shingles", "digest")).alias("chosen")
     documents = sets.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*")
     routed = documents.where("digest IS NOT NULL")
     firsts = routed.groupBy("digest").agg(F.min("doc_id").alias("representative"))

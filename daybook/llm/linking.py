@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import Lists, is_in_sorted
-from daybook.llm.frames import store, stored_steps
+from daybook.llm.frames import small_side, store, stored_steps
 from daybook.operators.graphs import connected_components
 from daybook.operators.joins import reshuffled
 
@@ -51,11 +51,16 @@ class Similarity:
         return -(-size * self.numerator // self.denominator)
 
 
+def with_set_ids(sets: DataFrame) -> DataFrame:
+    """Number the rows, so that one of several equal sets can be chosen without moving any. Store them before use."""
+    return sets.withColumn("set_id", F.monotonically_increasing_id())
+
+
 def link_cells(members: DataFrame, sets: DataFrame, search: CandidateSearch, similarity: Similarity) -> DataFrame:
     """Verified (source, target, jaccard) links that connect every similar pair that `search` finds within a cell.
 
-    `members` has distinct (cell, node, n_shingles) rows. `sets` has one row per `node`, with its ascending
-    `shingles` and whatever else `search` reads.
+    `members` has distinct (cell, node, set_id, n_shingles) rows. `sets` is stored and has one row per `set_id`,
+    with its ascending `shingles` and whatever else `search` reads.
     """
     spark = members.sparkSession
     tile_sets = int(spark.conf.get(TILE_SETS, str(_DEFAULT_TILE_SETS)))
@@ -65,21 +70,22 @@ def link_cells(members: DataFrame, sets: DataFrame, search: CandidateSearch, sim
         return _spanning_links(tile, search, similarity)
 
     def links_of(seats: DataFrame) -> DataFrame:
-        tiles = seats.select("cell", "tile", "node", "known").join(sets, "node").groupBy("cell", "tile")
-        return tiles.applyInArrow(link_tile, f"source {node_type}, target {node_type}, jaccard double")
+        seated = sets.join(small_side(seats.select("cell", "tile", "node", "set_id", "known")), "set_id").drop("set_id")
+        schema = f"source {node_type}, target {node_type}, jaccard double"
+        return seated.groupBy("cell", "tile").applyInArrow(link_tile, schema)
 
     with stored_steps(spark) as step:
         room = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(tile_sets))
-        members = step(members.select("cell", "node", room.alias("room")))
+        members = step(members.select("cell", "node", "set_id", room.alias("room")))
         cells = members.groupBy("cell").agg(F.count("*").alias("size"), F.sum("room").alias("load")).where("size > 1")
-        seats = members.join(reshuffled(cells), "cell")
-        links = store(links_of(seats.withColumns({"tile": _block(F.col("load"), tile_sets), "known": F.col("node")})))
-        divided = step(seats.where(F.col("load") > tile_sets).select(*members.columns))
+        seats = step(members.join(reshuffled(cells), "cell").withColumn("tile", _block(F.col("load"), tile_sets)))
+        links = store(links_of(seats.withColumn("known", F.col("node"))))
+        divided = seats.where(F.col("load") > tile_sets)
         if divided.isEmpty():
             return links
         classed = divided.join(connected_components(links.select("source", "target")), "node", "left")
         classed = step(classed.select(*members.columns, F.coalesce("component", "node").alias("known")))
-        return links.union(store(links_of(_seats_across_classes(classed, tile_sets))))
+        return links.union(store(links_of(step(_seats_across_classes(classed, tile_sets)))))
 
 
 def _block(load: Column, tile_sets: int) -> Column:
@@ -102,7 +108,7 @@ def _seats_across_classes(members: DataFrame, tile_sets: int) -> DataFrame:
     met_blocks = stray_blocks + F.when(is_stray, F.ceil(core_load / tile_sets)).otherwise(0)
     return (
         members.join(reshuffled(cells), "cell")
-        .select("cell", "node", "known", own.alias("own"), F.explode(F.sequence(F.lit(0), met_blocks - 1)).alias("met"))
+        .select(*members.columns, own.alias("own"), F.explode(F.sequence(F.lit(0), met_blocks - 1)).alias("met"))
         .withColumn("tile", F.shiftleft(F.least("own", "met"), 32) + F.greatest("own", "met"))
     )
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from daybook.llm.arrays import Lists, is_in_sorted, scramble
 from daybook.llm.collisions import POSTINGS, postings, shared_postings
-from daybook.llm.frames import annotate, attach, flat_map, identified_texts, store, stored_steps
-from daybook.llm.linking import Similarity, link_cells
+from daybook.llm.frames import annotate, attach, flat_map, identified_texts, small_side, store, stored_steps
+from daybook.llm.linking import Similarity, link_cells, with_set_ids
 from daybook.llm.passages import Anchoring, repeated_passages
 from daybook.llm.spans import SPANS, cut_out, merge_spans
 from daybook.llm.words import NEAR_COPY_SIMILARITY, SHINGLE_WORDS, Words, shingles
@@ -130,13 +130,14 @@ def _repeated_paragraphs(
     """(doc_id, version, start, end) in words, for each paragraph whose component begins in an earlier document."""
     schema = "doc_id long, version long, start int, end int, node binary, shingles array<long>, keys array<long>"
     colliding = flat_map(suspects, partial(_colliding_paragraphs, find_paragraphs), schema)
-    paragraphs = step(colliding.withColumn("n_shingles", F.size("shingles")))
+    paragraphs = step(with_set_ids(colliding).withColumn("n_shingles", F.size("shingles")))
     # Equal paragraphs are one node, and the buckets that have the same least node are one cell.
-    buckets = paragraphs.select("node", "n_shingles", "keys").distinct().withColumn("key", F.explode("keys"))
-    cells = buckets.groupBy("key").agg(F.min(F.xxhash64("node")).alias("cell"), F.count("*").alias("size"))
-    members = buckets.drop("keys").join(reshuffled(cells.where("size > 1")), "key")
-    sets = paragraphs.select("node", "shingles", "keys").dropDuplicates(["node"])
-    links = link_cells(members.select("cell", "node", "n_shingles").distinct(), sets, _search_bands, similarity)
+    chosen = step(paragraphs.groupBy("node").agg(F.min("set_id").alias("set_id")).select("set_id"))
+    nodes = paragraphs.join(small_side(chosen), "set_id")
+    buckets = nodes.select("set_id", F.explode("keys").alias("key"))
+    cells = buckets.groupBy("key").agg(F.min("set_id").alias("cell"), F.count("*").alias("size")).where("size > 1")
+    members = buckets.join(reshuffled(cells), "key").select("cell", "set_id").distinct().join(paragraphs, "set_id")
+    links = link_cells(members, paragraphs.select("set_id", "shingles", "keys"), _search_bands, similarity)
 
     classed = paragraphs.join(connected_components(links.select("source", "target")), "node", "left").select(
         "doc_id", "version", "start", "end", F.coalesce("component", "node").alias("component")
