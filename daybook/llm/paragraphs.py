@@ -22,10 +22,11 @@ from daybook.llm.collisions import POSTINGS, postings, shared_postings
 from daybook.llm.frames import annotate, attach, flat_map, identified_texts, small_side, store, stored_steps
 from daybook.llm.linking import Similarity, link_cells, with_set_ids
 from daybook.llm.passages import Anchoring, repeated_passages
-from daybook.llm.spans import SPANS, cut_out, merge_spans
+from daybook.llm.spans import SPANS, cut_out, merge_spans, spans_of
 from daybook.llm.words import NEAR_COPY_SIMILARITY, SHINGLE_WORDS, Words, shingles
 from daybook.operators.graphs import connected_components
 from daybook.operators.joins import reshuffled
+from daybook.operators.reshape import union_all
 
 
 @dataclass(frozen=True)
@@ -110,9 +111,11 @@ def remove_repeated_paragraphs(
             step(_repeated_paragraphs(suspects, find_paragraphs, Similarity.of(threshold), step)),
         ]
         spans = F.collect_set(F.struct("start", "end")).alias("removed_spans")
-        removals = store(repeats[0].unionByName(repeats[1]).groupBy("doc_id", "version").agg(spans))
+        removals = union_all(*repeats).groupBy("doc_id", "version").agg(spans)
+        removals = store(annotate(removals, _merged, f"removed_spans {SPANS}", spans=F.col("removed_spans")))
     schema = f"text string, n_removed_words long, removed_spans {SPANS}"
-    return annotate(attach(docs, removals), _cut, schema, text=F.col("text").cast("string"), spans=F.col("removed_spans"))
+    inputs = {"text": F.col("text").cast("string"), "spans": F.col("removed_spans")}
+    return annotate(attach(docs, removals), _cut, schema, **inputs)
 
 
 def _all_keys(find_paragraphs: Callable, anchoring: Anchoring, batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -166,12 +169,15 @@ def _search_bands(tile: pa.Table, sets: Lists) -> Callable[[int], np.ndarray]:
     return colliding
 
 
+def _merged(batch: pa.RecordBatch) -> list[list]:
+    return [[merge_spans(spans) for spans in spans_of(batch["spans"])]]
+
+
 def _cut(batch: pa.RecordBatch) -> list[list]:
     texts, counts, removed = batch["text"].to_pylist(), [0] * len(batch), [[]] * len(batch)
     rows = np.flatnonzero(batch["spans"].is_valid())
     words = Words.of(batch["text"].take(rows))
-    for index, (row, spans) in enumerate(zip(rows, batch["spans"].take(rows).to_pylist(), strict=True)):
-        word_spans = merge_spans((span["start"], span["end"]) for span in spans)
+    for index, (row, word_spans) in enumerate(zip(rows, spans_of(batch["spans"].take(rows)), strict=True)):
         counts[row] = sum(end - start for start, end in word_spans)
         removed[row] = words.character_spans(index, word_spans)
         texts[row] = cut_out(texts[row], removed[row])
