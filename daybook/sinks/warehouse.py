@@ -217,7 +217,9 @@ class KeyedTable(Table):
         self.key = list(spec.key)
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """The current rows. They always take both layers."""
+        """The current rows; or all rows, superseded ones too, of the layers given."""
+        if partitions is not None:
+            return super().read(partitions)
         settled = super().read([self._SETTLED])
         if not self._folders.exists(self._partition_path(self._CHANGED)):
             return settled
@@ -242,8 +244,10 @@ class KeyedTable(Table):
             self.compact()
 
     def compact(self) -> None:
-        layers = self.spark.range(2).toDF("layer")
-        self.rewrite(layers, self.read(), lambda current: current.withColumn("layer", F.lit(self._SETTLED)))
+        """Fold the changes into the settled layer. If that is cut short, the changes still say the same."""
+        self.finish_interrupted_rewrite()
+        current = self.read().withColumn("layer", F.lit(self._SETTLED))
+        self.rewrite(self.spark.range(2).toDF("layer"), current, lambda _: current)
 
 
 def _outside(rows: DataFrame, scope: DataFrame) -> DataFrame:
