@@ -1,9 +1,10 @@
 """Keeping test items out of training text, by streaming the text through a suffix automaton of the items."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import partial, reduce
+from functools import cache, partial
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -12,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.automaton import ROOT, SuffixAutomaton
-from daybook.llm.frames import annotate, store
+from daybook.llm.frames import annotate, flat_map, small_side, store
 from daybook.llm.spans import SPANS, Span, cut_out, merge_spans, spans_of
 from daybook.llm.words import BARE_WORD, Words
+from daybook.operators.reshape import union_all
 
-_MATCHES = f"n_words long, longest_match long, item_ids array<string>, removed_spans {SPANS}"
-_NO_MATCHES = {"longest_match": "0L", "item_ids": "array()::array<string>", "removed_spans": f"array()::{SPANS}"}
+_MATCHES = {"longest_match": "long", "item_ids": "array<string>", "removed_spans": SPANS}
+_MATCH_SCHEMA = ", ".join(map(" ".join, _MATCHES.items()))
+_DIGEST = "_daybook_digest"
 
 
 class BenchmarkIndex:
@@ -91,43 +94,56 @@ def decontaminate(
     reported as the empty string, and items that share an id count once.
 
     An automaton takes some 150 times the bytes of its items. A benchmark larger than `shard_bytes` is therefore
-    dealt into shards of about that size, with one pass over the corpus for each. No pass shuffles.
+    dealt into shards of about that size. Each further shard costs one more scan, of which only the hits are stored.
     """
-    items = benchmark.select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.col("text").cast("string")
-    ).distinct()
+    text = F.col("text").cast("string")
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), text).distinct()
     shards = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
 
-    def add_matches(rows: DataFrame, shard: int) -> DataFrame:
-        index = BenchmarkIndex(items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow(), window)
-        inputs = {name: F.col(name) for name in _NO_MATCHES} | {"text": F.col("text").cast("string")}
-        if shard < shards - 1:
-            return store(annotate(rows, partial(_match, index), _MATCHES, **inputs))
-        return annotate(rows, partial(_match_and_cut, index), f"text string, n_hit long, {_MATCHES}", **inputs)
+    def index(shard: int) -> BenchmarkIndex:
+        return BenchmarkIndex(items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow(), window)
 
-    unmatched = docs.withColumns({name: F.expr(value) for name, value in _NO_MATCHES.items()})
+    docs = _with_matches(docs, map(index, range(1, shards)))
+    inputs = {"text": text} | {name: F.col(name) for name in _MATCHES}
+    schema = f"text string, n_words long, n_hit long, {_MATCH_SCHEMA}"
     part, whole = Fraction(max_coverage).limit_denominator(1_000_000).as_integer_ratio()
     is_covered = (F.col("n_hit") > 0) & (F.col("n_hit") * whole >= F.col("n_words") * part)
-    return reduce(add_matches, range(shards), unmatched).withColumn("contaminated", is_covered)
+    return annotate(docs, partial(_match_and_cut, index(0)), schema, **inputs).withColumn("contaminated", is_covered)
 
 
-def _match(index: BenchmarkIndex, batch: pa.RecordBatch, words: Words | None = None) -> list:
-    """The columns of `_MATCHES`, those of earlier shards included. Spans are still counted in words."""
-    words = words or Words.of(batch["text"], BARE_WORD)
-    longest, item_ids = batch["longest_match"].to_pylist(), list(map(set, batch["item_ids"].to_pylist()))
-    spans = spans_of(batch["removed_spans"])
+def _with_matches(docs: DataFrame, indexes: Iterable[BenchmarkIndex]) -> DataFrame:
+    """`docs` with the columns of `_MATCHES` for what these shards find, and nulls where they find nothing."""
+    texts = docs.select(F.col("text").cast("string"))
+    hits = [store(flat_map(texts, partial(_hits, index), f"{_DIGEST} string, {_MATCH_SCHEMA}")) for index in indexes]
+    if not hits:
+        return docs.withColumns({name: F.lit(None).cast(kind) for name, kind in _MATCHES.items()})
+    gathered = (F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "removed_spans"))
+    by_text = store(union_all(*hits).groupBy(_DIGEST).agg(F.max("longest_match").alias("longest_match"), *gathered))
+    is_same_text = F.sha2(F.col("text").cast("string"), 256) == F.col(_DIGEST)
+    return docs.drop(*_MATCHES).join(small_side(by_text), is_same_text, "left").drop(_DIGEST)
+
+
+def _hits(index: BenchmarkIndex, batch: pa.RecordBatch) -> list:
+    """The text's digest and the columns of `_MATCHES` for each stretch with hits. Spans are still counted in words."""
+    digest = cache(lambda row: sha256(batch["text"][row].as_buffer()).hexdigest())
+    stretches = index.find(Words.of(batch["text"], BARE_WORD))
+    found = [(digest(row), longest, sorted(items), merge_spans(spans)) for row, longest, items, spans in stretches]
+    return list(zip(*found, strict=True)) or [()] * (1 + len(_MATCHES))
+
+
+def _match_and_cut(index: BenchmarkIndex, batch: pa.RecordBatch) -> list:
+    words = Words.of(batch["text"], BARE_WORD)
+    longest, spans = batch["longest_match"].fill_null(0).to_pylist(), spans_of(batch["removed_spans"])
+    item_ids = [set(items or ()) for items in batch["item_ids"].to_pylist()]
     for row, matched, items, more_spans in index.find(words):
         longest[row] = max(longest[row], matched)
         item_ids[row].update(items)
         spans[row] += more_spans
-    return [words.hashes.lengths, longest, list(map(sorted, item_ids)), list(map(merge_spans, spans))]
-
 
-def _match_and_cut(index: BenchmarkIndex, batch: pa.RecordBatch) -> list:
-    words = Words.of(batch["text"], BARE_WORD)
-    *found, spans = _match(index, batch, words)
-    texts, n_hit = batch["text"].to_pylist(), [sum(end - start for start, end in own) for own in spans]
-    for row in np.flatnonzero(n_hit):
-        spans[row] = words.character_spans(row, spans[row])
+    texts, n_hit = batch["text"].to_pylist(), [0] * len(batch)
+    for row in np.flatnonzero(longest):
+        word_spans = merge_spans(spans[row])
+        n_hit[row] = sum(end - start for start, end in word_spans)
+        spans[row] = words.character_spans(row, word_spans)
         texts[row] = cut_out(texts[row], spans[row])
-    return [texts, n_hit, *found, spans]
+    return [texts, words.hashes.lengths, n_hit, longest, list(map(sorted, item_ids)), spans]

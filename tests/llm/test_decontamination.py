@@ -47,7 +47,7 @@ def test_hits_equal_those_of_trying_every_window(spark, shard_bytes):
     items = benchmark(spark, enumerate(map(" ".join, items)))
     found = decontaminate(documents(spark, map(" ".join, texts)), items, window=6, shard_bytes=shard_bytes)
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "text") == expected
-    assert "Exchange" not in plan_of(found)
+    assert "hashpartitioning" not in plan_of(found)
 
 
 def test_the_length_and_coverage_limits(spark):
