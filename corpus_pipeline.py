@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.folders import scratch_removed_afterwards
 from daybook.llm.decontamination import decontaminate
-from daybook.llm.frames import read_table, store
+from daybook.llm.frames import read_table, store, stored_steps
 from daybook.llm.jaccard import drop_near_copies
 from daybook.llm.line_chunks import remove_repeated_chunks
 from daybook.llm.quality import fit_quality_model
@@ -62,9 +62,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet to the checkpoint folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last_stage) = STAGES
+    with stored_steps(spark) as step:
+        for _, stage in filters:
+            docs = step(stage(spark, docs, sf_dir))
+        return store(last_stage(spark, docs, sf_dir))
 
 
 def _on_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], is_cut: str = "false") -> DataFrame:
