@@ -59,6 +59,10 @@ class OrderedGroups:
     def distinct(self) -> OrderedGroups:
         return self.apply(lambda rows: rows.distinct())
 
+    def stored(self) -> OrderedGroups:
+        """For use between two steps. Once a group is cut, each step reads its input twice."""
+        return self.apply(materialize) if self.has_cuts else self
+
     def reorder(self, *order: str) -> OrderedGroups:
         """The same groups in another order, which may use the columns added so far."""
         if self.has_cuts:

@@ -20,6 +20,7 @@ def route_history(fills: DataFrame) -> DataFrame:
         .distinct()
         .following(next=F.struct("omnibus_name", "route_name", "executed_at"))
         .apply(lambda rows: rows.withColumn("ends_version", F.expr(changes_next).cast("bigint")))
+        .stored()
         .running_sum(versions_ended=F.col("ends_version"))
         .rows
     )
