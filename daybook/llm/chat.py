@@ -6,6 +6,7 @@ it gained. Training on all those snapshots would weigh its opening many times. O
 `turns` has (conv_id, turn, role, text) rows; other columns are ignored. Rows without `conv_id` are left out, and
 repeated rows count once. A null role is `unknown` and a null text is empty. Turns are in the order of `turn`, with
 nulls last and ties by a hash of their content. Only that order matters, not the numbers themselves.
+An empty table gives an empty result.
 """
 
 import re

@@ -1,4 +1,7 @@
-"""Keeping test items out of training text, by streaming the text through a suffix automaton of the items."""
+"""Keeping test items out of training text, by streaming the text through a suffix automaton of the items.
+
+Null ids, repeated rows, further columns and empty tables are handled as `daybook.llm` describes.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator

@@ -3,6 +3,8 @@
 A sketch is a uniform sample of the text's distinct shingles, and the same shingles are drawn from every text. So the
 sketch of a union follows from the sketches of its parts, and two sketches tell how far two texts overlap. All
 estimates are exact while there are fewer than `k` shingles; beyond that their error shrinks as 1 / sqrt(k).
+
+Null ids, repeated rows, further columns and empty tables are handled as `daybook.llm` describes.
 """
 
 from collections.abc import Sequence

@@ -6,6 +6,8 @@ and the pairs that survive are verified on their whole sets of 64-bit shingle ha
 
 The filter rests on this: if all sets are sorted alike and two of them share at least `o` shingles, then the
 first `k` that they share lie within the first `size - o + k` of each.
+
+Null ids, repeated rows, further columns and empty tables are handled as `daybook.llm` describes.
 """
 
 from collections.abc import Callable

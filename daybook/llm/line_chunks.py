@@ -3,6 +3,8 @@
 Removing every repeated line would also take headings, closing braces and short replies. Here lines are grouped
 into chunks of two or more, and only a chunk that repeats as a whole goes. A boundary depends on the few lines
 around it alone, so the same lines are cut in the same places however many lines come before them.
+
+Null ids, repeated rows, further columns and empty tables are handled as `daybook.llm` describes.
 """
 
 from functools import partial

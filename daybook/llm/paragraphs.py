@@ -3,6 +3,8 @@
 Paragraphs are found by MinHash banding. Those that collide in a band are verified by their exact Jaccard
 similarity, verified links are followed to components, and each component stays only in its earliest document.
 A passage that was pasted into a longer paragraph leaves the two paragraphs dissimilar; `passages` finds those.
+
+Null ids, repeated rows, further columns and empty tables are handled as `daybook.llm` describes.
 """
 
 from __future__ import annotations

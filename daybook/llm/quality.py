@@ -4,6 +4,8 @@ The chance that one document is preferred to another is the logistic function of
 strengths, and a strength is linear in features of the text. So the weights are a logistic regression on the
 feature differences of preference pairs. Strengths have no natural zero: the line between good and bad is a
 quantile of the strengths of the whole corpus.
+
+Null ids, repeated rows, further columns and empty tables are handled as `daybook.llm` describes.
 """
 
 from __future__ import annotations

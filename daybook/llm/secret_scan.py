@@ -2,6 +2,8 @@
 
 A candidate is any long token that does not read as a plain word or number. The network sees each candidate with
 the text around it, which is what tells a key from a version, a file name or a request id.
+
+Null ids, repeated rows, further columns and empty tables are handled as `daybook.llm` describes.
 """
 
 from __future__ import annotations

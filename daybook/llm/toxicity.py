@@ -1,4 +1,7 @@
-"""Toxicity by a weighted lexicon, matched in one pass over each folded text by an Aho-Corasick automaton."""
+"""Toxicity by a weighted lexicon, matched in one pass over each folded text by an Aho-Corasick automaton.
+
+Null ids, repeated rows, further columns and empty tables are handled as `daybook.llm` describes.
+"""
 
 from __future__ import annotations
 
