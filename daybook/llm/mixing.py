@@ -7,6 +7,7 @@ target, and every stretch of the mix, however short, has nearly the target propo
 
 A document's size is its number of words. A null or blank text has none and is never taken. A null source is a
 source and a null id is an id. Rows that are equal in id, source and text count once; other columns are ignored.
+An empty table gives an empty mix.
 """
 
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from daybook.llm.frames import small_side, store
 from daybook.llm.words import SPACED_WORD
 from daybook.operators.joins import join_null_safe
 from daybook.operators.ordered import OrderedGroups
+from daybook.operators.reshape import union_all
 from daybook.operators.reuse import evaluate_once
 
 _DOCUMENT = ["doc_id", "source", "version"]
@@ -50,9 +52,9 @@ class Mix:
         """The pieces with their `text`, cut from the `docs` that were measured. They join up to the whole texts."""
         place = [name for name in self.pieces.columns if name not in _DOCUMENT]
         wanted = self.pieces.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*place)).alias("pieces"))
-        wanted = join_null_safe(wanted, self.sizes, _DOCUMENT, "inner").withColumn("document", F.struct(*_DOCUMENT))
-        # Grouped and joined by one key, so that the texts are shuffled once.
-        texts = _versioned(docs).select(F.struct(*_DOCUMENT).alias("document"), "text").dropDuplicates(["document"])
+        # One aggregation joins the three and merges repeated rows, so the texts are shuffled once.
+        known = (F.first(name, ignorenulls=True).alias(name) for name in ("text", "size", "pieces"))
+        texts = union_all(_versioned(docs), self.sizes, wanted).groupBy(*_DOCUMENT).agg(*known)
         is_cut = F.exists("pieces", lambda piece: piece["n_words"] < F.col("size"))
         words = F.when(is_cut, F.regexp_extract_all("text", F.lit(rf"\s*+{SPACED_WORD}\s*+"), 0))
 
@@ -60,7 +62,7 @@ class Mix:
             own = F.slice("words", (piece["first_word"] + 1).cast("int"), piece["n_words"].cast("int"))
             return piece.withField("text", F.coalesce(F.array_join(own, ""), "text"))
 
-        split = evaluate_once(texts.join(wanted, "document"), words=words)
+        split = evaluate_once(texts.where("pieces IS NOT NULL"), words=words)
         return split.select("doc_id", "source", F.inline(F.transform("pieces", with_text)))
 
 
