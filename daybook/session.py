@@ -18,7 +18,7 @@ DEFAULT_SETTINGS = {
     # A few months of daily partitions are listed faster than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Rows hold whole files and texts, so a batch for Python is bounded by its bytes rather than its rows.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keep streaming state off the heap, and checkpoint only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
