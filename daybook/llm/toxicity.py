@@ -7,9 +7,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.arrays import Lists
 from daybook.llm.folding import folded_words
 from daybook.llm.frames import annotate, attach, flat_map, stored_steps
-from daybook.llm.training import labelled_sample, platt_scaling
+from daybook.llm.training import fit_sparse_logistic, labelled_sample, platt_scaling
 
 # A starting lexicon of English insults, with weights on the scale of log odds. A final * allows any ending.
 SEED_TERMS = {
@@ -64,9 +65,11 @@ EXCEPTIONS = (
 # Added to every text's length, so that one word in a very short text is not an enormous density.
 _PRIOR_WORDS = 20
 _STEM_LENGTHS = range(4, 9)
-# A learnt term makes toxicity at least twelve times as likely.
-_LEAST_WEIGHT = 2.5
-_VOTES_PER_TEXT = 2
+# A candidate term makes toxicity at least twice as likely.
+_LEAST_ODDS_RATIO = 2
+# Weights are log odds in a text of so many words.
+_TYPICAL_WORDS = 300
+_WEIGHT_PENALTY = 2
 
 
 @dataclass(frozen=True)
@@ -81,6 +84,16 @@ class Lexicon:
         weights = {_pattern(term): float(weight) for term, weight in terms.items()}
         return cls(weights, frozenset(map(_pattern, exceptions)))
 
+    def raised_by(self, additions: Mapping[str, float]) -> Lexicon:
+        """This lexicon with more weight on some patterns, old or new, and so on all patterns that begin with them."""
+
+        def weight(pattern: str) -> float:
+            beginnings = [pattern[:length] for length in range(1, len(pattern) + 1)]
+            own = max((self.weights[part] for part in beginnings if part in self.weights), default=0.0)
+            return own + math.fsum(additions.get(part, 0) for part in beginnings)
+
+        return replace(self, weights={pattern: weight(pattern) for pattern in (*self.weights, *additions)})
+
     def matches(self, words: list[str]) -> list[str]:
         """The patterns found, in order: the heaviest of those that start at one word, unless it is in an exception."""
         if not self.weights:
@@ -139,6 +152,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Add the words and stems that mark toxic documents to the `seed` lexicon, and calibrate the scores.
 
+    The weights are fitted together. A term that only keeps insults company gets none, and one that harmless texts
+    use too gets so little that it takes several to convict.
+
     `labels` has (doc_id, label) rows, where 1 is toxic. At most `per_class` documents of each label are read, and at
     most `max_terms` terms are learnt. Null labels and those of absent or empty documents are ignored, and copies of
     a text count once. Without both kinds of label the model is the seed lexicon with the default line.
@@ -151,8 +167,7 @@ def fit_toxicity_model(
         if len(sizes) < 2:
             return ToxicityModel(seed)
         candidates = _telling_patterns(sample, toxic=sizes[1], clean=sizes[0], max_terms=max_terms)
-        needed = _needed_patterns(sample.where("label = 1"), replace(seed, weights=candidates))
-        lexicon = replace(seed, weights={**seed.weights, **{pattern: candidates[pattern] for pattern in needed}})
+        lexicon = seed.raised_by(_fitted_weights(sample, seed, candidates))
         measured = np.array(sorted(lexicon.measure(sample).select(F.log1p("density"), "label").collect()))
     slope, intercept = platt_scaling(*measured.T)
     # The sample may hold the labels in other proportions than the table does.
@@ -167,8 +182,14 @@ def _pattern(term: str) -> str:
     return " " + " ".join(words) + ("" if term.endswith("*") else " ")
 
 
-def _telling_patterns(sample: DataFrame, toxic: int, clean: int, max_terms: int) -> dict[str, float]:
-    """The words and stems that are far likelier in toxic documents, with their log odds ratios, the surest first.
+def _word_patterns(words: Collection[str]) -> list[str]:
+    """The patterns that can be learnt from these words: each whole word, and its stems."""
+    stems = (f" {word[:length]}" for length in _STEM_LENGTHS for word in words if len(word) >= length)
+    return [*stems, *(f" {word} " for word in words)]
+
+
+def _telling_patterns(sample: DataFrame, toxic: int, clean: int, max_terms: int) -> list[str]:
+    """The words and stems that are likelier in toxic documents than chance explains, the surest first.
 
     Of equally sure ones the longer goes first, so that a stem is no more general than the labels warrant.
     """
@@ -176,9 +197,7 @@ def _telling_patterns(sample: DataFrame, toxic: int, clean: int, max_terms: int)
     def count_documents(batch: pa.RecordBatch) -> list[list]:
         counts = Counter(), Counter()
         for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
-            words = set(folded_words(text))
-            stems = {f" {word[:length]}" for length in _STEM_LENGTHS for word in words if len(word) >= length}
-            counts[label].update([*stems, *(f" {word} " for word in words)])
+            counts[label].update(set(_word_patterns(set(folded_words(text)))))
         patterns = list(counts[0].keys() | counts[1].keys())
         return [patterns, *([own.get(pattern, 0) for pattern in patterns] for own in counts)]
 
@@ -198,20 +217,30 @@ def _telling_patterns(sample: DataFrame, toxic: int, clean: int, max_terms: int)
         flat_map(sample, count_documents, "pattern string, in_clean long, in_toxic long")
         .groupBy("pattern")
         .agg(weight.alias("weight"), evidence.alias("evidence"))
-        .where((F.col("weight") >= _LEAST_WEIGHT) & (F.col("evidence") >= math.log(toxic + clean)))
+        .where((F.col("weight") >= math.log(_LEAST_ODDS_RATIO)) & (F.col("evidence") >= math.log(toxic + clean) / 2))
         .orderBy(F.desc("evidence"), F.desc(F.length("pattern")), "pattern")
         .limit(max_terms)
     )
-    return dict(telling.select("pattern", "weight").collect())
+    return [row.pattern for row in telling.collect()]
+
 
+def _fitted_weights(sample: DataFrame, seed: Lexicon, candidates: list[str]) -> dict[str, float]:
+    """What each candidate must add to the seed lexicon to explain the labels. Only counts leave the tasks."""
+    numbers = {pattern: number for number, pattern in enumerate(candidates)}
 
-def _needed_patterns(toxic_texts: DataFrame, candidates: Lexicon) -> list[str]:
-    """The candidates among the surest matches of at least two toxic texts. The rest only keep such terms company."""
+    def count_candidates(batch: pa.RecordBatch) -> list[list]:
+        texts = list(map(folded_words, batch["text"].to_pylist()))
+        found = [Counter(numbers[own] for own in _word_patterns(words) if own in numbers) for words in texts]
+        return [list(map(len, texts)), list(map(list, found)), [list(counts.values()) for counts in found]]
 
-    def surest(ranks: dict[str, int], batch: pa.RecordBatch) -> list[list]:
-        matches = (candidates.matches(folded_words(text)) for text in batch["text"].to_pylist())
-        return [[pattern for found in matches for pattern in sorted(set(found), key=ranks.get)[:_VOTES_PER_TEXT]]]
+    counted = annotate(seed.measure(sample), count_candidates, "n_words long, found array<int>, counts array<int>")
+    table = counted.select("label", "density", "n_words", "found", "counts", F.xxhash64("text", "label").alias("draw"))
+    table = table.toArrow().sort_by("draw")
 
-    ranks = {pattern: rank for rank, pattern in enumerate(candidates.weights)}
-    votes = flat_map(toxic_texts, partial(surest, ranks), "pattern string").groupBy("pattern").count()
-    return sorted(pattern for pattern, _ in votes.where("count > 1").collect())
+    found, counts = Lists.from_arrow(table["found"]), Lists.from_arrow(table["counts"])
+    rates = counts.values * (_TYPICAL_WORDS / (table["n_words"].to_numpy() + _PRIOR_WORDS))[found.owners]
+    by_candidate, holders = np.argsort(found.values, kind="stable"), np.bincount(found.values, minlength=len(numbers))
+    rows, values = (Lists.of_lengths(column[by_candidate], holders) for column in (found.owners, rates))
+    offsets = table["density"].to_numpy() * _TYPICAL_WORDS / 100
+    weights = fit_sparse_logistic(rows, values, offsets, table["label"].to_numpy(), _WEIGHT_PENALTY)
+    return {pattern: weight for pattern, weight in zip(candidates, weights.tolist(), strict=True) if weight > 0}

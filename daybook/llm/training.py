@@ -6,7 +6,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.arrays import Lists
+
 _NEWTON_STEPS = 100
+# Coordinate descent looks at all features in so many sweeps, each followed by some over those that have a weight.
+_FULL_SWEEPS, _SHORT_SWEEPS = 4, 8
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -47,6 +51,36 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float) -> n
     return weights
 
 
+def fit_sparse_logistic(
+    rows: Lists, values: Lists, offsets: np.ndarray, targets: np.ndarray, penalty: float
+) -> np.ndarray:
+    """Non-negative weights with little logistic loss plus `penalty` times their sum, which leaves most of them zero.
+
+    Feature `i` has `values[i]` in the distinct `rows[i]` and is zero elsewhere. A row's logit also has its offset
+    and a common intercept, which is not returned. Of equal features only the first can get a weight.
+    """
+    logits = offsets.astype(float)
+
+    def descend(held: np.ndarray | slice, amounts: np.ndarray, cost: float, least_step: float) -> float:
+        chances = sigmoid(logits[held])
+        slope, curvature = amounts @ (chances - targets[held]) + cost, amounts**2 @ (chances * (1 - chances))
+        # Newton's step is limited, since the curvature vanishes where the rows are judged with confidence.
+        step = min(max(-slope / (curvature + 1e-3), -1, least_step), 1)
+        logits[held] += step * amounts
+        return step
+
+    firsts = {}
+    for feature, digests in enumerate(zip(rows.digests(), values.digests(), strict=True)):
+        firsts.setdefault(digests, feature)
+    weights, ones = np.zeros(len(rows)), np.ones(len(targets))
+    logits += np.log(targets.mean() / (1 - targets.mean()))
+    for is_full in [True, *[False] * _SHORT_SWEEPS] * _FULL_SWEEPS:
+        descend(slice(None), ones, 0, -1)
+        for feature in firsts.values() if is_full else np.flatnonzero(weights):
+            weights[feature] += descend(rows[feature], values[feature], penalty, -weights[feature])
+    return weights
+
+
 def platt_scaling(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The slope and intercept that turn `values` into the log odds of label 1.
 

@@ -2,10 +2,13 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 
+from daybook.llm.arrays import Lists
 from daybook.llm.folding import folded_words
 from daybook.llm.toxicity import Lexicon, ToxicityModel, fit_toxicity_model
+from daybook.llm.training import fit_sparse_logistic
 from tests.llm.texts import ODD_TEXTS, documents, prose, sentence
 from tests.support.results import rows_of
 
@@ -43,6 +46,25 @@ def test_matches_equal_those_of_trying_every_term_at_every_word():
         assert found(" ".join(words), lexicon) == [max(own, key=terms.get).rstrip("*") for own in fitting if own]
 
 
+def test_a_raised_stem_raises_the_terms_that_begin_with_it():
+    raised = Lexicon.of({"grum*": 4, "grumvat": 5, "zorp": 3}).raised_by({" grumv": 1, " grumvo ": 2, " snarf ": 6})
+    assert raised.weights == {" grum": 4, " grumv": 5, " grumvat ": 6, " grumvo ": 7, " zorp ": 3, " snarf ": 6}
+
+
+def test_only_the_features_that_explain_labels_get_a_weight():
+    targets = (np.arange(1000) < 100).astype(int)
+    sure, doubtful, companion, harmless = range(50), range(50, 150), [*range(30), *range(200, 230)], range(300, 900)
+    features = [sure, sure, doubtful, companion, harmless]
+    rows = Lists.of_lengths(np.concatenate(features), list(map(len, features)))
+    weights = fit_sparse_logistic(rows, Lists(np.ones(len(rows.values)), rows.bounds), np.zeros(1000), targets, 2)
+    assert weights[0] > weights[2] > 0 and not weights[[1, 3, 4]].any()
+
+
+def test_labels_that_no_word_explains_leave_the_lexicon_as_it_is(spark):
+    labels = spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, label int")
+    assert fit_toxicity_model(documents(spark, ["same words"] * 2), labels).lexicon == Lexicon.of()
+
+
 def test_the_same_insults_weigh_less_in_a_longer_text(spark):
     texts = [f"stupid m0ron {sentence(1, length)}" for length in (5, 2000, 50_000)]
     scored = rows_of(ToxicityModel(Lexicon.of()).score(documents(spark, texts + ODD_TEXTS)))
