@@ -24,7 +24,7 @@ from daybook.llm.arrays import Lists
 from daybook.llm.collisions import POSTINGS, postings, shared_postings
 from daybook.llm.count_tree import CountTree, count_vectors
 from daybook.llm.frames import attach, flat_map, identified_texts, store, stored_steps
-from daybook.llm.linking import Similarity, link_cells, with_set_ids
+from daybook.llm.linking import Similarity, link_cells, pair_cells, with_set_ids
 from daybook.llm.words import NEAR_COPY_SIMILARITY, SHINGLE_WORDS, shingle_sets
 from daybook.operators.graphs import least_connected_nodes
 from daybook.operators.joins import reshuffled
@@ -53,13 +53,44 @@ class JaccardJoin(NamedTuple):
         )
 
 
+class SimilarPairs(JaccardJoin):
+    """A join whose `links` are all the similar pairs of representatives, each once."""
+
+    def link_counts(self) -> DataFrame:
+        """(doc_id, n_links): how many other documents each one is similar to, its copies included."""
+        classes = self.documents.groupBy("representative").agg(F.count("*").alias("copies"))
+        ends = self.links.select("source", "target").union(self.links.select("target", "source"))
+        others = ends.join(reshuffled(classes.toDF("target", "copies")), "target").select("source", "copies")
+        partners = classes.selectExpr("representative", "copies - 1 AS copies").union(others)
+        totals = partners.groupBy("representative").agg(F.sum("copies").alias("n_links"))
+        return self.documents.join(reshuffled(totals), "representative").select("doc_id", "n_links")
+
+
 def jaccard_join(docs: DataFrame, threshold: float = NEAR_COPY_SIMILARITY, width: int = SHINGLE_WORDS) -> JaccardJoin:
     """Link the documents whose sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
 
     A text with fewer words is one shingle, and a null or blank one is linked with nothing. Rows without an id
     are left out, and repeated rows give one. Of different texts under one id, the one with the least hash counts.
     """
-    similarity = Similarity.of(threshold)
+    return JaccardJoin(*_self_join(docs, Similarity.of(threshold), width, link_cells))
+
+
+def similar_pairs(docs: DataFrame, threshold: float = NEAR_COPY_SIMILARITY, width: int = SHINGLE_WORDS) -> SimilarPairs:
+    """Like `jaccard_join`, but with every link between different sets, for audits and for counting near copies.
+
+    Exact copies are not expanded. A group of `n` different near copies still has up to `n * (n - 1) / 2` links, so
+    `jaccard_join` is the one to use for deduplication.
+    """
+    return SimilarPairs(*_self_join(docs, Similarity.of(threshold), width, pair_cells))
+
+
+def drop_near_copies(docs: DataFrame, threshold: float = NEAR_COPY_SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
+    """The rows of `docs`, unchanged, without those that links connect to a document with a lesser id."""
+    components = jaccard_join(docs, threshold, width).components()
+    return attach(docs, store(components.where("doc_id != component_id").select("doc_id")), "left_anti")
+
+
+def _self_join(docs: DataFrame, similarity: Similarity, width: int, link: Callable) -> tuple[DataFrame, DataFrame]:
     texts = identified_texts(docs)
     with stored_steps(docs.sparkSession) as step:
         members = step(_route_to_cells(texts, similarity, width, step))
@@ -68,14 +99,8 @@ def jaccard_join(docs: DataFrame, threshold: float = NEAR_COPY_SIMILARITY, width
         sets = step(with_set_ids(flat_map(wanted, partial(_measure_sets, width), schema)))
         documents = store(_with_representatives(sets))
         members = members.join(documents.where("doc_id = representative"), "doc_id").withColumnRenamed("doc_id", "node")
-        links = link_cells(members, sets.select("set_id", "shingles"), partial(_search_tree, similarity), similarity)
-    return JaccardJoin(documents.select("doc_id", "n_shingles", "representative"), links)
-
-
-def drop_near_copies(docs: DataFrame, threshold: float = NEAR_COPY_SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of `docs`, unchanged, without those that links connect to a document with a lesser id."""
-    components = jaccard_join(docs, threshold, width).components()
-    return attach(docs, store(components.where("doc_id != component_id").select("doc_id")), "left_anti")
+        links = link(members, sets.select("set_id", "shingles"), partial(_search_tree, similarity), similarity)
+    return documents.select("doc_id", "n_shingles", "representative"), links
 
 
 def _route_to_cells(texts: DataFrame, similarity: Similarity, width: int, step: Callable) -> DataFrame:

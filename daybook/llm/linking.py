@@ -1,9 +1,11 @@
 """Classes of similar sets: verify candidates within cells of any size, and follow the links.
 
-A cell is a group of sets among which similar pairs are to be sought. No list of pairs is ever made. A task gets a
+A cell is a group of sets among which similar pairs are to be sought. Classes need no list of pairs. A task gets a
 tile of bounded size, verifies a pair only while its two sets are not yet connected, and returns a spanning forest.
 An oversized cell is first dealt into separate tiles, which connects the bulk of a group of near copies at linear
 cost. Only the sets left outside its largest class are then set against all others, so no connection is lost.
+
+`pair_cells` is for callers who need every similar pair rather than the classes, and pays for each pair.
 """
 
 from collections.abc import Callable
@@ -64,21 +66,13 @@ def link_cells(members: DataFrame, sets: DataFrame, search: CandidateSearch, sim
     """
     spark = members.sparkSession
     tile_sets = int(spark.conf.get(TILE_SETS, str(_DEFAULT_TILE_SETS)))
-    node_type = members.schema["node"].dataType.simpleString()
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile, search, similarity)
 
     def links_of(seats: DataFrame) -> DataFrame:
-        seated = sets.join(small_side(seats.select("cell", "tile", "node", "set_id", "known")), "set_id").drop("set_id")
-        schema = f"source {node_type}, target {node_type}, jaccard double"
-        return seated.groupBy("cell", "tile").applyInArrow(link_tile, schema)
+        return _link_tiles(seats, sets, lambda tile: _spanning_links(tile, search, similarity))
 
     with stored_steps(spark) as step:
-        room = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(tile_sets))
-        members = step(members.select("cell", "node", "set_id", room.alias("room")))
-        cells = members.groupBy("cell").agg(F.count("*").alias("size"), F.sum("room").alias("load")).where("size > 1")
-        seats = step(members.join(reshuffled(cells), "cell").withColumn("tile", _block(F.col("load"), tile_sets)))
+        members = step(_with_room(members, tile_sets))
+        seats = step(_in_shared_cells(members).withColumn("tile", _block(F.col("load"), tile_sets)))
         links = store(links_of(seats.withColumn("known", F.col("node"))))
         divided = seats.where(F.col("load") > tile_sets)
         if divided.isEmpty():
@@ -88,6 +82,47 @@ def link_cells(members: DataFrame, sets: DataFrame, search: CandidateSearch, sim
         return links.union(store(links_of(step(_seats_across_classes(classed, tile_sets)))))
 
 
+def pair_cells(members: DataFrame, sets: DataFrame, search: CandidateSearch, similarity: Similarity) -> DataFrame:
+    """Like `link_cells`, but with every similar pair, once and with the lesser node as its source.
+
+    Each two blocks of a cell meet in a tile of their own. So a task's memory is bounded, but the work grows with
+    the square of a cell's size, as the result may.
+    """
+    spark = members.sparkSession
+    tile_sets = int(spark.conf.get(TILE_SETS, str(_DEFAULT_TILE_SETS)))
+    own = _block(F.col("load"), tile_sets).alias("own")
+    met = F.explode(F.sequence(F.lit(0), F.ceil(F.col("load") / tile_sets) - 1)).alias("met")
+    with stored_steps(spark) as step:
+        seats = _in_shared_cells(step(_with_room(members, tile_sets))).select("*", own, met)
+        seats = step(seats.withColumns({"tile": _meeting("own", "met"), "known": F.nullif("own", "met")}))
+        links = _link_tiles(seats, sets, lambda tile: _all_links(tile, search, similarity))
+        ends = ("least(source, target) AS source", "greatest(source, target) AS target")
+        return store(links.selectExpr(*ends, "jaccard").distinct())
+
+
+def _with_room(members: DataFrame, tile_sets: int) -> DataFrame:
+    room = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(tile_sets))
+    return members.select("cell", "node", "set_id", room.alias("room"))
+
+
+def _in_shared_cells(members: DataFrame) -> DataFrame:
+    """The members that are not alone in their cell, each with the cell's `load`."""
+    cells = members.groupBy("cell").agg(F.count("*").alias("size"), F.sum("room").alias("load")).where("size > 1")
+    return members.join(reshuffled(cells), "cell")
+
+
+def _link_tiles(seats: DataFrame, sets: DataFrame, link_tile: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    node_type = seats.schema["node"].dataType.simpleString()
+    seated = sets.join(small_side(seats.select("cell", "tile", "node", "set_id", "known")), "set_id").drop("set_id")
+    schema = f"source {node_type}, target {node_type}, jaccard double"
+    return seated.groupBy("cell", "tile").applyInArrow(link_tile, schema)
+
+
+def _meeting(one: str, other: str) -> Column:
+    """The number of the tile in which two blocks meet."""
+    return F.shiftleft(F.least(one, other), 32) + F.greatest(one, other)
+
+
 def _block(load: Column, tile_sets: int) -> Column:
     """Deals the members of a cell into blocks, in another way for each cell."""
     return F.pmod(F.xxhash64("cell", "node"), F.ceil(load / tile_sets))
@@ -109,7 +144,7 @@ def _seats_across_classes(members: DataFrame, tile_sets: int) -> DataFrame:
     return (
         members.join(reshuffled(cells), "cell")
         .select(*members.columns, own.alias("own"), F.explode(F.sequence(F.lit(0), met_blocks - 1)).alias("met"))
-        .withColumn("tile", F.shiftleft(F.least("own", "met"), 32) + F.greatest("own", "met"))
+        .withColumn("tile", _meeting("own", "met"))
     )
 
 
@@ -122,19 +157,41 @@ def _spanning_links(tile: pa.Table, search: CandidateSearch, similarity: Similar
     sets = Lists.from_arrow(tile["shingles"])
     candidates_of = search(tile, sets)
 
-    sources, targets, jaccards = [], [], []
+    links = []
     for row in range(len(tile) - is_stray.sum(), len(tile)):
         waiting, tries = candidates_of(row), _FIRST_TRIES
         while len(waiting := waiting[classes[waiting] != classes[row]]):
             tried, waiting, tries = waiting[:tries], waiting[tries:], 4 * tries
-            others = sets.take(tried)
-            overlaps = others.totals(is_in_sorted(others.values, sets[row]))
-            unions = len(sets[row]) + others.lengths - overlaps
-            for hit in np.flatnonzero(similarity.is_reached(overlaps, unions)):
-                if classes[tried[hit]] != classes[row]:
-                    classes[classes == classes[row]] = classes[tried[hit]]
-                    sources.append(row)
-                    targets.append(tried[hit])
-                    jaccards.append(overlaps[hit] / unions[hit])
-    source, target = (tile["node"].take(pa.array(rows, pa.int64())) for rows in (sources, targets))
+            for other, jaccard in _verified(sets, row, tried, similarity):
+                if classes[other] != classes[row]:
+                    classes[classes == classes[row]] = classes[other]
+                    links.append((row, other, jaccard))
+    return _between_nodes(tile, links)
+
+
+def _all_links(tile: pa.Table, search: CandidateSearch, similarity: Similarity) -> pa.Table:
+    """Where two blocks meet, `known` tells them apart, and pairs within either are left to that block's own tile."""
+    blocks = tile["known"].to_numpy() if tile["known"][0].is_valid else np.arange(len(tile))
+    sets = Lists.from_arrow(tile["shingles"])
+    candidates_of = search(tile, sets)
+    links = []
+    for row in range(len(tile)):
+        tried = candidates_of(row)
+        if len(tried := tried[blocks[tried] != blocks[row]]):
+            links += [(row, *found) for found in _verified(sets, row, tried, similarity)]
+    return _between_nodes(tile, links)
+
+
+def _verified(sets: Lists, row: int, tried: np.ndarray, similarity: Similarity) -> list[tuple[int, float]]:
+    """Those of the rows `tried` whose sets are similar to that of `row`, each with its Jaccard similarity."""
+    others = sets.take(tried)
+    overlaps = others.totals(is_in_sorted(others.values, sets[row]))
+    unions = len(sets[row]) + others.lengths - overlaps
+    hits = similarity.is_reached(overlaps, unions)
+    return list(zip(tried[hits].tolist(), (overlaps[hits] / unions[hits]).tolist(), strict=True))
+
+
+def _between_nodes(tile: pa.Table, links: list[tuple[int, int, float]]) -> pa.Table:
+    *ends, jaccards = zip(*links, strict=True) if links else [()] * 3
+    source, target = (tile["node"].take(pa.array(rows, pa.int64())) for rows in ends)
     return pa.table({"source": source, "target": target, "jaccard": pa.array(jaccards, pa.float64())})

@@ -1,10 +1,12 @@
+from collections import Counter
+from itertools import combinations
 from random import Random
 
 import pyarrow as pa
 import pytest
 
 from daybook.llm.count_tree import CountTree, count_vectors
-from daybook.llm.jaccard import drop_near_copies, jaccard_join
+from daybook.llm.jaccard import drop_near_copies, jaccard_join, similar_pairs
 from daybook.llm.linking import Similarity
 from daybook.llm.words import shingle_sets
 from tests.llm.texts import (
@@ -49,6 +51,22 @@ def test_components_equal_those_of_all_pairs_and_every_link_is_true(spark):
         assert jaccard == len(ours & theirs) / len(ours | theirs) >= 0.75
 
 
+@pytest.mark.usefixtures("any_size")
+def test_similar_pairs_and_their_counts_equal_those_of_comparing_all(spark):
+    texts = varied_texts(4)
+    sets = list(map(shingles_of, texts))
+    expected = [
+        (one, other, len(ours & theirs) / len(ours | theirs))
+        for (one, ours), (other, theirs) in combinations(enumerate(sets), 2)
+        if ours and 4 * len(ours & theirs) >= 3 * len(ours | theirs)
+    ]
+    representatives = set(map(sets.index, sets))
+    counts = Counter(doc_id for link in expected for doc_id in link[:2])
+    pairs = similar_pairs(documents(spark, texts))
+    assert rows_of(pairs.links) == [link for link in expected if representatives.issuperset(link[:2])]
+    assert rows_of(pairs.link_counts()) == [(doc_id, counts[doc_id]) for doc_id in range(len(texts))]
+
+
 @pytest.mark.parametrize(("percent", "width"), [(40, 2), (100, 3)])
 def test_other_thresholds_and_widths(spark, percent, width):
     texts = varied_texts(2)
