@@ -4,6 +4,9 @@ Removing every repeated line would also take headings, closing braces and short
 into chunks of two or more, and only a chunk that repeats as a whole goes. A boundary depends on the few lines
 around it alone, so the same lines are cut in the same places however many lines come before them.
 
+Those boundaries seldom fall on the edges of a short block, such as a header or a footer. So every two consecutive
+lines with words are a chunk too. These overlap, and together they cover a repeated run whatever stands around it.
+
 Null ids, repeated rows, further columns and empty tables are handled as `daybook.llm` describes.
 """
 
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.arrays import Lists, hash_spans, rolling_hashes, sliding_minima
 from daybook.llm.frames import annotate, attach, flat_map, identified_texts, store, stored_steps
-from daybook.llm.spans import SPANS, spans_of
+from daybook.llm.spans import SPANS, merge_spans, spans_of
 from daybook.llm.words import SPACED_WORD, bytes_matching, utf8_lines
 from daybook.operators.joins import reshuffled
 from daybook.operators.reuse import evaluate_once
@@ -24,17 +27,19 @@ from daybook.operators.reuse import evaluate_once
 _PLACE = ["doc_id", "version", "start", "end"]
 
 
-def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
+def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1, with_pairs: bool = False) -> DataFrame:
     """(doc_id, version, start, end, key) for each chunk of several lines that is not blank. Lines count from 0.
 
     A rolling hash runs over the hashes of `window` lines. A new chunk starts at the last line of a window whose
     hash is less than those of the `radius` windows on each side, which gives chunks of `2 * radius + 1` lines
     on average. Lines end at line feeds; all other bytes, carriage returns too, belong to the line.
+
+    `with_pairs` adds a chunk from each line with words to the next such line, with any blank lines between them.
     """
     if window < 1 or radius < 1:
         raise ValueError("The window and the radius are at least one line each.")
     schema = "doc_id long, version long, start int, end int, key long"
-    return flat_map(identified_texts(docs), partial(_chunks, window, radius), schema)
+    return flat_map(identified_texts(docs), partial(_chunks, window, radius, with_pairs), schema)
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
@@ -43,9 +48,11 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     Of the chunks that are equal byte for byte, the first by document id and line stays. Hashes only choose which
     chunks are compared. A text that loses nothing, such as a null one or a single line, is unchanged, and one
     that loses every line becomes empty.
+
+    A run that came earlier and has two or more lines with words always goes, from the first of these to the last.
     """
     with stored_steps(docs.sparkSession) as step:
-        chunks = step(line_chunks(docs, window, radius))
+        chunks = step(line_chunks(docs, window, radius, True))
         repeated_keys = chunks.groupBy("key").count().where("count > 1")
         candidates = step(_by_document(chunks.join(reshuffled(repeated_keys), "key", "left_semi"), "chunks"))
         bodies = _with_bodies(attach(identified_texts(docs), candidates, "inner"))
@@ -57,7 +64,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     return annotate(attach(docs, removals), _cut, schema, **inputs)
 
 
-def _chunks(window: int, radius: int, batch: pa.RecordBatch) -> list:
+def _chunks(window: int, radius: int, with_pairs: bool, batch: pa.RecordBatch) -> list:
     utf8 = utf8_lines(batch["text"])
     line_ends = np.flatnonzero(utf8.values == ord("\n"))
     line_starts = np.concatenate([[0], line_ends[:-1] + 1])
@@ -71,9 +78,16 @@ def _chunks(window: int, radius: int, batch: pa.RecordBatch) -> list:
     is_in_one_text = rows[middle - radius] == rows[middle + radius + window - 1]
     cuts = np.union1d(middle[is_least & is_in_one_text] + window - 1, lines.bounds)
 
-    has_words = np.logical_or.reduceat(bytes_matching(utf8.values, SPACED_WORD), line_starts[cuts[:-1]])
-    chosen = np.flatnonzero(has_words & (np.diff(cuts) > 1))
+    has_words = np.logical_or.reduceat(bytes_matching(utf8.values, SPACED_WORD), line_starts)
+    chosen = np.flatnonzero(np.logical_or.reduceat(has_words, cuts[:-1]) & (np.diff(cuts) > 1))
     starts, ends = cuts[chosen], cuts[chosen + 1]
+    if with_pairs:
+        worded = np.flatnonzero(has_words)
+        firsts, lasts = worded[:-1], worded[1:]
+        chunk_ends = np.zeros(len(rows), dtype=np.int64)
+        chunk_ends[starts] = ends
+        is_new = (rows[firsts] == rows[lasts]) & (chunk_ends[firsts] != lasts + 1)
+        starts, ends = np.concatenate([starts, firsts[is_new]]), np.concatenate([ends, lasts[is_new] + 1])
     keys = hash_spans(lines.values.view(np.uint8), 8 * starts, 8 * ends)
     rows = rows[starts]
     first_lines = lines.bounds[rows]
@@ -93,7 +107,7 @@ def _with_bodies(texts: DataFrame) -> DataFrame:
 
 def _cut(batch: pa.RecordBatch) -> list[list]:
     texts, counts = batch["text"].to_pylist(), [0] * len(batch)
-    removed = spans_of(batch["spans"])
+    removed = [merge_spans(spans) for spans in spans_of(batch["spans"])]
     for row, spans in enumerate(removed):
         if gone := {number for start, end in spans for number in range(start, end)}:
             texts[row] = "\n".join(line for number, line in enumerate(texts[row].split("\n")) if number not in gone)

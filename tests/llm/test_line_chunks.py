@@ -1,5 +1,5 @@
 from collections import defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
@@ -21,6 +21,18 @@ def chunks_by_document(docs, **options):
     return found
 
 
+def without_repeated_runs(documents_lines):
+    """(doc_id, text, n_removed_lines), by looking up every run of two or more lines among all that ended before it."""
+    first_ends, expected = {}, []
+    for doc_id, own in enumerate(documents_lines):
+        gone = set()
+        for start, last in combinations(range(len(own)), 2):
+            if first_ends.setdefault(tuple(own[start : last + 1]), (doc_id, last)) < (doc_id, start):
+                gone.update(range(start, last + 1))
+        expected.append((doc_id, "\n".join(line for n, line in enumerate(own) if n not in gone), len(gone)))
+    return expected
+
+
 @pytest.mark.parametrize(("window", "radius"), [(2, 1), (3, 3)])
 def test_chunks_cover_the_text_and_do_not_move_when_lines_come_before(spark, window, radius):
     block = lines("block", 600)
@@ -40,18 +52,28 @@ def test_only_the_first_of_equal_chunks_stays(spark):
         [line for _ in range(3) for line in lines(draw.random(), 2) + draw.choice(blocks)] for _ in range(40)
     ]
     docs = documents(spark, map("\n".join, documents_lines))
-    seen, expected = set(), []
-    for doc_id, spans in chunks_by_document(docs).items():
-        kept = []
-        for start, end in spans:
-            chunk = tuple(documents_lines[doc_id][start:end])
-            kept += () if chunk in seen else chunk
-            seen.add(chunk)
-        expected.append((doc_id, "\n".join(kept), len(documents_lines[doc_id]) - len(kept)))
+    expected = without_repeated_runs(documents_lines)
     assert sum(row[-1] for row in expected) > 500
     assert rows_of(line_chunks.remove_repeated_chunks(docs), "doc_id", "text", "n_removed_lines") == expected
 
 
+def test_a_short_block_goes_whatever_stands_around_it(spark):
+    blocks = [lines(("block", count), count) for count in range(2, 6)]
+    documents_lines = [lines(("a", n), n % 3) + blocks[n % 4] + lines(("b", n), n % 5) for n in range(60)]
+    expected = without_repeated_runs(documents_lines)
+    assert sum(row[-1] for row in expected) == 14 * sum(map(len, blocks))
+    cut = line_chunks.remove_repeated_chunks(documents(spark, map("\n".join, documents_lines)))
+    assert rows_of(cut, "doc_id", "text", "n_removed_lines") == expected
+
+
+def test_a_block_goes_in_one_span_with_the_blank_lines_inside_it(spark):
+    texts = [f"{n}a\none\n\n \ntwo\n\nthree\n{n}b" for n in range(9)]
+    assert rows_of(line_chunks.remove_repeated_chunks(documents(spark, texts))) == [
+        (0, texts[0], 0, []),
+        *((n, f"{n}a\n{n}b", 6, [{"start": 1, "end": 7}]) for n in range(1, 9)),
+    ]
+
+
 def test_bytes_decide_even_if_all_hashes_collide(spark, monkeypatch):
     honest = line_chunks.line_chunks
     monkeypatch.setattr(line_chunks, "line_chunks", lambda *given: honest(*given).withColumn("key", F.lit(0)))
