@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.arrays import Lists, hash_spans, rolling_hashes, sliding_minima
 from daybook.llm.frames import annotate, attach, flat_map, identified_texts, store, stored_steps
-from daybook.llm.spans import SPANS, merge_spans, spans_of
+from daybook.llm.spans import SPANS, Span, merge_spans, spans_of
 from daybook.llm.words import SPACED_WORD, bytes_matching, utf8_lines
 from daybook.operators.joins import reshuffled
 from daybook.operators.reuse import evaluate_once
@@ -50,6 +50,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     that loses every line becomes empty.
 
     A run that came earlier and has two or more lines with words always goes, from the first of these to the last.
+    The earlier run must end before the later begins, so of four or more equal lines in a row the first two stay,
+    unless they too came earlier.
     """
     with stored_steps(docs.sparkSession) as step:
         chunks = step(line_chunks(docs, window, radius, True))
@@ -107,9 +109,19 @@ def _with_bodies(texts: DataFrame) -> DataFrame:
 
 def _cut(batch: pa.RecordBatch) -> list[list]:
     texts, counts = batch["text"].to_pylist(), [0] * len(batch)
-    removed = [merge_spans(spans) for spans in spans_of(batch["spans"])]
+    removed = spans_of(batch["spans"])
     for row, spans in enumerate(removed):
-        if gone := {number for start, end in spans for number in range(start, end)}:
-            texts[row] = "\n".join(line for number, line in enumerate(texts[row].split("\n")) if number not in gone)
+        if repeats := set(spans):
+            lines = texts[row].split("\n")
+            removed[row] = merge_spans(span for span in repeats if not _overlaps_its_first(span, repeats, lines))
+            gone = {number for start, end in removed[row] for number in range(start, end)}
+            texts[row] = "\n".join(line for number, line in enumerate(lines) if number not in gone)
             counts[row] = len(gone)
     return [texts, counts, removed]
+
+
+def _overlaps_its_first(span: Span, repeats: set[Span], lines: list[str]) -> bool:
+    """Whether a repeat begins on the last line of the equal chunk that stays, which cutting it would break up."""
+    start, end = span
+    before = start + 1 - (end - start)
+    return before >= 0 and (before, start + 1) not in repeats and lines[before : start + 1] == lines[start:end]

@@ -74,6 +74,16 @@ def test_a_block_goes_in_one_span_with_the_blank_lines_inside_it(spark):
     ]
 
 
+def test_a_long_run_of_one_line_keeps_only_its_first_two_lines(spark):
+    runs = [["a", *["same"] * 181, "b"], ["c", *["same"] * 50, "d"], ["e", *["same"] * 3], ["thrice"] * 3]
+    assert rows_of(line_chunks.remove_repeated_chunks(documents(spark, map("\n".join, runs)))) == [
+        (0, "a\nsame\nsame\nb", 179, [{"start": 3, "end": 182}]),
+        (1, "c\nd", 50, [{"start": 1, "end": 51}]),
+        (2, "e", 3, [{"start": 1, "end": 4}]),
+        (3, "thrice\nthrice\nthrice", 0, []),
+    ]
+
+
 def test_bytes_decide_even_if_all_hashes_collide(spark, monkeypatch):
     honest = line_chunks.line_chunks
     monkeypatch.setattr(line_chunks, "line_chunks", lambda *given: honest(*given).withColumn("key", F.lit(0)))
