@@ -109,7 +109,7 @@ def remove_repeated_paragraphs(
         shared = step(shared_postings(keyed).groupBy("doc_id").agg(F.collect_set("key").alias("shared_keys")))
         suspects = step(attach(texts, shared.select("doc_id"), "left_semi").join(shared, "doc_id"))
         repeats = [
-            step(repeated_passages(suspects, anchoring)),
+            step(repeated_passages(suspects, anchoring, step)),
             step(_repeated_paragraphs(suspects, find_paragraphs, Similarity.of(threshold), step)),
         ]
         spans = F.collect_set(F.struct("start", "end")).alias("removed_spans")

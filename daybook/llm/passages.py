@@ -3,8 +3,10 @@
 Every window of a text gets a MinHash of one value, its anchor: the run of words in it that has the least hash.
 Neighbouring windows mostly have the same anchor, so a text has few, and equal windows have equal anchors wherever
 they stand. A shared anchor is widened over the words that agree on either side of its earliest occurrence.
+That occurrence may have only a part of what later ones share, so the windows it lacks are compared with each other.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -15,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import Lists, is_in_sorted, rolling_hashes, scramble, sliding_minima
-from daybook.llm.frames import flat_map
+from daybook.llm.frames import attach, flat_map
 from daybook.llm.words import Words
 from daybook.operators.joins import reshuffled
+from daybook.operators.reshape import union_all
 
 _LEAST = np.iinfo(np.int64).min
 # The words beside an anchor travel as 16-bit tags. This one stands for no word.
@@ -59,7 +62,7 @@ class Anchoring:
         return Anchors(rows[positions], positions, keys[positions])
 
 
-def repeated_passages(suspects: DataFrame, anchoring: Anchoring) -> DataFrame:
+def repeated_passages(suspects: DataFrame, anchoring: Anchoring, step: Callable) -> DataFrame:
     """(doc_id, version, start, end) in words, for stretches that a document with a lesser id has too. They may overlap.
 
     `suspects` has doc_id, version, text and `shared_keys`, those of its anchors that other documents have.
@@ -67,9 +70,26 @@ def repeated_passages(suspects: DataFrame, anchoring: Anchoring) -> DataFrame:
     schema = "key long, check long, doc_id long, version long, start int, beside binary"
     anchors = flat_map(suspects, partial(_shared_anchors, anchoring), schema)
     earliest = anchors.groupBy("key", "check").agg(F.min(F.struct("doc_id", "start", "beside")).alias("earliest"))
-    later = anchors.join(reshuffled(earliest), ["key", "check"]).where("doc_id > earliest.doc_id")
-    later = later.selectExpr("doc_id", "version", "start", "beside", "earliest.beside AS beside_earliest")
-    return flat_map(later, partial(_widen, anchoring), "doc_id long, version long, start int, end int")
+    paired = anchors.join(reshuffled(earliest), ["key", "check"]).selectExpr("*", "doc_id > earliest.doc_id AS later")
+    paired = paired.selectExpr("doc_id", "version", "later", "start", "beside", "earliest.beside AS beside_earliest")
+    schema = "doc_id long, version long, later boolean, anchor int, start int, end int, is_partial boolean"
+    matches = step(flat_map(paired.where("later OR beside != beside_earliest"), partial(_widen, anchoring), schema))
+    widened = matches.where("later").select("doc_id", "version", "start", "end")
+    return union_all(widened, _repeated_windows(suspects, matches.where("is_partial"), anchoring, step))
+
+
+def _repeated_windows(suspects: DataFrame, matches: DataFrame, anchoring: Anchoring, step: Callable) -> DataFrame:
+    """The windows around an anchor that reach beyond its match, where a document with a lesser id has them too.
+
+    Equal windows have the same anchor and so the same earliest occurrence: if one reaches beyond its match, all do.
+    """
+    listed = F.collect_list(F.struct("anchor", "start", "end")).alias("matches")
+    texts = attach(suspects.drop("shared_keys"), step(matches.groupBy("doc_id", "version").agg(listed)), "inner")
+    schema = "key long, doc_id long, version long, start int"
+    windows = step(flat_map(texts, partial(_unmatched_windows, anchoring), schema))
+    holders = windows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    later = windows.join(reshuffled(holders.where("first < last")), "key").where("doc_id > first")
+    return later.select("doc_id", "version", "start", (F.col("start") + anchoring.window_words).alias("end"))
 
 
 def _shared_anchors(anchoring: Anchoring, batch: pa.RecordBatch) -> list:
@@ -95,4 +115,18 @@ def _widen(anchoring: Anchoring, batch: pa.RecordBatch) -> list:
     )
     before, after = np.logical_and.accumulate((own == earliest) & (own != _BEYOND_TEXT), axis=2).sum(axis=2).T
     starts = batch["start"].to_numpy()
-    return [batch["doc_id"], batch["version"], starts - before, starts + anchoring.anchor_words + after]
+    is_partial = before + after < (own != _BEYOND_TEXT).sum(axis=(1, 2))
+    spans = [starts - before, starts + anchoring.anchor_words + after]
+    return [batch["doc_id"], batch["version"], batch["later"], starts, *spans, is_partial]
+
+
+def _unmatched_windows(anchoring: Anchoring, batch: pa.RecordBatch) -> list:
+    words, matches, width = Words.of(batch["text"]).hashes, batch["matches"], anchoring.window_words
+    rows = np.repeat(np.arange(len(batch)), matches.value_lengths().to_numpy())[:, None]
+    anchors, match_starts, match_ends = (field.to_numpy()[:, None] for field in matches.flatten().flatten())
+    starts = anchors - np.arange(anchoring.margin + 1)
+    is_in_text = (starts >= 0) & (starts + width <= words.lengths[rows])
+    is_unmatched = (starts < match_starts) | (starts + width > match_ends)
+    positions = np.unique((words.bounds[rows] + starts)[is_in_text & is_unmatched])
+    keys, rows = rolling_hashes(words.values, width)[positions], words.owners[positions]
+    return [keys, batch["doc_id"].take(rows), batch["version"].take(rows), positions - words.bounds[rows]]

@@ -62,6 +62,19 @@ def test_a_pasted_passage_goes_to_the_word_wherever_it_stands(spark):
     assert rows_of(remove_repeated_paragraphs(documents(spark, texts))) == expected
 
 
+@pytest.mark.usefixtures("any_size")
+def test_a_passage_goes_whole_though_the_earliest_document_has_only_a_part(spark):
+    texts, expected = [], []
+    for n in range(30):
+        passage = prose(("passage", n), 50 + n % 3 * 12)
+        for copy, words in enumerate((passage[n % 9 : -1 - n % 7], passage, passage)):
+            before, after = (f"{copy}:{sentence((side, n, copy), 60)}:{copy}" for side in "ab")
+            texts.append(" ".join([before, *words, after]))
+        expected.append((3 * n + 2, f"{before} {after}", len(passage)))
+    cut = remove_repeated_paragraphs(documents(spark, texts))
+    assert rows_of(cut, "doc_id", "text", "n_removed_words")[2::3] == expected
+
+
 def test_short_repeats_and_those_within_one_document_stay(spark):
     short, long = sentence("short", 31), sentence("long", 200)
     texts = [f"{long}\n{long}", *(f"{n}a {short} {n}b {sentence(n, 60)} {n}c\n{short}" for n in range(3)), *ODD_TEXTS]
