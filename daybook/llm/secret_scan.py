@@ -1,7 +1,8 @@
 """Finding credentials in text: fixed rules for the well-known forms, and a character network for the rest.
 
-A candidate is any long token that does not read as a plain word or number. The network sees each candidate with
-the text around it, which is what tells a key from a version, a file name or a request id.
+A candidate is any long token that does not read as a plain word or number, and any value at all that follows a
+credential cue or is the password of a URL. The network sees each candidate with the text around it, which is what
+tells a key from a version, a file name or a request id.
 
 Null ids, repeated rows, further columns and empty tables are handled as `daybook.llm` describes.
 """
@@ -47,6 +48,20 @@ KINDS = (*RULES, LEARNT)
 _TOKEN = Rule("[A-Za-z0-9+/_-]{12,}=?=?", 0, 12)
 _UNLIKE_A_WORD = r"[A-Za-z][+/_-]?[0-9]|[0-9][+/_-]?[A-Za-z]|[a-z][A-Z]"
 
+# The short names also end ordinary words, so they have to begin a word or a part of an identifier.
+_CREDENTIAL = (
+    r"(?:(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|authorization|(?:api|access|secret|private)key)"
+    r"|(?:\b|_)(?i:pass|pw|pin|key|auth)|Pass|Pin|Key|Auth)"
+)
+_CUE = (
+    rf"""(?:{_CREDENTIAL}(?:["']?[ \t]*(?::=|=>|[:=])[ \t]*|[ \t]+(?i:is):?[ \t]+)(?i:(?:bearer|basic)[ \t]+)?"""
+    rf"|-{_CREDENTIAL}[ \t]+|\b(?i:bearer)[ \t]+)"
+)
+# A value reaches to its closing quote, or else to white space, less a mark that ends a sentence or a statement.
+_CUED_VALUE = _CUE + r"""(?:"((?:\\.|[^"\\\n])*)"|'((?:\\.|[^'\\\n])*)'|(\S+?)["']?[.,;]?(?:\s|$))"""
+# A password may hold an @ and single slashes; a double slash begins another URL.
+_URL_PASSWORD = r"://[^\s:/]*:((?:/?[^\s/])*/?)@"
+
 # A window: the characters before a candidate, so many of its own, and those after it.
 _BEFORE, _INSIDE, _AFTER = 24, 48, 8
 # Symbols are ASCII codes, with 128 added within the candidate.
@@ -143,15 +158,16 @@ def scan_secrets(docs: DataFrame, model: SecretModel | None, redact_with: str |
 
 
 def _candidates(column: pa.Array, texts: list[str | None]) -> Iterator[tuple[int, str, Span]]:
-    """(row, kind, span) for what the rules find, and for the unusual tokens that do not overlap it."""
+    """(row, kind, span) for what the rules find, unusual tokens apart from it, and cued values not within it."""
 
     def rows_with(pattern: str) -> set[int]:
         """Arrow's search is many times faster than Python's, and most texts hold nothing."""
         return set(np.flatnonzero(pc.match_substring_regex(column, pattern).fill_null(False)).tolist())
 
     ruled = {kind: rows_with(rule.pattern) for kind, rule in RULES.items()}
+    cued = {pattern: rows_with(pattern) for pattern in (_CUED_VALUE, _URL_PASSWORD)}
     is_unusual = re.compile(_UNLIKE_A_WORD).search
-    for row in sorted(rows_with(_UNLIKE_A_WORD).union(*ruled.values())):
+    for row in sorted(rows_with(_UNLIKE_A_WORD).union(*ruled.values(), *cued.values())):
         text = texts[row]
         found = [(kind, span) for kind, rule in RULES.items() if row in ruled[kind] for span in _spans(rule, text)]
         edges = [edge for span in merge_spans(span for _, span in found) for edge in span]
@@ -159,6 +175,11 @@ def _candidates(column: pa.Array, texts: list[str | None]) -> Iterator[tuple[int
             passed = bisect_right(edges, start)
             if passed % 2 == 0 and passed == bisect_right(edges, end - 1) and is_unusual(text, start, end):
                 found.append((LEARNT, (start, end)))
+        values = {span for pattern, rows in cued.items() if row in rows for span in _values(pattern, text)}
+        for start, end in sorted(values.difference(span for _, span in found)):
+            passed = bisect_right(edges, start)
+            if passed % 2 == 0 or edges[passed] < end:
+                found.append((LEARNT, (start, end)))
         yield from ((row, kind, span) for kind, span in sorted(found, key=lambda finding: finding[1][0]))
 
 
@@ -167,6 +188,11 @@ def _spans(rule: Rule, text: str) -> Iterator[Span]:
     return ((start, end) for start, end in spans if end - start >= rule.min_length)
 
 
+def _values(pattern: str, text: str) -> Iterator[Span]:
+    """The span of whichever group each match has, unless it is empty."""
+    return (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII) if match[match.lastindex])
+
+
 def _sighting(text: str, span: Span) -> Sighting:
     start, end = span
     return text[max(0, start - _BEFORE) : start], text[start:end], text[end : end + _AFTER]

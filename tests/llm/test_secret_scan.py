@@ -81,6 +81,31 @@ def test_candidates_come_with_their_context_for_labelling(spark):
     assert candidate_findings(documents(spark, ["nothing"])).isEmpty()
 
 
+def test_any_value_after_a_credential_cue_is_a_candidate(spark):
+    # The passwords are made up for the test.
+    cases = [
+        ("pwd=", "Tr0ub4dor&3", ""),
+        ("postgres://admin:", "s3cr3t!pw", "@db"),
+        ("redis://:", "p@ss:w/d", "@cache/0"),
+        ("é The Password is ", "hunter", ". Keep it"),
+        ('{"db_pass": "', 'correct \\"horse\\" é', '", "port": 1}'),
+        ("Authorization: Bearer ", "x~y", "\n"),
+        ("run --auth ", "1234", " now"),
+        ("PWD := ", "a;b", ";"),
+        ("token=", "!", ""),
+    ]
+    found = candidate_findings(documents(spark, [*map("".join, cases), "a monkey: tame, see http://host:80/a"]))
+    assert rows_of(found, "doc_id", "kind", "start", "value") == [
+        (n, "learnt", len(before), value) for n, (before, value, _) in enumerate(cases)
+    ]
+
+
+def test_a_cued_value_is_a_candidate_beyond_where_a_rule_stops(spark):
+    # The password is made up for the test.
+    found = candidate_findings(documents(spark, ["password=Tr0ub4dor&3"]))
+    assert rows_of(found, "kind", "value") == [("assign", "Tr0ub4dor"), ("learnt", "Tr0ub4dor&3")]
+
+
 def test_the_threshold_keeps_the_recall_on_new_secrets():
     random = np.random.default_rng(1)
     recalls = np.array([1 - recall_threshold(random.random(1000), recall=0.95) for _ in range(200)])
