@@ -106,6 +106,14 @@ def test_a_cued_value_is_a_candidate_beyond_where_a_rule_stops(spark):
     assert rows_of(found, "kind", "value") == [("assign", "Tr0ub4dor"), ("learnt", "Tr0ub4dor&3")]
 
 
+def test_the_match_of_an_assignment_starts_at_its_name_and_only_its_value_is_redacted(spark):
+    # The token is made up for the test.
+    scanned = scan_secrets(documents(spark, ['é token = "' + "0a" * 12 + '"']), None, redact_with="<key>").first()
+    places = [(found.kind, found.match_start, found.start, found.end) for found in scanned.secrets]
+    assert places == [("assign", 2, 11, 35), ("hex", 11, 11, 35)]
+    assert scanned.text == 'é token = "<key>"'
+
+
 def test_the_threshold_keeps_the_recall_on_new_secrets():
     random = np.random.default_rng(1)
     recalls = np.array([1 - recall_threshold(random.random(1000), recall=0.95) for _ in range(200)])
