@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.operators.copies import drop_copies, task_rows
 from daybook.operators.joins import broadcast_if_small, new_keys_only
 from daybook.operators.reshape import union_all
 from daybook.operators.reuse import cached
@@ -133,10 +134,14 @@ def track_confirmations(
             new_lines = batch.where("trade_id IS NOT NULL")
             ledger.append(ledger.clustered(new_lines))
             statuses.finish_interrupted_rewrite()
-            batch_fills = broadcast_if_small(batch.select("fill_id").distinct())
+            batch_rows = batch.count()
+            batch_fills, lines = drop_copies(batch.select("fill_id"), batch_rows), ledger.read(line_dates)
+            # A small batch picks its lines where they lie. For a large one, the join with its fills does that.
+            if batch_rows <= task_rows(batch.sparkSession):
+                batch_fills = broadcast_if_small(batch_fills)
+                lines = lines.join(batch_fills, "fill_id", "left_semi")
             cited = statuses.read(fill_dates).join(batch_fills, "fill_id", "left_semi")
-            touched = union_all(batch.where("trade_id IS NULL"), cited).select(*fill_columns).distinct()
-            lines = ledger.read(line_dates).join(batch_fills, "fill_id", "left_semi").distinct()
-            upsert(statuses, confirmation_status(touched, lines), ["fill_id"])
+            touched = union_all(batch.where("trade_id IS NULL"), cited).select(*fill_columns)
+            upsert(statuses, confirmation_status(drop_copies(touched, batch_rows), drop_copies(lines)), ["fill_id"])
 
     return start(events, warehouse, "fill_confirmations", apply, every)
