@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from daybook.operators.copies import drop_copies
+
 POSITION_KEY = ("account_number", "security_code")
 SIGNED_LOTS = "IF(side = 'B', lots, -lots)"
 
@@ -15,7 +17,12 @@ def usable(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(valid).selectExpr(*POSITION_KEY, "side", "lots", *columns)
 
 
+def usable_once(rows: DataFrame, row_id: str, *columns: str) -> DataFrame:
+    """The `usable` rows with their id, without resent copies."""
+    return drop_copies(usable(rows, row_id, *columns))
+
+
 def signed_lots(rows: DataFrame, row_id: str, day: str, name: str) -> DataFrame:
     """`business_date`, account, security and, under `name`, the signed lots of each usable row, once."""
-    once = usable(rows, row_id, day).distinct()
+    once = usable_once(rows, row_id, day)
     return once.selectExpr(f"{day} AS business_date", *POSITION_KEY, f"{SIGNED_LOTS} AS {name}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.joins import reshuffled
 from daybook.operators.reuse import materialize
-from daybook.plans.lines import POSITION_KEY, usable
+from daybook.plans.lines import POSITION_KEY, usable_once
 from daybook.plans.runs import Run
 from daybook.sinks.exports import export_csv
 
@@ -15,8 +15,7 @@ _FILE_PREFIX = "large_positions_"
 def gross_positions(positions: DataFrame) -> DataFrame:
     """Long and short lots per date, account and security over all brokers, never netted."""
     return (
-        usable(positions, "position_id", "business_date")
-        .distinct()
+        usable_once(positions, "position_id", "business_date")
         .groupBy("business_date", *POSITION_KEY)
         .agg(F.expr("sum(IF(side = 'B', lots, 0)) AS long_lots"), F.expr("sum(IF(side = 'S', lots, 0)) AS short_lots"))
     )

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from daybook.functions.numbers import MONEY_TOTAL
 from daybook.operators.graphs import connected_components
 from daybook.operators.joins import reshuffled
-from daybook.plans.lines import POSITION_KEY, SIGNED_LOTS, signed_lots, usable
+from daybook.plans.lines import POSITION_KEY, SIGNED_LOTS, signed_lots, usable_once
 
 
 def marked_to_market(positions: DataFrame, master: DataFrame) -> DataFrame:
     """Unrealised profit at settlement per date, account and currency, and how many lines lack a value."""
     return (
-        usable(positions, "position_id", "business_date", "settlement_price - trade_price AS price_move")
-        .distinct()
+        usable_once(positions, "position_id", "business_date", "settlement_price - trade_price AS price_move")
         .join(master.select("security_code", "currency", "point_value"), "security_code", "left")
         .withColumn("value", F.expr(f"price_move * {SIGNED_LOTS} * point_value"))
         .groupBy("business_date", "account_number", "currency")

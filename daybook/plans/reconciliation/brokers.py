@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daybook.operators.joins import broadcast_if_small, reshuffled
 from daybook.operators.reshape import union_all, union_tagged
 from daybook.operators.reuse import materialize
-from daybook.plans.lines import POSITION_KEY, SIGNED_LOTS, usable
+from daybook.plans.lines import POSITION_KEY, SIGNED_LOTS, usable, usable_once
 from daybook.plans.market.securities import listed_contracts
 from daybook.plans.reconciliation.daily import OPEN_POSITION, SETTLEMENT_PRICE, TRADE_PRICE, Books
 from daybook.plans.reconciliation.trades import reconcile_lots
@@ -89,7 +89,7 @@ def _breaks(reconciled: DataFrame, key: Sequence[str], book_value: str) -> DataF
 
 
 def _per_broker(rows: DataFrame, row_id: str, key: Sequence[str], value: str, *columns: str) -> DataFrame:
-    once = usable(rows, row_id, "business_date", "broker_code", *columns).distinct()
+    once = usable_once(rows, row_id, "business_date", "broker_code", *columns)
     return once.groupBy(*key, "broker_code").agg(F.expr(f"double({value}) AS broker_value"))
 
 
