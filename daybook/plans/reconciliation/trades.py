@@ -11,7 +11,7 @@ from daybook.functions.dates import month_start
 from daybook.operators.pairing import pair_off
 from daybook.operators.reshape import union_all
 from daybook.operators.reuse import materialize
-from daybook.plans.lines import POSITION_KEY, signed_lots, usable
+from daybook.plans.lines import POSITION_KEY, signed_lots, usable_once
 from daybook.plans.runs import Run
 from daybook.sinks.warehouse import TableSpec
 
@@ -57,7 +57,7 @@ def reconcile_prices(fills: DataFrame, trades: DataFrame) -> DataFrame:
     """Lot-weighted mean prices per date, account, security and side. Over a millionth apart is a `break`."""
 
     def priced(rows: DataFrame, row_id: str, day: str, party: str) -> DataFrame:
-        once = usable(rows.where("price IS NOT NULL"), row_id, f"{day} AS business_date", "price").distinct()
+        once = usable_once(rows.where("price IS NOT NULL"), row_id, f"{day} AS business_date", "price")
         millionths = f"bigint(price * 1000000) * CAST(lots AS decimal(19, 0)) AS {party}_value"
         return once.selectExpr("business_date", *POSITION_KEY, "side", f"lots AS {party}_lots", millionths)
 
