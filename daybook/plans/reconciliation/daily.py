@@ -7,8 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.reshape import union_tagged
+from daybook.operators.copies import drop_copies
+from daybook.operators.reshape import union_all, union_tagged
 from daybook.periods import Period
+from daybook.plans.lines import POSITION_KEY
 from daybook.plans.reconciliation.positions import reconcile_open_positions, reconcile_settlement_prices
 from daybook.plans.reconciliation.trades import reconcile_prices
 from daybook.plans.runs import Run
@@ -90,10 +92,14 @@ def store_position_reconciliation(run: Run) -> None:
 def stored_statuses(warehouse: Warehouse) -> DataFrame:
     """How many rows, securities and accounts each stored check has per date and status."""
     stored = union_tagged({check.name: warehouse[check.table].read() for check in CHECKS}, "check_name")
-    return stored.groupBy("check_name", "business_date", "status").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("security_code").alias("security_count"),
-        F.nullifzero(F.count_distinct("account_number")).alias("account_count"),
+    key, stored_rows = ["check_name", "business_date", "status"], stored.count()
+    # With `count_distinct`, tasks would be sized by compressed bytes and hold millions of accounts and securities.
+    once = (drop_copies(stored.select(*key, name).dropna(subset=name), stored_rows) for name in POSITION_KEY)
+    counted = union_all(stored.selectExpr(*key, "true AS is_stored_row"), *once)
+    return counted.groupBy(*key).agg(
+        F.count("is_stored_row").alias("row_count"),
+        F.count("security_code").alias("security_count"),
+        F.nullifzero(F.count("account_number")).alias("account_count"),
     )
 
 
