breaks_by_broker: shuffle each table's lines once for all checks

Symptom: 0.07 GB of input caused 731 MB of shuffle writes and 809 MB of reads.
Evidence: Resent copies were dropped in nine shuffles that scattered each position's rows, so the sums after them barely shrank, and last fills went through six windows; 55 exchanges in all.
Fix: Drop copies once per table, in ranges of position, date and id, and let all checks read those lines; find last fills in one window; look up book prices for settlement breaks only. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2101 -> 1341 s, shuffle 8.67 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 1.52 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 487 -> 369 MB; at 6 GB of input CPU 8215 -> 5411 s, shuffle 56.06 -> 21.85 GB, spill 0.00 -> 0.00 GB, read 13.16 -> 9.13 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 2560 -> 2060 s, shuffle 10.59 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.42 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 554 -> 654 MB.

@@ -1,8 +1,10 @@
 """Dropping exact copies of rows, with a memory per task that does not grow with the table."""
 
+from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 TASK_ROWS = "spark.daybook.taskRows"
 _DEFAULT_TASK_ROWS = 400_000
@@ -13,14 +15,21 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
 
 
-def drop_copies(rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
+def drop_copies(rows: DataFrame, expected_rows: int | None = None, ranges_of: Sequence[str] = ()) -> DataFrame:
     """Like `distinct`, for rows of which few are copies. They are counted first, unless `expected_rows` is given.
 
     A task holds all its distinct rows, which take many times the compressed bytes by which Spark sizes tasks. So
     their number sets the number of tasks. It only spreads the work: the result is exact whatever is expected.
+    With `ranges_of`, each task sorts a range of these columns, so that neighbouring rows are not scattered.
     """
     spark = rows.sparkSession
     tasks = ceil((rows.count() if expected_rows is None else expected_rows) / task_rows(spark))
+    partitions = max(tasks, spark.sparkContext.defaultParallelism)
+    if ranges_of:
+        order = [*ranges_of, *(name for name in rows.columns if name not in ranges_of)]
+        copy_no = F.row_number().over(Window.partitionBy(*order).orderBy(F.lit(0)))
+        numbered = rows.repartitionByRange(partitions, *ranges_of).withColumn("_copy_no", copy_no)
+        return numbered.where("_copy_no = 1").drop("_copy_no")
     if tasks > 1:
-        rows = rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *rows.columns)
+        rows = rows.repartition(partitions, *rows.columns)
     return rows.distinct()

@@ -1,11 +1,18 @@
 """What fills, broker trade lines and broker positions have in common."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from daybook.operators.copies import drop_copies
+from daybook.operators.reuse import materialize
 
 POSITION_KEY = ("account_number", "security_code")
 SIGNED_LOTS = "IF(side = 'B', lots, -lots)"
+# What only some comparisons look at.
+_DETAILS = ("broker_code", "price")
 
 
 def usable(rows: DataFrame, *columns: str) -> DataFrame:
@@ -18,11 +25,35 @@ def usable(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def usable_once(rows: DataFrame, row_id: str, *columns: str) -> DataFrame:
-    """The `usable` rows with their id, without resent copies."""
+    """The `usable` rows with their id, without resent copies. For `shared_lines` this takes no shuffle."""
+    if (counts := _counts_with(columns)) in rows.columns:
+        return usable(rows.where(counts), row_id, *columns)
     return drop_copies(usable(rows, row_id, *columns))
 
 
+def shared_lines(rows: DataFrame, row_id: str, day: str) -> DataFrame:
+    """Drop resent copies once, and store the lines for several comparisons to read through `usable_once`.
+
+    They are stored in order of position and date, so sums over them shrink before they are shuffled. The id is
+    part of that order, which spreads a busy position over tasks. Lines that differ only in broker or price all
+    stay, marked so that they count once wherever that detail is not looked at.
+    """
+    line = [*POSITION_KEY, day, "side", row_id, "lots"]
+    details = [name for name in _DETAILS if name in rows.columns]
+    lines = drop_copies(rows.select(*line, *details), ranges_of=line)
+    for size in range(len(details)):
+        for seen in combinations(details, size):
+            alike = Window.partitionBy(*line, *seen).orderBy(*(name for name in details if name not in seen))
+            lines = lines.withColumn(_counts_with(seen), F.row_number().over(alike) == 1)
+    return materialize(lines.withColumn(_counts_with(details), F.lit(True)))
+
+
 def signed_lots(rows: DataFrame, row_id: str, day: str, name: str) -> DataFrame:
     """`business_date`, account, security and, under `name`, the signed lots of each usable row, once."""
     once = usable_once(rows, row_id, day)
     return once.selectExpr(f"{day} AS business_date", *POSITION_KEY, f"{SIGNED_LOTS} AS {name}")
+
+
+def _counts_with(columns: Sequence[str]) -> str:
+    """The name of the mark on those `shared_lines` that count when these columns are looked at."""
+    return "_".join(["_counts", *(name for name in _DETAILS if name in columns)])

@@ -6,13 +6,13 @@ it goes to the one that the route of its latest fill leads to.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import broadcast_if_small, reshuffled
 from daybook.operators.reshape import union_all, union_tagged
 from daybook.operators.reuse import materialize
-from daybook.plans.lines import POSITION_KEY, SIGNED_LOTS, usable, usable_once
+from daybook.plans.lines import POSITION_KEY, SIGNED_LOTS, shared_lines, usable, usable_once
 from daybook.plans.market.securities import listed_contracts
 from daybook.plans.reconciliation.daily import OPEN_POSITION, SETTLEMENT_PRICE, TRADE_PRICE, Books
 from daybook.plans.reconciliation.trades import reconcile_lots
@@ -27,6 +27,7 @@ BREAKS = TableSpec(
     side string, status string, book_value double, broker_value double""",
 )
 _DAY_KEY = ["business_date", *POSITION_KEY]
+_FILL_ROUTE = [name for name in ROUTE_KEY if name not in POSITION_KEY]
 
 
 def breaks_by_broker(run: Run) -> None:
@@ -37,19 +38,38 @@ def breaks_by_broker(run: Run) -> None:
 
 def broker_breaks(books: Books, known_routes: DataFrame, broker_map: DataFrame) -> DataFrame:
     """The columns of `BREAKS` for all four checks."""
+    spark = known_routes.sparkSession
+    fills, trades, held = run_together(
+        spark,
+        lambda: shared_lines(books.fills, "fill_id", "trade_date"),
+        lambda: shared_lines(books.trades, "trade_id", "business_date"),
+        lambda: shared_lines(books.positions, "position_id", "business_date"),
+    )
+    # Fills from before the run's dates matter to positions alone, so they are not stored for sharing.
+    same_fills = books.fills.sameSemantics(books.fills_so_far)
+    so_far = fills if same_fills else books.fills_so_far
+    lines = books._replace(fills=fills, fills_so_far=so_far, trades=trades, positions=held)
     lots, prices, positions = run_together(
-        known_routes.sparkSession, lambda: _lots(books), lambda: _trade_prices(books), lambda: _positions(books)
+        spark, lambda: _lots(lines), lambda: _trade_prices(lines), lambda: _positions(lines)
     )
     traded = union_tagged({"lots": lots, TRADE_PRICE.name: prices, OPEN_POSITION.name: positions}, "check_name")
     settled = _settlement_prices(books).withColumn("check_name", F.lit(SETTLEMENT_PRICE.name))
-    unreported = _with_routed_broker(traded.where("last_fill IS NOT NULL"), known_routes, broker_map)
-    return union_all(traded.where("last_fill IS NULL"), unreported, settled).drop("last_fill")
+    unreported, is_position = traded.where("broker_code IS NULL"), F.col("check_name") == OPEN_POSITION.name
+    if same_fills:
+        dated = _with_last_fill(unreported, books.fills)
+    else:
+        dated = union_all(
+            _with_last_fill(unreported.where(~is_position), books.fills),
+            _with_last_fill(unreported.where(is_position), books.fills_so_far),
+        )
+    routed = _with_routed_broker(dated, known_routes, broker_map).drop("last_fill")
+    return union_all(traded.where("broker_code IS NOT NULL"), routed, settled)
 
 
 def _lots(books: Books) -> DataFrame:
     reported = _per_broker(books.trades, "trade_id", _DAY_KEY, f"sum({SIGNED_LOTS})")
     breaks = _breaks(reconcile_lots(books.fills, books.trades), _DAY_KEY, "client_lots")
-    return _attributed(breaks, reported, books.fills, _DAY_KEY)
+    return _attributed(breaks, reported, _DAY_KEY)
 
 
 def _trade_prices(books: Books) -> DataFrame:
@@ -57,13 +77,13 @@ def _trade_prices(books: Books) -> DataFrame:
     mean_price = "double(sum(lots * price)) / sum(lots)"
     reported = _per_broker(books.trades.where(priced), "trade_id", key, mean_price, "price")
     breaks = _breaks(TRADE_PRICE.reconcile(books), key, "book_price")
-    return _attributed(breaks, reported, books.fills.where(priced), key)
+    return _attributed(breaks, reported, key)
 
 
 def _positions(books: Books) -> DataFrame:
     reported = _per_broker(books.positions, "position_id", _DAY_KEY, f"sum({SIGNED_LOTS})")
     breaks = _breaks(OPEN_POSITION.reconcile(books), _DAY_KEY, "book_lots")
-    return _attributed(breaks, reported, books.fills_so_far, _DAY_KEY)
+    return _attributed(breaks, reported, _DAY_KEY)
 
 
 def _settlement_prices(books: Books) -> DataFrame:
@@ -72,16 +92,16 @@ def _settlement_prices(books: Books) -> DataFrame:
     booked = books.prices.join(listed_contracts(books.master), "security_code", "left_semi").selectExpr(
         "price_date AS business_date", "security_code", "rate AS settlement_price", "true AS is_booked"
     )
-    differing = (
-        books.positions.select(*key, "broker_code", "settlement_price")
-        .dropna()
-        .distinct()
-        .join(booked.distinct(), [*key, "settlement_price"], "left")
-        .groupBy(*key, "broker_code")
+    reported = books.positions.select(*key, "broker_code", "settlement_price").dropna().distinct()
+    breaks = _breaks(SETTLEMENT_PRICE.reconcile(books), key, "book_high").where("status != 'book_only'")
+    return (
+        reported.join(reshuffled(breaks), key)
+        .join(reshuffled(booked.distinct()), [*key, "settlement_price"], "left")
+        .groupBy(*breaks.columns, "broker_code")
         .agg(F.expr("double(max(settlement_price)) AS broker_value"), F.expr("any(is_booked IS NULL) AS differs"))
         .where("differs")
+        .drop("differs")
     )
-    return _breaks(SETTLEMENT_PRICE.reconcile(books), key, "book_high").join(differing.drop("differs"), key)
 
 
 def _breaks(reconciled: DataFrame, key: Sequence[str], book_value: str) -> DataFrame:
@@ -93,19 +113,32 @@ def _per_broker(rows: DataFrame, row_id: str, key: Sequence[str], value: str, *c
     return once.groupBy(*key, "broker_code").agg(F.expr(f"double({value}) AS broker_value"))
 
 
-def _attributed(breaks: DataFrame, reported: DataFrame, fills: DataFrame, key: list[str]) -> DataFrame:
-    """The breaks with each broker's figure, or else with `last_fill`, the latest of `fills` up to their date."""
-    breaks = materialize(breaks.join(reported, key, "left"))
-    unreported, position = breaks.where("broker_code IS NULL"), key[1:]
+def _attributed(breaks: DataFrame, reported: DataFrame, key: list[str]) -> DataFrame:
+    """The breaks with each broker's figure, or once without a broker if none reported."""
+    return materialize(breaks.join(reported, key, "left"))
+
+
+def _with_last_fill(breaks: DataFrame, fills: DataFrame) -> DataFrame:
+    """Add `last_fill`, the latest of `fills` up to the break's date; for a break of one side, its latest priced one."""
+    fill = f"struct(fill_id, {', '.join(_FILL_ROUTE)}) AS fill"
     last_fills = (
-        usable(fills, "trade_date AS business_date", f"struct(trade_date, fill_id, {', '.join(ROUTE_KEY)}) AS fill")
-        .groupBy(*key)
+        usable(fills, "trade_date AS business_date", "IF(price IS NULL, NULL, side) AS priced_side", fill)
+        .groupBy(*_DAY_KEY, "priced_side")
         .agg(F.max("fill").alias("fill"))
     )
-    # A position has at most one break and one last fill per date in this window.
-    last_fill = F.max("fill").over(Window.partitionBy(*position).orderBy("business_date"))
-    dated = union_all(unreported, last_fills).withColumn("last_fill", last_fill).where("status IS NOT NULL")
-    return union_all(breaks.where("broker_code IS NOT NULL"), dated.drop("fill"))
+    # A position has at most four breaks and three last fills per date in this window.
+    so_far = Window.partitionBy(*POSITION_KEY).orderBy("business_date")
+
+    def latest(condition: str) -> Column:
+        return F.max(F.when(F.expr(condition), F.struct("business_date", "fill"))).over(so_far)["fill"]
+
+    last_fill = (
+        F.when(F.col("side") == "B", latest("priced_side = 'B'"))
+        .when(F.col("side") == "S", latest("priced_side = 'S'"))
+        .otherwise(latest("fill IS NOT NULL"))
+    )
+    by_position = union_all(breaks, last_fills).repartition(*POSITION_KEY)
+    return by_position.select(*breaks.columns, last_fill.alias("last_fill")).where("status IS NOT NULL")
 
 
 def _with_routed_broker(breaks: DataFrame, known_routes: DataFrame, broker_map: DataFrame) -> DataFrame:
@@ -113,7 +146,7 @@ def _with_routed_broker(breaks: DataFrame, known_routes: DataFrame, broker_map:
     stored = known_routes.groupBy(*ROUTE_KEY).agg(F.min("broker_code").alias("stored_code"))
     named = broadcast_if_small(broker_map.groupBy("broker_name").agg(F.min("broker_code")))
     return (
-        breaks.withColumns({name: F.col("last_fill")[name] for name in ROUTE_KEY})
+        breaks.withColumns({name: F.col("last_fill")[name] for name in _FILL_ROUTE})
         .join(reshuffled(stored), list(ROUTE_KEY), "left")
         .join(named.toDF("route_name", "route_code"), "route_name", "left")
         .join(named.toDF("omnibus_name", "omnibus_code"), "omnibus_name", "left")
