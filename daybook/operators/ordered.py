monthly_interest_report: split long workbooks without numbering every row

Symptom: Once a month no longer fitted one sheet, ten times the input took 13.5 times the shuffle.
Evidence: To find where workbooks continue, every daily row was searched twice among cuts that grow with the data and then shuffled through a window; the size test also formatted a file name per row.
Fix: Count rows per date and account, number only the accounts in which a new workbook starts, and give each row its workbook from those few starts. The daily interest and reconciliation workbooks share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 309 -> 219 s, shuffle 0.56 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 869 -> 649 s, shuffle 3.31 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.32 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 305 -> 222 s, shuffle 0.56 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -151,6 +151,34 @@ class OrderedGroups:
         return self._across_blocks().rowsBetween(Window.unboundedPreceding, -1)
 
 
+def cut_every(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, name: str) -> DataFrame:
+    """Add `name`: 1 for the first `size` rows of a group, 2 for the next, and so on. `order` must not tie.
+
+    The rows are not shuffled. Counts per value of the leading order column show at which values a part starts, and
+    only the rows with those values are numbered. What is broadcast has one entry per part.
+    """
+    leading = [*keys, order[0]]
+    counts = materialize(rows.groupBy(*leading).agg(F.count("*").alias("_rows")))
+    at_starts, found = materialize_counting(
+        OrderedGroups.of(counts, keys, order[:1])
+        .running_sum(_so_far=F.col("_rows"))
+        .rows.withColumn("_before", F.expr("_so_far - _rows"))
+        .where(f"(_so_far - 1) DIV {size} > greatest(_before - 1, 0) DIV {size}")
+        .select(*leading, "_before")
+    )
+    if not found:
+        return rows.withColumn(name, F.lit(1))
+    near = materialize(join_null_safe(rows.select(*keys, *order), F.broadcast(at_starts), leading, "inner"))
+    cuts = materialize(
+        OrderedGroups.of(near, leading, order)
+        .numbered("_nth")
+        .rows.where(f"_before + _nth > 1 AND (_before + _nth - 1) % {size} = 0")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"), F.lit(1).alias("_first"))
+    )
+    return _assign_blocks(rows, keys, order, cuts).withColumn(name, F.coalesce(BLOCK, F.lit(1))).drop(BLOCK)
+
+
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], least_block_rows: int) -> DataFrame | None:
     """For each oversized group, its keys, the sorted places at which a new block starts, and its first block."""
     total = rows.count()

@@ -116,4 +116,4 @@ class Run:
         """
         named = rows.withColumn("file_stem", F.concat_ws("_", F.lit(report), day))
         expected = [f"{report}_{weekday}" for weekday in self.period.weekdays()] if nil_report else []
-        export_workbooks(named, self.warehouse.outbox(f"{report}/{self.label}"), sheet, order, expected)
+        export_workbooks(named, self.warehouse.outbox(f"{report}/{self.label}"), sheet, order, expected, stem_key=day)

@@ -17,7 +17,7 @@ from pyspark.sql.types import NumericType, StringType, StructField
 from daybook.folders import open_in_task
 from daybook.formats.xlsx import MAX_ROWS, TEXT_CELL, write_sheet
 from daybook.functions import csv_text
-from daybook.operators.ordered import OrderedGroups
+from daybook.operators.ordered import cut_every
 from daybook.operators.reshape import union_all
 
 FileWriter = Callable[[BinaryIO, Iterable[bytes]], None]
@@ -66,17 +66,19 @@ def export_workbooks(
     order: Sequence[str],
     expected: Sequence[str] = (),
     rows_per_sheet: int = MAX_ROWS - 1,
+    stem_key: str = "file_stem",
 ) -> None:
     """Publish the other columns as one headed, single-sheet workbook per `file_stem`.
 
     A full `<stem>.xlsx` continues in `<stem>_part2.xlsx` and so on, which are written in parallel.
-    `order` must not tie within a stem. An `expected` stem without rows gets just the header.
+    `order` must not tie within a stem. An `expected` stem without rows gets just the header. `stem_key` may name a
+    column with one value per stem that is cheaper to read, such as the date from which the stem is made.
     """
     fields = rows.drop("file_stem").schema
     file_name = F.expr("file_stem || IF(_part > 1, '_part' || _part, '') || '.xlsx'")
     write = partial(write_sheet, sheet_name=sheet, header=fields.names)
     _publish(
-        _in_parts(rows, order, rows_per_sheet).withColumn("file_name", file_name),
+        _in_parts(rows, stem_key, order, rows_per_sheet).withColumn("file_name", file_name),
         F.concat(F.lit("<row>"), *map(_sheet_cell, fields), F.lit("</row>")),
         order,
         [f"{stem}.xlsx" for stem in expected],
@@ -84,12 +86,11 @@ def export_workbooks(
     )
 
 
-def _in_parts(rows: DataFrame, order: Sequence[str], rows_per_part: int) -> DataFrame:
-    """Add `_part`, from 1 within each stem. Rows are numbered only if some stem has more than one part."""
-    if rows.groupBy("file_stem").count().where(F.col("count") > rows_per_part).isEmpty():
+def _in_parts(rows: DataFrame, stem_key: str, order: Sequence[str], rows_per_part: int) -> DataFrame:
+    """Add `_part`, from 1 within each stem. Cuts are sought only if some stem has more than one part."""
+    if rows.groupBy(stem_key).count().where(F.col("count") > rows_per_part).isEmpty():
         return rows.withColumn("_part", F.lit(1))
-    numbered = OrderedGroups.of(rows, ["file_stem"], order).numbered("_row_no").rows
-    return numbered.withColumn("_part", F.expr(f"(_row_no - 1) DIV {rows_per_part} + 1"))
+    return cut_every(rows, [stem_key], order, rows_per_part, "_part")
 
 
 def _sheet_cell(field: StructField) -> Column:

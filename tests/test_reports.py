@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from daybook.formats.xlsx import read_sheets
+from daybook.operators.ordered import cut_every
 from daybook.plans.cash import interest
 from daybook.plans.gateways import logs
 from daybook.plans.positions import exchange, filing
@@ -15,7 +16,8 @@ from daybook.plans.runs import Run
 from daybook.settings import FilingRules, Settings
 from daybook.sinks.exports import export_csv, export_workbooks, rendered_blocks
 from tests.support.builders import FRIDAY, MONDAY, TUESDAY, at, file, table
-from tests.support.results import rows_of
+from tests.support.costs import stages_run
+from tests.support.results import in_order, rows_of
 
 AWKWARD_TEXTS = [" 007 ", 'a,"b"', "<&>]]>", "two\r\nlines", "é\U0001f600", "_x0041_", None]
 CONTROL_TEXTS = ["a\1b\0\1\uffff", "_x0041\2"]
@@ -45,6 +47,27 @@ def test_full_workbooks_continue_in_further_ones(spark, warehouse):
     assert read_sheets(files["day.xlsx"].read_bytes())[0][1][1] == (2, [" 007 ", "0"], [2])
 
 
+def test_rows_are_shuffled_only_once_although_they_fill_several_workbooks(spark, warehouse):
+    rows = spark.range(6000, numPartitions=2).selectExpr("'month' AS file_stem", "id DIV 30 AS client", "id % 30 AS n")
+    with stages_run(spark) as stages:
+        export_workbooks(rows, warehouse.outbox("x"), "Sheet", ["client", "n"], rows_per_sheet=2500)
+    assert 6000 <= sum(stage.rows_shuffled for stage in stages) < 7500
+    cells = [list(map(str, divmod(n, 30))) for n in range(6000)]
+    sheets = [sheet_of(path)[1][1:] for path in published(warehouse, "x/*").values()]
+    assert sheets == [cells[:2500], cells[2500:5000], cells[5000:]]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("size", [1, 6, 25, 72])
+def test_parts_are_exact_with_nulls_and_with_an_account_that_fills_several(spark, size):
+    lines = [(account, n or None) for account, count in ((None, 6), ("", 1), ("A", 60), ("B", 5)) for n in range(count)]
+    groups = {None: lines, "long": lines[3:], "short": lines[:1]}
+    expected = [(stem, *line, n // size + 1) for stem, own in groups.items() for n, line in enumerate(own)]
+    rows = spark.createDataFrame([row[:3] for row in reversed(expected)], "stem string, account string, n int")
+    assert rows_of(cut_every(rows, ["stem"], ["account", "n"], size, "part")) == in_order(expected)
+    assert cut_every(rows.limit(0), ["stem"], ["account", "n"], size, "part").isEmpty()
+
+
 def test_control_characters_survive_in_a_workbook(spark, warehouse):
     frame = spark.createDataFrame(enumerate(CONTROL_TEXTS), "n int, text string").selectExpr("*", "'day' AS file_stem")
     export_workbooks(frame, warehouse.outbox("x"), "Sheet", ["n"])
