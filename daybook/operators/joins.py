backfill_all_feeds: choose among deliveries once per load

Symptom: One backfill scanned the 61,379 landed files' table 66 times and ran 474 stages.
Evidence: Every size test and write chose among resent files afresh, 42 scans for hazel alone; mail attachments were checked again for each write; dates to replace were collected even when none was stored.
Fix: Store the choice among deliveries and hazel's file list once per load, keep checked attachments for the load, and work out what to replace only if the table holds one of the run's dates. The single loads share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 550 -> 442 s, shuffle 0.21 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 4.41 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 71 -> 69 MB; at 6 GB of input CPU 1506 -> 1184 s, shuffle 1.20 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 36.41 -> 26.69 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 118 -> 84 MB; with hot keys, at 1 GB of input CPU 497 -> 416 s, shuffle 0.17 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 3.87 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.reuse import materialize
+
 MAX_BROADCAST_BYTES = "spark.daybook.maxBroadcastBytes"
 _DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
@@ -52,11 +54,14 @@ def new_keys_only(rows: DataFrame, known: DataFrame, keys: Sequence[str], null_s
     return rows.join(known, list(keys), "left_anti")
 
 
-def keep_one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], first: bool = False) -> DataFrame:
+def keep_one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], first: bool = False, choose_once: bool = False
+) -> DataFrame:
     """The last row (or the first) of each key, by an order without ties or nulls.
 
     Made for rows that carry whole files. The choice is made on the key and order columns alone,
     and only the keys with several rows are joined back, so the files normally stay where they are.
+    With `choose_once` the choice is stored; else measuring it and every action read `rows` to make it again.
     """
     rank = F.struct(*order)
     contested = (
@@ -65,6 +70,8 @@ def keep_one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         .where("_rivals > 1")
         .drop("_rivals")
     )
+    if choose_once:
+        contested = materialize(contested)
     judged = rows.join(broadcast_if_small(contested), list(keys), "left")
     return judged.where(F.coalesce("_winner", rank) == rank).select(*rows.columns)
 

@@ -88,12 +88,15 @@ def load_multifile_positions(run: Run) -> None:
 def _replace_dates(
     run: Run, job: str, feed: Feed, layout: Layout, table: TableSpec, to_rows: Callable[[DataFrame], DataFrame]
 ) -> None:
-    deliveries = current_deliveries(run.inputs["landed_files"], [feed], run.period)
+    deliveries = current_deliveries(run.inputs["landed_files"], [feed], run.period, choose_once=True)
     with cached(check_client_files(deliveries, layout)) as files:
-        dates = run.dates_loaded(files)
+
+        def store(spec: TableSpec, rows: DataFrame) -> None:
+            run.warehouse[spec].replace_partitions(rows, run.scope_in(spec, run.dates_loaded(files)))
+
         run_together(
             run.spark,
-            lambda: run.warehouse[table].replace_partitions(to_rows(run.by_date(files)), dates),
-            lambda: run.warehouse[loaded_files(job)].replace_partitions(accepted(files), dates),
+            lambda: store(table, to_rows(run.by_date(files))),
+            lambda: store(loaded_files(job), accepted(files)),
             lambda: record_rejects(run.warehouse, job, files),
         )

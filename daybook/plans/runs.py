@@ -99,6 +99,12 @@ class Run:
             return Calendar(self.period.days()).as_rows(self.spark, column)
         return rows.select(column)
 
+    def scope_in(self, spec: TableSpec, scope: DataFrame) -> DataFrame:
+        """A scope within the run's dates, for a write. It is not computed if the table holds none of those dates."""
+        table = self.warehouse[spec]
+        table.finish_interrupted_rewrite()
+        return scope if any(day in self.period for day in table.stored_dates()) else scope.limit(0)
+
     def dates_reported(self, rows: DataFrame, column: str = "business_date") -> list[date]:
         """The dates that get a report, if only an empty one: the weekdays of a closed period, and those of `rows`."""
         return sorted({*self.period.weekdays(), *Calendar.of(rows, column).days})

@@ -41,9 +41,11 @@ def all_deliveries(landed: DataFrame, feeds: Sequence[Feed], period: Period = AL
     return route_files(candidates, rivals).where(is_feed(*feeds) & period.covers("business_date"))
 
 
-def current_deliveries(landed: DataFrame, feeds: Sequence[Feed], period: Period = ALL_DATES) -> DataFrame:
+def current_deliveries(
+    landed: DataFrame, feeds: Sequence[Feed], period: Period = ALL_DATES, choose_once: bool = False
+) -> DataFrame:
     """The last delivery of each file of `feeds` in `period`, readable or not."""
-    return keep_one_per_key(all_deliveries(landed, feeds, period), FILE_KEY, ARRIVAL_ORDER)
+    return keep_one_per_key(all_deliveries(landed, feeds, period), FILE_KEY, ARRIVAL_ORDER, choose_once=choose_once)
 
 
 def is_feed(*feeds: Feed) -> Column:
